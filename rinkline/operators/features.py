@@ -68,7 +68,6 @@ BASE_FEATURES = (
     "empty_net",
 )
 ALL_FEATURES = (*BASE_FEATURES, "is_home", "is_forward", "is_shorthanded")
-MATRIX_COLUMNS = (*PLAY_KEY, "split", "label", *ALL_FEATURES)
 
 # The category codes that registered models expect: shot types count from 1, play types from 0.
 SHOT_TYPES = (
@@ -158,15 +157,15 @@ def with_split(shots: DataFrame) -> DataFrame:
     )
 
 
-def encode(features: DataFrame) -> DataFrame:
-    """Turn the model features into doubles, with 0 for missing and unlisted values."""
+def encode(shots: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """Turn the `features` into doubles, with 0 for missing and unlisted values."""
     encodings = {
         "shot_angle": "abs(shot_angle)",
         "shot_type": lookup("shot_type", {name: code for code, name in enumerate(SHOT_TYPES, 1)}),
         "prev_event_type": lookup("prev_event_type", {name: code for code, name in enumerate(PLAY_TYPES)}),
     }
-    numbers = {name: f"coalesce(cast({encodings.get(name, name)} as double), 0D)" for name in ALL_FEATURES}
-    return derive(features, **numbers)
+    numbers = {name: f"coalesce(cast({encodings.get(name, name)} as double), 0D)" for name in features}
+    return derive(shots, **numbers)
 
 
 def feature_table(games: DataFrame) -> DataFrame:
@@ -174,11 +173,15 @@ def feature_table(games: DataFrame) -> DataFrame:
     return fill_gaps(with_features(extract_shots(games)).select(*FEATURE_COLUMNS)).drop("shot_type_filled")
 
 
-def encoded_shots(games: DataFrame, keep: Sequence[str] = (), per_feed: bool = False) -> DataFrame:
-    """The model matrix of `games`: `MATRIX_COLUMNS`, and the unencoded columns or expressions in `keep`.
+def encoded_shots(
+    games: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = ALL_FEATURES, per_feed: bool = False
+) -> DataFrame:
+    """The model matrix of `games`: key, `split`, `label`, the `features`, and the unencoded columns in `keep`.
 
     With `per_feed`, each feed is encoded as if it were the only input, and `feed_id` is kept too.
     """
-    features = with_split(with_features(extract_shots(games)))
-    needed = features.selectExpr(*MATRIX_COLUMNS, *keep, *(["feed_id"] if per_feed else []))
-    return encode(fill_gaps(needed, per_feed)).drop("shot_type_filled")
+    shots = with_split(with_features(extract_shots(games)))
+    shots = shots.selectExpr(*PLAY_KEY, "split", "label", *features, *keep, *(["feed_id"] if per_feed else []))
+    if "shot_type" in features:
+        shots = fill_gaps(shots, per_feed).drop("shot_type_filled")
+    return encode(shots, features)

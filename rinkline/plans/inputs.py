@@ -4,7 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkline.models.store import FIRST_VERSION
+from rinkline.models.study import Study
+from rinkline.operators.features import ALL_FEATURES, IS_TEST, IS_TRAIN, encoded_shots
 from rinkline.operators.plays import current_games
+from rinkline.runtime import output_folder
 from rinkline.sources.tables import read_table, select_games
 
 
@@ -17,3 +21,14 @@ def archived_games(
 ) -> DataFrame:
     """One game row per archived game, from its current feed."""
     return current_games(select_games(read_table(spark, data_dir, "game_feeds"), years, game_types, game_id))
+
+
+def training_shots(spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """The training seasons' rows of the model matrix. Fewer `features` read less of the feeds."""
+    return encoded_shots(archived_games(spark, data_dir), features=features).where(IS_TRAIN)
+
+
+def season_study(spark: SparkSession, data_dir: str, path: str | None, version: str = FIRST_VERSION) -> Study:
+    """The study that trains on the earlier regular seasons and tests on the last season."""
+    matrix = encoded_shots(archived_games(spark, data_dir))
+    return Study(matrix.where(IS_TRAIN), matrix.where(IS_TEST), output_folder(spark, "study", path), version)
