@@ -11,7 +11,7 @@ def angle_to_goal(x: str, y: str, goal_x: str) -> str:
     """Signed degrees off the goal's axis, within -90 to 90 even behind the net; null on the goal itself."""
     return f"""case
         when {x} != {goal_x} then degrees(atan({y} / ({goal_x} - {x})))
-        when {y} != 0 then 90 * sign({y}) end"""
+        when {x} = {goal_x} and {y} != 0 then 90 * sign({y}) end"""
 
 
 def nearer_net_distance(x: str, y: str) -> str:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 Value = str | int | float | None
 
+# Spark substitutes ${...} anywhere in SQL text, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """A Python value as a SQL literal; a float becomes exactly the same double."""
     if value is None:
         return "null"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"{float(value)!r}D"
     return str(value)

@@ -1,8 +1,9 @@
-"""The model families. A learner is a set of settings that fits rows into stock Spark ML stages.
+"""The model families. A learner is a set of settings that fits rows into Spark ML pipeline stages.
 
 The stages add either a goal probability `score` or the vector `chances` of both labels.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,8 +15,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from rinkline.functions.randomness import uniform
-from rinkline.functions.sql import aggregate, derive, literal
-from rinkline.models.linear import NO_FOLD, log_loss, measure, solve
+from rinkline.functions.sql import aggregate, derive
+from rinkline.models.linear import LogOddsModel, logistic_step
 from rinkline.models.sampling import is_held_out
 from rinkline.models.scaling import sql_stage
 from rinkline.operators.plays import PLAY_KEY
@@ -41,7 +42,10 @@ class Logistic:
     """Minimises the summed log-loss plus half the squared weights, on unscaled inputs."""
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
-        return _fit_stages(rows, columns, _logistic_regression(rows.count()))
+        fitted = _fit_stages(rows, columns, _logistic_regression(rows.count()))[-1]
+        weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
+        # L-BFGS stops some seven digits from the optimum; one Newton step doubles them.
+        return [LogOddsModel.of(columns, weights + logistic_step(rows, columns, weights))]
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,8 @@ class LinearBoosting:
         odds = rows.selectExpr("(count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D)").first()[0]
         weights = np.append(np.zeros(len(columns)), np.log(odds))
         for _ in range(self.steps):
-            (measured,) = measure(rows, columns, log_loss, [(weights, NO_FOLD)])
-            weights = weights - self.learning_rate * solve(measured.hessian + np.eye(len(weights)), measured.gradient)
-        terms = (f"{literal(weight)} * {name}" for name, weight in zip([*columns, "1"], weights, strict=True))
-        return [sql_stage(score=f"1 / (1 + exp(-({' + '.join(terms)})))")]
+            weights = weights + self.learning_rate * logistic_step(rows, columns, weights)
+        return [LogOddsModel.of(columns, weights)]
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Boosting:
     """Gradient-boosted trees on the log-loss.
 
     With `min_improvement`, a tenth of the rows is held out and trees are added only while each lowers
-    its loss by that share. Spark starts from a regression tree rather than from the log-odds, which
+    its deviance by that much. Spark starts from a regression tree rather than from the log-odds, which
     leaves short runs overrating rare goals; `calibrated` corrects that by Platt scaling.
     """
 
@@ -89,8 +91,13 @@ class Boosting:
         )
         if self.min_improvement is not None:
             rows = derive(rows, watched=is_held_out(purpose="early stopping"))
-            if aggregate(rows, [], both="max(watched) and not min(watched)").first().both:
-                booster.setParams(validationIndicatorCol="watched", validationTol=self.min_improvement)
+            seen = aggregate(rows, [], both_parts="max(watched) and not min(watched)", goal_share="avg(label)").first()
+            if seen.both_parts and 0 < seen.goal_share < 1:
+                # Spark's tolerance is a share of the current deviance, which starts near the goal share's.
+                tolerance = self.min_improvement / _deviance(seen.goal_share)
+                booster.setParams(validationIndicatorCol="watched", validationTol=tolerance)
+            else:
+                booster.setMaxIter(1)
         if not self.calibrated:
             return _fit_stages(rows, columns, _with_outputs(booster, chances="chances"))
         calibration = _logistic_regression(rows.count()).setFeaturesCol("margins")
@@ -142,6 +149,11 @@ class Network:
         return _fit_stages(rows, columns, spread, _with_outputs(network, chances="chances"))
 
 
+def _deviance(goal_share: float) -> float:
+    """Twice the mean log-loss of always predicting the goal share."""
+    return -2 * sum(share * math.log(share) for share in (goal_share, 1 - goal_share))
+
+
 def _input_width(rows: DataFrame, columns: list[str]) -> int:
     """A vector column records its length in its metadata; any other column is one input."""
     return sum(rows.schema[name].metadata.get("ml_attr", {}).get("num_attrs", 1) for name in columns)

@@ -1,4 +1,4 @@
-"""Linear classifiers that Spark ML lacks, fitted by Newton's method.
+"""Newton's method for linear classifiers, where Spark ML lacks the objective or the precision.
 
 Each step is one Spark job: tasks sum losses, gradients and Hessians over their rows, for several
 models at once, and only those sums come back. Weight vectors end with the intercept.
@@ -11,14 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
-from rinkline.functions.sql import aggregate
+from rinkline.functions.sql import aggregate, derive, literal
 
 NO_FOLD = -1
 MAX_PASSES = 100
 MAX_SWEEPS = 20_000
-TOLERANCE = 1e-7
+# Tasks finish in any order, so the same sum can differ in its last digits between passes.
+SUMMATION_ERROR = 1e-12
 
 # From the margins y * z, with y = +-1, to each row's loss and its first two derivatives.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -93,17 +97,45 @@ def solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix / np.outer(scale, scale), target / scale, rcond=1e-12)[0] / scale
 
 
+class LogOddsModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds the `score` of linear log-odds."""
+
+    terms = Param(Params._dummy(), "terms", "the coefficient of each input column and of 'intercept'")
+
+    @classmethod
+    def of(cls, columns: Sequence[str], weights: np.ndarray) -> "LogOddsModel":
+        return cls()._set(terms=dict(zip([*columns, "intercept"], weights.tolist(), strict=True)))
+
+    @property
+    def coefficients(self) -> dict[str, float]:
+        return dict(self.getOrDefault(self.terms))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        weights = self.coefficients
+        terms = [literal(weights.pop("intercept")), *(f"{literal(weight)} * {name}" for name, weight in weights.items())]
+        return derive(rows, score=f"1 / (1 + exp(-({' + '.join(terms)})))")
+
+
+def logistic_step(rows: DataFrame, columns: Sequence[str], weights: np.ndarray) -> np.ndarray:
+    """The Newton step on the summed log-loss plus half the squared weights, the intercept unpenalised."""
+    (measured,) = measure(rows, columns, log_loss, [(weights, NO_FOLD)])
+    penalty = np.diag([1.0] * len(columns) + [0.0])
+    return -solve(measured.hessian + penalty, measured.gradient + penalty @ weights)
+
+
 @dataclass
 class SupportVectorFit:
     """A linear support-vector classifier on its way to the minimum of penalty + `cost` * squared hinge loss.
 
     The penalty, intercept included, is the sum of absolute weights if `sparse`, else half their squares.
+    The fit ends when a further step promises to gain less than the share `tolerance` of the objective.
     """
 
     weights: np.ndarray
     cost: float = 1.0
     sparse: bool = False
     held_out: int = NO_FOLD
+    tolerance: float = 1e-13
     dropped: list[int] = field(default_factory=list)
     objective: float = inf
     measurement: Measurement | None = None
@@ -115,7 +147,7 @@ class SupportVectorFit:
     def advance(self, measurement: Measurement) -> None:
         """Accept the measured `trial` and propose the next, or step back half way. At the minimum none is left."""
         objective = self._penalty(self.trial) + self.cost * measurement.loss
-        if objective > self.objective:
+        if objective > self.objective * (1 + SUMMATION_ERROR):
             self.trial = (self.trial + self.weights) / 2
             return
         self.weights, self.objective, self.measurement = self.trial, objective, measurement
@@ -123,7 +155,7 @@ class SupportVectorFit:
         step = proposal - self.weights
         expected_loss = measurement.loss + step @ (measurement.gradient + measurement.hessian @ step / 2)
         gain = objective - self._penalty(proposal) - self.cost * expected_loss
-        self.trial = proposal if gain > TOLERANCE * objective else None
+        self.trial = proposal if gain > self.tolerance * objective else None
 
     def drop_weakest(self) -> None:
         """Fix the smallest remaining weight at zero, and restart from where the last measurement points."""
@@ -165,6 +197,6 @@ def _lasso(hessian: np.ndarray, target: np.ndarray, start: np.ndarray) -> np.nda
         for index in np.flatnonzero(hessian.diagonal()):
             pull = target[index] - hessian[index] @ weights + hessian[index, index] * weights[index]
             weights[index] = (pull - min(max(pull, -1), 1)) / hessian[index, index]
-        if np.square(weights - before) @ hessian.diagonal() <= 1e-18 * np.square(weights) @ hessian.diagonal():
+        if np.square(weights - before) @ hessian.diagonal() <= 1e-22 * np.square(weights) @ hessian.diagonal():
             break
     return weights

@@ -88,7 +88,8 @@ def eliminate_recursively(train: DataFrame, features: Sequence[str], folds: int)
     Every fold runs an elimination of its own, in the same passes as the one over all rows.
     """
     rows = lay_out(with_folds(train, folds), train.count())
-    fits = [SupportVectorFit(np.zeros(len(features) + 1), held_out=fold) for fold in (NO_FOLD, *range(folds))]
+    start = np.zeros(len(features) + 1)
+    fits = [SupportVectorFit(start, held_out=fold, tolerance=1e-7) for fold in (NO_FOLD, *range(folds))]
     steps = []
     for _ in features:
         converge(rows, features, fits)

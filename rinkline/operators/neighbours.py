@@ -46,10 +46,11 @@ def nearest_neighbours(
     )
     residents, levels = _split_into_cells(searched.drop("copy_no"), cell_points)
 
-    def tighten(cell: pa.Table) -> pa.Table:
-        return _with_local_radius(cell, count)
+    def visits_to_root(cell: pa.Table) -> pa.Table:
+        root, radius = pa.repeat("", cell.num_rows), _local_radii(cell, count)
+        return pa.table({"id": cell["id"], "point": cell["point"], "cell": root, "radius": radius})
 
-    visits = residents.groupBy("cell").applyInArrow(tighten, residents.schema)
+    visits = residents.groupBy("cell").applyInArrow(visits_to_root, residents.schema)
     for boxes in levels:
         visits = _descend(visits, boxes, len(coordinates))
     queue = derive(residents, visiting="false").unionByName(derive(visits, visiting="true"))
@@ -122,13 +123,15 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, count: int) -> DataF
     return surplus.selectExpr("id", "explode(twins) as neighbour", "0D as distance")
 
 
-def _with_local_radius(cell: pa.Table, count: int) -> pa.Table:
+def _local_radii(cell: pa.Table, count: int) -> np.ndarray:
+    """How far each point must look to find `count` others in its cell, if the cell has that many."""
+    inherited = cell["radius"].to_numpy()
     if cell.num_rows <= count:
-        return cell
-    points, radius = _coordinates(cell), np.zeros(cell.num_rows)
-    for visitor, _, distance in _closest(points, cell["radius"].to_numpy(), points, count + 1):
-        np.maximum.at(radius, visitor, distance)
-    return cell.set_column(cell.schema.get_field_index("radius"), "radius", pa.array(radius))
+        return inherited
+    points, radii = _coordinates(cell), np.zeros(cell.num_rows)
+    for visitor, _, distance in _closest(points, inherited, points, count + 1):
+        np.maximum.at(radii, visitor, distance)
+    return radii
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:

@@ -60,16 +60,20 @@ def team_excess_shot_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cell_statistics(spark: SparkSession, data_dir: str, **further_statistics: Column) -> DataFrame:
     """Goal share, distinct shooters and median distance per half-rink cell, and any aggregate passed in."""
-    return cell_statistics(
-        fold_onto_grid(_season_shots(spark, data_dir)),
+    folded = fold_onto_grid(_season_shots(spark, data_dir))
+    cells = cell_statistics(
+        folded,
         ["year"],
         shots=F.count("*"),
         goal_share=F.expr("avg(int(event_type = 'Goal'))"),
         shooters=F.count_distinct("shooter"),
         # The median counts each distinct value, and whole-foot coordinates allow a cell only a few.
         median_distance=F.expr(f"median({distance('x', 'y')})"),
-        **further_statistics,
     )
+    # Spark cannot run built-in and pandas aggregates in the same step.
+    for name, statistic in further_statistics.items():
+        cells = cells.join(cell_statistics(folded, ["year"], **{name: statistic}), ["year", "ix", "iy"])
+    return cells
 
 
 def team_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,11 +90,11 @@ def register_trained_models(
     study.evaluate(recipes)
     names = list(recipes) if study.can_fill() else []
     loaded = concurrently(spark, [partial(study.store.load, name, version) for name in names])
-    rows = []
-    for name, model in zip(names, loaded, strict=True):
-        regression = model.pipeline.stages[-1]
-        terms = zip([*model.features, "intercept"], [*regression.coefficients, regression.intercept], strict=True)
-        rows += [(name, version, term, coefficient, sum(study.counts)) for term, coefficient in terms]
+    rows = [
+        (name, version, term, coefficient, sum(study.counts))
+        for name, model in zip(names, loaded, strict=True)
+        for term, coefficient in model.pipeline.stages[-1].coefficients.items()
+    ]
     schema = "model_name string, model_version string, term string, coefficient double, train_rows bigint"
     return local_table(spark, rows, schema)
 

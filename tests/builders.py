@@ -5,11 +5,15 @@ import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rinkline.models.scaling import CATEGORIES, FLAGS
+from rinkline.operators.features import ALL_FEATURES
 from rinkline.sources.schemas import TABLES
 
 HOME = {"id": 1, "name": "Hôme Owls", "triCode": "HOM"}
@@ -149,3 +153,22 @@ def write_tables(folder, **rows):
     for name in TABLES:
         add_rows(folder, name, rows.get(name, []))
     return str(folder)
+
+
+def random_matrix(rows, seed=0):
+    """A model matrix in which close shots and rebounds score, `empty_net` is constant and the rest is noise."""
+    rng = np.random.default_rng(seed)
+    matrix = pd.DataFrame({name: rng.normal(0, 10, rows).round(1) for name in ALL_FEATURES})
+    for name in (*CATEGORIES, *FLAGS):
+        matrix[name] = rng.integers(0, 4 if name in CATEGORIES else 2, rows).astype(float)
+    matrix["game_seconds"] = rng.integers(0, 3600, rows).astype(float)
+    matrix["shot_distance"] = rng.uniform(0, 90, rows).round(2)
+    matrix["empty_net"] = 0.0
+    chance = 1 / (1 + np.exp(0.09 * matrix.shot_distance - 2 * matrix.rebound + 0.7))
+    header = {
+        "game_id": 1 + np.arange(rows) // 50,
+        "event_idx": (np.arange(rows) % 50).astype("int32"),
+        "split": np.where(np.arange(rows) < 0.75 * rows, "train", "test_regular"),
+        "label": (rng.random(rows) < chance).astype("int32"),
+    }
+    return pd.concat([pd.DataFrame(header), matrix], axis=1)

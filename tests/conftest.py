@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from rinkline.operators.features import IS_TRAIN
+from rinkline.runtime import checkpoint
 from rinkline.session import build_session
-from tests.builders import write_tables
+from tests.builders import random_matrix, write_tables
 from tests.messy import messy_tables
 
 
@@ -50,3 +52,13 @@ def messy_dir(tables):
 @pytest.fixture(scope="session")
 def empty_dir(tables):
     return tables()
+
+
+@pytest.fixture(scope="session")
+def matrix(spark):
+    return checkpoint(spark.createDataFrame(random_matrix(4000)).repartition(3))
+
+
+@pytest.fixture(scope="session")
+def train(matrix):
+    return matrix.where(IS_TRAIN)

@@ -80,7 +80,7 @@ def _content(rng, game, plays):
 def _feeds(rng):
     games = GAMES + rng.choices(GAMES, k=15) + [GAMES[0]] * 15
     return [
-        feed(number, game=game, minute=rng.randrange(6), content=_content(rng, game, _plays(rng)))
+        feed(number, game=game, minute=360 * rng.randrange(6), content=_content(rng, game, _plays(rng)))
         for number, game in enumerate(games, 1)
     ]
 
@@ -90,11 +90,11 @@ def _polls(rng):
     for game in [*GAMES[-5:], 2021020001, 2021020002, 2021030111, 2021020004]:
         plays = _plays(rng)
         for _ in range(rng.randint(1, 12)):
-            minute = rng.randrange(8)
-            text = json.dumps(_content(rng, game, plays[: len(plays) * minute // 7]))
+            stage = rng.randrange(8)
+            text = json.dumps(_content(rng, game, plays[: len(plays) * stage // 7]))
             faults = [text[:-1], text[: len(text) // 2], text + "}", f"[{text}]", " \n", None, "{}", '{"gameData":[]}']
             text = rng.choice([*faults, '{"gameData":{}}']) if rng.random() < 0.3 else text
-            polls.append((text, game, minute, rng.choice([200] * 8 + [503, None])))
+            polls.append((text, game, 360 * stage, rng.choice([200] * 8 + [503, None])))
     return [response(number, *details) for number, details in enumerate(rng.sample(polls, len(polls)), 1)]
 
 
