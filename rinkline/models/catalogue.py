@@ -34,6 +34,7 @@ DEEP_BOOSTING = Boosting(learning_rate=0.2, max_depth=7, trees=20, min_leaf_rows
 
 BOOSTED = Recipe(SLOW_BOOSTING, BASE_FEATURES)
 BALANCED_BOOSTED = Recipe(STEADY_BOOSTING, rebalance_neighbours=NEIGHBOURS)
+SERVABLE_MODELS = {"logistic-extra": Recipe(Logistic()), "boosted-early": Recipe(EARLY_STOPPING)}
 
 GRID_RATES = (1.0, 0.1, 0.05)
 GRID_STEPS = 4

@@ -23,6 +23,8 @@ from rinkline.operators.plays import PLAY_KEY
 
 SEED = 7
 DEEPEST_TREE = 30
+# A leaf also needs this share of the rows, so a tree has at most 4,096 of them however large the input.
+MIN_LEAF_SHARE = 1 / 4096
 
 
 class Learner(Protocol):
@@ -87,6 +89,7 @@ class Boosting:
             subsamplingRate=self.subsample,
             maxIter=self.trees,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             seed=SEED,
         )
         if self.min_improvement is not None:
@@ -121,6 +124,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             predictionCol="score",

@@ -112,7 +112,8 @@ class LogOddsModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         weights = self.coefficients
-        terms = [literal(weights.pop("intercept")), *(f"{literal(weight)} * {name}" for name, weight in weights.items())]
+        intercept = weights.pop("intercept")
+        terms = [literal(intercept), *(f"{literal(weight)} * {name}" for name, weight in weights.items())]
         return derive(rows, score=f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 

@@ -50,9 +50,8 @@ def write_report(scored: DataFrame, by: Sequence[str], path: str, run: str | Non
     ladder = checkpoint(score_ladder(scored, by))
     metrics = headline_metrics(ladder, by)
     stamped = derive(metrics, run=literal(run), logged_at="current_timestamp()")
-    entries = stamped.selectExpr(
-        *(name if name in stamped.columns else f"cast(null as {kind}) as {name}" for name, kind in METRIC_COLUMNS.items())
-    )
+    unknown = {name: f"cast(null as {kind})" for name, kind in METRIC_COLUMNS.items() if name not in stamped.columns}
+    entries = derive(stamped, **unknown).select(*METRIC_COLUMNS)
     writes = [partial(curve(ladder, by).write.parquet, f"{path}/runs/{run}/{name}") for name, curve in CURVES.items()]
     concurrently(scored.sparkSession, [*writes, partial(entries.write.parquet, f"{path}/metrics", mode="append")])
     return metrics

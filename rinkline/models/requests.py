@@ -55,7 +55,8 @@ def _payload_rows(requests: DataFrame, models: Sequence[RegisteredModel], featur
     valid = """well_formed and forall(columns, cells -> map_keys(cells) = row_keys)
         and forall(row_keys, key -> try_cast(key as int) >= 0)
         and forall(flatten(numbers), number -> number is not null)"""
-    rows = "transform(row_keys, (key, i) -> struct(int(key) as row_no, transform(numbers, cells -> cells[i]) as inputs))"
+    rows = """transform(row_keys, (key, i) ->
+        struct(int(key) as row_no, transform(numbers, cells -> cells[i]) as inputs))"""
     rejection = f"array(struct({REJECTED_ROW} as row_no, cast(null as array<double>) as inputs))"
     return split.selectExpr(
         "request_id", "model_name", "model_version", "features", f"inline(if({valid}, {rows}, {rejection}))"

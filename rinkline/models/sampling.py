@@ -11,10 +11,11 @@ from rinkline.operators.features import ALL_FEATURES
 from rinkline.operators.neighbours import nearest_neighbours
 from rinkline.operators.ordering import numbered
 from rinkline.operators.plays import PLAY_KEY
-from rinkline.runtime import checkpoint
+from rinkline.runtime import checkpoint, collect_parameters
 
 VALIDATION_SHARE = 0.1
 NEIGHBOURS = 4
+LOTS = 256
 # Non-goals per goal that oversampling, and after it undersampling, arrive at.
 OVERSAMPLED_ODDS = 5
 UNDERSAMPLED_ODDS = 2.5
@@ -51,22 +52,32 @@ def sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 
 def undersample(rows: DataFrame, odds: float = UNDERSAMPLED_ODDS, seed: int = 0) -> DataFrame:
-    """All goals, and exactly `odds` random non-goals for each of them if there are that many."""
-    counts = count_classes(rows)
-    target = int(odds * counts.goals)
-    if counts.non_goals <= target:
-        return rows
-    non_goals = derive(rows.where("label = 0"), draw=random_bits(PLAY_KEY, "undersampling", seed))
-    kept = numbered(non_goals, ["label"], ["draw", *PLAY_KEY]).where(f"position < {target}")
-    return rows.where("label = 1").unionByName(kept.select(*rows.columns))
+    """All goals, and exactly `odds` random non-goals for each of them if there are that many.
+
+    Non-goals draw lots. Whole lots are kept while they fit, so only the one that doesn't is sorted.
+    """
+    drawn = derive(derive(rows, draw=uniform(PLAY_KEY, "undersampling", seed)), lot=f"int(draw * {LOTS})")
+    sizes = aggregate(drawn, ["lot"], goals="count_if(label = 1)", non_goals="count_if(label = 0)")
+    lots = sorted(collect_parameters(sizes, LOTS, "lots"))
+    room = int(odds * sum(lot.goals for lot in lots))
+    for lot, _, non_goals in lots:
+        if non_goals > room:
+            part = numbered(drawn.where(f"label = 0 and lot = {lot}"), ["label"], ["draw", *PLAY_KEY])
+            whole = drawn.where(f"label = 1 or lot < {lot}").select(*rows.columns)
+            return whole.unionByName(part.where(f"position < {room}").select(*rows.columns))
+        room -= non_goals
+    return rows
 
 
 def similar_goals(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Each goal's nearest other goals over all features; see `nearest_neighbours` for the columns."""
-    return nearest_neighbours(rows.where("label = 1"), PLAY_KEY, [in_minutes(name) for name in ALL_FEATURES], neighbours)
+    coordinates = [in_minutes(name) for name in ALL_FEATURES]
+    return nearest_neighbours(rows.where("label = 1"), PLAY_KEY, coordinates, neighbours)
 
 
-def synthetic_goals(rows: DataFrame, neighbours: int = NEIGHBOURS, odds: int = OVERSAMPLED_ODDS, seed: int = 0) -> DataFrame:
+def synthetic_goals(
+    rows: DataFrame, neighbours: int = NEIGHBOURS, odds: int = OVERSAMPLED_ODDS, seed: int = 0
+) -> DataFrame:
     """The made-up goals needed for one goal per `odds` non-goals, by SMOTE (Chawla et al. 2002).
 
     Each lies a random `step` of the way from a random goal `id` to a random near `neighbour` of it.

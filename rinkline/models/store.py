@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.models.reports import new_run
@@ -48,7 +48,15 @@ class ModelStore:
         return latest(entries, ["model_name", "model_version"], ["created_at", "folder"])
 
     def load(self, name: str, version: str = FIRST_VERSION) -> TrainedModel:
+        entry = self._entry(name, version)
+        return TrainedModel(PipelineModel.load(f"{self.path}/{entry.folder}"), tuple(entry.features))
+
+    def location(self, name: str, version: str = FIRST_VERSION) -> str:
+        """The folder of the saved pipeline."""
+        return f"{self.path}/{self._entry(name, version).folder}"
+
+    def _entry(self, name: str, version: str) -> Row:
         entry = self.manifest().where((F.col("model_name") == name) & (F.col("model_version") == version)).first()
         if entry is None:
             raise LookupError(f"No model {name} {version} in {self.path}.")
-        return TrainedModel(PipelineModel.load(f"{self.path}/{entry.folder}"), tuple(entry.features))
+        return entry

@@ -4,12 +4,16 @@ Requests are ordered within their day, and each day inherits the model that earl
 so the only global ordering is over calendar days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.functions.sql import aggregate, derive, literal
 from rinkline.models.registry import DEFAULT_NAME, DEFAULT_VERSION, USABLE
 from rinkline.operators.ordering import EARLIER_ROWS
+from rinkline.operators.skew import look_up
+from rinkline.runtime import checkpoint
 from rinkline.sources.folders import read_or_empty
 
 _DEFAULT = f"struct({literal(DEFAULT_NAME)} as model_name, {literal(DEFAULT_VERSION)} as model_version)"
@@ -39,24 +43,26 @@ def swap_history(swaps: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def with_active_model(rows: DataFrame, at: str, swaps: DataFrame, registry: DataFrame) -> DataFrame:
+def with_active_model(
+    rows: DataFrame, row_id: Sequence[str], at: str, swaps: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Add the `model_name` and `model_version` in service at each row's time `at`: an as-of join by day."""
-    accepted = _checked_requests(swaps, registry).where("model is not null")
+    accepted = checkpoint(_checked_requests(swaps, registry).where("model is not null"))
     closings = derive(_closing_models(accepted), next_day="lead(day, 1, day + 1) over (order by day)")
     carried = closings.selectExpr("explode(sequence(day + 1, next_day)) as day", "model")
     starts = accepted.select("day", "model", "requested_at", "swap_id").unionByName(carried, allowMissingColumns=True)
     terms = starts.selectExpr(
-        "day as term_day",
+        "day as service_day",
         "model as term_model",
         "requested_at as term_start",
         "lead(requested_at) over (partition by day order by requested_at nulls first, swap_id) as term_end",
     )
     # Nothing changes after the last swap, so the day after it stands for all later days.
-    last_day = accepted.selectExpr("max(day) + 1").scalar()
-    dated = rows.withColumn("service_day", F.least(F.expr(_day(at)), last_day))
-    during = f"service_day = term_day and (term_start > {at}) is not true and (term_end <= {at}) is not true"
-    served = derive(dated.join(terms, F.expr(during), "left"), term_model=f"coalesce(term_model, {_DEFAULT})")
-    return served.select(*rows.columns, "term_model.*")
+    last_day = accepted.selectExpr("max(day) + 1").first()[0]
+    dated = derive(rows, service_day=f"least({_day(at)}, {literal(last_day)})")
+    during = f"(term_start > {at}) is not true and (term_end <= {at}) is not true"
+    served = look_up(dated, terms, "service_day", row_id, during)
+    return derive(served, term_model=f"coalesce(term_model, {_DEFAULT})").select(*rows.columns, "term_model.*")
 
 
 def store_active_model(history: DataFrame, path: str) -> None:

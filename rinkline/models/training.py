@@ -20,7 +20,7 @@ from rinkline.operators.plays import PLAY_KEY
 from rinkline.runtime import checkpoint, concurrently
 
 MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 class Inputs(StrEnum):

@@ -33,18 +33,20 @@ def scoreboard(scored: DataFrame, games: DataFrame | None = None) -> DataFrame:
     With `games`, their other columns are kept and those without shots get a row too.
     """
     header = ["game_id", "state", "home_team", "away_team"]
+    seconds_left = f"if({status_label('state')} = 'live', {PERIOD_SECONDS} - period_seconds, 0)"
     totals = aggregate(
         scored,
         header,
         period="max_by(recorded_period, event_idx)",
-        seconds_left=f"""max_by(if({status_label("state")} = 'live', {PERIOD_SECONDS} - period_seconds, 0), event_idx)""",
+        seconds_left=f"max_by({seconds_left}, event_idx)",
         **{f"{side}_xg": f"bround(sum(if(team = {side}_team, preds_prob, 0)), 1)" for side in _SIDES},
         **{f"{side}_goals": f"sum(if(team = {side}_team, label, 0))" for side in _SIDES},
     )
     if games is not None:
         sums = [f"{side}_{name}" for side in _SIDES for name in ("xg", "goals")]
         totals = games.join(totals.drop(*header[1:]), "game_id", "left").fillna(0, sums)
-    board = derive(totals, status=status_label("state"), **{f"{side}_diff": f"{side}_goals - {side}_xg" for side in _SIDES})
+    diffs = {f"{side}_diff": f"{side}_goals - {side}_xg" for side in _SIDES}
+    board = derive(totals, status=status_label("state"), **diffs)
     others = [name for name in board.columns if name not in (*SCOREBOARD_COLUMNS, "state")]
     return board.select(*others, *SCOREBOARD_COLUMNS)
 

@@ -9,7 +9,8 @@ from rinkline.functions.geometry import GOAL_LINE, angle_to_goal, distance
 from rinkline.functions.rounding import rounded, rounded_ratio
 from rinkline.functions.sql import derive, literals, lookup
 from rinkline.operators.plays import FEED_KEY, PLAY_KEY
-from rinkline.operators.shots import extract_shots, fill_gaps
+from rinkline.operators.shots import commonest_shot_type, extract_shots, fill_gaps, fill_gaps_per_feed
+from rinkline.runtime import checkpoint
 
 FEATURE_COLUMNS = {
     "game_id": "bigint",
@@ -170,18 +171,25 @@ def encode(shots: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFram
 
 def feature_table(games: DataFrame) -> DataFrame:
     """The cleaned features of every shot of `games`."""
-    return fill_gaps(with_features(extract_shots(games)).select(*FEATURE_COLUMNS)).drop("shot_type_filled")
+    features = checkpoint(with_features(extract_shots(games)).select(*FEATURE_COLUMNS))
+    return fill_gaps(features, commonest_shot_type(features))
 
 
-def encoded_shots(
-    games: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = ALL_FEATURES, per_feed: bool = False
-) -> DataFrame:
+def encoded_shots(games: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """The model matrix of `games`: key, `split`, `label`, the `features`, and the unencoded columns in `keep`.
 
-    With `per_feed`, each feed is encoded as if it were the only input, and `feed_id` is kept too.
+    It rests on a checkpoint, so further passes over it don't go back to the feeds.
     """
-    shots = with_split(with_features(extract_shots(games)))
-    shots = shots.selectExpr(*PLAY_KEY, "split", "label", *features, *keep, *(["feed_id"] if per_feed else []))
+    shots = checkpoint(_matrix_inputs(games, [*features, *keep]))
     if "shot_type" in features:
-        shots = fill_gaps(shots, per_feed).drop("shot_type_filled")
+        shots = fill_gaps(shots, commonest_shot_type(shots))
     return encode(shots, features)
+
+
+def encoded_live_shots(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The model matrix with `feed_id`, each feed encoded as if it were the only input."""
+    return encode(fill_gaps_per_feed(_matrix_inputs(games, [*ALL_FEATURES, "feed_id", *keep])))
+
+
+def _matrix_inputs(games: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_split(with_features(extract_shots(games))).selectExpr(*PLAY_KEY, "split", "label", *columns)

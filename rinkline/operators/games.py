@@ -1,5 +1,7 @@
 """Games as a viewer sees them: lists, score lines, captions, schedules and present status."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -7,7 +9,9 @@ from rinkline.functions.clock import local_time_label
 from rinkline.functions.games import TYPE_CODES, status_label
 from rinkline.functions.sql import aggregate, derive, literal, literals, lookup
 from rinkline.operators.ordering import earliest, latest, numbered
-from rinkline.operators.plays import ALL_PLAYS, FEED_ORDER, ON_RINK, current_feeds, explode_plays
+from rinkline.operators.plays import ALL_PLAYS, FEED_ORDER, ON_RINK, PLAY_KEY, current_feeds, explode_plays
+from rinkline.operators.skew import look_up
+from rinkline.sources.tables import local_table
 
 REGULAR_SEASON_GAMES = 1271
 # A playoff game's number spells its round, its matchup and its place in the best-of-seven series.
@@ -81,20 +85,23 @@ def plays_as_json(feeds: DataFrame) -> DataFrame:
 
 
 def enrich_plays(plays: DataFrame, play_types: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the name of each play's type and the latest profile of its first player.
-
-    Both are small lookup tables. Spark broadcasts them on their measured size, so there is no hint.
-    """
+    """Add the name of each play's type and the latest profile of its first player."""
     type_names = play_types.selectExpr("type_id as event_type", "type_name")
     players = latest(profiles, ["player_id"], ["fetched_at"]).drop("fetched_at")
-    return plays.join(type_names, "event_type", "left").join(players, "player_id", "left")
+    return look_up(look_up(plays, type_names, "event_type", PLAY_KEY), players, "player_id", PLAY_KEY)
 
 
-def absent_game_ids(stored: DataFrame, regular_games: int = REGULAR_SEASON_GAMES) -> DataFrame:
-    """The ids that the seasons in `stored` could have, but that are no `game_pk` of it."""
-    # The last six digits tell a season's games apart, which bounds each set.
+def absent_game_ids(
+    stored: DataFrame, new_seasons: Sequence[int] = (), regular_games: int = REGULAR_SEASON_GAMES
+) -> DataFrame:
+    """The ids that a season could have but that are no `game_pk` of `stored`.
+
+    The seasons are those in `stored` and the `new_seasons`, each given as circuit * 10000 + year.
+    """
     digits = stored.selectExpr("game_pk div 1000000 as season", "cast(game_pk % 1000000 as int) as game")
-    seasons = aggregate(digits, ["season"], present="collect_set(game)")
+    unstarted = local_table(stored.sparkSession, [(season, None) for season in new_seasons], "season bigint, game int")
+    # The last six digits tell a season's games apart, which bounds each set.
+    seasons = aggregate(digits.unionByName(unstarted), ["season"], present="collect_set(game)")
     regular, playoff = 10000 * TYPE_CODES["R"], 10000 * TYPE_CODES["P"]
     playoff_games = literals(playoff + number for number in PLAYOFF_NUMBERS)
     wanted = f"concat(sequence({regular + 1}, {regular + regular_games}), array({playoff_games}))"

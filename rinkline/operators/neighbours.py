@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rinkline.functions.sql import aggregate, derive
 from rinkline.operators.ordering import first_rows
-from rinkline.operators.skew import join_back, salted
+from rinkline.operators.skew import look_up
 from rinkline.runtime import broadcast_if_small, checkpoint
 
 CELL_POINTS = 2048
@@ -94,11 +94,11 @@ def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
         )
     )
     cut = "if(mean[axis] >= low[axis] and mean[axis] < high[axis], mean[axis], low[axis])"
-    widest_first = f"sort_array(transform(variance, (spread, axis) -> struct(spread, axis as axis, {cut} as at)), false)"
+    choices = f"transform(variance, (spread, axis) -> struct(spread, axis as axis, {cut} as at))"
     axes = f"int(greatest(1, least({MAX_AXES_PER_SPLIT}, ceil(log2(size / {cell_points})))))"
     return derive(
         cells,
-        cuts=f"slice({widest_first}, 1, {axes})",
+        cuts=f"slice(sort_array({choices}, false), 1, {axes})",
         diagonal="sqrt(aggregate(zip_with(low, high, (a, b) -> (b - a) * (b - a)), 0D, (total, side) -> total + side))",
     ).drop("mean", "variance")
 
@@ -116,10 +116,8 @@ def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int) -> DataFrame:
 
 def _surplus_copies(points: DataFrame, searched: DataFrame, count: int) -> DataFrame:
     """Candidates for the copies that sat out the search: the searched copies of their point."""
-    rows = salted(points, ["id"])
     crowds = aggregate(searched, ["point"], twins="collect_list(id)").where(f"size(twins) > {count}")
-    spread = crowds.join(aggregate(rows, ["point"], salts="collect_set(salt)"), "point")
-    surplus = join_back(rows, spread, "point").where("id > array_max(twins)")
+    surplus = look_up(points, crowds, "point", ["id"], broadcast_rows=BROADCAST_CELLS).where("id > array_max(twins)")
     return surplus.selectExpr("id", "explode(twins) as neighbour", "0D as distance")
 
 

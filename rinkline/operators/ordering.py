@@ -51,7 +51,7 @@ def numbered(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
         f"{_earlier_slices('size')} - first_serial as _shift",
         "sum(size) over (partition by _group) as group_size",
     )
-    joined = keyed.join(broadcast_if_small(offsets), ["_group", "_slice"])
+    joined = keyed.join(broadcast_if_small(checkpoint(offsets)), ["_group", "_slice"])
     return derive(joined, position="_serial + _shift").select(*frame.columns, "position", "group_size")
 
 

@@ -32,7 +32,7 @@ class Rules(StrEnum):
 
 def penalty_terms(games: DataFrame) -> DataFrame:
     """One row per timed penalty of either side, with the period and second at which it is due to end."""
-    return games.selectExpr("game_id", f"inline(array_union({_terms('home')}, {_terms('away')}))")
+    return games.selectExpr("game_id", f"inline(concat({_terms('home')}, {_terms('away')}))")
 
 
 def with_penalty_spells(games: DataFrame, rule_sets: Sequence[Rules] = (Rules.LOOSE,)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from rinkline.functions.bins import Bins
 from rinkline.functions.geometry import GOAL_LINE
-from rinkline.functions.sql import aggregate, derive, literals
+from rinkline.functions.sql import aggregate, derive, literal
 from rinkline.operators.histograms import with_empty_cells
 
 HALF_RINK_LENGTH = 100
@@ -68,7 +68,8 @@ def excess_rates(folded: DataFrame, grid: HalfRinkGrid = DEFAULT_GRID) -> DataFr
         opens_game=f"row_number() over {by_team} = 1",
         opens_team=f"row_number() over {by_team} = rank() over {by_team}",
     )
-    cells = _count_cells(marked, ["year", "team"], grid, games="count_if(opens_game)", team_games="count_if(opens_team)")
+    game_counts = {"games": "count_if(opens_game)", "team_games": "count_if(opens_team)"}
+    cells = _count_cells(marked, ["year", "team"], grid, **game_counts)
     league = "(partition by year, ix, iy)"
     rates = derive(
         cells,
@@ -83,23 +84,26 @@ def smooth(
 ) -> DataFrame:
     """Blur each group's full grid with a Gaussian of `sigma` cells, mirrored at the edges, into `smoothed`.
 
-    The kernel is separable: every cell spreads its value along one axis, then along the other.
+    The kernel is separable: each line of cells is blurred along one axis, then along the other.
     """
     weights = gaussian_weights(sigma)
     blurred = cells.selectExpr(*by, "ix", "iy", f"{value} as smoothed").repartition(*by)
-    for axis, size in (("ix", grid.x.count), ("iy", grid.y.count)):
-        shares = blurred.selectExpr("*", f"posexplode(array({literals(weights)})) as (step, weight)")
-        target = f"pmod({axis} + step - {len(weights) // 2}, {2 * size})"
-        mirrored = derive(shares, **{axis: f"least({target}, {2 * size - 1} - {target})"})
-        blurred = aggregate(mirrored, [*by, "ix", "iy"], smoothed="sum(weight * smoothed)")
+    for axis, across, size in (("ix", "iy", grid.x.count), ("iy", "ix", grid.y.count)):
+        lines = aggregate(blurred, [*by, across], line=f"sort_array(collect_list(struct({axis}, smoothed))).smoothed")
+        # A line followed by its mirror image repeats for ever, so one modulo handles both edges.
+        spread = derive(lines, loop="concat(line, reverse(line))").selectExpr(
+            *by, across, "loop", f"explode(sequence(0, {size - 1})) as {axis}"
+        )
+        taps = (f"{literal(weight)} * loop[pmod({axis} + {offset}, {2 * size})]" for offset, weight in weights.items())
+        blurred = spread.selectExpr(*by, "ix", "iy", f"{' + '.join(taps)} as smoothed")
     return blurred
 
 
-def gaussian_weights(sigma: float) -> list[float]:
-    """The one-dimensional kernel, summing to 1."""
+def gaussian_weights(sigma: float) -> dict[int, float]:
+    """The one-dimensional kernel by offset, summing to 1."""
     reach = int(KERNEL_REACH_SIGMAS * sigma + 0.5)
-    weights = [math.exp(-((offset / sigma) ** 2) / 2) if offset else 1.0 for offset in range(-reach, reach + 1)]
-    return [weight / sum(weights) for weight in weights]
+    heights = {offset: math.exp(-((offset / sigma) ** 2) / 2) if offset else 1.0 for offset in range(-reach, reach + 1)}
+    return {offset: height / sum(heights.values()) for offset, height in heights.items()}
 
 
 def shot_maps(tidy: DataFrame, grid: HalfRinkGrid = DEFAULT_GRID, sigma: float = 1.0) -> DataFrame:

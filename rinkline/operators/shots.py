@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rinkline.functions.sql import aggregate, derive, literal, literals
 from rinkline.operators.penalties import power_play_flag, with_penalty_spells
 from rinkline.operators.plays import FEED_KEY, explode_with_previous, play_field
-from rinkline.runtime import checkpoint
 
 SHOT_EVENTS = ("SHOT", "GOAL")
 
@@ -77,26 +76,22 @@ def nest_shots(feeds: DataFrame, shots: DataFrame, key: Sequence[str], columns:
     return feeds.join(aggregate(shots, key, shots=f"collect_list(struct({', '.join(columns)}))"), list(key), "left")
 
 
-def fill_gaps(shots: DataFrame, per_feed: bool = False) -> DataFrame:
-    """Fill in the commonest shot type, and a guarded net and even strength where those columns are present.
-
-    `shot_type_filled` marks the rows that lacked a type. The commonest type is that of all `shots`, or
-    with `per_feed` that of the shot's own feed; ties go to the first by code point. Over all shots this
-    takes two passes and so a checkpoint: select the columns you need beforehand.
-    """
-    if per_feed:
-        feed = ", ".join(FEED_KEY)
-        shots = derive(shots, type_count=f"count(shot_type) over (partition by {feed}, shot_type)")
-        commonest = f"first(shot_type) over (partition by {feed} order by type_count desc, shot_type)"
-    else:
-        shots = checkpoint(shots)
-        commonest = literal(commonest_shot_type(shots))
-    defaults = {"shot_type": commonest, "empty_net": "false", "strength": "'Even'"}
-    filled = {name: f"coalesce({name}, {default})" for name, default in defaults.items() if name in shots.columns}
-    return derive(shots, shot_type_filled="shot_type is null", **filled).drop("type_count")
-
-
 def commonest_shot_type(shots: DataFrame) -> str | None:
+    """Ties go to the first type by code point."""
     counts = shots.where("shot_type is not null").groupBy("shot_type").count()
     commonest = counts.orderBy(F.desc("count"), "shot_type").first()
     return commonest.shot_type if commonest else None
+
+
+def fill_gaps(shots: DataFrame, shot_type: str | None) -> DataFrame:
+    """Fill in `shot_type`, a guarded net and even strength, in whichever of those columns are present."""
+    defaults = {"shot_type": literal(shot_type), "empty_net": "false", "strength": "'Even'"}
+    return derive(shots, **{name: f"coalesce({name}, {defaults[name]})" for name in defaults if name in shots.columns})
+
+
+def fill_gaps_per_feed(shots: DataFrame) -> DataFrame:
+    """As `fill_gaps`, with the commonest type of each shot's own feed."""
+    feed = ", ".join(FEED_KEY)
+    counted = derive(shots, type_count=f"count(shot_type) over (partition by {feed}, shot_type)")
+    commonest = f"first(shot_type) over (partition by {feed} order by type_count desc, shot_type)"
+    return fill_gaps(derive(counted, shot_type=f"coalesce(shot_type, {commonest})").drop("type_count"), None)

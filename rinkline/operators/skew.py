@@ -1,30 +1,34 @@
-"""Joining a group's result back to its rows without sending the whole group to one task.
-
-Rows get a salt, and each group lists the salts that its rows drew. Its result is repeated for just
-those: a hot group spreads over `SALTS` join keys, while a group of one row stays one row.
-"""
+"""Joining rows to a lookup table when one key may hold a large share of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from rinkline.functions.sql import aggregate, derive
-
-SALTS = 1024
-
-
-def salted(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    return derive(rows, salt=f"pmod(hash({', '.join(row_key)}), {SALTS})")
-
-
-def join_back(salted_rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Join rows to their group's result; `groups` has one row per `key` and its `collect_set(salt)` as `salts`."""
-    repeated = groups.selectExpr("* except (salts)", "explode(salts) as salt")
-    return salted_rows.join(repeated, [key, "salt"]).drop("salt")
-
-
-def with_group_maximum(rows: DataFrame, key: str, row_id: str, **values: str) -> DataFrame:
-    """Add to every row the maximum of each value over the rows with the same `key`."""
-    rows = salted(rows, [row_id])
-    maxima = {name: f"max({value})" for name, value in values.items()}
-    return join_back(rows, aggregate(rows, [key], salts="collect_set(salt)", **maxima), key)
+from pyspark.sql import functions as F
+
+from rinkline.functions.sql import derive
+from rinkline.runtime import BROADCAST_ROWS, checkpoint
+
+SALTS = 4096
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    condition: str = "true",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join `rows` to a narrow `table` on `key` and any further `condition`.
+
+    A table of at most `broadcast_rows` rows is broadcast. Otherwise rows draw a salt from their
+    `row_id`, and each entry is repeated for just the salts that its rows drew: a hot key spreads
+    over `SALTS` join keys, while a key with one row still has one entry.
+    """
+    entries = checkpoint(table.withColumnRenamed(key, "_key"))
+    match = f"{key} = _key and {condition}"
+    if entries.count() <= broadcast_rows:
+        return rows.join(F.broadcast(entries), F.expr(match), "left").drop("_key")
+    salted = derive(rows, _row_salt=f"pmod(hash({', '.join(row_id)}), {SALTS})")
+    repeated = entries.join(salted.selectExpr(f"{key} as _key", "_row_salt as _salt").distinct(), "_key")
+    return salted.join(repeated, F.expr(f"_row_salt = _salt and {match}"), "left").drop("_key", "_salt", "_row_salt")

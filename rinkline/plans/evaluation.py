@@ -6,6 +6,7 @@ from rinkline.functions.sql import derive
 from rinkline.models.reports import write_report
 from rinkline.operators import evaluation
 from rinkline.operators.expected_goals import logged_team_totals
+from rinkline.operators.skew import look_up
 from rinkline.plans.inputs import archived_games
 from rinkline.runtime import output_folder
 from rinkline.sources.prediction_log import labelled_predictions
@@ -49,9 +50,9 @@ def calibration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC and accuracy per season, regular games and playoffs apart."""
     seasons = archived_games(spark, data_dir).selectExpr("game_id as game_pk", "season", "game_type")
-    dated = _predictions(spark, data_dir).join(seasons, "game_pk", "left").fillna("unknown", ["season", "game_type"])
+    dated = look_up(_predictions(spark, data_dir), seasons, "game_pk", ["prediction_id"])
     by = [*_MODEL, "season", "game_type"]
-    metrics = evaluation.headline_metrics(evaluation.score_ladder(dated, by), by)
+    metrics = evaluation.headline_metrics(evaluation.score_ladder(dated.fillna("unknown", by), by), by)
     return metrics.select(*by, "shots", "goals", "auc", "accuracy")
 
 

@@ -28,7 +28,13 @@ def training_shots(spark: SparkSession, data_dir: str, features: Sequence[str] =
     return encoded_shots(archived_games(spark, data_dir), features=features).where(IS_TRAIN)
 
 
-def season_study(spark: SparkSession, data_dir: str, path: str | None, version: str = FIRST_VERSION) -> Study:
+def season_study(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    version: str = FIRST_VERSION,
+    features: Sequence[str] = ALL_FEATURES,
+) -> Study:
     """The study that trains on the earlier regular seasons and tests on the last season."""
-    matrix = encoded_shots(archived_games(spark, data_dir))
+    matrix = encoded_shots(archived_games(spark, data_dir), features=features)
     return Study(matrix.where(IS_TRAIN), matrix.where(IS_TEST), output_folder(spark, "study", path), version)

@@ -21,7 +21,6 @@ from rinkline.operators.features import ALL_FEATURES, IS_TRAIN
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.plans.inputs import training_shots
 from rinkline.plans.shots import model_matrix
-from rinkline.runtime import checkpoint
 from rinkline.sources.tables import local_table
 
 _SHOT = "game_id bigint, event_idx int, split string"
@@ -103,7 +102,7 @@ def oversample_goals(spark: SparkSession, data_dir: str, neighbours: int = NEIGH
 
 def undersample_non_goals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The training shots that remain when random non-goals are dropped until goals are 40% of them."""
-    return undersample(checkpoint(_labels(spark, data_dir)), seed=seed)
+    return undersample(_labels(spark, data_dir), seed=seed)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkline.functions.sql import aggregate
 from rinkline.models import catalogue
 from rinkline.models.catalogue import Experiment, Selection
+from rinkline.models.export import as_registered, register
 from rinkline.models.learners import Forest, Network
+from rinkline.models.registry import load_model, score_with_each
 from rinkline.models.store import FIRST_VERSION
 from rinkline.models.study import Study
 from rinkline.models.training import Inputs, Recipe
@@ -21,14 +23,22 @@ from rinkline.plans.inputs import season_study
 from rinkline.runtime import concurrently
 from rinkline.sources.tables import local_table
 
+_GEOMETRY = catalogue.DISTANCE + catalogue.ANGLE
+
 
 def train_base_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Score the test shots with logistic models on distance, on angle and on both, beside a random guess."""
-    predictions = season_study(spark, data_dir, path).evaluate(catalogue.BASELINES).predictions
+    predictions = season_study(spark, data_dir, path, features=_GEOMETRY).evaluate(catalogue.BASELINES).predictions
     columns = {f"p_{name}": f"max(if(model_name = '{name}', score, null))" for name in catalogue.BASELINES}
     return aggregate(predictions, [*PLAY_KEY, "split", "label"], **columns)
 
 
+def validate_base_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Judge the baselines on a held-out tenth of the training shots, which leaves the test season unseen."""
+    study = season_study(spark, data_dir, path, features=_GEOMETRY).on_validation_rows()
+    return study.evaluate(catalogue.BASELINES).metrics.select("model_name", "shots", "goals", "auc", "accuracy", "f1")
+
+
 def compare_models_on_test(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """From feeds to verdict: the baselines and both boosted models on the regular and playoff test sets."""
     recipes = {**catalogue.BASELINES, "boosted": catalogue.BOOSTED, "balanced_boosted": catalogue.BALANCED_BOOSTED}
@@ -54,8 +64,8 @@ def train_early_stopped_boosting(spark: SparkSession, data_dir: str, path: str |
 def train_boosted_distance_angle(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Boosted trees on distance and angle alone: the non-linear counterpart of the logistic baseline."""
     learner = replace(catalogue.STEADY_BOOSTING, learning_rate=0.5, max_depth=3, trees=8)
-    recipe = Recipe(learner, catalogue.DISTANCE + catalogue.ANGLE)
-    return probabilities_on_test(season_study(spark, data_dir, path), "boosted_distance_angle", recipe)
+    study = season_study(spark, data_dir, path, features=_GEOMETRY)
+    return probabilities_on_test(study, "boosted_distance_angle", Recipe(learner, _GEOMETRY))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -72,7 +82,8 @@ def train_forest_on_top_features(spark: SparkSession, data_dir: str, path: str |
 
 def train_neural_network(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """A network with two hidden layers on the scaled features, saved together with the scaling."""
-    return probabilities_on_test(season_study(spark, data_dir, path), "network", Recipe(Network(), inputs=Inputs.SCALED))
+    recipe = Recipe(Network(), inputs=Inputs.SCALED)
+    return probabilities_on_test(season_study(spark, data_dir, path), "network", recipe)
 
 
 def train_network_on_components(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -85,7 +96,7 @@ def register_trained_models(
     spark: SparkSession, data_dir: str, path: str | None = None, version: str = FIRST_VERSION
 ) -> DataFrame:
     """Publish the logistic models under a name and `version`, load them back and list their coefficients."""
-    study = season_study(spark, data_dir, path, version)
+    study = season_study(spark, data_dir, path, version, _GEOMETRY)
     recipes = {f"logistic-{name.replace('_', '-')}": recipe for name, recipe in catalogue.LOGISTIC_MODELS.items()}
     study.evaluate(recipes)
     names = list(recipes) if study.can_fill() else []
@@ -99,6 +110,35 @@ def register_trained_models(
     return local_table(spark, rows, schema)
 
 
+def promote_models(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    version: str = FIRST_VERSION,
+    registry_path: str | None = None,
+) -> DataFrame:
+    """Train a logistic and a boosted model, and add them to a registry table so that they can be served.
+
+    Each is then read back and scores the test shots as the serving jobs would. `largest_gap` is how far
+    that strays from the pipeline just trained; it is not near zero if the version was taken by another.
+    """
+    study = season_study(spark, data_dir, path, version)
+    recipes = catalogue.SERVABLE_MODELS if study.can_fill() else {}
+    trained = study.evaluate(recipes).predictions.selectExpr("model_name", *PLAY_KEY, "score as trained_score")
+    exported = concurrently(spark, [partial(as_registered, study.store, name, version) for name in recipes])
+    registry = register(spark, registry_path or f"{study.path}/model_registry.parquet", exported)
+    models = [model for name in recipes if (model := load_model(registry, name, version))]
+    served = score_with_each(study.test, models, [*PLAY_KEY, "label"]).join(trained, ["model_name", *PLAY_KEY])
+    return aggregate(
+        served,
+        ["model_name", "model_version"],
+        shots="count(*)",
+        goals="sum(label)",
+        xg="sum(score)",
+        largest_gap="max(abs(score - trained_score))",
+    )
+
+
 def probabilities_on_test(study: Study, name: str, recipe: Recipe | None) -> DataFrame:
     """Evaluate one recipe, and give each test shot's goal `probability`."""
     predictions = study.evaluate({name: recipe} if recipe else {}).predictions

@@ -55,11 +55,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A broadcast copy of a narrow `frame` with at most `max_rows` rows; a larger one joins by shuffle."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    """Count a narrow `frame`, and mark it for broadcast if it has at most `max_rows` rows."""
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
 def collect_parameters(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -9,7 +9,16 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "128k",
+    # Most stages unfold few shuffled bytes into many rows, so even small ones are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The live totals remember every id, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code; keeping it spares the JVM from warming up to it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

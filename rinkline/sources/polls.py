@@ -3,12 +3,12 @@
 A poll is good if its status is 200 and its body is one well-formed JSON object with a gameData object.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.functions.json_text import parse_object
-from rinkline.functions.sql import derive
+from rinkline.functions.sql import aggregate, derive
 from rinkline.operators.ordering import latest
-from rinkline.operators.skew import with_group_maximum
+from rinkline.operators.skew import look_up
 from rinkline.sources.schemas import FEED_BODY
 
 POLL_ORDER = ("polled_at", "poll_id")
@@ -22,6 +22,18 @@ STATUS_BODY = """struct<
         about: struct<ordinalNum: string, periodTimeRemaining: string>>>>>>"""
 
 
+def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Feeds saved below `path` as `<game id>*.json`, in the shape of polls made when each file was written."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json")
+    return files.selectExpr(
+        "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 1) as poll_id",
+        "bigint(regexp_extract(_metadata.file_name, '^[0-9]+', 0)) as game_pk",
+        "_metadata.file_modification_time as polled_at",
+        "200 as http_status",
+        "value as body",
+    )
+
+
 def parse_polls(polls: DataFrame, body_schema: str = FEED_BODY) -> DataFrame:
     """Add the body's `game_data`, `live_data` and `state`, and the `reason` why a poll is bad, if any."""
     return derive(
@@ -42,6 +54,11 @@ def good_polls(polls: DataFrame, body_schema: str = FEED_BODY) -> DataFrame:
     return parse_polls(polls, body_schema).where("reason is null").drop("reason")
 
 
+def distinct_polls(polls: DataFrame) -> DataFrame:
+    """Each poll once, spread evenly over the tasks and partitioned as the windows over one feed need."""
+    return latest(polls, ["game_pk", "poll_id"], ["polled_at"])
+
+
 def newest_good_polls(polls: DataFrame, with_live_data: bool = False) -> DataFrame:
     """Each game's newest good poll, still raw, so that only the winners need parsing in full."""
     good = good_polls(polls, STATE_BODY)
@@ -66,6 +83,7 @@ def poll_verdicts(polls: DataFrame) -> DataFrame:
 
 def rejected_polls(verdicts: DataFrame) -> DataFrame:
     """Each rejected poll once; `recovered` tells whether a later poll of its game was good."""
-    dated = with_group_maximum(verdicts, "game_id", "poll_id", last_good_at="if(reason is null, polled_at, null)")
-    rejected = latest(dated.where("reason is not null"), ["poll_id"], ["polled_at"])
-    return derive(rejected, recovered="(last_good_at > polled_at) is true").drop("last_good_at")
+    rejected = latest(verdicts.where("reason is not null"), ["poll_id"], ["polled_at"])
+    last_good = aggregate(verdicts.where("reason is null"), ["game_id"], last_good_at="max(polled_at)")
+    dated = look_up(rejected, last_good, "game_id", ["poll_id"])
+    return derive(dated, recovered="(last_good_at > polled_at) is true").drop("last_good_at")

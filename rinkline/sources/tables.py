@@ -11,16 +11,17 @@ from pyspark.sql.types import StructType
 from rinkline.functions.games import TYPE_CODES, id_type_code, id_year
 from rinkline.sources.schemas import TABLES
 
+BATCH_BYTES_PER_CORE = 32 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of the files that arrive in it. A backlog is taken in batches sized to the cluster."""
+    limit = bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", limit)
     # A stream takes a plain path for a folder; as a pattern it also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

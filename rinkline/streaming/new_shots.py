@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkline.functions.sql import derive, literal
 from rinkline.models.registry import RegisteredModel, score, score_as_assigned, usable_models
 from rinkline.models.swaps import with_active_model
-from rinkline.operators.features import encoded_shots
+from rinkline.operators.features import encoded_live_shots
 from rinkline.operators.ordering import EARLIER_ROWS, earliest
 from rinkline.operators.plays import FEED_KEY, FEED_ORDER, current_games
 from rinkline.operators.shots import nest_shots, with_shot_count
 from rinkline.runtime import cached
-from rinkline.sources.polls import polls_as_feeds
+from rinkline.sources.polls import distinct_polls, polls_as_feeds
 from rinkline.sources.schemas import ddl, list_of
 from rinkline.sources.versioned_table import VersionedTable
 from rinkline.streaming.job import LiveJob
@@ -38,6 +38,7 @@ _SCORED_SHOT = {
     "label": "int",
 }
 _EARLIER_POLLS = f"(partition by game_id order by {', '.join(FEED_ORDER)} {EARLIER_ROWS})"
+_SCORED_BEFORE = f"coalesce(max(shot_count) over {_EARLIER_POLLS}, 0)"
 _GAME_OVER = f"coalesce(max(is_final) over {_EARLIER_POLLS}, false)"
 
 
@@ -53,7 +54,7 @@ def model_in_service(read_swaps: Callable[[], DataFrame], read_registry: Callabl
 
     def score_shots(shots: DataFrame) -> DataFrame:
         registry = read_registry()
-        assigned = with_active_model(shots, "fetched_at", read_swaps(), registry)
+        assigned = with_active_model(shots, FEED_KEY, "fetched_at", read_swaps(), registry)
         return score_as_assigned(assigned, usable_models(registry))
 
     return score_shots
@@ -72,11 +73,12 @@ class NewShots(LiveJob):
         self.scorer = scorer
 
     def update(self, batch: DataFrame) -> None:
-        counted = derive(with_shot_count(current_games(polls_as_feeds(batch), FEED_KEY)), is_final="state <=> 'Final'")
+        feeds = polls_as_feeds(distinct_polls(batch))
+        counted = derive(with_shot_count(current_games(feeds, FEED_KEY)), is_final="state <=> 'Final'")
         with cached(counted) as polls, cached(self._advances(polls)) as advances:
             wanted = polls.join(advances.select(*FEED_KEY, "scored_before"), list(FEED_KEY))
             shots = derive(
-                encoded_shots(wanted, keep=["team", "fetched_at", "scored_before"], per_feed=True),
+                encoded_live_shots(wanted, keep=["team", "fetched_at", "scored_before"]),
                 shot_no=f"row_number() over (partition by {', '.join(FEED_KEY)} order by event_idx)",
             )
             scored = self.scorer(shots.where("shot_no > scored_before"))
@@ -93,5 +95,5 @@ class NewShots(LiveJob):
         known = stored.unionByName(polls.selectExpr(*_PROGRESS, "true as is_new"))
         # However often a game is polled, this leaves at most two rows per shot for the window below.
         steps = earliest(known, ["game_id", "shot_count", "is_final"], [*FEED_ORDER, "is_new"])
-        placed = derive(steps, scored_before=f"coalesce(max(shot_count) over {_EARLIER_POLLS}, 0)", game_over=_GAME_OVER)
+        placed = derive(steps, scored_before=_SCORED_BEFORE, game_over=_GAME_OVER)
         return placed.where("is_new and not game_over and (shot_count > scored_before or is_final)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.models.registry import RegisteredModel, score
 from rinkline.operators.expected_goals import SCOREBOARD_COLUMNS, SCOREBOARD_INPUTS, scoreboard
-from rinkline.operators.features import encoded_shots
+from rinkline.operators.features import encoded_live_shots
 from rinkline.operators.plays import FEED_ORDER, current_games
 from rinkline.operators.shots import nest_shots
 from rinkline.runtime import cached
@@ -49,7 +49,7 @@ class CorrectedShots(SnapshotJob):
         super().__init__(spark, path, model, f"shots {list_of(_SCORED_SHOT)}")
 
     def rebuild(self, games: DataFrame) -> DataFrame:
-        scored = score(encoded_shots(games, keep=["team"], per_feed=True), self.model)
+        scored = score(encoded_live_shots(games, keep=["team"]), self.model)
         return nest_shots(games.select("game_id", *FEED_ORDER), scored, ["game_id"], _SCORED_SHOT)
 
     def read(self) -> DataFrame:
@@ -64,7 +64,7 @@ class Scoreboard(SnapshotJob):
         super().__init__(spark, path, model, ddl(SCOREBOARD_COLUMNS))
 
     def rebuild(self, games: DataFrame) -> DataFrame:
-        scored = score(encoded_shots(games, keep=SCOREBOARD_INPUTS, per_feed=True), self.model)
+        scored = score(encoded_live_shots(games, keep=SCOREBOARD_INPUTS), self.model)
         return scoreboard(scored, games.select("game_id", *FEED_ORDER, "state", "home_team", "away_team"))
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every job that SQL can state returns what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -7,11 +8,27 @@ import pytest
 from rinkline.cli import all_jobs
 from tests.comparing import assert_matches_definition
 
-DEFINED = {name: job for name, job in all_jobs().items() if files("rinkline.plans.sql").joinpath(f"{name}.sql").is_file()}
+SQL_FILES = files("rinkline.plans.sql")
+DEFINED = {name: job for name, job in all_jobs().items() if SQL_FILES.joinpath(f"{name}.sql").is_file()}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side: one small job leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(comparisons, data, name):
+    comparisons[data, name].result()

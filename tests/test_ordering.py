@@ -1,7 +1,7 @@
 import pytest
 
 from rinkline.operators.ordering import earliest, latest, numbered, running_totals
-from rinkline.operators.skew import with_group_maximum
+from rinkline.operators.skew import look_up
 from tests.comparing import values
 
 
@@ -28,11 +28,22 @@ def test_numbering_across_slices_equals_a_plain_window(skewed):
 @pytest.mark.parametrize("by", [["name"], []])
 def test_running_totals_across_slices_equal_a_plain_window(skewed, by):
     group = "partition by name" if by else ""
-    expected = skewed.selectExpr("*", f"sum(amount) over ({group} order by id desc) - amount", f"sum(amount) over ({group})")
+    before = f"sum(amount) over ({group} order by id desc) - amount"
+    expected = skewed.selectExpr("*", before, f"sum(amount) over ({group})")
     assert sorted(running_totals(skewed, by, ["id desc"], ["amount"]).collect()) == sorted(expected.collect())
 
 
-def test_salted_join_back_keeps_every_row_once(skewed):
-    rows = skewed.where("name is not null")
-    expected = rows.selectExpr("id", "max(id) over (partition by name) as top")
-    assert values(with_group_maximum(rows, "name", "id", top="id"), "id", "top") == values(expected)
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_salted_and_broadcast_lookups_equal_a_plain_join(skewed, broadcast_rows):
+    table = skewed.where("name is distinct from '3'").groupBy("name").count()
+    found = look_up(skewed, table, "name", ["id"], broadcast_rows=broadcast_rows)
+    assert values(found) == values(skewed.join(table, "name", "left"), *found.columns)
+
+
+def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.createDataFrame(skewed.toArrow())
+    found = look_up(rows, rows.groupBy("name").count(), "name", ["id"], broadcast_rows=0)
+    tasks = found.selectExpr("name", "count", "spark_partition_id() as task").toPandas().query("name == 'hot'").task
+    assert tasks.value_counts(normalize=True).max() < 0.5

@@ -33,16 +33,16 @@ def test_shuffled_and_repeated_arrivals_over_several_runs(spark, tables, tmp_pat
 
 
 def test_late_polls_take_back_shots_and_end_the_game_earlier(spark, tables, tmp_path):
-    data = tables(model_registry=REGISTRY)
+    data, default = tables(model_registry=REGISTRY), REGISTRY[0]["model_name"]
 
     def after(*polls):
         add_rows(data, "feed_polls", polls)
         return values(live.live_scoring_with_swaps(spark, data, str(tmp_path)), "shot_no", "poll_id", "model_name")
 
-    assert after(poll(3, [SHOT, SHOT])) == [(1, 3, "boosted-extra"), (2, 3, "boosted-extra")]
+    assert after(poll(3, [SHOT, SHOT])) == [(1, 3, default), (2, 3, default)]
     add_rows(data, "swap_requests", [swap(1, 4, "linear")])
-    assert after(poll(5, [GOAL] * 3), poll(1, [SHOT])) == [(1, 1, "boosted-extra"), (2, 3, "boosted-extra"), (3, 5, "linear")]
-    assert after(poll(2, [], state="Final")) == [(1, 1, "boosted-extra")]
+    assert after(poll(5, [GOAL] * 3), poll(1, [SHOT])) == [(1, 1, default), (2, 3, default), (3, 5, "linear")]
+    assert after(poll(2, [], state="Final")) == [(1, 1, default)]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +71,7 @@ def test_a_batch_replayed_after_a_crash_is_stored_once(spark, tables, tmp_path,
 
 def test_following_keeps_the_stream_running(spark, tables, tmp_path):
     job = GameTracker(spark, str(tmp_path))
-    query = job.start(stream_table(spark, tables(feed_polls=[poll(1)]), "feed_polls", files_per_batch=1), follow=True)
+    query = job.start(stream_table(spark, tables(feed_polls=[poll(1)]), "feed_polls"), follow=True)
     try:
         for _ in range(240):
             if query.awaitTermination(0.25) or query.lastProgress:

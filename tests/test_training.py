@@ -7,7 +7,9 @@ import pytest
 from rinkline.cli import all_jobs
 from rinkline.models import catalogue
 from rinkline.models.catalogue import Experiment, Selection
+from rinkline.models.export import as_registered, register
 from rinkline.models.learners import Boosting, Forest, LinearBoosting, Logistic, Network, RandomGuess
+from rinkline.models.registry import usable_models
 from rinkline.models.reports import read_metrics
 from rinkline.models.sampling import with_folds
 from rinkline.models.store import ModelStore
@@ -115,6 +117,28 @@ def test_publishing_again_leaves_one_entry_per_version(spark, sample_dir, sample
         store.load("logistic-angle", "2.0.0")
 
 
+def test_promoted_models_serve_as_they_were_trained(spark, sample_dir, tmp_path):
+    path = str(tmp_path / "model_registry.parquet")
+    checks = training.promote_models(spark, sample_dir, registry_path=path).collect()
+    assert {row.model_name for row in checks} == set(catalogue.SERVABLE_MODELS)
+    assert all(row.largest_gap < 1e-12 for row in checks)
+    models = usable_models(spark.read.parquet(path))
+    assert values(register(spark, path, [*models, replace(models[0], version="2")]), "entry_id") == [(1,), (2,), (5,)]
+    for tree in models[-1].trees:
+        splits = [number for number, node in tree.items() if node.feature]
+        assert all(tree[n].cover == tree[2 * n].cover + tree[2 * n + 1].cover for n in splits)
+
+
+def test_only_sums_of_weights_or_trees_can_be_registered(study, outcome):
+    with pytest.raises(ValueError, match="no sum of weights or trees"):
+        as_registered(study.store, "network", study.version)
+
+
+def test_baselines_beat_the_random_guess_on_validation_rows(spark, sample_dir):
+    aucs = dict(training.validate_base_models(spark, sample_dir).select("model_name", "auc").collect())
+    assert aucs.keys() == catalogue.BASELINES.keys() and aucs["distance_angle"] > aucs["uniform"]
+
+
 @pytest.mark.parametrize("metric", [roc_auc, accuracy])
 def test_cross_validation_judges_each_fold_unseen(train, metric):
     features, rows = ["shot_distance", "rebound"], with_folds(train, 3).toPandas()
@@ -156,7 +180,8 @@ def test_experiments_are_judged_on_validation_rows(spark, sample_dir, sample_mat
         Experiment("boosting", Recipe(QUICK_BOOSTING), Selection.INFORMATION, tuned_rates=(0.1, 0.5)),
         Experiment("logistic", Recipe(Logistic(), ("shot_distance", "is_home")), Selection.FORWARD),
     ]
-    tuned, forward = tuning.run_experiment_table(spark, sample_dir, experiments=experiments).orderBy("experiment").collect()
+    table = tuning.run_experiment_table(spark, sample_dir, experiments=experiments)
+    tuned, forward = table.orderBy("experiment").collect()
     assert len(tuned.features) == 10 and tuned.tuned and "learning_rate=0.3" not in tuned.settings
     assert "shot_distance" in forward.features and forward.auc > 0.6
     assert tuned.shots == forward.shots == pytest.approx((sample_matrix.split == "train").sum() / 10, rel=0.2)
