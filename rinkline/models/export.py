@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from rinkline.models.linear import LogOddsModel
 from rinkline.models.registry import Node, RegisteredModel
 from rinkline.models.store import ModelStore
-from rinkline.runtime import collect_parameters
+from rinkline.runtime import collect_parameters, local_table
 from rinkline.sources.folders import read_or_empty
 from rinkline.sources.schemas import TABLES
-from rinkline.sources.tables import local_table
 
 
 def as_registered(store: ModelStore, name: str, version: str) -> RegisteredModel:
@@ -31,7 +30,7 @@ def as_registered(store: ModelStore, name: str, version: str) -> RegisteredModel
         case _:
             raise ValueError(f"The log-odds of {name} {version} are no sum of weights or trees.")
 
-    saved = store.spark.read.parquet(f"{store.location(name, version)}/stages/*_{booster.uid}/data")
+    saved = store.spark.read.parquet(f"{store.location(name, version)}/stages/1_{booster.uid}/data")
     nodes = collect_parameters(saved.select("treeID", "nodeData.*"), booster.totalNumNodes, "tree nodes")
     trees = (
         dict(_renumbered({node.id: node for node in nodes if node.treeID == tree}, model.features, slope * weight))

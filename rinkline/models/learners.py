@@ -5,10 +5,10 @@ The stages add either a goal probability `score` or the vector `chances` of both
 
 import math
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 import numpy as np
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -26,6 +26,8 @@ DEEPEST_TREE = 30
 # A leaf also needs this share of the rows, so a tree has at most 4,096 of them however large the input.
 MIN_LEAF_SHARE = 1 / 4096
 
+Classifier = TypeVar("Classifier", GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier)
+
 
 class Learner(Protocol):
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]: ...
@@ -169,10 +171,10 @@ def _logistic_regression(row_count: int) -> LogisticRegression:
     return _with_outputs(regression, chances="chances")
 
 
-def _with_outputs(classifier, chances: str = "", margins: str = ""):
+def _with_outputs(classifier: Classifier, chances: str = "", margins: str = "") -> Classifier:
     """Columns with an empty name are not computed."""
     return classifier.setProbabilityCol(chances).setRawPredictionCol(margins).setPredictionCol("")
 
 
-def _fit_stages(rows: DataFrame, columns: list[str], *estimators) -> list[Transformer]:
+def _fit_stages(rows: DataFrame, columns: list[str], *estimators: Estimator) -> list[Transformer]:
     return Pipeline(stages=[VectorAssembler(inputCols=columns, outputCol="features"), *estimators]).fit(rows).stages

@@ -42,8 +42,7 @@ class Scaling:
             train,
             [],
             goal_share="avg(label)",
-            means=f"array({', '.join(f'avg({name})' for name in MEASURES)})",
-            deviations=f"array({', '.join(f'stddev_pop({name})' for name in MEASURES)})",
+            **{name: _mean_and_deviation(name) for name in MEASURES},
         ).first()
         if summary.goal_share is None:
             return None
@@ -51,8 +50,8 @@ class Scaling:
         counts = aggregate(values, ["category", "value"], shots="count(*)", goals="sum(label)").where("shots >= 2")
         seen = sorted(collect_parameters(counts, MAX_CATEGORY_VALUES, "category values"))
         return cls(
-            means=dict(zip(MEASURES, summary.means, strict=True)),
-            deviations={name: value or 1.0 for name, value in zip(MEASURES, summary.deviations, strict=True)},
+            means={name: summary[name][0] for name in MEASURES},
+            deviations={name: summary[name][1] for name in MEASURES},
             goal_share=summary.goal_share,
             rows={name: {row.value: row.shots for row in seen if row.category == name} for name in CATEGORIES},
             goals={name: {row.value: row.goals for row in seen if row.category == name} for name in CATEGORIES},
@@ -118,6 +117,12 @@ class Components:
         )
 
 
+def _mean_and_deviation(feature: str) -> str:
+    """A constant feature counts as having deviation 1. Rounding could hide that from `stddev_pop` itself."""
+    varying = f"array(avg({feature}), stddev_pop({feature}))"
+    return f"if(min({feature}) < max({feature}), {varying}, array(min({feature}), 1D))"
+
+
 def sql_stage(**columns: str) -> SQLTransformer:
     """A pipeline stage that adds columns."""
     added = "".join(f", {sql} as {name}" for name, sql in columns.items())

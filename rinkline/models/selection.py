@@ -13,7 +13,7 @@ from rinkline.models.linear import NO_FOLD, SupportVectorFit, converge, solve, s
 from rinkline.models.sampling import with_folds
 from rinkline.models.training import lay_out
 from rinkline.operators.ordering import running_totals
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 INFORMATION_BINS = 20
 SMALLEST_WEIGHT = 1e-5

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from rinkline.models.reports import new_run
 from rinkline.models.training import TrainedModel
 from rinkline.operators.ordering import latest
-from rinkline.runtime import concurrently
+from rinkline.runtime import concurrently, local_table
 from rinkline.sources.folders import read_or_empty
-from rinkline.sources.tables import local_table
 
 FIRST_VERSION = "1.0.0"
 

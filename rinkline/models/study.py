@@ -15,9 +15,8 @@ from rinkline.models.store import FIRST_VERSION, ModelStore
 from rinkline.models.training import Recipe, fit_recipes, predict_with_each
 from rinkline.models.tuning import cross_validate, roc_auc
 from rinkline.operators.evaluation import headline_metrics, score_ladder
-from rinkline.runtime import concurrently
+from rinkline.runtime import concurrently, local_table
 from rinkline.sources.folders import write_table
-from rinkline.sources.tables import local_table
 
 TOP_FEATURES = 10
 FORWARD_FOLDS = 5

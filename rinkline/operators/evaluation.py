@@ -14,6 +14,7 @@ from rinkline.functions.rounding import rounded_ratio
 from rinkline.functions.sql import aggregate, derive, literals
 from rinkline.operators.histograms import with_empty_cells
 from rinkline.operators.ordering import numbered, running_totals
+from rinkline.operators.skew import look_up
 from rinkline.runtime import checkpoint
 
 GOAL_THRESHOLD = 0.5
@@ -29,7 +30,7 @@ _AUC = "try_divide(sum(no_goals * (goals_before + goals / 2)), double(sum(goals)
 
 def score_ladder(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """`goals` and `no_goals` per distinct score, with their totals and their sums over the higher scores."""
-    return running_totals(aggregate(scored, [*by, "score"], **_LABEL_COUNTS), by, ["score desc"], list(_LABEL_COUNTS))
+    return _with_running_counts(_score_counts(scored, by), by)
 
 
 def threshold_metrics(goals: str, no_goals: str) -> dict[str, str]:
@@ -105,22 +106,21 @@ def percentile_rates(ladder: DataFrame, by: Sequence[str], bins: int = PERCENTIL
 def rank_gains(scored: DataFrame, by: Sequence[str], row_key: Sequence[str], bins: int = PERCENTILE_BINS) -> DataFrame:
     """Goal rate and cumulative share of goals in equal groups by falling score; `row_key` breaks ties.
 
-    Edges are i * (n / bins) in floating point, rounded down, which can leave the very last row in no bin.
+    Edge i is at row i * (n / bins), computed in floating point and rounded down.
     """
     ranked = numbered(scored.select(*by, "score", "label", *row_key), by, ["score desc", *row_key])
     edges = " ".join(f"when position < floor({i + 1} * (group_size / {bins})) then {i}" for i in range(bins))
     counts = aggregate(derive(ranked, cell=f"case {edges} end"), [*by, "cell"], shots="count(*)", goals="sum(label)")
     group = _partition_by(by)
-    gains = with_empty_cells(counts, by, f"sequence(0, {bins - 1})").selectExpr(
+    return with_empty_cells(counts, by, f"sequence(0, {bins - 1})").selectExpr(
         *by,
         "cell as bin",
         f"100 - (cell + 0.5D) * 100 / {bins} as bin_center",
         "shots",
         "goals",
         "try_divide(goals, shots) as goal_rate",
-        f"try_divide(sum(goals) over ({group} order by cell nulls last), sum(goals) over ({group})) as cum_goal_share",
+        f"try_divide(sum(goals) over ({group} order by cell), sum(goals) over ({group})) as cum_goal_share",
     )
-    return gains.where("bin is not null")
 
 
 def calibration(counts: DataFrame, by: Sequence[str], bin_counts: Sequence[int] = CALIBRATION_BINS) -> DataFrame:
@@ -173,12 +173,21 @@ def approximate_auc(scored: DataFrame, model: str, tolerance: float = 0.002, res
     )
     estimates = checkpoint(estimates)
     result = estimates.where("not doubtful").drop("doubtful")
-    doubtful = estimates.where("doubtful").select(model)
+    doubtful = estimates.where("doubtful").select(model, "doubtful")
     if doubtful.isEmpty():
         return result
-    exact = headline_metrics(score_ladder(scored.join(doubtful, model, "left_semi"), [model]), [model])
+    counts = look_up(_score_counts(scored, [model]), doubtful, model, ["score"]).where("doubtful")
+    exact = headline_metrics(_with_running_counts(counts, [model]), [model])
     return result.unionByName(exact.select(*result.columns))
 
 
+def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return aggregate(scored, [*by, "score"], **_LABEL_COUNTS)
+
+
+def _with_running_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return running_totals(counts, by, ["score desc"], list(_LABEL_COUNTS))
+
+
 def _partition_by(by: Sequence[str]) -> str:
     return f"partition by {', '.join(by)}" if by else ""

@@ -11,7 +11,7 @@ from rinkline.functions.sql import aggregate, derive, literal, literals, lookup
 from rinkline.operators.ordering import earliest, latest, numbered
 from rinkline.operators.plays import ALL_PLAYS, FEED_ORDER, ON_RINK, PLAY_KEY, current_feeds, explode_plays
 from rinkline.operators.skew import look_up
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 REGULAR_SEASON_GAMES = 1271
 # A playoff game's number spells its round, its matchup and its place in the best-of-seven series.

@@ -1,7 +1,8 @@
-"""Joining rows to a lookup table when one key may hold a large share of them."""
+"""Lookups and deduplication for inputs in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,16 @@ def look_up(
     salted = derive(rows, _row_salt=f"pmod(hash({', '.join(row_id)}), {SALTS})")
     repeated = entries.join(salted.selectExpr(f"{key} as _key", "_row_salt as _salt").distinct(), "_key")
     return salted.join(repeated, F.expr(f"_row_salt = _salt and {match}"), "left").drop("_key", "_salt", "_row_salt")
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """`distinct` for batches and streams alike.
+
+    In a batch Spark merges copies before the shuffle. In a stream it doesn't, so that is done here.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(merge_copies, rows.schema.toNullable()) if rows.isStreaming else rows).distinct()

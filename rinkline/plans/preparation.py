@@ -21,7 +21,7 @@ from rinkline.operators.features import ALL_FEATURES, IS_TRAIN
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.plans.inputs import training_shots
 from rinkline.plans.shots import model_matrix
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 _SHOT = "game_id bigint, event_idx int, split string"
 _NEIGHBOUR_KEY = [f"neighbour.{name} as neighbour_{name}" for name in PLAY_KEY]

@@ -7,7 +7,7 @@ from rinkline.models.sampling import count_classes
 from rinkline.models.study import FORWARD_FOLDS, TOP_FEATURES
 from rinkline.operators.features import ALL_FEATURES, BASE_FEATURES
 from rinkline.plans.inputs import training_shots
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 
 def chi2_feature_scores(spark: SparkSession, data_dir: str, keep: int = 6) -> DataFrame:

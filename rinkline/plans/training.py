@@ -20,8 +20,7 @@ from rinkline.models.study import Study
 from rinkline.models.training import Inputs, Recipe
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.plans.inputs import season_study
-from rinkline.runtime import concurrently
-from rinkline.sources.tables import local_table
+from rinkline.runtime import concurrently, local_table
 
 _GEOMETRY = catalogue.DISTANCE + catalogue.ANGLE
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Most stages unfold few shuffled bytes into many rows, so even small ones are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Micro-batches are cached; without this each would keep all shuffle partitions and write as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The live totals remember every id, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.functions.sql import literal
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 Partition = tuple[str | None, ...]
 

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rinkline.functions.games import id_year
 from rinkline.functions.sql import aggregate, derive
 from rinkline.operators.ordering import latest
+from rinkline.runtime import BROADCAST_ROWS, checkpoint
 from rinkline.sources.folders import exists, read_or_empty
 
 
@@ -30,16 +32,18 @@ class VersionedTable:
     def has_rows(self) -> bool:
         return exists(self.spark, f"{self.path}/[^_.]*")
 
-    def history(self, around: DataFrame | None = None) -> DataFrame:
-        """All stored versions; with `around`, at least those of its keys."""
-        if not self.keyed_by_game:
-            return read_or_empty(self.spark, self.path, self.schema)
-        stored = read_or_empty(self.spark, self.path, f"{self.schema}, game_year int")
-        if around is not None and self.has_rows():
-            # A game id has four digits for the year, which bounds this list.
-            years = around.selectExpr(f"{id_year(self.key)} as game_year").distinct().collect()
-            stored = stored.where(F.col("game_year").isin([row.game_year for row in years]))
-        return stored.drop("game_year")
+    def history(self) -> DataFrame:
+        """All stored versions."""
+        return self._stored().drop(*self._folders)
+
+    def history_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored versions of the keys of `rows`; just those unless they are too many to broadcast."""
+        if not (self.keyed_by_game and self.has_rows()):
+            return self.history()
+        # A game id has four digits for the year, which bounds this set.
+        years, size = aggregate(rows, [], years=f"collect_set({id_year(self.key)})", size="count(*)").first()
+        seasons = self._stored().where(F.col("game_year").isin(years)).drop("game_year")
+        return _narrowed_to(seasons, rows.select(self.key), size)
 
     def current(self) -> DataFrame:
         return latest(self.history(), [self.key], self.version)
@@ -49,13 +53,20 @@ class VersionedTable:
         if not self.has_rows():
             return rows
         version = f"struct({', '.join(self.version)})"
-        stored = aggregate(self.history(around=rows), [self.key], stored_version=f"max({version})")
+        stored = aggregate(self.history_of(rows), [self.key], stored_version=f"max({version})")
         compared = rows.join(stored, self.key, "left")
         return compared.where(f"stored_version is null or {version} > stored_version").select(*rows.columns)
 
+    def skip_unchanged(self, source: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+        """Spare an update the `source` rows of keys that have nothing newer, judging by their `version` alone."""
+        if not self.has_rows():
+            return source
+        offered = latest(source.selectExpr(key, *version).toDF(self.key, *self.version), [self.key], self.version)
+        changed = checkpoint(self.newer(offered).selectExpr(f"{self.key} as {key}"))
+        return _narrowed_to(source, changed, changed.count())
+
     def append(self, rows: DataFrame) -> None:
-        folders = {"game_year": id_year(self.key)} if self.keyed_by_game else {}
-        derive(rows, **folders).write.partitionBy(*folders).parquet(self.path, mode="append")
+        derive(rows, **self._folders).write.partitionBy(*self._folders).parquet(self.path, mode="append")
 
     def upsert(self, rows: DataFrame) -> None:
         self.append(self.newer(rows))
@@ -65,3 +76,17 @@ class VersionedTable:
         compacted = replace(self, path=path)
         compacted.upsert(self.current())
         return compacted
+
+    @property
+    def _folders(self) -> dict[str, str]:
+        return {"game_year": id_year(self.key)} if self.keyed_by_game else {}
+
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.schema + "".join(f", {name} int" for name in self._folders))
+
+
+def _narrowed_to(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Drop the rows of other keys where that takes no shuffle."""
+    if size == 0:
+        return rows.where("false")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= BROADCAST_ROWS else rows

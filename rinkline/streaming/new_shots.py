@@ -91,7 +91,7 @@ class NewShots(LiveJob):
 
     def _advances(self, polls: DataFrame) -> DataFrame:
         """The new polls that take their game further, with the number of shots `scored_before` each."""
-        stored = self.table.history(around=polls).selectExpr(*_PROGRESS, "false as is_new")
+        stored = self.table.history_of(polls).selectExpr(*_PROGRESS, "false as is_new")
         known = stored.unionByName(polls.selectExpr(*_PROGRESS, "true as is_new"))
         # However often a game is polled, this leaves at most two rows per shot for the window below.
         steps = earliest(known, ["game_id", "shot_count", "is_final"], [*FEED_ORDER, "is_new"])

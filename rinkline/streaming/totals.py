@@ -10,6 +10,7 @@ from rinkline.functions.games import status_label
 from rinkline.functions.sql import aggregate, derive
 from rinkline.operators.evaluation import threshold_metrics
 from rinkline.operators.plays import PLAY_COUNT
+from rinkline.operators.skew import distinct_rows
 from rinkline.sources.polls import STATUS_BODY, parse_polls
 from rinkline.sources.prediction_log import labelled_predictions
 from rinkline.sources.versioned_table import VersionedTable
@@ -34,7 +35,7 @@ class GameTracker(RunningTotals):
         )
         first_final = "min(if(status = 'FINAL', struct(polled_at, poll_id), null))"
         return aggregate(
-            polls.dropDuplicates(["poll_id"]),
+            distinct_rows(polls),
             ["game_id"],
             polls="count(*)",
             good_polls="count(status)",

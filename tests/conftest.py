@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,6 +32,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Starts `check(case)` for all cases and returns their futures: one small job leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    yield lambda check, cases: {case: pool.submit(check, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,6 +1,5 @@
 """Every job that SQL can state returns what its SQL definition returns."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -13,22 +12,18 @@ DEFINED = {name: job for name, job in all_jobs().items() if SQL_FILES.joinpath(f
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """The selected comparisons, started side by side: one small job leaves most cores idle."""
+def comparisons(spark, request, side_by_side, sample_dir, messy_dir, empty_dir):
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
 
-    def compare(name, data_dir):
-        assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+    def compare(case):
+        data, name = case
+        assert_matches_definition(DEFINED[name](spark, folders[data]), name, folders[data])
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["data"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    return side_by_side(compare, [(case["data"], case["name"]) for case in selected])
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_job_matches_its_definition(comparisons, data, name):
     comparisons[data, name].result()

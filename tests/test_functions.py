@@ -10,7 +10,7 @@ from rinkline.functions.json_text import parse_object
 from rinkline.functions.randomness import standard_normal, uniform
 from rinkline.functions.rounding import percent_label, rounded_ratio
 from rinkline.functions.sql import literal, lookup
-from rinkline.sources.tables import local_table
+from rinkline.runtime import local_table
 
 
 @pytest.fixture

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from rinkline.models import sampling
-from rinkline.models.scaling import CATEGORIES
+from rinkline.models.scaling import CATEGORIES, Scaling
 from rinkline.operators.features import ALL_FEATURES
 from rinkline.plans import preparation
 from tests.comparing import defined_result, values
@@ -42,6 +42,11 @@ def test_only_training_codes_are_noisy(spark, sample_dir, scaled):
     assert np.cov(factors.T) == pytest.approx(0.01 * np.eye(3), abs=0.001)
 
 
+def test_a_constant_feature_scales_to_zero(train):
+    constant = train.selectExpr("* except (speed)", "0.1D as speed")
+    assert values(Scaling.fit(constant).apply(constant).select("speed").distinct()) == [(0.0,)]
+
+
 def test_components_are_the_leading_eigenvectors(spark, sample_dir, scaled):
     fitted = scaled.query("split == 'train'")[FEATURES]
     covariance = fitted.cov().to_numpy()

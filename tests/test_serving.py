@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rinkline.models.registry import load_model
+from rinkline.models.registry import Node, RegisteredModel, load_model, score
 from rinkline.models.shapley import explain
 from rinkline.models.swaps import stored_active_model
 from rinkline.plans import live, serving
@@ -77,6 +77,25 @@ def test_the_active_model_survives_a_restart_and_a_failed_swap(spark, tables, tm
     assert stored_active_model(spark, path) == ("linear", "2.0.0")
 
 
+def test_a_payload_cut_off_anywhere_is_rejected(spark, tables):
+    # The cut-off payloads are made up for this test.
+    text = '{"shot_distance": {"10": 12.5, "9": 40}, "other": [{}], "shot_type": {"9": 1, "10": 7e0}}'
+    requests = [{"request_id": end, "received_at": at(0), "payload": text[:end]} for end in range(1, len(text) + 1)]
+    responses = serving.serve_predict_requests(spark, tables(predict_requests=requests, model_registry=REGISTRY))
+    assert responses.where("not accepted and row_no = -1").count() == len(text) - 1
+    assert values(responses.where("accepted"), "row_no", "preds_prob") == [
+        (9, pytest.approx(1 / (1 + np.exp(1.875)))),
+        (10, pytest.approx(1 / (1 + np.exp(0.625)))),
+    ]
+
+
+def test_a_forest_of_many_trees_is_scored(spark):
+    leaves = {2: Node(None, None, 0.0, 1), 3: Node(None, None, 0.01, 1)}
+    stumps = [{1: Node("id", cut + 0.5, None, 2), **leaves} for cut in range(600)]
+    scored = score(spark.range(0, 600, 150), RegisteredModel("large", "1", ("id",), -3.0, trees=tuple(stumps)))
+    assert [row.preds_prob for row in scored.collect()] == pytest.approx(1 / (1 + np.exp([3, 1.5, 0, -1.5])))
+
+
 def test_an_unusable_default_model_scores_nothing(spark, tables):
     data = tables(
         game_feeds=[feed(1, [play("SHOT")])],

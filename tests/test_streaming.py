@@ -13,22 +13,34 @@ from tests.messy import messy_tables
 
 SHOT, GOAL = play("SHOT"), play("GOAL")
 
+SOURCES = {
+    live.live_shot_scoring: "feed_polls",
+    live.live_scoring_with_swaps: "feed_polls",
+    live.live_shot_corrections: "feed_polls",
+    live.live_xg_board: "feed_polls",
+    live.live_game_tracker: "feed_polls",
+    live.live_model_monitor: "prediction_log",
+}
 
-@pytest.mark.parametrize(
-    ("job", "source"),
-    [
-        (live.live_shot_scoring, "feed_polls"),
-        (live.live_shot_corrections, "feed_polls"),
-        (live.live_xg_board, "feed_polls"),
-        (live.live_game_tracker, "feed_polls"),
-        (live.live_model_monitor, "prediction_log"),
-    ],
-)
-def test_shuffled_and_repeated_arrivals_over_several_runs(spark, tables, tmp_path, job, source):
-    rows, data = messy_tables(seed=2)[source], tables(model_registry=REGISTRY)
-    for part in (rows[::3], rows[1::3], rows[2::3] + rows[::6]):
-        add_rows(data, source, part)
-        result = job(spark, data, str(tmp_path))
+
+@pytest.fixture(scope="module")
+def resumed_runs(spark, tables, side_by_side):
+    messy = messy_tables(seed=2)
+
+    def run_in_parts(job):
+        rows, data = messy[SOURCES[job]], tables(model_registry=REGISTRY, swap_requests=messy["swap_requests"])
+        for part in (rows[::3], rows[1::3], rows[2::3] + rows[::6]):
+            add_rows(data, SOURCES[job], part)
+            result = job(spark, data, f"{data}/result")
+        return result, data
+
+    return side_by_side(run_in_parts, SOURCES)
+
+
+@pytest.mark.parametrize("job", SOURCES)
+def test_shuffled_and_repeated_arrivals_over_several_runs(resumed_runs, job):
+    result, data = resumed_runs[job].result()
+    assert not result.isEmpty()
     assert_matches_definition(result, job.__name__, data)
 
 

@@ -152,19 +152,18 @@ def test_cross_validation_judges_each_fold_unseen(train, metric):
     assert [row[-1] for row in search.rows([()] * 3)] == [False, True, False]
 
 
-def test_searches_publish_their_best_candidate(spark, messy_dir, tmp_path):
-    path = str(tmp_path)
+def test_searches_publish_their_best_candidate(spark, messy_dir, tmp_path, side_by_side):
     searches = {
-        21: tuning.boosting_grid_search(spark, messy_dir, path, folds=2, steps=1),
-        9: tuning.tune_random_forest(spark, messy_dir, path, folds=2),
-        6: tuning.tune_boosting_rate(spark, messy_dir, path, folds=2),
+        "tuned_boosting": (partial(tuning.boosting_grid_search, steps=1), 21),
+        "tuned_forest": (tuning.tune_random_forest, 9),
+        "tuned_rate": (tuning.tune_boosting_rate, 6),
     }
-    for candidates, search in searches.items():
-        rows = search.collect()
+    results = side_by_side(lambda name: searches[name][0](spark, messy_dir, f"{tmp_path}/{name}", folds=2), searches)
+    for name, (_, candidates) in searches.items():
+        rows = results[name].result().collect()
         assert len(rows) == candidates
         assert [mean for *_, mean, best in rows if best] == [pytest.approx(max(np.mean(row[-3]) for row in rows))]
-    published = values(ModelStore(spark, path).manifest(), "model_name")
-    assert published == [("tuned_boosting",), ("tuned_forest",), ("tuned_rate",)]
+        assert values(ModelStore(spark, f"{tmp_path}/{name}").manifest(), "model_name") == [(name,)]
 
 
 def test_selected_features_stay_with_the_retrained_model(spark, sample_dir, tmp_path):
