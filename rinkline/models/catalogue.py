@@ -29,8 +29,8 @@ BASELINES = {**LOGISTIC_MODELS, "uniform": Recipe(RandomGuess(), ())}
 
 SLOW_BOOSTING = Boosting(learning_rate=0.05, max_depth=10, subsample=0.5, trees=15, min_leaf_rows=100)
 STEADY_BOOSTING = Boosting(learning_rate=0.2, max_depth=4, trees=15)
-EARLY_STOPPING = Boosting(learning_rate=0.6, max_depth=5, trees=100, min_improvement=0.01)
-DEEP_BOOSTING = Boosting(learning_rate=0.2, max_depth=7, trees=20, min_leaf_rows=100, min_improvement=0.005)
+EARLY_STOPPING = Boosting(learning_rate=0.6, max_depth=4, trees=100, min_improvement=0.01)
+DEEP_BOOSTING = Boosting(learning_rate=0.2, max_depth=6, trees=20, min_improvement=0.005)
 
 BOOSTED = Recipe(SLOW_BOOSTING, BASE_FEATURES)
 BALANCED_BOOSTED = Recipe(STEADY_BOOSTING, rebalance_neighbours=NEIGHBOURS)

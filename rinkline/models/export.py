@@ -44,9 +44,10 @@ def register(spark: SparkSession, path: str, models: Sequence[RegisteredModel])
     schema = TABLES["model_registry"]
     registry = read_or_empty(spark, path, schema)
     last_id = registry.selectExpr("coalesce(max(entry_id), 0)").first()[0]
-    entries = local_table(spark, [model.to_entry(number) for number, model in enumerate(models, last_id + 1)], schema)
-    unknown = entries.join(registry, ["model_name", "model_version"], "left_anti").select(*registry.columns)
-    unknown.write.parquet(path, mode="append")
+    unknown = [model for model in models if registry.where(model.is_named()).isEmpty()]
+    if unknown:
+        entries = [model.to_entry(number) for number, model in enumerate(unknown, last_id + 1)]
+        local_table(spark, entries, schema).write.parquet(path, mode="append")
     return read_or_empty(spark, path, schema)
 
 

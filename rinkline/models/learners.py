@@ -22,6 +22,7 @@ from rinkline.models.scaling import sql_stage
 from rinkline.operators.plays import PLAY_KEY
 
 SEED = 7
+POLISHING_STEPS = 4
 DEEPEST_TREE = 30
 # A leaf also needs this share of the rows, so a tree has at most 4,096 of them however large the input.
 MIN_LEAF_SHARE = 1 / 4096
@@ -48,8 +49,13 @@ class Logistic:
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
         fitted = _fit_stages(rows, columns, _logistic_regression(rows.count()))[-1]
         weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
-        # L-BFGS stops some seven digits from the optimum; one Newton step doubles them.
-        return [LogOddsModel.of(columns, weights + logistic_step(rows, columns, weights))]
+        # L-BFGS gets the optimum's first digits right, and each Newton step doubles them.
+        for _ in range(POLISHING_STEPS):
+            step = logistic_step(rows, columns, weights)
+            weights = weights + step
+            if np.allclose(weights - step, weights, rtol=1e-5, atol=1e-12):
+                break
+        return [LogOddsModel.of(columns, weights)]
 
 
 @dataclass(frozen=True)
@@ -167,7 +173,7 @@ def _input_width(rows: DataFrame, columns: list[str]) -> int:
 
 def _logistic_regression(row_count: int) -> LogisticRegression:
     """Spark penalises the mean loss, so a unit penalty on the summed loss is 1 / rows."""
-    regression = LogisticRegression(regParam=1 / row_count, standardization=False, tol=1e-12, maxIter=200)
+    regression = LogisticRegression(regParam=1 / row_count, standardization=False, maxIter=200)
     return _with_outputs(regression, chances="chances")
 
 

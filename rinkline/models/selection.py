@@ -106,7 +106,7 @@ def select_forward(train: DataFrame, features: Sequence[str], folds: int) -> Dat
     """Add features one by one by held-out AUC; those up to the best step are selected.
 
     The classifier is Fisher's linear discriminant. One pass for each fold's moments fits it on any
-    subset of features, and one pass per step then judges all candidates on all folds.
+    subset of features, and one pass per step then assesses all candidates on all folds.
     """
     rows = lay_out(with_folds(train, folds), train.count())
     moments = _training_moments(rows, features, folds)

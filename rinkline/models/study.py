@@ -1,4 +1,4 @@
-"""A study: training rows, the rows to judge on, and the folder where models and results go."""
+"""A study: training rows, the rows to assess on, and the folder where models and results go."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,14 +22,14 @@ TOP_FEATURES = 10
 FORWARD_FOLDS = 5
 TUNING_FOLDS = 3
 
-_JUDGED_BY = ("model_name", "model_version", "split")
+_REPORTED_BY = ("model_name", "model_version", "split")
 _PREDICTIONS = """model_name string, game_id bigint, event_idx int, split string, label int, score double,
     model_version string"""
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """Every model's `score` for every judged shot, and its metrics per split."""
+    """Every model's `score` for every assessed shot, and its metrics per split."""
 
     predictions: DataFrame
     metrics: DataFrame
@@ -58,7 +58,7 @@ class Study:
         return min(self.counts) >= folds
 
     def on_validation_rows(self) -> "Study":
-        """A study that judges on a tenth of the training rows, which leaves the test season unseen."""
+        """A study that assesses on a tenth of the training rows, which leaves the test season unseen."""
         validation = derive(self.train.where(is_held_out()), split="'validation'")
         return replace(self, train=self.train.where(f"not {is_held_out()}"), test=validation)
 
@@ -75,15 +75,15 @@ class Study:
         spark = self.train.sparkSession
         if not (recipes and self.can_fill()):
             nothing = local_table(spark, [], _PREDICTIONS)
-            return Outcome(nothing, headline_metrics(score_ladder(nothing, _JUDGED_BY), _JUDGED_BY))
+            return Outcome(nothing, headline_metrics(score_ladder(nothing, _REPORTED_BY), _REPORTED_BY))
         models = fit_recipes(recipes, self.train)
 
-        def judge() -> Outcome:
+        def report() -> Outcome:
             scored = derive(predict_with_each(models, self.test), model_version=literal(self.version))
             predictions = self.write("predictions", scored)
-            return Outcome(predictions, write_report(predictions, _JUDGED_BY, self.path, self.run))
+            return Outcome(predictions, write_report(predictions, _REPORTED_BY, self.path, self.run))
 
-        return concurrently(spark, [judge, partial(self.store.publish, models, sum(self.counts), self.version)])[0]
+        return concurrently(spark, [report, partial(self.store.publish, models, sum(self.counts), self.version)])[0]
 
     def settle(self, experiments: Sequence[Experiment]) -> list[Recipe]:
         """Each experiment's recipe with its features selected and its rate tuned, on the training rows."""

@@ -55,7 +55,7 @@ class Search:
 def cross_validate(
     candidates: Sequence[Learner], train: DataFrame, features: Sequence[str], folds: int, metric: Metric
 ) -> Search:
-    """Judge all candidates on the same stratified folds. Fits run side by side, and equal candidates share them."""
+    """Assess all candidates on the same stratified folds. Fits run side by side, and equal candidates share them."""
     dealt = with_folds(train.select(*PLAY_KEY, "label", *features), folds)
     rows = lay_out(dealt, train.count(), side_by_side=CONCURRENT_JOBS)
 

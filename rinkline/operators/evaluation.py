@@ -156,7 +156,7 @@ def approximate_percentiles(scored: DataFrame, by: Sequence[str], step: int = 5,
 def approximate_auc(scored: DataFrame, model: str, tolerance: float = 0.002, resolution: int = 256) -> DataFrame:
     """Each `model`'s AUC within `tolerance`, from a histogram with `resolution` buckets per unit of log-odds.
 
-    Only pairs that share a bucket of unequal scores can be misjudged, which bounds the error.
+    Only pairs that share a bucket of unequal scores can be misordered, which bounds the error.
     A model whose scores crowd so tightly that the bound fails is measured exactly instead.
     """
     log_odds = "case when score <= 0 then -1000 when score >= 1 then 1000 else ln(score / (1 - score)) end"

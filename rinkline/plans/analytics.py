@@ -1,6 +1,4 @@
-"""Jobs that give the tables behind the season charts and shot maps."""
-
-from collections.abc import Sequence
+"""Jobs that give the tables behind the season charts and shot maps, for all seasons or for some `years`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +24,7 @@ from rinkline.operators.shot_maps import (
 )
 from rinkline.operators.shots import extract_shots
 from rinkline.operators.tidy import tidy_shots
-from rinkline.plans.inputs import archived_games
+from rinkline.plans.inputs import Years, archived_games
 from rinkline.runtime import output_folder
 from rinkline.sources.folders import write_table
 
@@ -37,7 +35,7 @@ CHARTED_SHOT_TYPES = SHOT_TYPES[:-2]
 def team_shot_maps(
     spark: SparkSession,
     data_dir: str,
-    years: Sequence[int] | None = None,
+    years: Years = None,
     cell_length: int = 4,
     cell_width: int = 5,
     sigma: float = 1.0,
@@ -48,19 +46,21 @@ def team_shot_maps(
     return write_table(maps, output_folder(spark, "shot-maps", path), ["year"])
 
 
-def league_shot_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_shot_rate_grid(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The league's shots per team and game in each half-rink cell, per year."""
-    return league_rates(fold_onto_grid(_season_shots(spark, data_dir)))
+    return league_rates(fold_onto_grid(_season_shots(spark, data_dir, years)))
 
 
-def team_excess_shot_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_excess_shot_rates(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Each team's shots per game against the league's in each half-rink cell, per year."""
-    return excess_rates(fold_onto_grid(_season_shots(spark, data_dir)))
+    return excess_rates(fold_onto_grid(_season_shots(spark, data_dir, years)))
 
 
-def grid_cell_statistics(spark: SparkSession, data_dir: str, **further_statistics: Column) -> DataFrame:
+def grid_cell_statistics(
+    spark: SparkSession, data_dir: str, years: Years = None, **further_statistics: Column
+) -> DataFrame:
     """Goal share, distinct shooters and median distance per half-rink cell, and any aggregate passed in."""
-    folded = fold_onto_grid(_season_shots(spark, data_dir))
+    folded = fold_onto_grid(_season_shots(spark, data_dir, years))
     cells = cell_statistics(
         folded,
         ["year"],
@@ -76,51 +76,53 @@ def grid_cell_statistics(spark: SparkSession, data_dir: str, **further_statistic
     return cells
 
 
-def team_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_game_counts(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """How many games each team and the league played per year: the divisors of the shot maps.
 
     A game's shots already share a partition, so counting exactly is cheaper than merging sketches.
     """
-    sides = aggregate(_season_shots(spark, data_dir), ["game_id", "year", "team"], shots="count(*)")
+    sides = aggregate(_season_shots(spark, data_dir, years), ["game_id", "year", "team"], shots="count(*)")
     marked = derive(sides, opens_game="row_number() over (partition by game_id order by team) = 1")
     teams = aggregate(marked, ["year", "team"], shots="sum(shots)", team_games="count(*)", games="count_if(opens_game)")
     return derive(teams, league_games="sum(games) over (partition by year)").where("team is not null").drop("games")
 
 
-def shot_type_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_type_success(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Attempts, goals and success rate of each shot type, per year."""
-    return success_by_shot_type(_season_shots(spark, data_dir), ["year"])
+    return success_by_shot_type(_season_shots(spark, data_dir, years), ["year"])
 
 
-def goal_share_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_share_by_distance(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """How the chance of a goal falls with distance from the nearer net, per year."""
-    return goal_share_by_net_distance(_season_shots(spark, data_dir), ["year"])
+    return goal_share_by_net_distance(_season_shots(spark, data_dir, years), ["year"])
 
 
-def goal_share_by_distance_and_type(spark: SparkSession, data_dir: str, min_attempts: int = 30) -> DataFrame:
+def goal_share_by_distance_and_type(
+    spark: SparkSession, data_dir: str, years: Years = None, min_attempts: int = 30
+) -> DataFrame:
     """The chance of a goal by distance and shot type, per year, hidden where attempts are too few."""
-    return goal_share_by_net_distance(_season_shots(spark, data_dir), ["year"], CHARTED_SHOT_TYPES, min_attempts)
+    return goal_share_by_net_distance(_season_shots(spark, data_dir, years), ["year"], CHARTED_SHOT_TYPES, min_attempts)
 
 
-def shot_count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_count_histograms(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Goals and non-goals by shot distance and by shot angle."""
-    shots = _measured_shots(spark, data_dir)
+    shots = _measured_shots(spark, data_dir, years)
     return distance_and_angle_counts(shots, no_goals="event_type = 'SHOT'", goals="event_type = 'GOAL'")
 
 
-def distance_angle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_angle_histogram(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Goals and non-goals on a distance by angle grid, with both margins."""
-    return joint_histogram(_measured_shots(spark, data_dir))
+    return joint_histogram(_measured_shots(spark, data_dir, years))
 
 
-def goal_rate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_rate_curves(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The goal rate against shot distance and against shot angle."""
-    return goal_rates(_measured_shots(spark, data_dir))
+    return goal_rates(_measured_shots(spark, data_dir, years))
 
 
-def empty_net_goal_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_net_goal_histograms(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Goals into empty and guarded nets by distance and by angle, which exposes implausibly long goals."""
-    goals = _measured_shots(spark, data_dir).where("event_type = 'GOAL'")
+    goals = _measured_shots(spark, data_dir, years).where("event_type = 'GOAL'")
     return distance_and_angle_counts(goals, empty_net_goals="empty_net", guarded_goals="empty_net is not true")
 
 
@@ -129,10 +131,10 @@ def season_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance(with_split(extract_shots(archived_games(spark, data_dir))), ["split"])
 
 
-def _season_shots(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
+def _season_shots(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
     return tidy_shots(archived_games(spark, data_dir, years).where("year is not null"))
 
 
-def _measured_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    shots = with_geometry(extract_shots(archived_games(spark, data_dir)))
+def _measured_shots(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    shots = with_geometry(extract_shots(archived_games(spark, data_dir, years)))
     return shots.select("event_type", "empty_net", "shot_distance", "shot_angle")

@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged predictions."""
+"""Jobs that assess models by their logged predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

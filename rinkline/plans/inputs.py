@@ -11,11 +11,14 @@ from rinkline.operators.plays import current_games
 from rinkline.runtime import output_folder
 from rinkline.sources.tables import read_table, select_games
 
+# Seasons by their first year; None means all.
+Years = Sequence[int] | None
+
 
 def archived_games(
     spark: SparkSession,
     data_dir: str,
-    years: Sequence[int] | None = None,
+    years: Years = None,
     game_types: Sequence[str] | None = None,
     game_id: int | None = None,
 ) -> DataFrame:

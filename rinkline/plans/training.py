@@ -1,4 +1,4 @@
-"""Jobs that train goal models on the earlier seasons and judge them on the test season.
+"""Jobs that train goal models on the earlier seasons and assess them on the test season.
 
 Each saves its models in the store at `path`, writes their predictions and curves there, and logs their
 AUC, accuracy and F1. Training rows that lack either label give no rows.
@@ -33,7 +33,7 @@ def train_base_models(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def validate_base_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Judge the baselines on a held-out tenth of the training shots, which leaves the test season unseen."""
+    """Assess the baselines on a held-out tenth of the training shots, which leaves the test season unseen."""
     study = season_study(spark, data_dir, path, features=_GEOMETRY).on_validation_rows()
     return study.evaluate(catalogue.BASELINES).metrics.select("model_name", "shots", "goals", "auc", "accuracy", "f1")
 

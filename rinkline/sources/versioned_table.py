@@ -58,7 +58,7 @@ class VersionedTable:
         return compared.where(f"stored_version is null or {version} > stored_version").select(*rows.columns)
 
     def skip_unchanged(self, source: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-        """Spare an update the `source` rows of keys that have nothing newer, judging by their `version` alone."""
+        """Spare an update the `source` rows of keys that have nothing newer, going by their `version` alone."""
         if not self.has_rows():
             return source
         offered = latest(source.selectExpr(key, *version).toDF(self.key, *self.version), [self.key], self.version)

@@ -42,11 +42,10 @@ _SCORED_BEFORE = f"coalesce(max(shot_count) over {_EARLIER_POLLS}, 0)"
 _GAME_OVER = f"coalesce(max(is_final) over {_EARLIER_POLLS}, false)"
 
 
-def fixed_model(model: RegisteredModel) -> Scorer:
-    def score_shots(shots: DataFrame) -> DataFrame:
-        return derive(score(shots, model), model_name=literal(model.name), model_version=literal(model.version))
-
-    return score_shots
+def fixed_model(model: RegisteredModel | None) -> Scorer:
+    """Always score with `model`."""
+    name, version = (model.name, model.version) if model else ("", "")
+    return lambda shots: score(derive(shots, model_name=literal(name), model_version=literal(version)), model)
 
 
 def model_in_service(read_swaps: Callable[[], DataFrame], read_registry: Callable[[], DataFrame]) -> Scorer:

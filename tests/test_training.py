@@ -123,7 +123,7 @@ def test_promoted_models_serve_as_they_were_trained(spark, sample_dir, tmp_path)
     assert {row.model_name for row in checks} == set(catalogue.SERVABLE_MODELS)
     assert all(row.largest_gap < 1e-12 for row in checks)
     models = usable_models(spark.read.parquet(path))
-    assert values(register(spark, path, [*models, replace(models[0], version="2")]), "entry_id") == [(1,), (2,), (5,)]
+    assert values(register(spark, path, [*models, replace(models[0], version="2")]), "entry_id") == [(1,), (2,), (3,)]
     for tree in models[-1].trees:
         splits = [number for number, node in tree.items() if node.feature]
         assert all(tree[n].cover == tree[2 * n].cover + tree[2 * n + 1].cover for n in splits)
@@ -140,7 +140,7 @@ def test_baselines_beat_the_random_guess_on_validation_rows(spark, sample_dir):
 
 
 @pytest.mark.parametrize("metric", [roc_auc, accuracy])
-def test_cross_validation_judges_each_fold_unseen(train, metric):
+def test_cross_validation_assesses_each_fold_unseen(train, metric):
     features, rows = ["shot_distance", "rebound"], with_folds(train, 3).toPandas()
     expected = []
     for fold, held_out in rows.groupby("fold"):
@@ -174,7 +174,7 @@ def test_selected_features_stay_with_the_retrained_model(spark, sample_dir, tmp_
     assert {"importances", "search", "predictions", "roc"} <= {folder.name for folder in tmp_path.glob("runs/*/*")}
 
 
-def test_experiments_are_judged_on_validation_rows(spark, sample_dir, sample_matrix):
+def test_experiments_are_assessed_on_validation_rows(spark, sample_dir, sample_matrix):
     experiments = [
         Experiment("boosting", Recipe(QUICK_BOOSTING), Selection.INFORMATION, tuned_rates=(0.1, 0.5)),
         Experiment("logistic", Recipe(Logistic(), ("shot_distance", "is_home")), Selection.FORWARD),
