@@ -44,17 +44,17 @@ def _payload_rows(requests: DataFrame, models: Sequence[RegisteredModel], featur
         f"case {needs} when true then cast(null as array<string>) end as features",
         parse_object("payload", schema),
     )
-    column = f"try_cast(case {sent} when true then cast(null as variant) end as map<string, variant>)"
-    picked = derive(parsed, columns=f"transform(features, name -> {column})")
-    # A variant keeps its keys sorted, so columns with the same rows line up. Only a number's JSON casts.
+    # A variant's JSON is compact, so every value follows a colon, and only a number starts with a digit or minus.
+    numeric = "if(to_json(column) rlike ':[^-0-9]', null, try_cast(column as map<string, double>))"
+    picked = f"transform(features, name -> case {sent} when true then cast(null as variant) end)"
+    # A variant keeps its keys sorted, so columns with the same rows line up.
     split = derive(
-        picked,
+        derive(parsed, columns=f"transform({picked}, column -> {numeric})"),
         row_keys="map_keys(get(columns, 0))",
-        numbers="transform(columns, cells -> transform(map_values(cells), cell -> try_cast(to_json(cell) as double)))",
+        numbers="transform(columns, cells -> map_values(cells))",
     )
     valid = """well_formed and forall(columns, cells -> map_keys(cells) = row_keys)
-        and forall(row_keys, key -> try_cast(key as int) >= 0)
-        and forall(flatten(numbers), number -> number is not null)"""
+        and forall(row_keys, key -> try_cast(key as int) >= 0)"""
     rows = """transform(row_keys, (key, i) ->
         struct(int(key) as row_no, transform(numbers, cells -> cells[i]) as inputs))"""
     rejection = f"array(struct({REJECTED_ROW} as row_no, cast(null as array<double>) as inputs))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from rinkline.functions.clock import PERIOD_MINUTES, PERIOD_SECONDS, clock_minutes, clock_seconds
 from rinkline.functions.sql import derive
-from rinkline.operators.plays import play_field
+from rinkline.operators.plays import play_field, positions_where
 
 MINOR_PENALTY_MINUTES = 2
 
@@ -32,14 +32,14 @@ class Rules(StrEnum):
 
 def penalty_terms(games: DataFrame) -> DataFrame:
     """One row per timed penalty of either side, with the period and second at which it is due to end."""
-    return games.selectExpr("game_id", f"inline(concat({_terms('home')}, {_terms('away')}))")
+    return games.selectExpr("game_id", f"inline({_terms()})")
 
 
 def with_penalty_spells(games: DataFrame, rule_sets: Sequence[Rules] = (Rules.LOOSE,)) -> DataFrame:
     """Add to game rows the positions of the plays during which each side was a player short."""
-    terms = derive(games, **{f"all_{side}_terms": _terms(side) for side in _OPPONENT})
+    sides = {f"all_{side}_terms": f"filter(all_terms, term -> term.team_id = {side}_id)" for side in _OPPONENT}
     spells = {_spell_column(side, rules): _spells(side, rules) for side in _OPPONENT for rules in rule_sets}
-    return derive(terms, **spells)
+    return derive(derive(derive(games, all_terms=_terms()), **sides), **spells)
 
 
 def power_play_flag(rules: Rules = Rules.LOOSE) -> str:
@@ -56,18 +56,16 @@ def _spell_column(side: str, rules: Rules) -> str:
     return f"all_{side}_short_{rules}"
 
 
-def _terms(side: str) -> str:
-    """A side's timed penalties. Only a minute past 20 rolls over: an end at 20:30 stays in its period."""
-    period, clock, minutes = (play_field(name, "i") for name in ("period", "period_time", "minutes"))
+def _terms() -> str:
+    """A game's timed penalties. Only a minute past 20 rolls over: an end at 20:30 stays in its period."""
+    team, period, clock, minutes = (play_field(name, "i") for name in ("team_id", "period", "period_time", "minutes"))
     rolls = f"cast({clock_minutes(clock)} + {minutes} > {PERIOD_MINUTES} as int)"
-    return f"""array_compact(transform(all_event_type, (type, i) -> if(
-        type = 'PENALTY' and {play_field("team_id", "i")} = {side}_id
-            and {period} is not null and {minutes} is not null and {clock_seconds(clock)} is not null,
-        named_struct(
-            'event_idx', i, 'team_id', {side}_id, 'period', {period}, 'start_seconds', {clock_seconds(clock)},
-            'minutes', {minutes}, 'end_period', {period} + {rolls},
-            'end_seconds', {clock_seconds(clock)} + 60 * {minutes} - {PERIOD_SECONDS} * {rolls}),
-        null)))"""
+    called = f"""transform({positions_where("event_type", "event_type = 'PENALTY'")}, i -> named_struct(
+        'event_idx', i, 'team_id', {team}, 'period', {period}, 'start_seconds', {clock_seconds(clock)},
+        'minutes', {minutes}, 'end_period', {period} + {rolls},
+        'end_seconds', {clock_seconds(clock)} + 60 * {minutes} - {PERIOD_SECONDS} * {rolls}))"""
+    timed = "term.team_id in (home_id, away_id) and term.end_period is not null and term.end_seconds is not null"
+    return f"filter({called}, term -> {timed})"
 
 
 def _spells(side: str, rules: Rules) -> str:
@@ -83,6 +81,6 @@ def _spells(side: str, rules: Rules) -> str:
     replaced = f"coalesce(get(all_{side}_terms, number + 1).event_idx, size(all_event_type))"
     # Time runs out before the play that shows it, while a goal is scored under the penalty it ends.
     ends = f"case when {kind} is distinct from 'PENALTY' and {overdue} then i - 1 when {scored} then i end"
-    first_end = f"array_min(transform(sequence(term.event_idx, {replaced} - 1), i -> {ends}))"
+    first_end = f"aggregate(sequence(term.event_idx, {replaced} - 1), int(null), (found, i) -> coalesce(found, {ends}))"
     return f"""flatten(transform(all_{side}_terms, (term, number) ->
         sequence(term.event_idx, coalesce({first_end}, {replaced} - 1))))"""

@@ -87,6 +87,11 @@ def play_field(name: str, position: str) -> str:
     return f"get(all_{name}, {position})"
 
 
+def positions_where(field: str, condition: str) -> str:
+    """The positions of a game row's plays that meet a `condition` on one `field`."""
+    return f"array_remove(transform(all_{field}, ({field}, place) -> if({condition}, place, -1)), -1)"
+
+
 def explode_plays(games: DataFrame) -> DataFrame:
     """One row per play, with its game's header and its position `event_idx`, from 0.
 
@@ -100,8 +105,7 @@ def explode_with_previous(games: DataFrame, **columns: str) -> DataFrame:
 
     Further `columns` may look into the game's arrays.
     """
-    outside_shootout = "array_compact(transform(all_period_type, (type, i) -> if(type <=> 'SHOOTOUT', null, i)))"
-    kept = derive(games, all_kept=outside_shootout)
+    kept = derive(games, all_kept=positions_where("period_type", "period_type is distinct from 'SHOOTOUT'"))
     # Below an inner explode the optimizer would add an emptiness filter that builds the array twice more.
     positions = kept.selectExpr("*", "posexplode_outer(all_kept) as (kept_no, event_idx)").where("kept_no >= 0")
     previous = "get(all_kept, kept_no - 1)"
