@@ -44,8 +44,9 @@ def _payload_rows(requests: DataFrame, models: Sequence[RegisteredModel], featur
         f"case {needs} when true then cast(null as array<string>) end as features",
         parse_object("payload", schema),
     )
-    # A variant's JSON is compact, so every value follows a colon, and only a number starts with a digit or minus.
-    numeric = "if(to_json(column) rlike ':[^-0-9]', null, try_cast(column as map<string, double>))"
+    # Casting alone would take text and booleans for numbers, so the values' types are checked first.
+    numeric = """if(schema_of_variant(column) rlike ': (?!BIGINT|DECIMAL|DOUBLE)', null,
+        try_cast(column as map<string, double>))"""
     picked = f"transform(features, name -> case {sent} when true then cast(null as variant) end)"
     # A variant keeps its keys sorted, so columns with the same rows line up.
     split = derive(
