@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from rinkline.cli import all_jobs
 from rinkline.models import sampling
 from rinkline.models.scaling import CATEGORIES, Scaling
 from rinkline.operators.features import ALL_FEATURES
@@ -15,6 +16,12 @@ def by_key(table):
     return table.set_index(KEY).sort_index()
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, side_by_side):
+    jobs = {name: job for name, job in all_jobs().items() if job.__module__ == preparation.__name__}
+    return side_by_side(lambda name: jobs[name](spark, sample_dir).toPandas(), jobs)
+
+
 @pytest.fixture(scope="module")
 def scaled(sample_dir):
     return by_key(defined_result("scaled_features", sample_dir).df())
@@ -30,8 +37,8 @@ def goals(training_rows):
     return training_rows.query("label == 1")[FEATURES].eval("game_seconds = game_seconds / 60")
 
 
-def test_only_training_codes_are_noisy(spark, sample_dir, scaled):
-    encoded = by_key(preparation.target_encoding(spark, sample_dir).toPandas())
+def test_only_training_codes_are_noisy(results, scaled):
+    encoded = by_key(results["target_encoding"].result())
     codes, noisy = encoded[[f"{name}_code" for name in CATEGORIES]].to_numpy(), np.stack(encoded.noisy_codes)
     assert codes == pytest.approx(scaled[list(CATEGORIES)].to_numpy())
     in_train = (encoded.split == "train").to_numpy()
@@ -47,57 +54,57 @@ def test_a_constant_feature_scales_to_zero(train):
     assert values(Scaling.fit(constant).apply(constant).select("speed").distinct()) == [(0.0,)]
 
 
-def test_components_are_the_leading_eigenvectors(spark, sample_dir, scaled):
+def test_components_are_the_leading_eigenvectors(results, scaled):
     fitted = scaled.query("split == 'train'")[FEATURES]
     covariance = fitted.cov().to_numpy()
     eigenvalues = np.linalg.eigvalsh(covariance)[::-1]
-    components = preparation.pca_components(spark, sample_dir).toPandas().sort_values("component")
+    components = results["pca_components"].result().sort_values("component")
     loadings = np.stack(components.loadings)
     assert components.cumulative_share.iloc[-2] < 0.99 <= components.cumulative_share.iloc[-1]
     assert components.variance.to_numpy() == pytest.approx(eigenvalues[: len(components)])
     assert components.share.to_numpy() == pytest.approx(components.variance / eigenvalues.sum())
     assert loadings @ covariance @ loadings.T == pytest.approx(np.diag(components.variance), abs=1e-9)
 
-    projected = by_key(preparation.pca_projection(spark, sample_dir).toPandas())
+    projected = by_key(results["pca_projection"].result())
     expected = (scaled[FEATURES] - fitted.mean()).to_numpy() @ loadings.T
     assert np.allclose(np.stack(projected.components), expected, atol=1e-8)
     assert np.allclose(projected.squared_length, np.square(expected).sum(axis=1))
 
 
-def test_validation_split(spark, sample_dir, training_rows):
-    split = by_key(preparation.train_validation_split(spark, sample_dir).toPandas())
+def test_validation_split(results, training_rows):
+    split = by_key(results["train_validation_split"].result())
     assert split.label.equals(training_rows.label)
     assert (split.subset == "validation").sum() == pytest.approx(len(split) / 10, abs=1.5 * len(split) ** 0.5)
 
 
-def test_folds_are_balanced_and_shuffled(spark, sample_dir, training_rows):
-    folds = by_key(preparation.stratified_folds(spark, sample_dir).toPandas())
+def test_folds_are_balanced_and_shuffled(results, training_rows):
+    folds = by_key(results["stratified_folds"].result())
     assert folds.label.equals(training_rows.label)
     sizes = folds.groupby(["label", "fold"]).size().unstack()
     assert list(sizes.columns) == [0, 1, 2] and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     assert (folds.fold.diff() == 0).mean() == pytest.approx(1 / 3, abs=0.04)
 
 
-def test_sample_takes_real_rows(spark, sample_dir, training_rows):
-    drawn = by_key(preparation.seeded_shot_sample(spark, sample_dir).toPandas())
+def test_sample_takes_real_rows(results, training_rows):
+    drawn = by_key(results["seeded_shot_sample"].result())
     assert len(drawn) == 500 and drawn.index.is_unique
     assert np.allclose(drawn, training_rows.loc[drawn.index, drawn.columns])
 
 
-def test_undersampling_keeps_all_goals(spark, sample_dir, training_rows, goals):
-    kept = by_key(preparation.undersample_non_goals(spark, sample_dir).toPandas())
+def test_undersampling_keeps_all_goals(results, training_rows, goals):
+    kept = by_key(results["undersample_non_goals"].result())
     assert kept.index.is_unique and kept.label.equals(training_rows.label[kept.index])
     assert kept.label.value_counts().to_dict() == {1: len(goals), 0: int(2.5 * len(goals))}
 
 
-def test_nearest_goals_are_exact(spark, sample_dir, goals):
-    found = preparation.nearest_goals(spark, sample_dir).toPandas().sort_values([*KEY, "neighbour_no"])
+def test_nearest_goals_are_exact(results, goals):
+    found = results["nearest_goals"].result().sort_values([*KEY, "neighbour_no"])
     distances = np.linalg.norm(goals.to_numpy()[:, None] - goals.to_numpy(), axis=2)
     assert np.allclose(found.distance, np.sort(distances, axis=1)[:, 1:5].ravel())
 
 
-def test_synthetic_goals_lie_between_near_neighbours(spark, sample_dir, training_rows, goals):
-    made = preparation.oversample_goals(spark, sample_dir).toPandas()
+def test_synthetic_goals_lie_between_near_neighbours(results, training_rows, goals):
+    made = results["oversample_goals"].result()
     assert sorted(made.sample_no) == list(range(1, (training_rows.label == 0).sum() // 5 - len(goals) + 1))
     source = goals.loc[list(zip(made.game_id, made.event_idx, strict=True))].to_numpy()
     neighbour = goals.loc[list(zip(made.neighbour_game_id, made.neighbour_event_idx, strict=True))].to_numpy()
