@@ -9,10 +9,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkline.functions.sql import aggregate
 from rinkline.llm.batches import MEGABYTE, Columns, annotate, column, unused_name
 from rinkline.llm.components import connected_components, salt_of
 from rinkline.llm.gray_index import PAGE_ROWS, close_links
-from rinkline.runtime import checkpoint
+from rinkline.runtime import broadcast_if_small, checkpoint
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -68,15 +69,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that share an id, the first by text stays. Rows without an id can't be ranked, and all stay.
+    Of rows that share an id, the first by text stays. Rows without an id can't be ranked, and all stay. Texts are
+    shuffled only if too many documents go for their ids to be broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id=doc_id, text=text)
-    kept_id, turn = unused_name(docs, "kept_id"), unused_name(docs, "turn")
-    keepers = groups.where("doc_id = component_id").select(F.col("doc_id").alias(kept_id)).distinct()
-    by_text = Window.partitionBy(column(doc_id)).orderBy(column(text).asc_nulls_last())
-    named = docs.where(column(doc_id).isNotNull()).withColumn(turn, F.row_number().over(by_text))
-    kept = named.where(F.col(turn) == 1).drop(turn).join(keepers, column(doc_id) == F.col(kept_id), "left_semi")
-    return kept.union(docs.where(column(doc_id).isNull()))
+    verdicts = aggregate(groups, ["doc_id"], stays="any(doc_id = component_id)", copies="count(*)")
+    special = checkpoint(verdicts.where("doc_id is not null and (copies > 1 or not stays)"))
+
+    def rows_of(ids: DataFrame, how: str) -> DataFrame:
+        named = broadcast_if_small(ids.select(F.col("doc_id").alias(listed)))
+        return docs.join(named, column(doc_id) == F.col(listed), how)
+
+    listed, turn = unused_name(docs, "listed_id"), unused_name(docs, "turn")
+    single, repeated = rows_of(special, "left_anti"), special.where("stays")
+    if repeated.isEmpty():
+        return single
+    by_text = F.row_number().over(Window.partitionBy(column(doc_id)).orderBy(column(text).asc_nulls_last()))
+    return single.union(rows_of(repeated, "left_semi").withColumn(turn, by_text).where(F.col(turn) == 1).drop(turn))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
