@@ -13,10 +13,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.functions.sql import derive
+from rinkline.functions.sql import aggregate, derive
 from rinkline.llm.batches import MEGABYTE, annotate, column
-from rinkline.llm.vocabulary import count_tokens
-from rinkline.operators.ordering import numbered
+from rinkline.llm.vocabulary import count_tokens, tokenize
+from rinkline.operators.ordering import earliest, numbered
 from rinkline.runtime import checkpoint
 
 CAPACITY = 2048
@@ -121,6 +121,29 @@ def pack_lengths(lengths: DataFrame, capacity: int = CAPACITY, pool_pieces: int
     return pools.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity), placed)
 
 
+def build_sequences(
+    docs: DataFrame, layout: DataFrame, encoding: tiktoken.Encoding, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The training sequences that a `layout` from `pack_documents` describes, without padding.
+
+    One row per `bin_id`: its `tokens`, and the `doc_ids` and `lengths` of its pieces in order. Texts are found by
+    id, so a piece whose id is null, missing or shared by a shorter text is an error.
+    """
+    named = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
+    texts = earliest(named.where("text is not null"), ["doc_id"], ["text"])
+    pieces = layout.where("bin_id is not null")
+    cuts = aggregate(pieces, ["doc_id"], cuts="collect_set(struct(token_start, n_tokens))")
+    encoded = annotate(
+        texts.join(cuts, "doc_id"), "text", "tokens array<int>", lambda batch: {"tokens": tokenize(batch, encoding)}
+    )
+    cut_out = "struct(cut.token_start as token_start, slice(tokens, cut.token_start + 1, cut.n_tokens) as tokens)"
+    contents = encoded.selectExpr("doc_id", f"inline(transform(cuts, cut -> {cut_out}))")
+    checked = "if(size(tokens) = n_tokens, tokens, raise_error('The layout does not match the documents.'))"
+    filled = derive(pieces.join(contents, ["doc_id", "token_start"], "left"), tokens=checked)
+    bins = aggregate(filled, ["bin_id"], held="sort_array(collect_list(struct(bin_offset, doc_id, n_tokens, tokens)))")
+    return bins.selectExpr("bin_id", "flatten(held.tokens) tokens", "held.doc_id doc_ids", "held.n_tokens lengths")
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int]]:

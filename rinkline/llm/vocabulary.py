@@ -8,13 +8,17 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from rinkline.llm.words import utf8_bytes
+from rinkline.llm.words import sliced, utf8_bytes, with_further_cuts
 
 ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # How these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST_PART = 2**13
+
+# The UTF-8 bytes of each white-space character beyond ASCII, as a number; the last is the ideographic space.
+_WIDE_SPACES = [int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace()]
 
 
 def read_ranks(file_name: str, tokenizer_dir: str | None = None) -> dict[bytes, int]:
@@ -31,17 +35,37 @@ def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def count_tokens(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
-    """The exact number of tokens in each text.
+    """The number of tokens that `tokenize` gives for each text."""
+    parts, bounds = _parts(texts)
+    lengths = np.fromiter(map(len, map(encoding.encode_ordinary, parts.dictionary.to_numpy(False))), np.int64)
+    return np.diff(np.append(0, np.cumsum(lengths[parts.indices.to_numpy()]))[bounds])
+
 
-    No token reaches from a visible character into a following space, so the texts are cut there and each
-    distinct part is encoded once.
+def tokenize(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
+    """The token ids of each text; the strings of special tokens are ordinary text.
+
+    They equal those of encoding the text whole, unless it has over `LONGEST_PART` bytes without a word's end.
+    Such a run would stall or crash the tokenizer, and is encoded in parts of that size.
+    """
+    parts, bounds = _parts(texts)
+    distinct = pa.array(map(encoding.encode_ordinary, parts.dictionary.to_numpy(False)), pa.list_(pa.int32()))
+    by_part = distinct.take(parts.indices)
+    return pa.ListArray.from_arrays(by_part.offsets.take(bounds), by_part.values)
+
+
+def _parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in parts that can be encoded alone, so each distinct one once; and where each text's parts begin.
+
+    No token reaches from a word's end into a following space.
     """
     data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
+    last_bytes = sum(data.take(after_wide - back, mode="clip").astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3))
+    is_cut[after_wide] = ~(np.isin(last_bytes, _WIDE_SPACES) | np.isin(last_bytes & 0xFFFF, _WIDE_SPACES))
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    lengths = np.fromiter(map(len, map(encoding.encode_ordinary, parts.dictionary.to_numpy(False))), np.int64)
-    tokens_before = np.append(0, np.cumsum(lengths[parts.indices.to_numpy()]))
-    return np.diff(tokens_before[np.searchsorted(cuts, offsets)])
+    cuts = with_further_cuts(np.flatnonzero(is_cut), LONGEST_PART)
+    while len(inside_character := np.flatnonzero(data[cuts[:-1]] >> 6 == 0b10)):
+        cuts[inside_character] -= 1
+    return sliced(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)

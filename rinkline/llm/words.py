@@ -56,6 +56,19 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def sliced(data: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The inverse of `utf8_bytes`, as a string or binary array that shares the bytes."""
+    return pa.Array.from_buffers(kind, len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+
+
+def with_further_cuts(cuts: np.ndarray, longest: int) -> np.ndarray:
+    """The ascending `cuts`, and wherever two are further apart than `longest`, one at every such distance."""
+    wide = np.flatnonzero(np.diff(cuts) > longest)
+    counts = (cuts[wide + 1] - cuts[wide] - 1) // longest
+    added = np.repeat(cuts[wide], counts) + longest * ranges(np.ones_like(counts), counts)
+    return np.insert(cuts, np.repeat(wide + 1, counts), added)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like `utf8_bytes` in code points, with a line break added after every text."""
     points = np.frombuffer("\n".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)

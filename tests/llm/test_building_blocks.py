@@ -6,12 +6,12 @@ from hypothesis import strategies as st
 
 from rinkline.llm.batches import annotate, bounded_batches
 from rinkline.llm.fitting import SampleBound, class_sizes, minimise, sample_labelled, sample_texts
-from rinkline.llm.vocabulary import count_tokens
+from rinkline.llm.vocabulary import count_tokens, tokenize
 from rinkline.llm.words import Words, span_hashes
 from tests.comparing import values
 from tests.llm.corpus import frame
 
-TEXTS = st.lists(st.text("ab 's1.é\t\n\r\x0b\x1c 😀", max_size=30), min_size=1, max_size=5)
+TEXTS = st.lists(st.text("ab  's1.éà\u3000\u2009\x85\t\n\r\x0b\x1c 😀", max_size=30), min_size=1, max_size=5)
 
 
 @settings(deadline=None, database=None)
@@ -24,9 +24,17 @@ def test_words_lie_between_ascii_white_space(texts):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(TEXTS)
-def test_token_counts_equal_encoding_each_text_whole(encoding, texts):
-    counts = count_tokens(pa.array(["skipped", *texts]).slice(1), encoding)
-    assert counts.tolist() == [len(encoding.encode_ordinary(text)) for text in texts]
+def test_tokens_equal_encoding_each_text_whole(encoding, texts):
+    batch, expected = pa.array(["skipped", *texts]).slice(1), list(map(encoding.encode_ordinary, texts))
+    assert tokenize(batch, encoding).to_pylist() == expected
+    assert count_tokens(batch, encoding).tolist() == list(map(len, expected))
+
+
+def test_endless_words_and_gaps_are_tokenized_without_loss(encoding):
+    texts = ["a" * 1_500_000, " " * 1_500_000 + "x", "x" + "漢😀" * 20_000]
+    tokens = tokenize(pa.array(texts), encoding).to_pylist()
+    assert list(map(encoding.decode, tokens)) == texts
+    assert count_tokens(pa.array(texts), encoding).tolist() == list(map(len, tokens))
 
 
 def test_a_span_hashes_alike_wherever_it_lies():

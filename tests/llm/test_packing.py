@@ -5,9 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rinkline.llm.packing import best_fit, pack_documents, pack_lengths
+from rinkline.llm.packing import best_fit, build_sequences, pack_documents, pack_lengths
 from tests.comparing import values
-from tests.llm.corpus import ODD_TEXTS, document, frame, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, prose
 
 LENGTHS = "doc_id long, source string, cluster long, length long"
 LABEL = st.none() | st.integers(0, 4)
@@ -72,12 +72,13 @@ def test_the_sequences_give_every_text_back(spark, encoding):
     texts = [*(prose(n % 25, 1 + n % 25) for n in range(60)), prose("long", 20_000), *ODD_TEXTS]
     docs = frame(spark, [document(n, text, source=f"s{n % 7}") for n, text in enumerate(texts)])
     clashing = {name: F.lit(0) for name in ("cluster", "length", "piece", "bin_id", "position")}
-    bins = bins_of(pack_documents(docs.withColumns(clashing), encoding, capacity=64, pool_pieces=500))
+    layout = pack_documents(docs.withColumns(clashing), encoding, capacity=64, pool_pieces=500)
+    bins, sequences = bins_of(layout), by_id(build_sequences(docs, layout, encoding), "bin_id")
     assert_valid(bins, 64)
     assert all(len({texts[piece.doc_id] for piece in pieces}) == len(pieces) for pieces in bins)
-    tokens, restored = [encoding.encode_ordinary(text or "") for text in texts], defaultdict(list)
-    for piece in sorted(piece[:4] for pieces in bins for piece in pieces):
-        doc_id, _, start, count = piece
-        restored[doc_id] += tokens[doc_id][start : start + count]
-    assert [encoding.decode(restored[number]) for number in range(len(texts))] == [text or "" for text in texts]
-    assert sum(piece.n_tokens for pieces in bins for piece in pieces) == sum(map(len, tokens))
+    assert all(sequences[pieces[0].bin_id].doc_ids == [piece.doc_id for piece in pieces] for pieces in bins)
+    restored = defaultdict(list)
+    for piece in sorted((piece for pieces in bins for piece in pieces), key=lambda piece: piece.piece):
+        restored[piece.doc_id] += sequences[piece.bin_id].tokens[piece.bin_offset :][: piece.n_tokens]
+    assert [restored[n] for n in range(len(texts))] == [encoding.encode_ordinary(text or "") for text in texts]
+    assert sum(len(sequence.tokens) for sequence in sequences.values()) == sum(map(len, restored.values()))
