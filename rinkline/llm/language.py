@@ -2,7 +2,8 @@
 
 Every language is a probability for each piece of one fixed byte-level vocabulary. A text's likelihood is the
 sum over all ways of cutting it into pieces, which the forward algorithm computes. Pieces don't cross words,
-so that sum is a product over words, and each distinct word of a batch is scored once.
+so that sum is a product over words, and each distinct word of a batch is scored once. Unspaced text is read
+as words of `LONGEST_RUN` bytes, which keeps the recursion short and wide.
 """
 
 from collections.abc import Iterable
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from rinkline.llm.batches import MEGABYTE, Columns, annotate, bounded_batches, column, unused_name
 from rinkline.llm.fitting import SampleBound, class_sizes, fit_each, sample_texts
-from rinkline.llm.words import Words, run_starts, utf8_bytes
+from rinkline.llm.words import Words, run_starts, sliced, utf8_bytes, with_further_cuts
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 EM_PASSES = 4
 PSEUDO_COUNT = 0.01
 LATTICE_BYTES = 2**16
+LONGEST_RUN = 256
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,10 @@ class PieceTrie:
 
 
 class Lattice:
-    """Every occurrence of a piece in some words, each read after a space, as an arc between two cuts."""
+    """Every occurrence of a piece in some words, as an arc between two cuts."""
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, offsets = utf8_bytes(pc.binary_join_element_wise("", words, " "))
+        data, offsets = utf8_bytes(words)
         word_at = np.repeat(np.arange(len(words)), np.diff(offsets))
         starts = ends = np.arange(len(data))
         nodes, arcs = np.zeros(len(data), np.int64), []
@@ -105,8 +107,10 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = Words.of(texts).letters_only()
-        lattices = (Lattice(self.trie, batch) for batch in bounded_batches(words.distinct, LATTICE_BYTES))
-        by_word = np.concatenate([self.log_probs[:0], *(each.log_likelihoods(self.log_probs) for each in lattices)])
+        runs, run_counts = spaced_runs(words.distinct)
+        lattices = (Lattice(self.trie, batch) for batch in bounded_batches(runs, LATTICE_BYTES))
+        by_run = np.concatenate([self.log_probs[:0], *(each.log_likelihoods(self.log_probs) for each in lattices)])
+        by_word = np.add.reduceat(by_run, np.cumsum(run_counts) - run_counts)
         by_text = np.column_stack([words.totals(values) for values in np.ascontiguousarray(by_word.T)])
         # The words of a text aren't independent, so n of them count as the square root of n.
         evidence = by_text / np.sqrt(np.maximum(words.counts(), 1))[:, None] + self.log_priors
@@ -142,8 +146,10 @@ def fit_language_model(
 def estimate_pieces(trie: PieceTrie, texts: pa.Array, passes: int = EM_PASSES) -> np.ndarray:
     """The log-probability of each piece in the language of `texts`."""
     words = Words.of(texts).letters_only()
-    lattices = [Lattice(trie, batch) for batch in bounded_batches(words.distinct, LATTICE_BYTES)]
-    frequencies = np.split(np.bincount(words.codes), np.cumsum([len(each.last_cuts) for each in lattices], dtype=int))
+    runs, run_counts = spaced_runs(words.distinct)
+    lattices = [Lattice(trie, batch) for batch in bounded_batches(runs, LATTICE_BYTES)]
+    lattice_ends = np.cumsum([len(each.last_cuts) for each in lattices], dtype=int)
+    frequencies = np.split(np.repeat(np.bincount(words.codes), run_counts), lattice_ends)
     log_probs = np.full(trie.size, -np.log(trie.size))
     for _ in range(passes):
         uses = np.full(trie.size, PSEUDO_COUNT)
@@ -153,6 +159,13 @@ def estimate_pieces(trie: PieceTrie, texts: pa.Array, passes: int = EM_PASSES) -
     return log_probs.astype(np.float32)
 
 
+def spaced_runs(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words' bytes, each after a space, in runs of at most `LONGEST_RUN`; and how many runs each word has."""
+    data, offsets = utf8_bytes(pc.binary_join_element_wise("", words, " "))
+    cuts = with_further_cuts(offsets, LONGEST_RUN)
+    return sliced(data, cuts, pa.binary()), np.diff(np.searchsorted(cuts, offsets))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, the likeliest learned language of the whole text, and its probability `score`.
 

@@ -70,9 +70,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text")
     """Add `spans`: (`kind`, `start`, `end`, `learned`) in code points of the whole text, the end exclusive.
 
     The leftmost non-overlapping matches of each of the `PATTERNS` that pass its check are always listed. The
-    tagger adds, as `learned`, its spans that don't lie within one of those. The order is by start, then patterns
-    in their order, then learned spans. Null and empty texts have an empty list. Every row, repeated or not,
-    gives one row; an input column `spans` is replaced.
+    tagger adds, as `learned`, its spans that don't lie within one of those. The order is by start, then by kind
+    as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or not, gives one row; an input
+    column `spans` is replaced.
     """
     return annotate(docs, text, f"spans {SPANS_TYPE}", lambda texts: {"spans": _all_spans(texts, tagger)})
 
@@ -113,7 +113,7 @@ def _combined(matched: list[Span], tagged: list[Span]) -> list[tuple[str, int, i
         if not learned or span.end > covered:
             spans.append((*span, learned))
             covered = max(covered, span.end)
-    return spans
+    return sorted(spans, key=lambda span: (span[1], [*PATTERNS, span[0]].index(span[0])))
 
 
 def _masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:

@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints of word shingles (Charikar, 2002)."""
 
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from rinkline.runtime import broadcast_if_small, checkpoint
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+HASHES_AT_ONCE = 2**16
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 _BYTE_SLOTS = np.arange(8) * 256
@@ -94,8 +95,12 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """Bits are counted through how often each of a hash's eight bytes takes each value."""
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False))
-    digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8).reshape(-1, 8)
-    votes = np.bincount((digests + _BYTE_SLOTS).ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
-    return int.from_bytes(np.packbits(2 * votes > len(digests)), signed=True)
+    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
+    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted, strict=False)), repeat(HASH_SEED))
+    byte_counts = np.zeros((8, 256))
+    while digests := b"".join(islice(hashes, HASHES_AT_ONCE)):
+        slots = np.frombuffer(digests, np.uint8).reshape(-1, 8) + _BYTE_SLOTS
+        byte_counts += np.bincount(slots.ravel(), minlength=byte_counts.size).reshape(8, 256)
+    return int.from_bytes(np.packbits(byte_counts @ _BITS_OF_BYTE > byte_counts[0].sum() / 2), signed=True)

@@ -7,7 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from rinkline.llm.batches import MEGABYTE, bounded_batches
 from rinkline.llm.crf import Chains, Crf
 from rinkline.llm.words import (
     SPACE,
@@ -30,8 +32,10 @@ TEMPLATES = {
     "word_pair": (-1,),
 }
 REACH = 3
+LATIN_LOWER_CASE_BIT = 0x20
 MIN_OCCURRENCES = 3
 LONGEST_SIZE = 24
+BATCH_BYTES = 3 * MEGABYTE
 
 
 class Span(NamedTuple):
@@ -61,7 +65,8 @@ class Tokens:
         self.slots = np.arange(len(self.starts)) + REACH * np.repeat(np.arange(len(line_lengths)) + 1, line_lengths)
         shape = word_shapes(points, classes, self.starts, self.ends) << 1 | (classes[self.starts - 1] == SPACE)
         sized = self._laid_out(shape << 8 | np.minimum(self.ends - self.starts, LONGEST_SIZE).astype(np.uint64))
-        word, shape = self._laid_out(span_hashes(points | 0x20, self.starts, self.ends)), self._laid_out(shape)
+        word = self._laid_out(span_hashes(points | LATIN_LOWER_CASE_BIT, self.starts, self.ends))
+        shape = self._laid_out(shape)
         self.attributes = {
             "word": word,
             "sized_shape": sized,
@@ -112,8 +117,23 @@ class SpanTagger:
         return cls(kinds, known, crf)
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each text, in order. None crosses a line break."""
-        tokens = Tokens(texts)
+        """The spans of each text, in order. None crosses a line break, so long texts are decoded in parts."""
+        split = pc.split_pattern(texts, "\n")
+        lines, line_counts = split.flatten(), split.value_lengths().to_numpy()
+        owners, sizes = np.repeat(np.arange(len(texts)), line_counts), pc.utf8_length(lines).to_numpy() + 1
+        origins = np.cumsum(sizes) - sizes
+        origins -= origins[np.cumsum(line_counts) - line_counts][owners]
+        spans, done = [[] for _ in range(len(texts))], 0
+        for batch in bounded_batches(lines, BATCH_BYTES):
+            for line, kind, start, end in self._decoded(batch).tolist():
+                origin = int(origins[done + line])
+                spans[owners[done + line]].append(Span(self.kinds[kind], origin + start, origin + end))
+            done += len(batch)
+        return spans
+
+    def _decoded(self, lines: pa.Array) -> np.ndarray:
+        """A row for each span: its line, its kind's number, its start and its end."""
+        tokens = Tokens(lines)
         labels = self.crf.decode(tokens.features(self.known), tokens.chains)
         kinds = (labels - 1) // 2
         continues = (labels > 0) & (labels % 2 == 0) & (kinds == np.roll(kinds, 1))
@@ -121,7 +141,4 @@ class SpanTagger:
         firsts, lasts = (np.flatnonzero((labels > 0) & ~edge) for edge in (continues, np.roll(continues, -1)))
         owners = np.searchsorted(tokens.text_starts, tokens.starts[firsts], "right") - 1
         starts, ends = (places - tokens.text_starts[owners] for places in (tokens.starts[firsts], tokens.ends[lasts]))
-        spans = [[] for _ in range(len(texts))]
-        for owner, kind, start, end in np.column_stack([owners, kinds[firsts], starts, ends]).tolist():
-            spans[owner].append(Span(self.kinds[kind], start, end))
-        return spans
+        return np.column_stack([owners, kinds[firsts], starts, ends])

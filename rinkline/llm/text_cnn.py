@@ -15,6 +15,7 @@ DIMENSIONS = 8
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 WIDEST = int(FILTER_WIDTHS.max())
+WINDOWS_AT_ONCE = 2**14
 
 BATCH_TEXTS = 32
 EPOCHS = 3
@@ -43,6 +44,14 @@ class Sequences(NamedTuple):
         used, codes = np.unique(self.codes[ranges(starts[texts], self.lengths[texts])], return_inverse=True)
         return Sequences(self.buckets[used], codes, self.lengths[texts])
 
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every `WIDEST` consecutive codes, with blanks (-1) after each text, and each text's first window."""
+        spans = self.lengths + WIDEST - 1
+        starts = np.cumsum(spans) - spans
+        padded = np.full(spans.sum() + WIDEST - 1, -1)
+        padded[ranges(starts, self.lengths)] = self.codes
+        return np.lib.stride_tricks.sliding_window_view(padded, WIDEST), starts
+
 
 class Network(NamedTuple):
     """`filters` has a row per filter over `WIDEST` embeddings side by side, and zeros beyond the filter's width."""
@@ -54,39 +63,45 @@ class Network(NamedTuple):
     bias: np.ndarray
 
     def log_odds(self, texts: Sequences) -> np.ndarray:
-        _, _, responses, starts = self._convolve(texts)
-        return self.weights.astype(np.float64) @ np.maximum.reduceat(responses, starts, axis=1) + self.bias
+        """The windows are taken a block at a time, however long the texts."""
+        codes, starts = texts.windows()
+        vectors, pooled = self._vectors(texts), np.zeros((len(FILTER_WIDTHS), len(starts)))
+        for begin in range(0, len(codes), WINDOWS_AT_ONCE):
+            _, responses = self._convolve(vectors, codes[begin : begin + WINDOWS_AT_ONCE])
+            met = slice(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, begin + WINDOWS_AT_ONCE))
+            peaks = np.maximum.reduceat(responses, np.maximum(starts[met] - begin, 0), axis=1)
+            pooled[:, met] = np.maximum(pooled[:, met], peaks)
+        return self.weights @ pooled + self.bias
 
     def gradients(self, texts: Sequences, labels: np.ndarray) -> tuple[np.ndarray, "Network"]:
         """The mean log-loss's gradient. Its `embeddings` belong to the returned rows, which may repeat."""
-        codes, windows, responses, starts = self._convolve(texts)
+        codes, starts = texts.windows()
+        windows, responses = self._convolve(self._vectors(texts), codes)
         peaks = np.array([part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
         pooled = responses[np.arange(len(FILTER_WIDTHS)), peaks]
         errors = (sigmoid(pooled @ self.weights + self.bias) - labels) / len(labels)
         by_peak = errors[:, None] * self.weights * (pooled > 0)
-        by_filter = np.einsum("tf,tfi->fi", by_peak, windows[peaks]) * _filter_mask()
-        seen = codes[peaks[:, :, None] + np.arange(WIDEST)].ravel()
+        by_filter = np.einsum("tf,tfi->fi", by_peak, windows[peaks]) * filter_mask()
+        seen = codes[peaks].ravel()
         by_word = (by_peak[:, :, None] * self.filters).reshape(-1, DIMENSIONS)[seen >= 0]
         rows = texts.buckets[seen[seen >= 0]]
         by_row = np.repeat(by_word, rows.shape[1], axis=0)
         return rows.ravel(), Network(by_row, by_filter, by_peak.sum(axis=0), errors @ pooled, errors.sum(keepdims=True))
 
-    def _convolve(self, texts: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The codes with blanks (-1) after each text, their windows, the filters' responses, and each text's start.
+    def _vectors(self, texts: Sequences) -> np.ndarray:
+        """The embedding of each distinct word, and last that of a blank."""
+        return np.pad(sum(self.embeddings.take(rows, axis=0) for rows in texts.buckets.T), [(0, 1), (0, 0)])
+
+    def _convolve(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedded windows, and every filter's response to each.
 
         Windows that begin on a blank respond with 0, which is also the rectifier's floor under the pooling.
         """
-        spans = texts.lengths + WIDEST - 1
-        starts = np.cumsum(spans) - spans
-        codes = np.full(spans.sum() + WIDEST - 1, -1)
-        codes[ranges(starts, texts.lengths)] = texts.codes
-        vectors = np.pad(sum(self.embeddings.take(rows, axis=0) for rows in texts.buckets.T), [(0, 1), (0, 0)])
-        in_window = np.lib.stride_tricks.sliding_window_view(codes, WIDEST)
-        windows = vectors.take(in_window, axis=0).reshape(len(in_window), -1)
+        windows = vectors.take(codes, axis=0).reshape(len(codes), -1)
         responses = self.filters @ windows.T
         responses += self.filter_biases[:, None]
-        responses[:, np.flatnonzero(in_window[:, 0] < 0)] = 0
-        return codes, windows, responses, starts
+        responses[:, np.flatnonzero(codes[:, 0] < 0)] = 0
+        return windows, responses
 
 
 def train_network(texts: Sequences, labels: np.ndarray, chosen: np.ndarray, seed: int = 0) -> Network:
@@ -119,7 +134,7 @@ def _initial_network(evidence: np.ndarray, labels: np.ndarray, draw: np.random.G
     filters = draw.normal(0, 0.1, (len(FILTER_WIDTHS), WIDEST * DIMENSIONS))
     filters[:, ::DIMENSIONS] += 1
     log_odds = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    dense = filters * _filter_mask(), -draw.uniform(0, 1, len(filters)), np.full(len(filters), 0.1), [log_odds]
+    dense = filters * filter_mask(), -draw.uniform(0, 1, len(filters)), np.full(len(filters), 0.1), [log_odds]
     return Network(embeddings, *(np.array(values, np.float32) for values in dense))
 
 
@@ -132,5 +147,5 @@ def _bucket_evidence(texts: Sequences, labels: np.ndarray, chosen: np.ndarray) -
     return np.where(uses[1] > 2, np.maximum(rates[1] - rates[0] - 2 * np.sqrt((1 / uses).sum(axis=0)), 0), 0)
 
 
-def _filter_mask() -> np.ndarray:
+def filter_mask() -> np.ndarray:
     return np.arange(WIDEST * DIMENSIONS) < FILTER_WIDTHS[:, None] * DIMENSIONS

@@ -6,13 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkline.llm.jobs import document_languages
-from rinkline.llm.language import Lattice, PieceTrie, fit_language_model, identify_language, keep_identified
+from rinkline.llm.language import (
+    Lattice,
+    PieceTrie,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    spaced_runs,
+)
 from rinkline.llm.vocabulary import MULTILINGUAL_RANKS, read_ranks
 from tests.comparing import values
 from tests.llm.corpus import SYLLABLES, by_id, document, documents, frame, is_held_out, prose
 
 PIECES = [piece.encode() for piece in (" ", "a", "b", " a", "ab", "aba", "bb", " abab", "é")] + [b"\xc3", b"\xa9"]
 WORDS = ["abab", "b", "ababbbaba", "aéb"]
+LATTICE = Lattice(PieceTrie.of(PIECES), spaced_runs(pa.array(WORDS))[0])
 LOG_PROBS = np.log(np.random.default_rng(0).dirichlet(np.ones(300), 2).T)
 ROWS = [document(n, prose(n, 6 + n % 40, name), name) for n, name in enumerate(list(SYLLABLES) * 50)]
 
@@ -34,7 +42,7 @@ def model(spark):
 def test_forward_algorithm_sums_all_segmentations():
     cuts = [segmentations(f" {word}".encode()) for word in WORDS]
     expected = np.array([np.logaddexp.reduce([LOG_PROBS[cut].sum(axis=0) for cut in each]) for each in cuts])
-    assert Lattice(PieceTrie.of(PIECES), pa.array(WORDS)).log_likelihoods(LOG_PROBS) == pytest.approx(expected)
+    assert LATTICE.log_likelihoods(LOG_PROBS) == pytest.approx(expected)
 
 
 def test_expected_uses_weigh_every_segmentation():
@@ -45,7 +53,7 @@ def test_expected_uses_weigh_every_segmentation():
         for cut, share in zip(cuts, chances / chances.sum(), strict=True):
             for piece in cut:
                 expected[piece] += frequency * share
-    uses = Lattice(PieceTrie.of(PIECES), pa.array(WORDS)).expected_uses(LOG_PROBS[:, 0], np.arange(1, 5))
+    uses = LATTICE.expected_uses(LOG_PROBS[:, 0], np.arange(1, 5))
     assert uses == pytest.approx([expected[piece] for piece in range(300)])
 
 
@@ -58,7 +66,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, corpus):
 
 
 def test_odd_texts_have_defined_languages(spark, model):
-    texts = [None, "", "12 34 !!", "совсем другой язык без общих слогов", prose(1, 9, "east").upper(), "tion" * 5_000]
+    texts = [None, "", "12 34 !!", "совсем другой язык без общих слогов", prose(1, 9, "east").upper(), "tion" * 250_000]
     texts.append(prose(2, 1_000) + " " + prose(3, 200_000, "south"))
     found = by_id(identify_language(documents(spark, texts).withColumn("score", F.lit("old")), model))
     assert [(found[n].lang_pred, found[n].score) for n in range(3)] == [("und", 0.0)] * 3

@@ -31,7 +31,9 @@ def network():
     return Network(embeddings, filters, *draw.normal(size=(2, len(filters))), np.ones(1))
 
 
-def test_batched_convolution_equals_sliding_each_filter_over_each_text(network):
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_batched_convolution_equals_sliding_each_filter_over_each_text(network, monkeypatch, block):
+    monkeypatch.setattr("rinkline.llm.text_cnn.WINDOWS_AT_ONCE", block)
     expected = []
     for text in TEXTS:
         alone = Sequences.of(pa.array([text]))
