@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rinkline.functions.randomness import uniform
 from rinkline.functions.sql import lookup
 from rinkline.llm.batches import MEGABYTE, column
+from rinkline.operators.ordering import earliest
 from rinkline.runtime import collect_parameters
 
 MAX_CLASSES = 500
@@ -46,13 +47,13 @@ def sample_texts(rows: DataFrame, sizes: dict[Any, int], bound: SampleBound) ->
 def sample_labelled(docs: DataFrame, labels: DataFrame, sizes: dict[Any, int], bound: SampleBound) -> DataFrame:
     """The same for `labels` (`doc_id`, `label`) kept apart from `docs`. Only the sampled texts are shuffled.
 
-    The drawn labels, at most `bound.rows` for each class, are broadcast. An id that several rows of `docs`
-    share stands for the first of them in column order.
+    The drawn labels, at most `bound.rows` for each class, are broadcast. An id that several rows of `docs` share
+    stands for the first of their texts. Further columns of `docs` come along, and never affect the choice.
     """
     drawn = _draw(labels.where("doc_id is not null"), "doc_id", sizes, bound.rows)
     found = docs.where("text is not null").join(F.broadcast(drawn), "doc_id")
-    first = found.groupBy("doc_id", "label").agg(F.min(F.struct(*docs.drop("doc_id").columns)).alias("doc"))
-    return _within_bytes(first.select("label", "doc.*").distinct(), bound.text_bytes)
+    named = earliest(found, ["label", "doc_id"], ["text", *docs.columns])
+    return _within_bytes(earliest(named, ["label", "text"], docs.columns).drop("doc_id"), bound.text_bytes)
 
 
 def fit_each(sample: DataFrame, by: str, fit: Callable[[Any, pa.Table], Any]) -> dict[Any, Any]:
@@ -102,7 +103,7 @@ def _draw(rows: DataFrame, key: str, sizes: dict[Any, int], count: int) -> DataF
 
 
 def _within_bytes(sample: DataFrame, text_bytes: int) -> DataFrame:
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64(*sample.columns))
+    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("text"))
     before = F.sum(F.octet_length("text")).over(in_turn) - F.octet_length("text")
     return sample.withColumn("before", before).where(F.col("before") < text_bytes).drop("before")
 
