@@ -45,25 +45,18 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks between the article's surge and dive, one per line, decoded and with single spaces.
 
-    The article is the heaviest stretch, the earlier of equal ones. It resumes after a dive, such as an embedded
-    box or a list of links, if its part of the layout goes on; a headline just above belongs to it.
+    The article resumes after a dive, such as an embedded box or a list of links, if its part of the layout goes
+    on. Straight in the page's body that takes a new surge. A headline just above the article belongs to it.
     """
-    rows = _article_first(_stripped(*read_page(html)))
-    found = stretches([row.length for row in rows])
-    if not found:
+    rows = _stripped(*read_page(html))
+    lengths = [row.length for row in rows]
+    if not (surging := stretches(lengths)):
         return ""
-    headlines = [number for number, row in enumerate(rows) if row.is_headline]
-    titled = next((stretch for stretch in found if headlines and stretch.stop > headlines[0]), None)
-    weights = [sum(rows[at].length for at in each) * (HEADLINE_WEIGHT if each is titled else 1) for each in found]
-    core = found[np.argmax(weights)]
-    part = rows[core.start].part
-    own = [number for number, row in enumerate(rows) if row.text and _continues(part, row.part)]
-    filled = own if part.tag == "article" else [number for number in own if rows[number].length]
-    if part.parent is None:
-        # Straight in the page's body the layout says nothing about what belongs together.
-        filled = [number for each in found if rows[each.start].part is part for number in each]
-    kept = [row for row in rows[filled[0] : filled[-1] + 1] if row.length or (row.text and part.tag == "article")]
-    above = next((row for row in reversed(rows[: filled[0]]) if row.text), Row())
+    part = rows[_heaviest(surging, rows).start].part
+    candidates = surging if part.parent is None else stretches(lengths, surge=1)
+    own = [each for each in candidates if _continues(part, rows[each.start].part)]
+    kept = [row for row in rows[own[0].start : own[-1].stop] if row.length]
+    above = next((row for row in reversed(rows[: own[0].start]) if row.text), Row())
     untitled = above.is_headline and not any(row.is_headline for row in kept)
     return "\n".join(row.text for row in ([above, *kept] if untitled else kept))
 
@@ -101,8 +94,7 @@ def _stripped(lines: Sequence[Line], elements: Sequence[Element]) -> list[Row]:
         if line.block not in dropped or (is_headline and part.tag == "article" and part not in dropped):
             if rows and rows[-1].part is not part:
                 rows += [Row()] * WINDOW_LINES
-            length = line.length if line.length >= MIN_UNLINKED_SHARE * len(line.text) else 0
-            rows.append(Row(line.text, length, part, is_headline))
+            rows.append(Row(line.text, _length(line, part), part, is_headline))
     return rows
 
 
@@ -117,11 +109,26 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
     return wrappers
 
 
-def _article_first(rows: list[Row]) -> list[Row]:
-    """Only the rows of the first article element that has a headline and unlinked text, if there is one."""
-    titled = (row.part for row in rows if row.is_headline and row.part.tag == "article" and row.part.length)
-    article = next(titled, None)
-    return [row for row in rows if row.part is article] if article else rows
+def _length(line: Line, part: Element) -> int:
+    """What a line adds to the distribution. Links count only within an article, and a headline is a surge."""
+    length = len(line.text) if part.tag == "article" else line.length
+    if length < MIN_UNLINKED_SHARE * len(line.text):
+        return 0
+    return max(length, SURGE_CHARS) if line.block.tag == "h1" else length
+
+
+def _heaviest(surging: Sequence[range], rows: Sequence[Row]) -> range:
+    """Article elements with a headline come first, then length decides, then the order on the page."""
+    headline = next((number for number, row in enumerate(rows) if row.is_headline), len(rows))
+    under_headline = next((each for each in surging if each[-1] > headline), None)
+
+    def weight(stretch: range) -> tuple[bool, int]:
+        held = rows[stretch.start : stretch.stop]
+        is_titled_article = held[0].part.tag == "article" and any(row.is_headline for row in held)
+        factor = HEADLINE_WEIGHT if stretch is under_headline else 1
+        return is_titled_article, factor * sum(row.length for row in held)
+
+    return max(surging, key=weight)
 
 
 def _continues(part: Element, other: Element) -> bool:
