@@ -76,9 +76,10 @@ def test_draws_have_their_distribution_and_are_independent(spark):
 
 def test_only_one_whole_object_is_well_formed(spark):
     # The broken texts are made up for this test.
-    good = ['{"a": 1}', ' {"b": [1, {"c": null}]}\r\n', "{}", '{"a": "another type"}']
+    good = ['{"a": 1}', ' {"b": [1, {"c": null}]}\r\n', "{}", '{"a": "another type"}', '{"_seal": [1]}']
     bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}']
     bad += ["[{}]", "null", "7", "", None]
+    bad += ['{}],"x":[1', '{}],"closed":true} junk', '{},{}]} junk', '{}],"content":[{},{}', '{},{"_seal":"x"}]}']
     texts = local_table(spark, [(text,) for text in good + bad], "text string")
     parsed = texts.selectExpr("text", parse_object("text", "struct<a: int>")).collect()
     assert {row.text: row.well_formed for row in parsed} == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
