@@ -30,5 +30,10 @@ def season_label(season: str) -> str:
     return f"concat(substr({season}, 1, 4), '-', substr({season}, 5))"
 
 
+def season_name(year: int) -> str:
+    """'2015-2016' for 2015."""
+    return f"{year}-{year + 1}"
+
+
 def status_label(state: str) -> str:
     return lookup(state, STATUS_LABELS, "live")

@@ -48,3 +48,11 @@ def derive(frame: DataFrame, **expressions: str) -> DataFrame:
 def aggregate(frame: DataFrame, by: Sequence[str], **expressions: str) -> DataFrame:
     """One row per value of the columns `by`, with the named aggregates."""
     return frame.groupBy(*by).agg(*(F.expr(f"{sql} as {name}") for name, sql in expressions.items()))
+
+
+def only(rows: DataFrame, **wanted: Iterable[Value] | None) -> DataFrame:
+    """The rows with one of the `wanted` values in each column; None accepts any."""
+    for column, values in wanted.items():
+        if values is not None:
+            rows = rows.where(F.col(column).isin(list(values)))
+    return rows

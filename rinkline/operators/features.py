@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rinkline.functions.clock import clock_seconds, game_seconds
+from rinkline.functions.games import season_name
 from rinkline.functions.geometry import GOAL_LINE, angle_to_goal, distance
 from rinkline.functions.rounding import rounded, rounded_ratio
 from rinkline.functions.sql import derive, literals, lookup
 from rinkline.operators.plays import FEED_KEY, PLAY_KEY
-from rinkline.operators.shots import commonest_shot_type, extract_shots, fill_gaps, fill_gaps_per_feed
+from rinkline.operators.shots import commonest_shot_type, extract_shots, fill_gaps, fill_gaps_per_feed, gap_fillers
 from rinkline.runtime import checkpoint
 
 FEATURE_COLUMNS = {
@@ -103,8 +104,8 @@ PLAY_TYPES = (
     "GAME_END",
 )
 
-TRAIN_SEASONS = tuple(f"{year}-{year + 1}" for year in range(2015, 2020))
-TEST_SEASON = "2020-2021"
+TRAIN_YEARS = (2015, 2016, 2017, 2018, 2019)
+TEST_YEARS = (2020,)
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split in ('test_regular', 'test_playoff')"
 
@@ -145,45 +146,57 @@ def with_features(shots: DataFrame) -> DataFrame:
     )
 
 
-def with_split(shots: DataFrame) -> DataFrame:
-    """Add the goal `label` and the `split`: earlier regular seasons train, the last season tests."""
+def with_split(
+    shots: DataFrame, train_years: Sequence[int] = TRAIN_YEARS, test_years: Sequence[int] = TEST_YEARS
+) -> DataFrame:
+    """Add the goal `label` and the `split`: regular games of the `train_years` train, the `test_years` test."""
+    if not (train_years and test_years and set(train_years).isdisjoint(test_years)):
+        raise ValueError("Name at least one season to train on and one to test on, and none for both.")
+    trained, tested = (f"season in ({literals(map(season_name, years))})" for years in (train_years, test_years))
     return derive(
         shots,
         label="if(event_type = 'GOAL', 1, 0)",
         split=f"""case
-            when game_type = 'R' and season in ({literals(TRAIN_SEASONS)}) then 'train'
-            when game_type = 'R' and season = '{TEST_SEASON}' then 'test_regular'
-            when game_type = 'P' and season = '{TEST_SEASON}' then 'test_playoff'
+            when game_type = 'R' and {trained} then 'train'
+            when game_type = 'R' and {tested} then 'test_regular'
+            when game_type = 'P' and {tested} then 'test_playoff'
             else 'unused' end""",
     )
 
 
-def encode(shots: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """Turn the `features` into doubles, with 0 for missing and unlisted values."""
-    encodings = {
+def encodings(shot_type: str | None = None, features: Sequence[str] = ALL_FEATURES) -> dict[str, str]:
+    """SQL for the `features` as doubles. Missing shot types count as `shot_type`; other gaps and unlisted values, 0."""
+    shot_codes = {name: code for code, name in enumerate(SHOT_TYPES, 1)}
+    coded = {
         "shot_angle": "abs(shot_angle)",
-        "shot_type": lookup("shot_type", {name: code for code, name in enumerate(SHOT_TYPES, 1)}),
+        "shot_type": lookup(gap_fillers(shot_type)["shot_type"], shot_codes),
         "prev_event_type": lookup("prev_event_type", {name: code for code, name in enumerate(PLAY_TYPES)}),
     }
-    numbers = {name: f"coalesce(cast({encodings.get(name, name)} as double), 0D)" for name in features}
-    return derive(shots, **numbers)
+    return {name: f"coalesce(cast({coded.get(name, name)} as double), 0D)" for name in features}
 
 
-def feature_table(games: DataFrame) -> DataFrame:
-    """The cleaned features of every shot of `games`."""
+def encode(shots: DataFrame, features: Sequence[str] = ALL_FEATURES, shot_type: str | None = None) -> DataFrame:
+    return derive(shots, **encodings(shot_type, features))
+
+
+def feature_table(games: DataFrame, shot_type: str | None = None) -> DataFrame:
+    """The cleaned features of every shot of `games`. Missing types become `shot_type`, or else their commonest."""
     features = checkpoint(with_features(extract_shots(games)).select(*FEATURE_COLUMNS))
-    return fill_gaps(features, commonest_shot_type(features))
+    return fill_gaps(features, commonest_shot_type(features) if shot_type is None else shot_type)
 
 
-def encoded_shots(games: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+def encoded_shots(
+    games: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = ALL_FEATURES, shot_type: str | None = None
+) -> DataFrame:
     """The model matrix of `games`: key, `split`, `label`, the `features`, and the unencoded columns in `keep`.
 
-    It rests on a checkpoint, so further passes over it don't go back to the feeds.
+    Missing types count as `shot_type`, or else as the commonest in `games`. The matrix rests on a checkpoint, so
+    further passes over it don't go back to the feeds.
     """
     shots = checkpoint(_matrix_inputs(games, [*features, *keep]))
-    if "shot_type" in features:
-        shots = fill_gaps(shots, commonest_shot_type(shots))
-    return encode(shots, features)
+    if shot_type is None and "shot_type" in features:
+        shot_type = commonest_shot_type(shots)
+    return encode(shots, features, shot_type)
 
 
 def encoded_live_shots(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

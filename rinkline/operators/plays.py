@@ -73,13 +73,20 @@ def current_feeds(feeds: DataFrame) -> DataFrame:
     return latest(feeds, ["game_pk"], FEED_ORDER)
 
 
+def game_rows(feeds: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One game row per row of `feeds`, with their columns `keep`."""
+    header = (f"{source} as {name}" for name, source in _GAME_FIELDS.items())
+    return feeds.selectExpr(*header, *keep, *play_arrays(*_PLAY_FIELDS))
+
+
 def current_games(feeds: DataFrame, key: Sequence[str] = ("game_id",)) -> DataFrame:
     """One game row per game, from its latest feed; with `FEED_KEY` as key, one per distinct feed."""
-    games = feeds.selectExpr(
-        *(f"{source} as {name}" for name, source in _GAME_FIELDS.items()),
-        *(f"{source} as all_{name}" for name, source in _PLAY_FIELDS.items()),
-    )
-    return latest(games, key, FEED_ORDER)
+    return latest(game_rows(feeds), key, FEED_ORDER)
+
+
+def play_arrays(*fields: str) -> list[str]:
+    """The columns `all_<field>` of a game row, as read from a feed."""
+    return [f"{_PLAY_FIELDS[name]} as all_{name}" for name in fields]
 
 
 def play_field(name: str, position: str) -> str:

@@ -52,6 +52,11 @@ def cell_statistics(folded: DataFrame, by: Sequence[str], **statistics: Column)
     return on_grid.groupBy(*by, "ix", "iy").agg(*(column.alias(name) for name, column in statistics.items()))
 
 
+def cell_counts(tidy: DataFrame, by: Sequence[str], grid: HalfRinkGrid = DEFAULT_GRID) -> DataFrame:
+    """The `shots` in each occupied cell of each group."""
+    return aggregate(fold_onto_grid(tidy, grid).dropna(subset=["ix", "iy"]), [*by, "ix", "iy"], shots="count(*)")
+
+
 def league_rates(folded: DataFrame, grid: HalfRinkGrid = DEFAULT_GRID) -> DataFrame:
     """Shots per team and game in every cell, per year."""
     marked = derive(folded, opens_game="row_number() over (partition by game_id order by game_id) = 1")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkline.functions.sql import aggregate, derive, literal, literals
 from rinkline.operators.penalties import power_play_flag, with_penalty_spells
-from rinkline.operators.plays import FEED_KEY, explode_with_previous, play_field
+from rinkline.operators.plays import FEED_KEY, explode_with_previous, play_arrays, play_field
 
 SHOT_EVENTS = ("SHOT", "GOAL")
 
@@ -49,8 +49,11 @@ def is_shot(position: str, event_types: Sequence[str] = SHOT_EVENTS) -> str:
         and {play_field("has_team", position)} and {play_field("has_players", position)}"""
 
 
-def with_shot_count(games: DataFrame) -> DataFrame:
-    return derive(games, shot_count=f"coalesce(array_size(filter(all_event_type, (type, i) -> {is_shot('i')})), 0)")
+def with_shot_count(feeds: DataFrame) -> DataFrame:
+    """Add each feed's `shot_count`. Its plays need only the fields that `is_shot` reads."""
+    arrays = play_arrays("event_type", "period_type", "coord_x", "coord_y", "has_team", "has_players")
+    count = f"coalesce(array_size(filter(all_event_type, (type, i) -> {is_shot('i')})), 0)"
+    return feeds.selectExpr("*", *arrays).selectExpr(*feeds.columns, f"{count} as shot_count")
 
 
 def extract_shots(games: DataFrame, event_types: Sequence[str] = SHOT_EVENTS) -> DataFrame:
@@ -83,10 +86,15 @@ def commonest_shot_type(shots: DataFrame) -> str | None:
     return commonest.shot_type if commonest else None
 
 
-def fill_gaps(shots: DataFrame, shot_type: str | None) -> DataFrame:
-    """Fill in `shot_type`, a guarded net and even strength, in whichever of those columns are present."""
+def gap_fillers(shot_type: str | None) -> dict[str, str]:
+    """The columns that cleaning changes: it fills in `shot_type`, a guarded net and even strength."""
     defaults = {"shot_type": literal(shot_type), "empty_net": "false", "strength": "'Even'"}
-    return derive(shots, **{name: f"coalesce({name}, {defaults[name]})" for name in defaults if name in shots.columns})
+    return {name: f"coalesce({name}, {default})" for name, default in defaults.items()}
+
+
+def fill_gaps(shots: DataFrame, shot_type: str | None) -> DataFrame:
+    """Apply those of the `gap_fillers` whose column is present."""
+    return derive(shots, **{name: filled for name, filled in gap_fillers(shot_type).items() if name in shots.columns})
 
 
 def fill_gaps_per_feed(shots: DataFrame) -> DataFrame:

@@ -35,14 +35,24 @@ def look_up(
     return salted.join(repeated, F.expr(f"_row_salt = _salt and {match}"), "left").drop("_key", "_salt", "_row_salt")
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """`distinct` for batches and streams alike.
+def narrowed_to(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """At least the `rows` that have one of the `size` rows of `keys`. The others go if that takes no shuffle."""
+    if size == 0:
+        return rows.where("false")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= BROADCAST_ROWS else rows
 
-    In a batch Spark merges copies before the shuffle. In a stream it doesn't, so that is done here.
+
+def distinct_rows(rows: DataFrame, row_id: str) -> DataFrame:
+    """`distinct` for batches and streams in which rows with the same `row_id` are copies.
+
+    In a batch Spark merges copies before the shuffle, and comparing whole rows keeps that a hash aggregation.
+    In a stream it doesn't, so that is done here, and the stream's state remembers only the ids.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return (rows.mapInArrow(merge_copies, rows.schema.toNullable()) if rows.isStreaming else rows).distinct()
+    if not rows.isStreaming:
+        return rows.distinct()
+    return rows.mapInArrow(merge_copies, rows.schema.toNullable()).dropDuplicates([row_id])

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, path))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty file `path`."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path)
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
+
+
 def partition_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[Partition, str]:
     """The folders of the data set at `path`, by their partition values as text."""
     folders = {}
@@ -63,6 +69,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, **options: object
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as Parquet to the new folder `path`, and return the stored table."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Write `rows` as Parquet to the new folder `path`, and return the stored table.
+
+    Rows are first gathered by subfolder, large ones over several tasks, so that no task writes a file into each.
+    """
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

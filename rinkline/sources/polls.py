@@ -3,6 +3,8 @@
 A poll is good if its status is 200 and its body is one well-formed JSON object with a gameData object.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.functions.json_text import parse_object
@@ -20,6 +22,11 @@ STATUS_BODY = """struct<
                      teams: struct<home: struct<name: string>, away: struct<name: string>>>,
     liveData: struct<plays: struct<allPlays: array<struct<
         about: struct<ordinalNum: string, periodTimeRemaining: string>>>>>>"""
+SHOT_COUNT_BODY = """struct<
+    gameData: struct<status: struct<abstractGameState: string>>,
+    liveData: struct<plays: struct<allPlays: array<struct<
+        result: struct<eventTypeId: string>, about: struct<periodType: string>,
+        coordinates: struct<x: double, y: double>, team: struct<>, players: array<struct<>>>>>>>"""
 
 
 def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -59,18 +66,18 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return latest(polls, ["game_pk", "poll_id"], ["polled_at"])
 
 
-def newest_good_polls(polls: DataFrame, with_live_data: bool = False) -> DataFrame:
+def newest_good_polls(polls: DataFrame, with_live_data: bool = False, order: Sequence[str] = POLL_ORDER) -> DataFrame:
     """Each game's newest good poll, still raw, so that only the winners need parsing in full."""
     good = good_polls(polls, STATE_BODY)
     if with_live_data:
         good = good.where("live_data is not null")
-    return latest(good.select(*polls.columns), ["game_pk"], POLL_ORDER)
+    return latest(good.select(*polls.columns), ["game_pk"], order)
 
 
-def polls_as_feeds(polls: DataFrame) -> DataFrame:
-    """The good polls in the shape of the feed archive; `feed_id` is the poll's id."""
-    return good_polls(polls).selectExpr(
-        "poll_id as feed_id", "game_pk", "polled_at as fetched_at", "game_data", "live_data"
+def polls_as_feeds(polls: DataFrame, body_schema: str = FEED_BODY, keep: Sequence[str] = ()) -> DataFrame:
+    """The good polls in the shape of the feed archive, with the columns `keep`; `feed_id` is the poll's id."""
+    return good_polls(polls, body_schema).selectExpr(
+        "poll_id as feed_id", "game_pk", "polled_at as fetched_at", "game_data", "live_data", *keep
     )
 
 

@@ -8,5 +8,5 @@ from rinkline.operators.skew import distinct_rows
 def labelled_predictions(log: DataFrame) -> DataFrame:
     """Each prediction that has both a `score` and a `label`, once. Works on batches and on streams."""
     usable = log.dropna(subset=["preds_prob", "label"])
-    # Rows with the same id are copies; a whole-row distinct stays a hash aggregation.
-    return distinct_rows(usable.selectExpr("prediction_id", "model_name", "game_pk", "preds_prob as score", "label"))
+    narrow = usable.selectExpr("prediction_id", "model_name", "game_pk", "preds_prob as score", "label")
+    return distinct_rows(narrow, "prediction_id")

@@ -1,16 +1,16 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rinkline.functions.games import id_year
-from rinkline.functions.sql import aggregate, derive
+from rinkline.functions.games import TYPE_CODES, id_type_code, id_year
+from rinkline.functions.sql import aggregate, derive, only
 from rinkline.operators.ordering import latest
+from rinkline.operators.skew import narrowed_to
 from rinkline.runtime import BROADCAST_ROWS, checkpoint
-from rinkline.sources.folders import exists, read_or_empty
+from rinkline.sources.folders import create_marker, exists, matching_paths, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,9 @@ class VersionedTable:
 
     An update costs only the keys that changed. It is also safe to stop or repeat at any point: a row
     holds all there is to say about its key, so a game is never half replaced. Tables keyed by game id
-    have a folder per year, so an update looks only at the seasons that it touches.
+    have a folder per year and game type, so an update looks only at the seasons that it touches.
+
+    The rows lie in `<path>/generation-0` until `compact` writes and seals a later generation.
     """
 
     spark: SparkSession
@@ -29,12 +31,19 @@ class VersionedTable:
     key: str = "game_id"
     keyed_by_game: bool = True
 
+    def folder(self) -> str:
+        """The generation that is read and written."""
+        return f"{self.path}/generation-{max(self._generations('/_sealed_*'), default=0)}"
+
     def has_rows(self) -> bool:
-        return exists(self.spark, f"{self.path}/[^_.]*")
+        return exists(self.spark, f"{self.folder()}/[^_.]*")
 
-    def history(self) -> DataFrame:
-        """All stored versions."""
-        return self._stored().drop(*self._folders)
+    def history(self, years: Sequence[int] | None = None, game_types: Sequence[str] | None = None) -> DataFrame:
+        """All stored versions. Those of other `years` and `game_types` ('R', 'P') are not read."""
+        codes = None if game_types is None else [TYPE_CODES[name] for name in game_types]
+        schema = self.schema + "".join(f", {name} int" for name in self._subfolders)
+        stored = read_or_empty(self.spark, self.folder(), schema)
+        return only(stored, game_year=years, game_type_code=codes).drop(*self._subfolders)
 
     def history_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored versions of the keys of `rows`; just those unless they are too many to broadcast."""
@@ -42,11 +51,16 @@ class VersionedTable:
             return self.history()
         # A game id has four digits for the year, which bounds this set.
         years, size = aggregate(rows, [], years=f"collect_set({id_year(self.key)})", size="count(*)").first()
-        seasons = self._stored().where(F.col("game_year").isin(years)).drop("game_year")
-        return _narrowed_to(seasons, rows.select(self.key), size)
+        return narrowed_to(self.history(years), rows.select(self.key), size)
 
     def current(self) -> DataFrame:
-        return latest(self.history(), [self.key], self.version)
+        """Each key's highest version. While few keys have several, only their rows are shuffled."""
+        history = self.history()
+        revised = checkpoint(history.groupBy(self.key).count().where("count > 1").select(self.key))
+        if revised.count() > BROADCAST_ROWS:
+            return latest(history, [self.key], self.version)
+        settled, contested = (history.join(revised.hint("broadcast"), self.key, how) for how in ("anti", "semi"))
+        return settled.unionByName(latest(contested, [self.key], self.version)).select(*history.columns)
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """Those of `rows`, one per key, whose key is unknown or stored in a lower version."""
@@ -63,30 +77,39 @@ class VersionedTable:
             return source
         offered = latest(source.selectExpr(key, *version).toDF(self.key, *self.version), [self.key], self.version)
         changed = checkpoint(self.newer(offered).selectExpr(f"{self.key} as {key}"))
-        return _narrowed_to(source, changed, changed.count())
+        return narrowed_to(source, changed, changed.count())
 
     def append(self, rows: DataFrame) -> None:
-        derive(rows, **self._folders).write.partitionBy(*self._folders).parquet(self.path, mode="append")
+        derive(rows, **self._subfolders).write.partitionBy(*self._subfolders).parquet(self.folder(), mode="append")
 
     def upsert(self, rows: DataFrame) -> None:
         self.append(self.newer(rows))
 
-    def compact_into(self, path: str) -> "VersionedTable":
-        """A copy at `path` without the superseded versions."""
-        compacted = replace(self, path=path)
-        compacted.upsert(self.current())
-        return compacted
+    def compact(self) -> None:
+        """Rewrite the table without superseded versions and in few files, unless nothing was added since last time.
 
-    @property
-    def _folders(self) -> dict[str, str]:
-        return {"game_year": id_year(self.key)} if self.keyed_by_game else {}
+        The new generation counts only once it is sealed, so a stopped compaction changes nothing. It must not
+        run beside a writer. Earlier generations stay for readers still at work; see `retired_folders`.
+        """
+        if not self.has_rows() or exists(self.spark, self._seal(self.folder())):
+            return
+        target = f"{self.path}/generation-{max(self._generations()) + 1}"
+        merged = derive(self.current(), **self._subfolders).hint("rebalance", *self._subfolders)
+        merged.write.partitionBy(*self._subfolders).parquet(target)
+        create_marker(self.spark, self._seal(target))
 
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema + "".join(f", {name} int" for name in self._folders))
+    def retired_folders(self) -> list[str]:
+        """The generations that are no longer part of the table, and may be deleted."""
+        folders = (f"{self.path}/generation-{number}" for number in sorted(self._generations()))
+        return [folder for folder in folders if folder != self.folder()]
+
+    @property
+    def _subfolders(self) -> dict[str, str]:
+        return {"game_year": id_year(self.key), "game_type_code": id_type_code(self.key)} if self.keyed_by_game else {}
 
+    def _generations(self, holding: str = "") -> list[int]:
+        found = matching_paths(self.spark, f"{self.path}/generation-*{holding}")
+        return [int(path.rpartition("/generation-")[2].partition("/")[0]) for path in found]
 
-def _narrowed_to(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """Drop the rows of other keys where that takes no shuffle."""
-    if size == 0:
-        return rows.where("false")
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= BROADCAST_ROWS else rows
+    def _seal(self, folder: str) -> str:
+        return f"{folder}/_sealed_with_{len(read_or_empty(self.spark, folder, self.schema).inputFiles())}_files"

@@ -9,10 +9,10 @@ from rinkline.models.registry import RegisteredModel, score, score_as_assigned,
 from rinkline.models.swaps import with_active_model
 from rinkline.operators.features import encoded_live_shots
 from rinkline.operators.ordering import EARLIER_ROWS, earliest
-from rinkline.operators.plays import FEED_KEY, FEED_ORDER, current_games
+from rinkline.operators.plays import FEED_KEY, FEED_ORDER, game_rows
 from rinkline.operators.shots import nest_shots, with_shot_count
-from rinkline.runtime import cached
-from rinkline.sources.polls import distinct_polls, polls_as_feeds
+from rinkline.runtime import broadcast_if_small, cached
+from rinkline.sources.polls import SHOT_COUNT_BODY, distinct_polls, polls_as_feeds
 from rinkline.sources.schemas import ddl, list_of
 from rinkline.sources.versioned_table import VersionedTable
 from rinkline.streaming.job import LiveJob
@@ -49,12 +49,16 @@ def fixed_model(model: RegisteredModel | None) -> Scorer:
 
 
 def model_in_service(read_swaps: Callable[[], DataFrame], read_registry: Callable[[], DataFrame]) -> Scorer:
-    """Score with the model active when the poll was made. Both tables are read anew for every batch."""
+    """Score with the model active when the poll was made. Both tables are read anew for every batch.
+
+    Only the models that a batch needs are compiled.
+    """
 
     def score_shots(shots: DataFrame) -> DataFrame:
         registry = read_registry()
         assigned = with_active_model(shots, FEED_KEY, "fetched_at", read_swaps(), registry)
-        return score_as_assigned(assigned, usable_models(registry))
+        in_service = assigned.select("model_name", "model_version").distinct()
+        return score_as_assigned(assigned, usable_models(registry.join(in_service, in_service.columns, "left_semi")))
 
     return score_shots
 
@@ -72,16 +76,19 @@ class NewShots(LiveJob):
         self.scorer = scorer
 
     def update(self, batch: DataFrame) -> None:
-        feeds = polls_as_feeds(distinct_polls(batch))
-        counted = derive(with_shot_count(current_games(feeds, FEED_KEY)), is_final="state <=> 'Final'")
-        with cached(counted) as polls, cached(self._advances(polls)) as advances:
-            wanted = polls.join(advances.select(*FEED_KEY, "scored_before"), list(FEED_KEY))
-            shots = derive(
-                encoded_live_shots(wanted, keep=["team", "fetched_at", "scored_before"]),
+        """Shots are counted where the bodies lie. Only polls that take a game further are moved and read in full."""
+        counted = with_shot_count(polls_as_feeds(batch, SHOT_COUNT_BODY, keep=["state"]))
+        progress = derive(counted, game_id="game_pk", is_final="state <=> 'Final'").select(*_PROGRESS)
+        with cached(progress) as polls, cached(self._advances(polls)) as advances:
+            wanted = advances.selectExpr("game_id as game_pk", "feed_id as poll_id", "scored_before")
+            bodies = distinct_polls(batch.join(broadcast_if_small(wanted), ["game_pk", "poll_id"]))
+            games = game_rows(polls_as_feeds(bodies, keep=["scored_before"]), keep=["scored_before"])
+            numbered = derive(
+                encoded_live_shots(games, keep=["team", "fetched_at", "scored_before"]),
                 shot_no=f"row_number() over (partition by {', '.join(FEED_KEY)} order by event_idx)",
             )
-            scored = self.scorer(shots.where("shot_no > scored_before"))
-            self.table.append(nest_shots(advances.select(*_PROGRESS), scored, FEED_KEY, _SCORED_SHOT))
+            with cached(numbered.where("shot_no > scored_before")) as shots:
+                self.table.append(nest_shots(advances.select(*_PROGRESS), self.scorer(shots), FEED_KEY, _SCORED_SHOT))
 
     def read(self) -> DataFrame:
         in_play = derive(self.table.history(), game_over=_GAME_OVER).where("not game_over")

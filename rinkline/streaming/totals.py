@@ -35,7 +35,7 @@ class GameTracker(RunningTotals):
         )
         first_final = "min(if(status = 'FINAL', struct(polled_at, poll_id), null))"
         return aggregate(
-            distinct_rows(polls),
+            distinct_rows(polls, "poll_id"),
             ["game_id"],
             polls="count(*)",
             good_polls="count(status)",
