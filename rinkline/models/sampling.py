@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.randomness import random_bits, uniform
-from rinkline.functions.sql import aggregate, derive
+from rinkline.functions.sql import aggregate, derive, literal
 from rinkline.operators.features import ALL_FEATURES
-from rinkline.operators.neighbours import nearest_neighbours
+from rinkline.operators.neighbours import PROBES, nearest_neighbours
 from rinkline.operators.ordering import numbered
 from rinkline.operators.plays import PLAY_KEY
+from rinkline.operators.skew import look_up
 from rinkline.runtime import checkpoint, collect_parameters
 
 VALIDATION_SHARE = 0.1
@@ -40,6 +41,20 @@ def is_held_out(share: float = VALIDATION_SHARE, purpose: str = "validation", se
     return f"({uniform(PLAY_KEY, purpose, seed)} < {share}D)"
 
 
+def held_out_of(rows: DataFrame, purpose: str, share: float = VALIDATION_SHARE) -> str:
+    """As `is_held_out`, except that of two or more `rows` the lowest draw is always picked and the highest never."""
+    draw = uniform(PLAY_KEY, purpose)
+    lowest, highest = aggregate(rows, [], lowest=f"min({draw})", highest=f"max({draw})").first()
+    return f"({draw} <= {literal(max(share, lowest))} and {draw} < {literal(highest)})"
+
+
+def thinned(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """All `rows`, or a random sample of about `max_rows` of them if there are more."""
+    if not max_rows:
+        return rows
+    return rows.where(f"{uniform(PLAY_KEY, 'thinning')} * {rows.count()} < {max_rows}")
+
+
 def with_folds(rows: DataFrame, folds: int, seed: int = 0) -> DataFrame:
     """Shuffle each class and deal it out in turn, so every `fold` gets the same share of it."""
     shuffled = numbered(derive(rows, draw=random_bits(PLAY_KEY, "folds", seed)), ["label"], ["draw", *PLAY_KEY])
@@ -71,8 +86,8 @@ def undersample(rows: DataFrame, odds: float = UNDERSAMPLED_ODDS, seed: int = 0)
 
 def similar_goals(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Each goal's nearest other goals over all features; see `nearest_neighbours` for the columns."""
-    coordinates = [in_minutes(name) for name in ALL_FEATURES]
-    return nearest_neighbours(rows.where("label = 1"), PLAY_KEY, coordinates, neighbours)
+    coordinates, probes = [in_minutes(name) for name in ALL_FEATURES], max(PROBES, 2 * neighbours)
+    return nearest_neighbours(rows.where("label = 1"), PLAY_KEY, coordinates, neighbours, probes=probes)
 
 
 def synthetic_goals(
@@ -93,11 +108,10 @@ def synthetic_goals(
     goals = rows.where("label = 1").selectExpr(
         "label", f"struct({', '.join(PLAY_KEY)}) as id", f"struct({', '.join(ALL_FEATURES)}) as source"
     )
-    pairs = (
-        draws.join(numbered(goals, ["label"], ["id"]), "position")
-        .join(similar_goals(rows, neighbours), ["id", "neighbour_no"])
-        .join(goals.selectExpr("id as neighbour", "source as target"), "neighbour")
-    )
+    sources = draws.join(numbered(goals, ["label"], ["id"]), "position")
+    drawn = checkpoint(sources.join(similar_goals(rows, neighbours), ["id", "neighbour_no"]))
+    # All further copies of a goal have the same few neighbours, so those can be hot keys.
+    pairs = look_up(drawn, goals.selectExpr("id as neighbour", "source as target"), "neighbour", ["sample_no"])
     between = (f"source.{name} + step * (target.{name} - source.{name}) as {name}" for name in ALL_FEATURES)
     return pairs.selectExpr("sample_no", "id", "neighbour", "step", *between)
 

@@ -1,8 +1,9 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours with a fixed amount of search for each point.
 
 Points are split, level by level, into cells of bounded size. A search within its own cell tells each
-point how far away its neighbours can at most be. It then visits just the cells whose bounding box
-lies within that radius. The cells are a table of their own, so nothing has to fit on one machine.
+point how far away its neighbours can at most be. Of the cells whose bounding box lies within that
+radius, it then visits the `probes` nearest. The cells are a table of their own, so nothing has to fit
+on one machine, and a cell with many visitors is copied to several tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from rinkline.functions.sql import aggregate, derive
 from rinkline.operators.ordering import first_rows
 from rinkline.operators.skew import look_up
-from rinkline.runtime import broadcast_if_small, checkpoint
+from rinkline.runtime import checkpoint
 
 CELL_POINTS = 2048
+PROBES = 8
+VISITS_PER_TASK = 20_000
 MAX_AXES_PER_SPLIT = 3
 BROADCAST_CELLS = 50_000
 VISITS_PER_BLOCK = 256
@@ -31,14 +34,20 @@ SLACK = 1e-9
 
 
 def nearest_neighbours(
-    rows: DataFrame, key: Sequence[str], coordinates: Sequence[str], count: int, cell_points: int = CELL_POINTS
+    rows: DataFrame,
+    key: Sequence[str],
+    coordinates: Sequence[str],
+    count: int,
+    cell_points: int = CELL_POINTS,
+    probes: int = PROBES,
 ) -> DataFrame:
     """Each row's `count` nearest others by Euclidean `distance`, as `neighbour_no` 1, 2, ...
 
-    `id` and `neighbour` are structs of the `key` columns. Ties go to the lower key.
+    `id` and `neighbour` are structs of the `key` columns. Ties go to the lower key. Distances are true ones.
+    A neighbour can be missed only if more than `probes` cells are in reach, and it lies in one of the farthest.
     """
-    if cell_points <= count:
-        raise ValueError("A cell must have room for a point and its neighbours.")
+    if min(cell_points, probes) <= count:
+        raise ValueError("There must be more points in a cell, and more cells probed, than neighbours sought.")
     points = rows.selectExpr(f"struct({', '.join(key)}) as id", f"array({', '.join(coordinates)}) as point")
     # No search needs more than count + 1 copies of a point, and further ones could never be split apart.
     searched = checkpoint(
@@ -50,10 +59,10 @@ def nearest_neighbours(
         root, radius = pa.repeat("", cell.num_rows), _local_radii(cell, count)
         return pa.table({"id": cell["id"], "point": cell["point"], "cell": root, "radius": radius})
 
-    visits = residents.groupBy("cell").applyInArrow(visits_to_root, residents.schema)
+    visits = derive(residents.groupBy("cell").applyInArrow(visits_to_root, residents.schema), gap="0D")
     for boxes in levels:
-        visits = _descend(visits, boxes, len(coordinates))
-    queue = derive(residents, visiting="false").unionByName(derive(visits, visiting="true"))
+        visits = _descend(visits, boxes, len(coordinates), probes)
+    queue = _queue_by_task(residents, checkpoint(visits))
     pairs = queue.selectExpr("id", "id as neighbour", "radius as distance")
     in_order = queue.repartition("cell").sortWithinPartitions("cell", "visiting")
     candidates = in_order.mapInArrow(partial(_search_cells, count=count), pairs.schema).where("id != neighbour")
@@ -74,7 +83,7 @@ def _split_into_cells(points: DataFrame, cell_points: int) -> tuple[DataFrame, l
             return points, levels[1:]
         digit = "aggregate(cuts, 0, (digit, cut) -> 2 * digit + int(point[cut.axis] > cut.at))"
         # A cell being split holds enough neighbours for any of its points, so its diagonal is a radius.
-        moved = points.join(broadcast_if_small(splits, BROADCAST_CELLS), "cell", "left").selectExpr(
+        moved = _with_cells(points, splits).selectExpr(
             "id", "point", f"coalesce(concat(cell, {digit}), cell) as cell", "coalesce(diagonal, radius) as radius"
         )
         points = checkpoint(moved)
@@ -103,15 +112,28 @@ def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
     ).drop("mean", "variance")
 
 
-def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int) -> DataFrame:
-    """Replace each visit to a split cell by visits to those of its parts that lie within the radius."""
+def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int, probes: int) -> DataFrame:
+    """Replace each visit to a split cell by visits to its parts, and keep the nearest that are within the radius."""
     parts = boxes.selectExpr("left(cell, length(cell) - 1) as cell", "cell as part", "low", "high")
     gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0D), 2)" for i in range(dimensions))
-    return (
-        visits.join(broadcast_if_small(parts, BROADCAST_CELLS), "cell", "left")
-        .where(f"part is null or sqrt({gap}) <= radius * {1 + SLACK}D")
-        .selectExpr("id", "point", "coalesce(part, cell) as cell", "radius")
+    deeper = _with_cells(visits, parts).selectExpr(
+        "id", "point", "coalesce(part, cell) as cell", "radius", f"if(part is null, gap, sqrt({gap})) as gap"
     )
+    in_reach = deeper.where(f"gap <= radius * {1 + SLACK}D")
+    return first_rows(in_reach, ["id"], ["gap", "cell"], probes, "probe_no").drop("probe_no")
+
+
+def _queue_by_task(residents: DataFrame, visits: DataFrame) -> DataFrame:
+    """Residents and `visiting` points, with `cell` naming a copy of the cell that has a bounded share of its visits."""
+    demand = aggregate(visits, ["cell"], copies=f"ceil(count(*) / {VISITS_PER_TASK})").where("copies > 1")
+    queue = derive(residents, visiting="false").unionByName(derive(visits.drop("gap"), visiting="true"))
+    counted = derive(_with_cells(queue, demand), copies="coalesce(copies, 1L)")
+    placed = derive(counted, copy="explode(if(visiting, array(pmod(xxhash64(id), copies)), sequence(0L, copies - 1)))")
+    return placed.selectExpr("id", "point", "concat(cell, '/', copy) as cell", "radius", "visiting")
+
+
+def _with_cells(points: DataFrame, cells: DataFrame) -> DataFrame:
+    return look_up(points, cells, "cell", ["id"], broadcast_rows=BROADCAST_CELLS)
 
 
 def _surplus_copies(points: DataFrame, searched: DataFrame, count: int) -> DataFrame:

@@ -2,7 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rinkline.operators.neighbours import nearest_neighbours
+from rinkline.operators import neighbours
+from rinkline.operators.features import ALL_FEATURES
+from rinkline.operators.neighbours import PROBES, nearest_neighbours
+from tests.comparing import defined_result
 
 RNG = np.random.default_rng(5)
 CLOUDS = {
@@ -19,14 +22,14 @@ CLOUDS = {
 def searches(spark, side_by_side):
     def search(cloud):
         rows = spark.createDataFrame(pd.DataFrame(CLOUDS[cloud], columns=["x", "y", "z"]).reset_index(names="row"))
-        pairs = nearest_neighbours(rows, ["row"], ["x", "y", "z"], count=4, cell_points=40)
+        pairs = nearest_neighbours(rows, ["row"], ["x", "y", "z"], count=4, cell_points=40, probes=1000)
         return sorted(pairs.select("id.row", "neighbour_no", "neighbour.row", "distance").collect())
 
     return side_by_side(search, CLOUDS)
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_neighbours_equal_a_search_of_all_pairs(searches, cloud):
+def test_with_enough_probes_neighbours_equal_a_search_of_all_pairs(searches, cloud):
     points, found = CLOUDS[cloud], searches[cloud].result()
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)
@@ -36,3 +39,23 @@ def test_neighbours_equal_a_search_of_all_pairs(searches, cloud):
     reported = [pair.distance for pair in found]
     assert reported == pytest.approx([distances[row, other] for row, _, other, _ in found])
     assert reported == pytest.approx(np.sort(distances, axis=1)[:, :count].ravel().tolist())
+
+
+def test_a_fixed_number_of_visits_finds_nearly_all_neighbours_of_real_shots(spark, large_dir, monkeypatch):
+    shots = defined_result("model_matrix", large_dir).df()[list(ALL_FEATURES)].eval("game_seconds = game_seconds / 60")
+    visits, queue_by_task = [], neighbours._queue_by_task
+
+    def counting(residents, planned):
+        queue = queue_by_task(residents, planned)
+        visits.extend(row["count"] for row in queue.where("visiting").groupBy("cell").count().collect())
+        return queue
+
+    monkeypatch.setattr(neighbours, "_queue_by_task", counting)
+    monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 1000)
+    rows = spark.createDataFrame(shots.reset_index(names="row"))
+    found = nearest_neighbours(rows, ["row"], ALL_FEATURES, 4, cell_points=500).where("id.row % 100 = 0").collect()
+    points = shots.to_numpy()
+    fourth = {row: np.sort(np.linalg.norm(points - points[row], axis=1))[4] for row in range(0, len(points), 100)}
+    assert len(found) == 4 * len(fourth)
+    assert np.mean([pair.distance <= fourth[pair.id.row] + 1e-9 for pair in found]) > 0.97
+    assert sum(visits) <= PROBES * len(points) and max(visits) < 1200
