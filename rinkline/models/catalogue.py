@@ -5,6 +5,7 @@ from enum import StrEnum
 from itertools import product
 
 from rinkline.models.learners import (
+    DEEP_TREE_ROWS,
     DEEPEST_TREE,
     Boosting,
     Forest,
@@ -27,17 +28,27 @@ LOGISTIC_MODELS = {
 }
 BASELINES = {**LOGISTIC_MODELS, "uniform": Recipe(RandomGuess(), ())}
 
-SLOW_BOOSTING = Boosting(learning_rate=0.05, max_depth=10, subsample=0.5, trees=15, min_leaf_rows=100)
-STEADY_BOOSTING = Boosting(learning_rate=0.2, max_depth=4, trees=15)
-EARLY_STOPPING = Boosting(learning_rate=0.6, max_depth=4, trees=100, min_improvement=0.01)
-DEEP_BOOSTING = Boosting(learning_rate=0.2, max_depth=6, trees=20, min_improvement=0.005)
+# The fixed numbers of trees are where held-out AUC levels off; the job `boosting_validation_curves` shows it.
+SLOW_BOOSTING = Boosting(learning_rate=0.05, max_depth=10, subsample=0.5, trees=100, min_leaf_rows=100)
+STEADY_BOOSTING = Boosting(learning_rate=0.2, max_depth=4, trees=40)
+GEOMETRY_BOOSTING = Boosting(learning_rate=0.5, max_depth=3, trees=15)
+EARLY_STOPPING = Boosting(learning_rate=0.6, max_depth=4, min_improvement=0.01)
+DEEP_BOOSTING = Boosting(learning_rate=0.2, max_depth=6, min_improvement=0.005)
 
 BOOSTED = Recipe(SLOW_BOOSTING, BASE_FEATURES)
 BALANCED_BOOSTED = Recipe(STEADY_BOOSTING, rebalance_neighbours=NEIGHBOURS)
+GEOMETRY_BOOSTED = Recipe(GEOMETRY_BOOSTING, DISTANCE + ANGLE)
+FOREST = Recipe(Forest())
+NETWORK = Recipe(Network(), inputs=Inputs.SCALED)
+FAMILIES = {"boosting": Recipe(STEADY_BOOSTING), "forest": FOREST, "network": NETWORK, "logistic": Recipe(Logistic())}
 SERVABLE_MODELS = {"logistic-extra": Recipe(Logistic()), "boosted-early": Recipe(EARLY_STOPPING)}
 
 GRID_RATES = (1.0, 0.1, 0.05)
-GRID_STEPS = 4
+GRID_STEPS = 100
+
+
+def with_trees(recipe: Recipe, trees: int) -> Recipe:
+    return replace(recipe, learner=replace(recipe.learner, trees=trees))
 
 
 def boosting_grid(steps: int = GRID_STEPS) -> dict[tuple[str, float, int, float], Learner]:
@@ -55,10 +66,27 @@ FOREST_GRID = {
     for depth, leaf_rows in product((30, 40, 50), (50, 100, 250))
 }
 
-RATE_GRID = {
-    (rate,): replace(EARLY_STOPPING, learning_rate=rate, calibrated=False) for rate in (0.16, 0.18, 0.2, 0.22, 0.4, 0.6)
+RATE_GRID = {(rate,): replace(EARLY_STOPPING, learning_rate=rate) for rate in (0.16, 0.18, 0.2, 0.22, 0.4, 0.6)}
+
+RATE_DEPTH_GRID = {
+    (rate, depth): Boosting(rate, min(depth, DEEPEST_TREE), min_improvement=0.005, max_rows=DEEP_TREE_ROWS)
+    for rate, depth in product((0.2, 0.4, 0.6), (30, 50, 75))
 }
 
+FINE_RATES = (0.16, 0.18, 0.2, 0.22)
+
+
+def variants(learner: Learner) -> tuple[Learner, ...]:
+    """What is tried when a learner is fine-tuned: the setting that matters most in its family."""
+    match learner:
+        case Boosting():
+            return tuple(replace(learner, learning_rate=rate) for rate in FINE_RATES)
+        case Forest():
+            return tuple(replace(learner, min_leaf_rows=rows) for rows in (50, 100, 250))
+        case Network():
+            return tuple(replace(learner, hidden_units=units) for units in (50, 100, 150))
+    return (learner,)
+
 
 class Selection(StrEnum):
     """How an experiment narrows its recipe's features."""
@@ -70,12 +98,12 @@ class Selection(StrEnum):
 
 @dataclass(frozen=True)
 class Experiment:
-    """A recipe, after selecting its features and cross-validating the `tuned_rates`, if any."""
+    """A recipe, after selecting its features and cross-validating the `candidates` for its learner, if any."""
 
     family: str
     recipe: Recipe
     selection: Selection = Selection.NONE
-    tuned_rates: tuple[float, ...] = ()
+    candidates: tuple[Learner, ...] = ()
 
 
 _CAUTIOUS_BOOSTING = replace(STEADY_BOOSTING, learning_rate=0.16)
@@ -95,8 +123,8 @@ EXPERIMENTS = (
     Experiment("steady_boosting", Recipe(_CAUTIOUS_BOOSTING, BASE_FEATURES)),
     Experiment("steady_boosting", Recipe(_CAUTIOUS_BOOSTING)),
     Experiment("steady_boosting", Recipe(STEADY_BOOSTING, rebalance_neighbours=3)),
-    Experiment("steady_boosting", Recipe(STEADY_BOOSTING), Selection.FORWARD, tuned_rates=(0.16, 0.18, 0.2, 0.22)),
-    Experiment("deep_boosting", Recipe(DEEP_BOOSTING, rebalance_neighbours=4), tuned_rates=(0.2, 0.4, 0.6)),
+    Experiment("steady_boosting", Recipe(STEADY_BOOSTING), Selection.FORWARD, variants(STEADY_BOOSTING)),
+    Experiment("deep_boosting", Recipe(DEEP_BOOSTING, rebalance_neighbours=4), candidates=(*RATE_DEPTH_GRID.values(),)),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, BASE_FEATURES)),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, BASE_FEATURES, rebalance_neighbours=4)),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, rebalance_neighbours=4)),

@@ -3,29 +3,34 @@
 The stages add either a goal probability `score` or the vector `chances` of both labels.
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol, TypeVar
+from itertools import chain, islice
+from math import inf, log
+from typing import Protocol, TypeVar, runtime_checkable
 
 import numpy as np
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkline.functions.randomness import uniform
-from rinkline.functions.sql import aggregate, derive
-from rinkline.models.linear import LogOddsModel, logistic_step
-from rinkline.models.sampling import is_held_out
+from rinkline.functions.sql import derive
+from rinkline.models.linear import LinearFit, LogOddsModel, converge, log_loss, logistic_step
+from rinkline.models.sampling import VALIDATION_SHARE, held_out_of, thinned
 from rinkline.models.scaling import sql_stage
+from rinkline.models.trial_fits import Tree, TrialModel, boosted_trees, leaf_values, log_odds, newton_weights
 from rinkline.operators.plays import PLAY_KEY
 
 SEED = 7
-POLISHING_STEPS = 4
 DEEPEST_TREE = 30
-# A leaf also needs this share of the rows, so a tree has at most 4,096 of them however large the input.
-MIN_LEAF_SHARE = 1 / 4096
+# A tree of unlimited depth grows with its rows, so such models are fitted on a sample of about this many.
+DEEP_TREE_ROWS = 1_000_000
+CALIBRATION_STEPS = 12
 
 Classifier = TypeVar("Classifier", GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier)
 
@@ -34,6 +39,13 @@ class Learner(Protocol):
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]: ...
 
 
+@runtime_checkable
+class TrialLearner(Learner, Protocol):
+    """A learner that searches can also fit inside a task."""
+
+    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel: ...
+
+
 @dataclass(frozen=True)
 class RandomGuess:
     """A uniform draw per shot: what a model must beat to be worth anything."""
@@ -47,15 +59,18 @@ class Logistic:
     """Minimises the summed log-loss plus half the squared weights, on unscaled inputs."""
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
-        fitted = _fit_stages(rows, columns, _logistic_regression(rows.count()))[-1]
-        weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
-        # L-BFGS gets the optimum's first digits right, and each Newton step doubles them.
-        for _ in range(POLISHING_STEPS):
-            step = logistic_step(rows, columns, weights)
-            weights = weights + step
-            if np.allclose(weights - step, weights, rtol=1e-5, atol=1e-12):
-                break
-        return [LogOddsModel.of(columns, weights)]
+        return self.fit_each(rows, [columns])
+
+    def fit_each(self, rows: DataFrame, choices: Sequence[Sequence[str]]) -> list[LogOddsModel]:
+        """A model for each choice of columns, all from the same passes over the rows."""
+        columns = list(dict.fromkeys(chain.from_iterable(choices)))
+        unused = ([index for index, name in enumerate(columns) if name not in choice] for choice in choices)
+        fits = [LinearFit(np.zeros(len(columns) + 1), free_intercept=True, dropped=dropped) for dropped in unused]
+        converge(rows, columns, fits, log_loss)
+        return [
+            LogOddsModel.of(choice, fit.newton_point()[[*map(columns.index, choice), -1]])
+            for choice, fit in zip(choices, fits, strict=True)
+        ]
 
 
 @dataclass(frozen=True)
@@ -69,13 +84,18 @@ class LinearBoosting:
         odds = rows.selectExpr("(count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D)").first()[0]
         weights = np.append(np.zeros(len(columns)), np.log(odds))
         for _ in range(self.steps):
-            weights = weights + self.learning_rate * logistic_step(rows, columns, weights)
+            before, weights = weights, weights + self.learning_rate * logistic_step(rows, columns, weights)
+            if np.allclose(before, weights, rtol=1e-9, atol=1e-12):
+                break
         return [LogOddsModel.of(columns, weights)]
 
+    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel:
+        return newton_weights(inputs, labels, self.learning_rate, self.steps), []
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on the log-loss.
+    """Gradient-boosted trees on the log-loss, fitted on all rows or on a sample of about `max_rows`.
 
     With `min_improvement`, a tenth of the rows is held out and trees are added only while each lowers
     its deviance by that much. Spark starts from a regression tree rather than from the log-odds, which
@@ -85,35 +105,54 @@ class Boosting:
     learning_rate: float
     max_depth: int
     subsample: float = 1.0
-    trees: int = 20
+    trees: int = 100
     min_leaf_rows: int = 50
     min_improvement: float | None = None
     calibrated: bool = True
+    max_rows: int | None = None
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
+        rows = thinned(rows, self.max_rows)
+        row_count, goal_share = rows.selectExpr("count(*)", "avg(label)").first()
         booster = GBTClassifier(
             stepSize=self.learning_rate,
             maxDepth=min(self.max_depth, DEEPEST_TREE),
             subsamplingRate=self.subsample,
             maxIter=self.trees,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             seed=SEED,
         )
         if self.min_improvement is not None:
-            rows = derive(rows, watched=is_held_out(purpose="early stopping"))
-            seen = aggregate(rows, [], both_parts="max(watched) and not min(watched)", goal_share="avg(label)").first()
-            if seen.both_parts and 0 < seen.goal_share < 1:
-                # Spark's tolerance is a share of the current deviance, which starts near the goal share's.
-                tolerance = self.min_improvement / _deviance(seen.goal_share)
-                booster.setParams(validationIndicatorCol="watched", validationTol=tolerance)
-            else:
-                booster.setMaxIter(1)
+            rows = derive(rows, watched=held_out_of(rows, "early stopping"))
+            # Spark's tolerance is a share of the current deviance, which starts near the goal share's.
+            tolerance = self.min_improvement / _deviance(goal_share)
+            booster.setParams(validationIndicatorCol="watched", validationTol=tolerance)
         if not self.calibrated:
             return _fit_stages(rows, columns, _with_outputs(booster, chances="chances"))
-        calibration = _logistic_regression(rows.count()).setFeaturesCol("margins")
+        calibration = _logistic_regression(row_count).setFeaturesCol("margins")
         return _fit_stages(rows, columns, _with_outputs(booster, margins="margins"), calibration)
 
+    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel:
+        weights, trees, slope = np.zeros(inputs.shape[1] + 1), self._trial_trees(inputs, labels), 1.0
+        if self.calibrated:
+            margins = log_odds((weights, trees), inputs)[:, None]
+            slope, weights[-1] = newton_weights(margins, labels, 1.0, CALIBRATION_STEPS)
+        return weights, [(*tree[:-1], slope * tree[-1]) for tree in trees]
+
+    def _trial_trees(self, inputs: np.ndarray, labels: np.ndarray) -> list[Tree]:
+        settings = self.learning_rate, min(self.max_depth, DEEPEST_TREE), self.min_leaf_rows, self.subsample
+        if self.min_improvement is None:
+            return list(islice(boosted_trees(inputs, labels, *settings), self.trees))
+        watched = np.random.default_rng(SEED).permutation(len(labels)) < VALIDATION_SHARE * len(labels)
+        trees, margins, lowest = [], 0.0, inf
+        for tree in islice(boosted_trees(inputs[~watched], labels[~watched], *settings), self.trees):
+            margins = margins + (2 * labels[watched] - 1) * leaf_values(tree, inputs[watched])
+            deviance = 2 * log_loss(margins)[0].mean()
+            if lowest - deviance < self.min_improvement:
+                break
+            trees, lowest = [*trees, tree], deviance
+        return trees
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -121,49 +160,63 @@ class Forest:
 
     On 0/1 labels regression trees choose the same splits as Gini trees. Spark's classifier would then
     merge leaves that agree on the likelier label, which for rare goals is nearly all of them.
+    It is fitted on a sample of about `max_rows` rows, which bounds its size; None fits all rows.
     """
 
     max_depth: int = DEEPEST_TREE
     min_leaf_rows: int = 50
     trees: int = 100
+    max_rows: int | None = DEEP_TREE_ROWS
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             predictionCol="score",
             seed=SEED,
         )
-        return _fit_stages(rows, columns, forest)
+        return _fit_stages(thinned(rows, self.max_rows), columns, forest)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Two hidden layers of logistic units, fitted by L-BFGS until the loss stops falling."""
+    """Two hidden layers of logistic units, fitted by L-BFGS in at most `max_iterations` passes.
+
+    A tenth of the rows is held out. Its loss is checked every `check_every` passes, and once that no longer
+    falls by `min_improvement`, the best network so far is kept.
+    """
 
     hidden_units: int = 100
-    max_iterations: int = 50
+    max_iterations: int = 200
+    check_every: int = 25
+    min_improvement: float = 1e-4
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
         # Flags and goal rates vary little. Equal spread changes nothing but how soon the optimiser sees them.
-        spread = StandardScaler(withMean=True, inputCol="features", outputCol="network_inputs")
-        network = MultilayerPerceptronClassifier(
-            featuresCol="network_inputs",
-            layers=[_input_width(rows, columns), self.hidden_units, self.hidden_units, 2],
-            maxIter=self.max_iterations,
-            tol=1e-5,
-            seed=SEED,
-        )
-        return _fit_stages(rows, columns, spread, _with_outputs(network, chances="chances"))
+        stages = _fit_stages(rows, columns, StandardScaler(withMean=True, inputCol="features", outputCol="spread"))
+        prepared, watched = PipelineModel(stages).transform(rows), held_out_of(rows, "early stopping")
+        layers = [_input_width(rows, columns), self.hidden_units, self.hidden_units, 2]
+        network = MultilayerPerceptronClassifier(featuresCol="spread", layers=layers, tol=1e-7, seed=SEED)
+        surprise = -F.log(F.greatest(vector_to_array(F.col("chances"))[F.col("label")], F.lit(1e-15)))
+        best, lowest = None, inf
+        for done in range(0, self.max_iterations, self.check_every):
+            network.setMaxIter(min(self.check_every, self.max_iterations - done))
+            model = _with_outputs(network, chances="chances").fit(prepared.where(f"not {watched}"))
+            gain = lowest - (loss := model.transform(prepared.where(watched)).agg(F.avg(surprise)).first()[0])
+            if gain > 0:
+                best, lowest = model, loss
+            if gain < self.min_improvement:
+                break
+            network.setInitialWeights(model.weights)
+        return [*stages, best]
 
 
 def _deviance(goal_share: float) -> float:
     """Twice the mean log-loss of always predicting the goal share."""
-    return -2 * sum(share * math.log(share) for share in (goal_share, 1 - goal_share))
+    return -2 * sum(share * log(share) for share in (goal_share, 1 - goal_share))
 
 
 def _input_width(rows: DataFrame, columns: list[str]) -> int:

@@ -125,16 +125,17 @@ def logistic_step(rows: DataFrame, columns: Sequence[str], weights: np.ndarray)
 
 
 @dataclass
-class SupportVectorFit:
-    """A linear support-vector classifier on its way to the minimum of penalty + `cost` * squared hinge loss.
+class LinearFit:
+    """A linear classifier on its way to the minimum of penalty + `cost` * loss, with the `dropped` weights at 0.
 
-    The penalty, intercept included, is the sum of absolute weights if `sparse`, else half their squares.
+    The penalty is the sum of absolute weights if `sparse`; else half their squares, less a `free_intercept`.
     The fit ends when a further step promises to gain less than the share `tolerance` of the objective.
     """
 
     weights: np.ndarray
     cost: float = 1.0
     sparse: bool = False
+    free_intercept: bool = False
     held_out: int = NO_FOLD
     tolerance: float = 1e-13
     dropped: list[int] = field(default_factory=list)
@@ -152,7 +153,7 @@ class SupportVectorFit:
             self.trial = (self.trial + self.weights) / 2
             return
         self.weights, self.objective, self.measurement = self.trial, objective, measurement
-        proposal = self._newton_point()
+        proposal = self.newton_point()
         step = proposal - self.weights
         expected_loss = measurement.loss + step @ (measurement.gradient + measurement.hessian @ step / 2)
         gain = objective - self._penalty(proposal) - self.cost * expected_loss
@@ -162,32 +163,35 @@ class SupportVectorFit:
         """Fix the smallest remaining weight at zero, and restart from where the last measurement points."""
         remaining = [index for index in range(len(self.weights) - 1) if index not in self.dropped]
         self.dropped.append(min(remaining, key=lambda index: abs(self.weights[index])))
-        self.trial, self.objective = self._newton_point(), inf
+        self.trial, self.objective = self.newton_point(), inf
 
-    def _penalty(self, weights: np.ndarray) -> float:
-        return np.abs(weights).sum() if self.sparse else weights @ weights / 2
-
-    def _newton_point(self) -> np.ndarray:
+    def newton_point(self) -> np.ndarray:
         free = np.setdiff1d(np.arange(len(self.weights)), self.dropped)
         hessian = self.cost * self.measurement.hessian[np.ix_(free, free)]
         target = self.cost * (self.measurement.hessian @ self.weights - self.measurement.gradient)[free]
         point = np.zeros_like(self.weights)
-        point[free] = (
-            _lasso(hessian, target, self.weights[free]) if self.sparse else solve(hessian + np.eye(len(free)), target)
-        )
+        ridge = np.diag(self._penalised[free])
+        point[free] = _lasso(hessian, target, self.weights[free]) if self.sparse else solve(hessian + ridge, target)
         return point
 
+    @property
+    def _penalised(self) -> np.ndarray:
+        return np.append(np.ones(len(self.weights) - 1), not self.free_intercept)
+
+    def _penalty(self, weights: np.ndarray) -> float:
+        return np.abs(weights).sum() if self.sparse else self._penalised @ weights**2 / 2
+
 
-def converge(rows: DataFrame, columns: Sequence[str], fits: Sequence[SupportVectorFit]) -> None:
+def converge(rows: DataFrame, columns: Sequence[str], fits: Sequence[LinearFit], loss: Loss = squared_hinge) -> None:
     """Take all `fits` to their minima, sharing every pass over the rows."""
     for _ in range(MAX_PASSES):
         pending = [fit for fit in fits if fit.trial is not None]
         if not pending:
             return
-        measurements = measure(rows, columns, squared_hinge, [(fit.trial, fit.held_out) for fit in pending])
+        measurements = measure(rows, columns, loss, [(fit.trial, fit.held_out) for fit in pending])
         for fit, measurement in zip(pending, measurements, strict=True):
             fit.advance(measurement)
-    raise ArithmeticError(f"A support-vector fit did not converge in {MAX_PASSES} passes.")
+    raise ArithmeticError(f"A linear fit did not converge in {MAX_PASSES} passes.")
 
 
 def _lasso(hessian: np.ndarray, target: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Six ways to tell which features carry the signal. All read every training row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,15 +10,15 @@ from pyspark.sql import DataFrame
 from rinkline.functions.bins import quantile_bin
 from rinkline.functions.sql import aggregate, derive
 from rinkline.models.learners import Forest
-from rinkline.models.linear import NO_FOLD, SupportVectorFit, converge, solve, sum_over_rows
+from rinkline.models.linear import NO_FOLD, LinearFit, converge, solve, sum_over_rows
 from rinkline.models.sampling import with_folds
 from rinkline.models.training import lay_out
+from rinkline.models.tuning import Folds
 from rinkline.operators.ordering import running_totals
 from rinkline.runtime import local_table
 
 INFORMATION_BINS = 20
 SMALLEST_WEIGHT = 1e-5
-SCORE_GRADES = 512
 
 WEIGHTS_SCHEMA = "term string, weight double, selected boolean"
 IMPORTANCE_SCHEMA = "feature string, importance double, selected boolean"
@@ -25,6 +26,14 @@ ELIMINATION_SCHEMA = "n_features int, features array<string>, cv_accuracy double
 FORWARD_SCHEMA = "step int, feature string, cv_auc double, selected boolean"
 
 
+class Trial(NamedTuple):
+    """One try of forward selection: its `features` in the order added, and whether the last of them was kept."""
+
+    features: tuple[str, ...]
+    score: float
+    chosen: bool
+
+
 def selected_features(scores: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
     """Those of `features`, in their order, that a table with one row per feature marks as selected."""
     chosen = {row.feature for row in scores.where("selected").collect()}
@@ -67,7 +76,7 @@ def mutual_information(train: DataFrame, features: Sequence[str], keep: int, bin
 
 def sparse_weights(train: DataFrame, features: Sequence[str], cost: float) -> DataFrame:
     """The weights of an L1-penalised linear classifier; a lower `cost` drives more of them to zero."""
-    fit = SupportVectorFit(np.zeros(len(features) + 1), cost, sparse=True)
+    fit = LinearFit(np.zeros(len(features) + 1), cost, sparse=True)
     converge(train, features, [fit])
     *weights, intercept = fit.weights.tolist()
     terms = [(name, weight, abs(weight) >= SMALLEST_WEIGHT) for name, weight in zip(features, weights, strict=True)]
@@ -76,7 +85,8 @@ def sparse_weights(train: DataFrame, features: Sequence[str], cost: float) -> Da
 
 def tree_importances(train: DataFrame, features: Sequence[str], trees: int = 50) -> DataFrame:
     """Each feature's share of a random forest's impurity reduction; those at or above the mean are selected."""
-    forest = Forest(max_depth=8, min_leaf_rows=20, trees=trees).fit(lay_out(train, train.count()), list(features))[-1]
+    learner = Forest(max_depth=8, min_leaf_rows=20, trees=trees, max_rows=None)
+    forest = learner.fit(lay_out(train, train.count()), list(features))[-1]
     shares = forest.featureImportances.toArray().tolist()
     rows = [(name, share, share >= fmean(shares)) for name, share in zip(features, shares, strict=True)]
     return local_table(train.sparkSession, rows, IMPORTANCE_SCHEMA)
@@ -89,7 +99,7 @@ def eliminate_recursively(train: DataFrame, features: Sequence[str], folds: int)
     """
     rows = lay_out(with_folds(train, folds), train.count())
     start = np.zeros(len(features) + 1)
-    fits = [SupportVectorFit(start, held_out=fold, tolerance=1e-7) for fold in (NO_FOLD, *range(folds))]
+    fits = [LinearFit(start, held_out=fold, tolerance=1e-7) for fold in (NO_FOLD, *range(folds))]
     steps = []
     for _ in features:
         converge(rows, features, fits)
@@ -102,24 +112,43 @@ def eliminate_recursively(train: DataFrame, features: Sequence[str], folds: int)
     return local_table(train.sparkSession, [(*step, step is best) for step in steps], ELIMINATION_SCHEMA)
 
 
+def forward_trials(features: Sequence[str], assess: Callable[[list[tuple[str, ...]]], list[float]]) -> list[Trial]:
+    """Step by step, `assess` adding each remaining feature, and keep the first with the highest score."""
+    chosen, trials = (), []
+    while subsets := [(*chosen, name) for name in features if name not in chosen]:
+        scores = assess(subsets)
+        chosen = subsets[scores.index(max(scores))]
+        trials += [Trial(subset, score, subset == chosen) for subset, score in zip(subsets, scores, strict=True)]
+    return trials
+
+
+def best_subset(trials: Sequence[Trial]) -> tuple[str, ...]:
+    """The features of the highest-scoring trial, the earliest on ties."""
+    return max(trials, key=lambda trial: trial.score).features
+
+
 def select_forward(train: DataFrame, features: Sequence[str], folds: int) -> DataFrame:
-    """Add features one by one by held-out AUC; those up to the best step are selected.
+    """Add features one by one by exact held-out AUC; those up to the best step are selected.
 
     The classifier is Fisher's linear discriminant. One pass for each fold's moments fits it on any
     subset of features, and one pass per step then assesses all candidates on all folds.
     """
-    rows = lay_out(with_folds(train, folds), train.count())
-    moments = _training_moments(rows, features, folds)
-    chosen: list[int] = []
-    aucs: list[float] = []
-    while remaining := [index for index in range(len(features)) if index not in chosen]:
-        weights = np.array([[_discriminant(fold, [*chosen, index]) for index in remaining] for fold in moments])
-        results = _held_out_aucs(rows, features, weights).mean(axis=0)
-        chosen.append(remaining[results.argmax()])
-        aucs.append(float(results.max()))
-    best = aucs.index(max(aucs))
-    steps = [(step + 1, features[index], aucs[step], step <= best) for step, index in enumerate(chosen)]
-    return local_table(train.sparkSession, steps, FORWARD_SCHEMA)
+    dealt = Folds(train, folds)
+    moments = _training_moments(dealt.rows, features, folds)
+
+    def mean_aucs(subsets: list[tuple[str, ...]]) -> list[float]:
+        models = {
+            (number, fold): (_discriminant(moments[fold], [features.index(name) for name in subset]), [])
+            for number, subset in enumerate(subsets)
+            for fold in range(folds)
+        }
+        results = dealt.assess(subsets, models)
+        return [fmean(results[number, fold].auc for fold in range(folds)) for number in range(len(subsets))]
+
+    steps = [trial for trial in forward_trials(features, mean_aucs) if trial.chosen]
+    best = best_subset(steps)
+    rows = [(len(subset), subset[-1], auc, subset[-1] in best) for subset, auc, _ in steps]
+    return local_table(train.sparkSession, rows, FORWARD_SCHEMA)
 
 
 def _among_best(score: str, keep: int) -> str:
@@ -139,29 +168,6 @@ def _training_moments(rows: DataFrame, features: Sequence[str], folds: int) -> n
 
 
 def _discriminant(moments: np.ndarray, subset: Sequence[int]) -> np.ndarray:
-    """Weights whose score has mean 0 and deviation 1. Least squares on the label gives Fisher's direction."""
+    """The weights of `subset`, then the intercept. Least squares on the label gives Fisher's direction."""
     terms = [*subset, len(moments) - 2]
-    weights = np.zeros(len(moments) - 1)
-    weights[terms] = solve(moments[np.ix_(terms, terms)], moments[terms, -1])
-    weights[-1] -= moments[-2, -1]
-    variance = weights @ moments[:-1, :-1] @ weights
-    return weights / np.sqrt(variance) if variance > 1e-12 else np.zeros_like(weights)
-
-
-def _held_out_aucs(rows: DataFrame, features: Sequence[str], weights: np.ndarray) -> np.ndarray:
-    """The AUC of every (fold, candidate). Scores are graded, so tasks exchange histograms and nothing is sorted."""
-    folds, candidates, _ = weights.shape
-
-    def histograms(inputs: np.ndarray, labels: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
-        counts = []
-        for fold in range(folds):
-            scores = inputs[fold_of == fold] @ weights[fold].T
-            grades = np.rint((np.arctan(scores) / np.pi + 0.5) * (SCORE_GRADES - 1)).astype(int)
-            slots = (np.arange(candidates) * SCORE_GRADES + grades) * 2 + labels[fold_of == fold, None]
-            counts.append(np.bincount(slots.ravel(), minlength=candidates * SCORE_GRADES * 2))
-        return np.reshape(counts, (folds, candidates, SCORE_GRADES, 2))
-
-    totals = sum_over_rows(rows, features, histograms, (folds, candidates, SCORE_GRADES, 2))
-    non_goals, goals = totals[..., 0], totals[..., 1]
-    outranked = (goals * (non_goals.cumsum(axis=-1) - non_goals / 2)).sum(axis=-1)
-    return outranked / (goals.sum(axis=-1) * non_goals.sum(axis=-1))
+    return solve(moments[np.ix_(terms, terms)], moments[terms, -1])

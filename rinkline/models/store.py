@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rinkline.models.reports import new_run
 from rinkline.models.training import TrainedModel
+from rinkline.operators.features import encodings
 from rinkline.operators.ordering import latest
 from rinkline.runtime import concurrently, local_table
 from rinkline.sources.folders import read_or_empty
@@ -25,7 +27,14 @@ from rinkline.sources.folders import read_or_empty
 FIRST_VERSION = "1.0.0"
 
 _MANIFEST = """model_name string, model_version string, features array<string>, train_rows bigint,
-    created_at timestamp, folder string"""
+    train_seasons array<string>, shot_type string, encodings map<string, string>, created_at timestamp, folder string"""
+
+
+class Origin(NamedTuple):
+    """The seasons that a model was trained on, and the shot type that filled their gaps."""
+
+    train_seasons: tuple[str, ...] = ()
+    shot_type: str | None = None
 
 
 @dataclass(frozen=True)
@@ -33,12 +42,22 @@ class ModelStore:
     spark: SparkSession
     path: str
 
-    def publish(self, models: Mapping[str, TrainedModel], train_rows: int, version: str = FIRST_VERSION) -> None:
+    def publish(
+        self,
+        models: Mapping[str, TrainedModel],
+        train_rows: int,
+        version: str = FIRST_VERSION,
+        origin: Origin = Origin(),
+    ) -> None:
+        """Save the models with all that scoring new shots takes: features, encoding and fitted stages."""
         run, now = new_run(), datetime.now(UTC)
         folders = {name: f"models/{run}/{number}" for number, name in enumerate(models)}
         saves = [partial(model.pipeline.save, f"{self.path}/{folders[name]}") for name, model in models.items()]
         concurrently(self.spark, saves)
-        entries = [(name, version, model.features, train_rows, now, folders[name]) for name, model in models.items()]
+        entries = [
+            (name, version, model.features, train_rows, *origin, encodings(origin.shot_type), now, folders[name])
+            for name, model in models.items()
+        ]
         local_table(self.spark, entries, _MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifest", mode="append")
 
     def manifest(self) -> DataFrame:
@@ -48,7 +67,8 @@ class ModelStore:
 
     def load(self, name: str, version: str = FIRST_VERSION) -> TrainedModel:
         entry = self._entry(name, version)
-        return TrainedModel(PipelineModel.load(f"{self.path}/{entry.folder}"), tuple(entry.features))
+        pipeline = PipelineModel.load(f"{self.path}/{entry.folder}")
+        return TrainedModel(pipeline, tuple(entry.features), entry.encodings or encodings())
 
     def location(self, name: str, version: str = FIRST_VERSION) -> str:
         """The folder of the saved pipeline."""

@@ -10,17 +10,17 @@ from rinkline.functions.sql import derive, literal
 from rinkline.models.catalogue import Experiment, Selection
 from rinkline.models.reports import new_run, write_report
 from rinkline.models.sampling import ClassCounts, count_classes, is_held_out
-from rinkline.models.selection import mutual_information, select_forward, selected_features
-from rinkline.models.store import FIRST_VERSION, ModelStore
+from rinkline.models.selection import Trial, best_subset, forward_trials, mutual_information, selected_features
+from rinkline.models.store import FIRST_VERSION, ModelStore, Origin
 from rinkline.models.training import Recipe, fit_recipes, predict_with_each
-from rinkline.models.tuning import cross_validate, roc_auc
+from rinkline.models.tuning import TRIAL_ROWS, Folds, Search
 from rinkline.operators.evaluation import headline_metrics, score_ladder
 from rinkline.runtime import concurrently, local_table
 from rinkline.sources.folders import write_table
 
 TOP_FEATURES = 10
 FORWARD_FOLDS = 5
-TUNING_FOLDS = 3
+TUNING_FOLDS = 10
 
 _REPORTED_BY = ("model_name", "model_version", "split")
 _PREDICTIONS = """model_name string, game_id bigint, event_idx int, split string, label int, score double,
@@ -35,6 +35,15 @@ class Outcome:
     metrics: DataFrame
 
 
+@dataclass(frozen=True)
+class Settled:
+    """An experiment's final recipe, with the trials of forward selection and the search that led to it, if any."""
+
+    recipe: Recipe
+    trials: Sequence[Trial]
+    search: Search | None
+
+
 @dataclass(frozen=True)
 class Study:
     """`path` is both a model store and a report folder, and any number of studies can share it in turn."""
@@ -43,6 +52,7 @@ class Study:
     test: DataFrame
     path: str
     version: str = FIRST_VERSION
+    origin: Origin = Origin()
     run: str = field(default_factory=new_run)
 
     @cached_property
@@ -68,7 +78,7 @@ class Study:
 
     def publish(self, recipes: Mapping[str, Recipe]) -> None:
         """Fit the recipes on all training rows, and store the models."""
-        self.store.publish(fit_recipes(recipes, self.train), sum(self.counts), self.version)
+        self.store.publish(fit_recipes(recipes, self.train), sum(self.counts), self.version, self.origin)
 
     def evaluate(self, recipes: Mapping[str, Recipe]) -> Outcome:
         """`publish`, and write the models' predictions, curves and metrics. No rows unless both labels occur."""
@@ -83,22 +93,25 @@ class Study:
             predictions = self.write("predictions", scored)
             return Outcome(predictions, write_report(predictions, _REPORTED_BY, self.path, self.run))
 
-        return concurrently(spark, [report, partial(self.store.publish, models, sum(self.counts), self.version)])[0]
-
-    def settle(self, experiments: Sequence[Experiment]) -> list[Recipe]:
-        """Each experiment's recipe with its features selected and its rate tuned, on the training rows."""
-        return concurrently(self.train.sparkSession, [partial(self._settle, each) for each in experiments])
+        save = partial(self.store.publish, models, sum(self.counts), self.version, self.origin)
+        return concurrently(spark, [report, save])[0]
 
-    def _settle(self, experiment: Experiment) -> Recipe:
-        recipe = experiment.recipe
-        if experiment.selection is not Selection.NONE:
-            if experiment.selection is Selection.INFORMATION:
-                scores = mutual_information(self.train, recipe.features, TOP_FEATURES)
-            else:
-                scores = select_forward(self.train, recipe.features, FORWARD_FOLDS)
+    def settle(self, experiment: Experiment, trial_rows: int | None = TRIAL_ROWS) -> Settled:
+        """Select the experiment's features by AUC and tune it by accuracy, with its own learner and rebalancing."""
+        recipe, trials, search = experiment.recipe, [], None
+        if experiment.selection is Selection.INFORMATION:
+            scores = mutual_information(self.train, recipe.features, TOP_FEATURES)
             recipe = replace(recipe, features=selected_features(scores, recipe.features))
-        if experiment.tuned_rates:
-            candidates = [replace(recipe.learner, learning_rate=rate) for rate in experiment.tuned_rates]
-            search = cross_validate(candidates, self.train, recipe.features, TUNING_FOLDS, roc_auc)
-            recipe = replace(recipe, learner=search.best)
-        return recipe
+        elif experiment.selection is Selection.FORWARD:
+            folds = Folds(self.train, FORWARD_FOLDS, recipe.rebalance_neighbours, trial_rows)
+            trials = forward_trials(recipe.features, partial(_mean_aucs, folds, recipe))
+            recipe = replace(recipe, features=best_subset(trials))
+        if experiment.candidates:
+            folds = Folds(self.train, TUNING_FOLDS, recipe.rebalance_neighbours, trial_rows)
+            search = folds.search([replace(recipe, learner=learner) for learner in experiment.candidates], "accuracy")
+            recipe = search.best
+        return Settled(recipe, trials, search)
+
+
+def _mean_aucs(folds: Folds, recipe: Recipe, subsets: Sequence[tuple[str, ...]]) -> list[float]:
+    return folds.search([replace(recipe, features=subset) for subset in subsets], "auc").means

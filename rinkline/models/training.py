@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import partial, reduce
 
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.sql import derive
-from rinkline.models.learners import Learner
+from rinkline.models.learners import Learner, Logistic
 from rinkline.models.sampling import in_minutes, rebalance
 from rinkline.models.scaling import CODE_NOISE, Components, Scaling, sql_stage
-from rinkline.operators.features import ALL_FEATURES
+from rinkline.operators.features import ALL_FEATURES, encodings
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.runtime import checkpoint, concurrently
 
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 4_000
+SPREAD_TASKS = 64
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -43,8 +44,15 @@ class Recipe:
 
 @dataclass(frozen=True)
 class TrainedModel:
+    """`encodings` is the SQL that turned shots into the model matrix when the `pipeline` was fitted."""
+
     pipeline: PipelineModel
     features: tuple[str, ...]
+    encodings: Mapping[str, str] = field(default_factory=encodings)
+
+    def predict_shots(self, shots: DataFrame) -> DataFrame:
+        """Encode new shots' features as in training, and `predict`."""
+        return self.predict(derive(shots, **self.encodings))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the goal probability `score`."""
@@ -53,18 +61,20 @@ class TrainedModel:
         return staged.select(*rows.columns, score.alias("score"))
 
 
-def lay_out(rows: DataFrame, row_count: int, side_by_side: int = 1) -> DataFrame:
-    """Checkpoint `rows` in even partitions for the many passes of fitting `side_by_side` models at a time.
+def lay_out(rows: DataFrame, row_count: int) -> DataFrame:
+    """Checkpoint `rows` in even partitions for the many passes of fitting.
 
-    The layout depends on the keys alone, so seeded learners don't depend on how the input was stored.
+    The layout depends on the keys alone, so seeded learners fit the same model from any files on any cluster.
     """
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / side_by_side)
-    tasks = max(math.ceil(row_count / MAX_ROWS_PER_TASK), min(cores, row_count // MIN_ROWS_PER_TASK), 2)
+    tasks = max(math.ceil(row_count / MAX_ROWS_PER_TASK), min(SPREAD_TASKS, row_count // MIN_ROWS_PER_TASK), 2)
     return checkpoint(rows.repartition(tasks, *PLAY_KEY).sortWithinPartitions(*PLAY_KEY))
 
 
 def fit_recipes(recipes: Mapping[str, Recipe], train: DataFrame) -> dict[str, TrainedModel]:
-    """Fit all recipes side by side. Equal recipes share a fit, and equal rebalancing is done once."""
+    """Fit all recipes side by side.
+
+    Equal recipes share a fit, plain logistic ones share their passes, and equal rebalancing is done once.
+    """
 
     def training_rows(neighbours: int | None) -> DataFrame:
         rows = rebalance(train, neighbours) if neighbours else train
@@ -72,10 +82,16 @@ def fit_recipes(recipes: Mapping[str, Recipe], train: DataFrame) -> dict[str, Tr
 
     spark = train.sparkSession
     distinct = list(dict.fromkeys(recipes.values()))
-    balances = list({recipe.rebalance_neighbours for recipe in distinct})
+    logistic = [recipe for recipe in distinct if recipe == Recipe(Logistic(), recipe.features)]
+    others = [recipe for recipe in distinct if recipe not in logistic]
+    balances = list({recipe.rebalance_neighbours for recipe in others if recipe.features})
     rows = dict(zip(balances, concurrently(spark, [partial(training_rows, each) for each in balances]), strict=True))
-    models = concurrently(spark, [partial(_fit, recipe, rows[recipe.rebalance_neighbours]) for recipe in distinct])
-    return {name: models[distinct.index(recipe)] for name, recipe in recipes.items()}
+    fits = [partial(fit_recipe, recipe, rows.get(recipe.rebalance_neighbours, train)) for recipe in others]
+    shared = partial(Logistic().fit_each, train, [recipe.features for recipe in logistic])
+    stages, *fitted = concurrently(spark, [shared, *fits])
+    for recipe, stage in zip(logistic, stages, strict=True):
+        fitted.append(TrainedModel(PipelineModel([stage]), recipe.features))
+    return {name: fitted[[*others, *logistic].index(recipe)] for name, recipe in recipes.items()}
 
 
 def predict_with_each(models: Mapping[str, TrainedModel], rows: DataFrame) -> DataFrame:
@@ -87,7 +103,8 @@ def predict_with_each(models: Mapping[str, TrainedModel], rows: DataFrame) -> Da
     return reduce(DataFrame.unionByName, predictions)
 
 
-def _fit(recipe: Recipe, rows: DataFrame) -> TrainedModel:
+def fit_recipe(recipe: Recipe, rows: DataFrame) -> TrainedModel:
+    """Fit to `rows` as they are: any rebalancing that the recipe asks for must have been done."""
     names = {f"input_{feature}": feature for feature in recipe.features}
     columns, stages = list(names), []
     if recipe.inputs is not Inputs.PLAIN:

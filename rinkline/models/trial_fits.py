@@ -1,0 +1,91 @@
+"""Boosting fitted inside one task, on a bounded sample, for searches that need hundreds of fits.
+
+Spark ML spends a job on every level of every tree. These fits follow its algorithm (32 quantile bins, variance
+splits, a first tree of full weight), so the settings that win here carry over to the model it then fits.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from rinkline.models.linear import log_loss, solve
+
+BINS = 32
+
+# Per node: the input that it tests, the largest value that goes left, its left child (itself for a leaf), its value.
+Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Log-odds as linear weights, which end with the intercept, plus the leaves reached in some trees.
+TrialModel = tuple[np.ndarray, list[Tree]]
+
+
+def log_odds(model: TrialModel, inputs: np.ndarray) -> np.ndarray:
+    """Terms are added one at a time, so that equal rows get exactly equal scores."""
+    weights, trees = model
+    total = np.full(len(inputs), weights[-1])
+    for column in np.flatnonzero(weights[:-1]):
+        total += weights[column] * inputs[:, column]
+    return sum((leaf_values(tree, inputs) for tree in trees), total)
+
+
+def leaf_values(tree: Tree, inputs: np.ndarray) -> np.ndarray:
+    columns, thresholds, lefts, values = tree
+    rows, nodes = np.arange(len(inputs)), np.zeros(len(inputs), np.int64)
+    while (lefts[nodes] != nodes).any():
+        nodes = lefts[nodes] + (inputs[rows, columns[nodes]] > thresholds[nodes])
+    return values[nodes]
+
+
+def newton_weights(inputs: np.ndarray, labels: np.ndarray, rate: float, steps: int) -> np.ndarray:
+    """From the goal share, `steps` shrunken Newton steps on the log-loss plus half the squared weights."""
+    terms, signs = np.column_stack([inputs, np.ones(len(inputs))]), 2.0 * labels - 1
+    penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
+    weights = np.append(np.zeros(inputs.shape[1]), np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    for _ in range(steps):
+        _, slope, curvature = log_loss(signs * (terms @ weights))
+        weights -= rate * solve((terms.T * curvature) @ terms + penalty, (slope * signs) @ terms + penalty @ weights)
+    return weights
+
+
+def boosted_trees(
+    inputs: np.ndarray, labels: np.ndarray, rate: float, max_depth: int, min_leaf_rows: int, subsample: float
+) -> Iterator[Tree]:
+    """Tree after tree, each fitted to the log-loss's gradient under those before it."""
+    edges = np.quantile(inputs, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
+    for column, values in enumerate(map(np.unique, inputs.T)):
+        if len(values) <= BINS:
+            edges[column] = np.pad(values, (0, BINS - len(values)), "edge")
+    bins = np.column_stack(list(map(np.searchsorted, edges, inputs.T))).astype(np.uint8)
+    draw, signs, scores = np.random.default_rng(0), 2.0 * labels - 1, np.zeros(len(labels))
+    targets = 2 * signs
+    while True:
+        seen = np.flatnonzero(draw.random(len(labels)) < subsample)
+        yield (tree := _regression_tree(bins[seen], targets[seen], edges, max_depth, min_leaf_rows))
+        scores += leaf_values(tree, inputs)
+        targets = -8 * rate * signs * log_loss(signs * scores)[1]
+
+
+def _regression_tree(bins: np.ndarray, targets: np.ndarray, edges: np.ndarray, max_depth: int, min_rows: int) -> Tree:
+    """Grown a level at a time, from one histogram of rows and one of targets by node, input and bin."""
+    levels, nodes, width, first = [], np.zeros(len(targets), np.int64), 1, 0
+    while width:
+        means = np.bincount(nodes, targets, width) / np.maximum(np.bincount(nodes, minlength=width), 1)
+        gains = np.zeros((width, edges.size))
+        if len(levels) < max_depth:
+            cells = (nodes[:, None] * edges.size + np.arange(len(edges)) * BINS + bins).ravel()
+            rows, sums = (
+                np.bincount(cells, amounts, gains.size).reshape(width, -1, BINS).cumsum(axis=2)
+                for amounts in (None, np.repeat(targets - means[nodes], len(edges)))
+            )
+            others = rows[:, :, -1:] - rows
+            allowed = np.minimum(rows, others) >= min_rows
+            gains = (allowed * sums**2 / np.maximum(rows * others, 1)).reshape(width, -1)
+        columns, cuts = np.divmod(gains.argmax(axis=1), BINS)
+        splits = gains.max(axis=1) > 1e-20
+        children = 2 * (np.cumsum(splits) - 1)
+        lefts = first + np.where(splits, width + children, np.arange(width))
+        levels.append((columns, np.where(splits, edges[columns, cuts], np.inf), lefts, means))
+        going_on = np.flatnonzero(splits[nodes])
+        bins, targets, nodes = bins[going_on], targets[going_on], nodes[going_on]
+        nodes = children[nodes] + (bins[np.arange(len(nodes)), columns[nodes]] > cuts[nodes])
+        first, width = first + width, 2 * np.count_nonzero(splits)
+    return tuple(map(np.concatenate, zip(*levels, strict=True)))

@@ -1,47 +1,63 @@
 """Cross-validation that keeps every fold's result."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import product
 from statistics import fmean
+from typing import Literal, NamedTuple
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-
-from rinkline.models.learners import Boosting, Learner
-from rinkline.models.sampling import with_folds
-from rinkline.models.training import TrainedModel, lay_out
-from rinkline.operators.evaluation import GOAL_THRESHOLD
+from pyspark.sql import functions as F
+
+from rinkline.functions.sql import derive
+from rinkline.models.learners import TrialLearner
+from rinkline.models.sampling import rebalance, thinned, with_folds
+from rinkline.models.training import Inputs, Recipe, fit_recipe, lay_out
+from rinkline.models.trial_fits import TrialModel, log_odds
+from rinkline.operators.evaluation import GOAL_THRESHOLD, headline_metrics, score_ladder
 from rinkline.operators.plays import PLAY_KEY
-from rinkline.runtime import CONCURRENT_JOBS, concurrently
-
-Metric = Callable[[DataFrame], float]
+from rinkline.runtime import checkpoint, collect_parameters, concurrently
 
+# About how many labelled rows a trial is fitted on in the searches that have too many trials for Spark ML.
+TRIAL_ROWS = 500_000
 
-def roc_auc(scored: DataFrame) -> float:
-    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
+Metric = Literal["auc", "accuracy"]
 
 
-def accuracy(scored: DataFrame) -> float:
-    return scored.selectExpr(f"avg(int(int(score > {GOAL_THRESHOLD}D) = label))").first()[0]
+class FoldResult(NamedTuple):
+    auc: float
+    accuracy: float
 
 
 @dataclass(frozen=True)
 class Search:
-    """The held-out results of each candidate, fold by fold."""
+    """The held-out results of each candidate, fold by fold, and the `metric` that ranks them."""
+
+    candidates: Sequence[Recipe]
+    folds: Sequence[Sequence[FoldResult]]
+    metric: Metric
 
-    candidates: Sequence[Learner]
-    results: Sequence[Sequence[float]]
+    @property
+    def results(self) -> list[list[float]]:
+        return [[getattr(result, self.metric) for result in results] for results in self.folds]
+
+    @property
+    def means(self) -> list[float]:
+        return list(map(fmean, self.results))
 
     @property
     def best_index(self) -> int:
         """The first candidate with the highest mean."""
-        return max(range(len(self.candidates)), key=lambda index: fmean(self.results[index]))
+        return self.means.index(max(self.means))
 
     @property
-    def best(self) -> Learner:
+    def best(self) -> Recipe:
         return self.candidates[self.best_index]
 
     def rows(self, settings: Sequence[tuple]) -> list[tuple]:
@@ -52,21 +68,90 @@ class Search:
         ]
 
 
-def cross_validate(
-    candidates: Sequence[Learner], train: DataFrame, features: Sequence[str], folds: int, metric: Metric
-) -> Search:
-    """Assess all candidates on the same stratified folds. Fits run side by side, and equal candidates share them."""
-    dealt = with_folds(train.select(*PLAY_KEY, "label", *features), folds)
-    rows = lay_out(dealt, train.count(), side_by_side=CONCURRENT_JOBS)
-
-    def held_out_result(learner: Learner, fold: int) -> float:
-        if metric is roc_auc and isinstance(learner, Boosting):
-            # Calibration keeps the order of the scores, so it cannot move the AUC.
-            learner = replace(learner, calibrated=False)
-        stages = learner.fit(rows.where(f"fold != {fold}"), list(features))
-        return metric(TrainedModel(PipelineModel(stages), tuple(features)).predict(rows.where(f"fold = {fold}")))
-
-    trials = list(product(dict.fromkeys(candidates), range(folds)))
-    outcomes = concurrently(train.sparkSession, [partial(held_out_result, *trial) for trial in trials])
-    results = dict(zip(trials, outcomes, strict=True))
-    return Search(candidates, [[results[learner, fold] for fold in range(folds)] for learner in candidates])
+class Folds:
+    """Training rows dealt into `count` stratified folds, for any number of searches.
+
+    `parts[k]` is what is fitted when fold k is held out. With `rebalance_neighbours` each part is rebalanced on
+    its own, so no synthetic goal derives from a held-out shot. Held-out folds are always assessed whole.
+
+    Without `trial_rows`, Spark ML fits every trial on its whole part. With it, boosting trials are fitted side by
+    side inside tasks, on a random sample of about that many rows of the part.
+    """
+
+    def __init__(
+        self, train: DataFrame, count: int, rebalance_neighbours: int | None = None, trial_rows: int | None = None
+    ):
+        self.spark, self.count, self.trial_rows = train.sparkSession, count, trial_rows
+        self.rows = lay_out(with_folds(train, count), train.count())
+        self.parts = concurrently(self.spark, [partial(self._part, k, rebalance_neighbours) for k in range(count)])
+
+    def search(self, candidates: Sequence[Recipe], metric: Metric) -> Search:
+        """Assess all candidates on all folds. Equal candidates share their fits."""
+        distinct = list(dict.fromkeys(candidates))
+        in_tasks = all(isinstance(each.learner, TrialLearner) and each.inputs is Inputs.PLAIN for each in distinct)
+        if self.trial_rows and in_tasks:
+            results = self.assess([recipe.features for recipe in distinct], self._fit_in_tasks(distinct))
+        else:
+            trials = list(product(range(len(distinct)), range(self.count)))
+            fits = [partial(self._fit_and_assess, distinct[number], fold) for number, fold in trials]
+            results = dict(zip(trials, concurrently(self.spark, fits), strict=True))
+        by_fold = [[results[distinct.index(recipe), fold] for fold in range(self.count)] for recipe in candidates]
+        return Search(candidates, by_fold, metric)
+
+    def assess(
+        self, features: Sequence[Sequence[str]], models: Mapping[tuple[int, int], TrialModel]
+    ) -> dict[tuple[int, int], FoldResult]:
+        """Exact results, in one pass, of models given by (number, held-out fold); model n reads `features[n]`."""
+
+        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (number, fold), model in models.items():
+                    rows = batch.filter(batch["fold"].to_numpy() == fold)
+                    chances = np.exp(-np.logaddexp(0, -log_odds(model, _inputs(rows, features[number]))))
+                    columns = [np.full(len(rows), number), rows["fold"], rows["label"].cast("int32"), chances]
+                    yield pa.record_batch(columns, names=["number", "fold", "label", "score"])
+
+        scored = self.rows.mapInArrow(scores, "number bigint, fold int, label int, score double")
+        metrics = headline_metrics(score_ladder(scored, ["number", "fold"]), ["number", "fold"])
+        rows = collect_parameters(metrics, len(models), "trials")
+        return {(row.number, row.fold): FoldResult(row.auc, row.accuracy) for row in rows}
+
+    def _part(self, held_out: int, neighbours: int | None) -> DataFrame:
+        rows = self.rows.where(f"fold != {held_out}").drop("fold")
+        if not neighbours:
+            return rows
+        balanced = rebalance(rows, neighbours)
+        return lay_out(balanced, balanced.count())
+
+    def _fit_and_assess(self, recipe: Recipe, fold: int) -> FoldResult:
+        scored = fit_recipe(recipe, self.parts[fold]).predict(self.rows.where(f"fold = {fold}"))
+        return FoldResult(
+            BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored),
+            scored.selectExpr(f"avg(int(int(score > {GOAL_THRESHOLD}D) = label))").first()[0],
+        )
+
+    @cached_property
+    def _samples(self) -> DataFrame:
+        samples = (derive(thinned(part, self.trial_rows), held_out=str(k)) for k, part in enumerate(self.parts))
+        return checkpoint(reduce(DataFrame.unionByName, samples))
+
+    def _fit_in_tasks(self, recipes: Sequence[Recipe]) -> dict[tuple[int, int], TrialModel]:
+        """Each sample is copied to as many tasks as it takes to use the cluster, and they share out the recipes."""
+        copies = min(len(recipes), math.ceil(3 * self.spark.sparkContext.defaultParallelism / self.count))
+
+        def fit_share(sample: pa.Table) -> pa.Table:
+            fold, copy = divmod(sample["task"][0].as_py(), copies)
+            rows = sample.sort_by([(name, "ascending") for name in PLAY_KEY])
+            fits = [
+                ((number, fold), recipe.learner.fit_trial(_inputs(rows, recipe.features), rows["label"].to_numpy()))
+                for number, recipe in list(enumerate(recipes))[copy::copies]
+            ]
+            return pa.table({"fit": list(map(pickle.dumps, fits))})
+
+        work = derive(self._samples, task=f"explode(sequence(held_out * {copies}, held_out * {copies} + {copies - 1}))")
+        tasks = work.repartitionById(self.count * copies, F.col("task")).groupBy("task")
+        return dict(pickle.loads(row.fit) for row in tasks.applyInArrow(fit_share, "fit binary").collect())
+
+
+def _inputs(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in features])
