@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from types import UnionType
-from typing import get_args, get_origin
+from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType, UnionType
+from typing import Unpack, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from rinkline.plans import (
     ingest,
     live,
     preparation,
+    reports,
     selection,
     serving,
     shots,
@@ -23,38 +24,51 @@ from rinkline.plans import (
 )
 from rinkline.session import build_session
 
-_JOB_MODULES = (ingest, games, shots, analytics, evaluation, preparation, selection, training, tuning, serving, live)
+_JOB_MODULES = (
+    *(ingest, games, shots, analytics, reports, evaluation),
+    *(preparation, selection, training, tuning, serving, live),
+)
+# These and the live jobs carry on from what they stored last time, so they must be told where that is.
+_RESUMING = (
+    ingest.land_season_feeds,
+    ingest.refresh_feed_archive,
+    ingest.refresh_shot_table,
+    ingest.import_saved_feeds,
+    ingest.tidy_shot_export,
+    reports.publish_season_report,
+    serving.model_swap_history,
+)
+
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> Jobs:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rinkline", description="Play-by-play analytics on Spark.")
+def build_parser(jobs: Jobs | None = None, program: str = "rinkline") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark, and show or save its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if option := _option_for(parameter.annotation):
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+        for argument, option in _options(job):
+            command.add_argument(f"--{argument.replace('_', '-')}", **option)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:
@@ -63,6 +77,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _options(job: Callable[..., DataFrame]) -> Iterator[tuple[str, dict]]:
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if get_origin(parameter.annotation) is Unpack:
+            for name, kind in get_args(parameter.annotation)[0].__annotations__.items():
+                yield name, {**_option_for(kind), "default": argparse.SUPPRESS}
+        elif parameter.name == "path" and (job in _RESUMING or job.__module__ == live.__name__):
+            yield "path", {"required": True, "help": "where the job keeps its table between runs"}
+        elif option := _option_for(parameter.annotation):
+            yield parameter.name, {**option, "default": parameter.default, "help": "default: %(default)s"}
+
+
 def _option_for(annotation: object) -> dict | None:
     """How to read an argument of this type; None if only Python callers can give it."""
     kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation

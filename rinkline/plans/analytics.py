@@ -1,11 +1,16 @@
-"""Jobs that give the tables behind the season charts and shot maps, for all seasons or for some `years`."""
+"""Jobs that give the tables behind the season charts and shot maps, for all seasons or for some `years`.
+
+With `archive_path` a job reads that stored archive instead of `game_feeds`, and only the folders of those years.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkline.functions.geometry import distance
 from rinkline.functions.sql import aggregate, derive
-from rinkline.operators.features import SHOT_TYPES, with_geometry, with_split
+from rinkline.operators.features import SHOT_TYPES, TEST_YEARS, TRAIN_YEARS, with_geometry, with_split
 from rinkline.operators.histograms import (
     class_balance,
     distance_and_angle_counts,
@@ -30,6 +35,7 @@ from rinkline.sources.folders import write_table
 
 # The last two coded types are too rare to chart.
 CHARTED_SHOT_TYPES = SHOT_TYPES[:-2]
+MIN_ATTEMPTS = 30
 
 
 def team_shot_maps(
@@ -40,27 +46,42 @@ def team_shot_maps(
     cell_width: int = 5,
     sigma: float = 1.0,
     path: str | None = None,
+    archive_path: str | None = None,
 ) -> DataFrame:
     """Write every team's smoothed, normalised excess shot rate over the league, one folder per year."""
-    maps = shot_maps(_season_shots(spark, data_dir, years), HalfRinkGrid(cell_length, cell_width), sigma)
+    shots = _season_shots(spark, data_dir, years, archive_path)
+    maps = shot_maps(shots, HalfRinkGrid(cell_length, cell_width), sigma)
     return write_table(maps, output_folder(spark, "shot-maps", path), ["year"])
 
 
-def league_shot_rate_grid(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def league_shot_rate_grid(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """The league's shots per team and game in each half-rink cell, per year."""
-    return league_rates(fold_onto_grid(_season_shots(spark, data_dir, years)))
+    return league_rates(fold_onto_grid(_season_shots(spark, data_dir, years, archive_path)))
 
 
-def team_excess_shot_rates(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def team_excess_shot_rates(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """Each team's shots per game against the league's in each half-rink cell, per year."""
-    return excess_rates(fold_onto_grid(_season_shots(spark, data_dir, years)))
+    return excess_rates(fold_onto_grid(_season_shots(spark, data_dir, years, archive_path)))
 
 
 def grid_cell_statistics(
-    spark: SparkSession, data_dir: str, years: Years = None, **further_statistics: Column
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = None,
+    archive_path: str | None = None,
+    over_spots: Mapping[str, Column] | None = None,
+    **further_statistics: Column,
 ) -> DataFrame:
-    """Goal share, distinct shooters and median distance per half-rink cell, and any aggregate passed in."""
-    folded = fold_onto_grid(_season_shots(spark, data_dir, years))
+    """Goal share, distinct shooters and median distance per half-rink cell, and any built-in aggregate passed in.
+
+    Pandas aggregates go in `over_spots`. They get a whole cell in one task, so they see it as one row per spot
+    (`x`, `y`) with its `shots` and `goals`, of which whole-foot coordinates allow only a few.
+    """
+    folded = fold_onto_grid(_season_shots(spark, data_dir, years, archive_path))
     cells = cell_statistics(
         folded,
         ["year"],
@@ -69,72 +90,100 @@ def grid_cell_statistics(
         shooters=F.count_distinct("shooter"),
         # The median counts each distinct value, and whole-foot coordinates allow a cell only a few.
         median_distance=F.expr(f"median({distance('x', 'y')})"),
+        **further_statistics,
     )
-    # Spark cannot run built-in and pandas aggregates in the same step.
-    for name, statistic in further_statistics.items():
-        cells = cells.join(cell_statistics(folded, ["year"], **{name: statistic}), ["year", "ix", "iy"])
-    return cells
+    if not over_spots:
+        return cells
+    spots = aggregate(folded, ["year", "ix", "iy", "x", "y"], shots="count(*)", goals="count_if(event_type = 'Goal')")
+    return cells.join(cell_statistics(spots, ["year"], **over_spots), ["year", "ix", "iy"])
 
 
-def team_game_counts(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def team_game_counts(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """How many games each team and the league played per year: the divisors of the shot maps.
 
     A game's shots already share a partition, so counting exactly is cheaper than merging sketches.
     """
-    sides = aggregate(_season_shots(spark, data_dir, years), ["game_id", "year", "team"], shots="count(*)")
+    shots = _season_shots(spark, data_dir, years, archive_path)
+    sides = aggregate(shots, ["game_id", "year", "team"], shots="count(*)")
     marked = derive(sides, opens_game="row_number() over (partition by game_id order by team) = 1")
     teams = aggregate(marked, ["year", "team"], shots="sum(shots)", team_games="count(*)", games="count_if(opens_game)")
     return derive(teams, league_games="sum(games) over (partition by year)").where("team is not null").drop("games")
 
 
-def shot_type_success(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def shot_type_success(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """Attempts, goals and success rate of each shot type, per year."""
-    return success_by_shot_type(_season_shots(spark, data_dir, years), ["year"])
+    return success_by_shot_type(_season_shots(spark, data_dir, years, archive_path), ["year"])
 
 
-def goal_share_by_distance(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def goal_share_by_distance(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """How the chance of a goal falls with distance from the nearer net, per year."""
-    return goal_share_by_net_distance(_season_shots(spark, data_dir, years), ["year"])
+    return goal_share_by_net_distance(_season_shots(spark, data_dir, years, archive_path), ["year"])
 
 
 def goal_share_by_distance_and_type(
-    spark: SparkSession, data_dir: str, years: Years = None, min_attempts: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = None,
+    min_attempts: int = MIN_ATTEMPTS,
+    archive_path: str | None = None,
 ) -> DataFrame:
     """The chance of a goal by distance and shot type, per year, hidden where attempts are too few."""
-    return goal_share_by_net_distance(_season_shots(spark, data_dir, years), ["year"], CHARTED_SHOT_TYPES, min_attempts)
+    shots = _season_shots(spark, data_dir, years, archive_path)
+    return goal_share_by_net_distance(shots, ["year"], CHARTED_SHOT_TYPES, min_attempts)
 
 
-def shot_count_histograms(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def shot_count_histograms(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """Goals and non-goals by shot distance and by shot angle."""
-    shots = _measured_shots(spark, data_dir, years)
+    shots = _measured_shots(spark, data_dir, years, archive_path)
     return distance_and_angle_counts(shots, no_goals="event_type = 'SHOT'", goals="event_type = 'GOAL'")
 
 
-def distance_angle_histogram(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def distance_angle_histogram(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """Goals and non-goals on a distance by angle grid, with both margins."""
-    return joint_histogram(_measured_shots(spark, data_dir, years))
+    return joint_histogram(_measured_shots(spark, data_dir, years, archive_path))
 
 
-def goal_rate_curves(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def goal_rate_curves(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """The goal rate against shot distance and against shot angle."""
-    return goal_rates(_measured_shots(spark, data_dir, years))
+    return goal_rates(_measured_shots(spark, data_dir, years, archive_path))
 
 
-def empty_net_goal_histograms(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+def empty_net_goal_histograms(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
     """Goals into empty and guarded nets by distance and by angle, which exposes implausibly long goals."""
-    goals = _measured_shots(spark, data_dir, years).where("event_type = 'GOAL'")
+    goals = _measured_shots(spark, data_dir, years, archive_path).where("event_type = 'GOAL'")
     return distance_and_angle_counts(goals, empty_net_goals="empty_net", guarded_goals="empty_net is not true")
 
 
-def season_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_split_balance(
+    spark: SparkSession,
+    data_dir: str,
+    train_years: Sequence[int] = TRAIN_YEARS,
+    test_years: Sequence[int] = TEST_YEARS,
+    archive_path: str | None = None,
+) -> DataFrame:
     """Size and class balance of the training seasons and of both test sets."""
-    return class_balance(with_split(extract_shots(archived_games(spark, data_dir))), ["split"])
+    shots = extract_shots(archived_games(spark, data_dir, archive_path=archive_path))
+    return class_balance(with_split(shots, train_years, test_years), ["split"])
 
 
-def _season_shots(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    return tidy_shots(archived_games(spark, data_dir, years).where("year is not null"))
+def _season_shots(spark: SparkSession, data_dir: str, years: Years, archive_path: str | None) -> DataFrame:
+    return tidy_shots(archived_games(spark, data_dir, years, archive_path=archive_path).where("year is not null"))
 
 
-def _measured_shots(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    shots = with_geometry(extract_shots(archived_games(spark, data_dir, years)))
+def _measured_shots(spark: SparkSession, data_dir: str, years: Years, archive_path: str | None) -> DataFrame:
+    shots = with_geometry(extract_shots(archived_games(spark, data_dir, years, archive_path=archive_path)))
     return shots.select("event_type", "empty_net", "shot_distance", "shot_angle")

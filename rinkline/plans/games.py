@@ -15,6 +15,7 @@ from rinkline.operators.games import (
 )
 from rinkline.operators.ordering import latest
 from rinkline.operators.plays import PLAY_KEY, explode_plays
+from rinkline.operators.skew import narrowed_to
 from rinkline.plans.inputs import archived_games
 from rinkline.sources.polls import POLL_ORDER, STATE_BODY, STATUS_BODY, good_polls
 from rinkline.sources.tables import read_table, select_games
@@ -68,7 +69,7 @@ def schedule_board(spark: SparkSession, data_dir: str, date: str | None = None)
     polls, feeds = read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "game_feeds")
     if date is not None:
         games = games.where(F.col("game_date") == date)
-        polls = polls.join(games.selectExpr("game_id as game_pk"), "game_pk", "left_semi")
+        polls = narrowed_to(polls, games.selectExpr("game_id as game_pk"), games.count())
     board = games.join(known_status(good_polls(polls, STATE_BODY), feeds), "game_id", "left")
     return board.select(*games.columns, "status")
 

@@ -1,34 +1,102 @@
 """The starting points that many jobs share."""
 
 from collections.abc import Sequence
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkline.models.store import FIRST_VERSION
+from rinkline.functions.games import season_name
+from rinkline.models.store import FIRST_VERSION, Origin
 from rinkline.models.study import Study
-from rinkline.operators.features import ALL_FEATURES, IS_TEST, IS_TRAIN, encoded_shots
-from rinkline.operators.plays import current_games
-from rinkline.runtime import output_folder
+from rinkline.operators.features import (
+    ALL_FEATURES,
+    IS_TEST,
+    IS_TRAIN,
+    TEST_YEARS,
+    TRAIN_YEARS,
+    encode,
+    with_features,
+    with_split,
+)
+from rinkline.operators.plays import PLAY_KEY, current_games
+from rinkline.operators.shots import commonest_shot_type, extract_shots
+from rinkline.runtime import checkpoint, output_folder
+from rinkline.sources.feature_tables import read_feature_table
+from rinkline.sources.folders import exists
+from rinkline.sources.kept_tables import feed_archive, merge_feeds, stored_games
 from rinkline.sources.tables import read_table, select_games
+from rinkline.sources.versioned_table import VersionedTable
 
 # Seasons by their first year; None means all.
 Years = Sequence[int] | None
 
 
+class Source(TypedDict, total=False):
+    """Where a model job gets its shots from, if not from `game_feeds`, and which seasons train and test."""
+
+    archive_path: str
+    features_path: str
+    train_years: Sequence[int]
+    test_years: Sequence[int]
+
+
 def archived_games(
     spark: SparkSession,
     data_dir: str,
     years: Years = None,
     game_types: Sequence[str] | None = None,
     game_id: int | None = None,
+    archive_path: str | None = None,
 ) -> DataFrame:
-    """One game row per archived game, from its current feed."""
+    """One game row per game, from its current feed in `game_feeds` or in the stored archive at `archive_path`."""
+    if archive_path:
+        return stored_games(existing_archive(spark, archive_path), years, game_types, game_id)
     return current_games(select_games(read_table(spark, data_dir, "game_feeds"), years, game_types, game_id))
 
 
-def training_shots(spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """The training seasons' rows of the model matrix. Fewer `features` read less of the feeds."""
-    return encoded_shots(archived_games(spark, data_dir), features=features).where(IS_TRAIN)
+def existing_archive(spark: SparkSession, path: str) -> VersionedTable:
+    archive = feed_archive(spark, path)
+    if not exists(spark, archive.folder()):
+        raise FileNotFoundError(f"There is no feed archive at {path}.")
+    return archive
+
+
+def merged_archive(spark: SparkSession, data_dir: str, path: str, years: Years = None) -> VersionedTable:
+    """The archive at `path`, brought up to date with `game_feeds` and `feed_polls`."""
+    archive = feed_archive(spark, path)
+    feeds, polls = (select_games(read_table(spark, data_dir, name), years) for name in ("game_feeds", "feed_polls"))
+    merge_feeds(archive, feeds, polls)
+    return archive
+
+
+def usual_shot_type(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> str | None:
+    """The commonest shot type of the whole archive, which fills the gaps in any part of it."""
+    return commonest_shot_type(extract_shots(archived_games(spark, data_dir, archive_path=archive_path)))
+
+
+def season_matrix(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES, **source: Unpack[Source]
+) -> tuple[DataFrame, Origin]:
+    """The model matrix, and what a model must remember of how it was made. Fewer `features` read less."""
+    train_years, test_years = source.get("train_years", TRAIN_YEARS), source.get("test_years", TEST_YEARS)
+
+    def labelled(shots: DataFrame) -> DataFrame:
+        return with_split(shots, train_years, test_years).select(*PLAY_KEY, "split", "label", *features)
+
+    if "features_path" in source:
+        rows = labelled(read_feature_table(spark, source["features_path"]))
+    else:
+        games = archived_games(spark, data_dir, archive_path=source.get("archive_path"))
+        rows = checkpoint(labelled(with_features(extract_shots(games))))
+    shot_type = commonest_shot_type(rows) if "shot_type" in features else None
+    return encode(rows, features, shot_type), Origin(tuple(map(season_name, train_years)), shot_type)
+
+
+def training_shots(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES, **source: Unpack[Source]
+) -> DataFrame:
+    """The training seasons' rows of the model matrix."""
+    return season_matrix(spark, data_dir, features, **source)[0].where(IS_TRAIN)
 
 
 def season_study(
@@ -37,7 +105,8 @@ def season_study(
     path: str | None = None,
     version: str = FIRST_VERSION,
     features: Sequence[str] = ALL_FEATURES,
+    **source: Unpack[Source],
 ) -> Study:
-    """The study that trains on the earlier regular seasons and tests on the last season."""
-    matrix = encoded_shots(archived_games(spark, data_dir), features=features)
-    return Study(matrix.where(IS_TRAIN), matrix.where(IS_TEST), output_folder(spark, "study", path), version)
+    """The study that trains on the regular games of some seasons and tests on all games of others."""
+    matrix, origin = season_matrix(spark, data_dir, features, **source)
+    return Study(matrix.where(IS_TRAIN), matrix.where(IS_TEST), output_folder(spark, "study", path), version, origin)

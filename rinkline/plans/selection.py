@@ -1,52 +1,60 @@
 """Jobs that score and select features on the training seasons. Too few shots of either label give no rows."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.models import selection
 from rinkline.models.sampling import count_classes
 from rinkline.models.study import FORWARD_FOLDS, TOP_FEATURES
 from rinkline.operators.features import ALL_FEATURES, BASE_FEATURES
-from rinkline.plans.inputs import training_shots
+from rinkline.plans.inputs import Source, training_shots
 from rinkline.runtime import local_table
 
 
-def chi2_feature_scores(spark: SparkSession, data_dir: str, keep: int = 6) -> DataFrame:
+def chi2_feature_scores(spark: SparkSession, data_dir: str, keep: int = 6, **source: Unpack[Source]) -> DataFrame:
     """The base features by the chi-square of their class sums, with the best `keep` selected."""
-    return selection.chi_square_scores(training_shots(spark, data_dir, BASE_FEATURES), BASE_FEATURES, keep)
+    return selection.chi_square_scores(training_shots(spark, data_dir, BASE_FEATURES, **source), BASE_FEATURES, keep)
 
 
-def mutual_information_scores(spark: SparkSession, data_dir: str, keep: int = TOP_FEATURES) -> DataFrame:
+def mutual_information_scores(
+    spark: SparkSession, data_dir: str, keep: int = TOP_FEATURES, **source: Unpack[Source]
+) -> DataFrame:
     """All features by their mutual information with the goal label, with the best `keep` selected."""
-    return selection.mutual_information(training_shots(spark, data_dir), ALL_FEATURES, keep)
+    return selection.mutual_information(training_shots(spark, data_dir, **source), ALL_FEATURES, keep)
 
 
-def l1_feature_selection(spark: SparkSession, data_dir: str, cost: float = 0.01) -> DataFrame:
+def l1_feature_selection(spark: SparkSession, data_dir: str, cost: float = 0.01, **source: Unpack[Source]) -> DataFrame:
     """The base features that keep a weight in an L1-penalised linear classifier."""
-    train = training_shots(spark, data_dir, BASE_FEATURES)
+    train = training_shots(spark, data_dir, BASE_FEATURES, **source)
     if min(count_classes(train)) < 1:
         return local_table(spark, [], selection.WEIGHTS_SCHEMA)
     return selection.sparse_weights(train, BASE_FEATURES, cost)
 
 
-def tree_importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_importance_selection(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
     """The base features whose importance in a randomised tree ensemble is at least average."""
-    train = training_shots(spark, data_dir, BASE_FEATURES)
+    train = training_shots(spark, data_dir, BASE_FEATURES, **source)
     if min(count_classes(train)) < 1:
         return local_table(spark, [], selection.IMPORTANCE_SCHEMA)
     return selection.tree_importances(train, BASE_FEATURES)
 
 
-def recursive_feature_elimination(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
+def recursive_feature_elimination(
+    spark: SparkSession, data_dir: str, folds: int = 2, **source: Unpack[Source]
+) -> DataFrame:
     """The base features dropped weakest first, and the number of them that cross-validates best."""
-    train = training_shots(spark, data_dir, BASE_FEATURES)
+    train = training_shots(spark, data_dir, BASE_FEATURES, **source)
     if min(count_classes(train)) < folds:
         return local_table(spark, [], selection.ELIMINATION_SCHEMA)
     return selection.eliminate_recursively(train, BASE_FEATURES, folds)
 
 
-def forward_feature_selection(spark: SparkSession, data_dir: str, folds: int = FORWARD_FOLDS) -> DataFrame:
+def forward_feature_selection(
+    spark: SparkSession, data_dir: str, folds: int = FORWARD_FOLDS, **source: Unpack[Source]
+) -> DataFrame:
     """All features added greedily by cross-validated AUC, and the best subset on the way."""
-    train = training_shots(spark, data_dir)
+    train = training_shots(spark, data_dir, **source)
     if min(count_classes(train)) < folds:
         return local_table(spark, [], selection.FORWARD_SCHEMA)
     return selection.select_forward(train, ALL_FEATURES, folds)

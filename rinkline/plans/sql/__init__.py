@@ -13,7 +13,11 @@ PLACEHOLDERS = {"feeds": "current_feeds", "usual_types": "archive_shot_types", "
 
 def definition(name: str) -> str:
     """The named query as a single statement."""
-    query = _text(name)
+    return with_steps(_text(name))
+
+
+def with_steps(query: str) -> str:
+    """`query` after all the steps that it uses."""
     sources = {placeholder: _header(query, placeholder) or default for placeholder, default in PLACEHOLDERS.items()}
     steps: dict[str, str] = {}
 

@@ -1,101 +1,200 @@
 """Jobs that train goal models on the earlier seasons and assess them on the test season.
 
 Each saves its models in the store at `path`, writes their predictions and curves there, and logs their
-AUC, accuracy and F1. Training rows that lack either label give no rows.
+AUC, accuracy and F1. Training rows that lack either label give no rows. `source` chooses other seasons, or
+a stored archive or feature table to start from.
 """
 
-from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkline.functions.sql import aggregate
+from rinkline.functions.games import season_name
+from rinkline.functions.sql import aggregate, derive, literal, only
 from rinkline.models import catalogue
-from rinkline.models.catalogue import Experiment, Selection
+from rinkline.models.catalogue import Experiment, Selection, with_trees
 from rinkline.models.export import as_registered, register
 from rinkline.models.learners import Forest, Network
 from rinkline.models.registry import load_model, score_with_each
-from rinkline.models.store import FIRST_VERSION
+from rinkline.models.reports import new_run, write_report
+from rinkline.models.store import FIRST_VERSION, ModelStore, Origin
 from rinkline.models.study import Study
-from rinkline.models.training import Inputs, Recipe
+from rinkline.models.training import Inputs, Recipe, fit_recipes
+from rinkline.operators.features import encode, with_split
 from rinkline.operators.plays import PLAY_KEY
-from rinkline.plans.inputs import season_study
-from rinkline.runtime import concurrently, local_table
+from rinkline.operators.shots import commonest_shot_type
+from rinkline.plans.inputs import Source, Years, season_study
+from rinkline.plans.shots import store_feature_table
+from rinkline.runtime import collect_parameters, concurrently, local_table, output_folder
+from rinkline.sources.feature_tables import read_feature_table
+from rinkline.sources.folders import write_table
+
+MAX_SEASONS = 200
 
 _GEOMETRY = catalogue.DISTANCE + catalogue.ANGLE
+_BACKTEST_SCHEMA = """game_id bigint, event_idx int, season string, game_type string, label int, train_rows bigint,
+    p_logistic double, p_boosted double"""
 
 
-def train_base_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_base_models(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """Score the test shots with logistic models on distance, on angle and on both, beside a random guess."""
-    predictions = season_study(spark, data_dir, path, features=_GEOMETRY).evaluate(catalogue.BASELINES).predictions
+    study = season_study(spark, data_dir, path, features=_GEOMETRY, **source)
     columns = {f"p_{name}": f"max(if(model_name = '{name}', score, null))" for name in catalogue.BASELINES}
-    return aggregate(predictions, [*PLAY_KEY, "split", "label"], **columns)
+    return aggregate(study.evaluate(catalogue.BASELINES).predictions, [*PLAY_KEY, "split", "label"], **columns)
 
 
-def validate_base_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def validate_base_models(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """Assess the baselines on a held-out tenth of the training shots, which leaves the test season unseen."""
-    study = season_study(spark, data_dir, path, features=_GEOMETRY).on_validation_rows()
+    study = season_study(spark, data_dir, path, features=_GEOMETRY, **source).on_validation_rows()
     return study.evaluate(catalogue.BASELINES).metrics.select("model_name", "shots", "goals", "auc", "accuracy", "f1")
 
 
-def compare_models_on_test(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def compare_models_on_test(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """From feeds to verdict: the baselines and both boosted models on the regular and playoff test sets."""
     recipes = {**catalogue.BASELINES, "boosted": catalogue.BOOSTED, "balanced_boosted": catalogue.BALANCED_BOOSTED}
-    metrics = season_study(spark, data_dir, path).evaluate(recipes).metrics
+    metrics = season_study(spark, data_dir, path, **source).evaluate(recipes).metrics
     return metrics.select("model_name", "split", "shots", "goals", "auc", "accuracy", "f1")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = catalogue.SLOW_BOOSTING.trees,
+    **source: Unpack[Source],
+) -> DataFrame:
     """Deep, slowly learning boosted trees on the base features, each seeing half of the rows."""
-    return probabilities_on_test(season_study(spark, data_dir, path), "boosted", catalogue.BOOSTED)
+    study = season_study(spark, data_dir, path, **source)
+    return probabilities_on_test(study, "boosted", with_trees(catalogue.BOOSTED, trees))
 
 
-def train_balanced_boosting(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_balanced_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = catalogue.STEADY_BOOSTING.trees,
+    **source: Unpack[Source],
+) -> DataFrame:
     """Boosted trees on oversampled goals and undersampled non-goals. The test shots stay as they are."""
-    return probabilities_on_test(season_study(spark, data_dir, path), "balanced_boosted", catalogue.BALANCED_BOOSTED)
+    study = season_study(spark, data_dir, path, **source)
+    return probabilities_on_test(study, "balanced_boosted", with_trees(catalogue.BALANCED_BOOSTED, trees))
 
 
-def train_early_stopped_boosting(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Boosted trees that stop growing when a held-out tenth of the training shots no longer improves."""
-    return probabilities_on_test(season_study(spark, data_dir, path), "early_stopped", Recipe(catalogue.EARLY_STOPPING))
+def train_early_stopped_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = catalogue.EARLY_STOPPING.trees,
+    **source: Unpack[Source],
+) -> DataFrame:
+    """At most `trees` boosted trees, which stop growing when a held-out tenth of the shots no longer improves."""
+    study = season_study(spark, data_dir, path, **source)
+    return probabilities_on_test(study, "early_stopped", with_trees(Recipe(catalogue.EARLY_STOPPING), trees))
 
 
-def train_boosted_distance_angle(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_boosted_distance_angle(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = catalogue.GEOMETRY_BOOSTING.trees,
+    **source: Unpack[Source],
+) -> DataFrame:
     """Boosted trees on distance and angle alone: the non-linear counterpart of the logistic baseline."""
-    learner = replace(catalogue.STEADY_BOOSTING, learning_rate=0.5, max_depth=3, trees=8)
-    study = season_study(spark, data_dir, path, features=_GEOMETRY)
-    return probabilities_on_test(study, "boosted_distance_angle", Recipe(learner, _GEOMETRY))
+    study = season_study(spark, data_dir, path, features=_GEOMETRY, **source)
+    return probabilities_on_test(study, "boosted_distance_angle", with_trees(catalogue.GEOMETRY_BOOSTED, trees))
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """A random forest on all features."""
-    return probabilities_on_test(season_study(spark, data_dir, path), "forest", Recipe(Forest()))
+def train_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = Forest.trees,
+    max_rows: int | None = Forest.max_rows,
+    **source: Unpack[Source],
+) -> DataFrame:
+    """A random forest on all features, fitted on a sample of about `max_rows` training shots, or on all if 0."""
+    study = season_study(spark, data_dir, path, **source)
+    return probabilities_on_test(study, "forest", Recipe(Forest(trees=trees, max_rows=max_rows)))
 
 
-def train_forest_on_top_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """A random forest on the ten features with the most information on the label."""
-    study = season_study(spark, data_dir, path)
-    (recipe,) = study.settle([Experiment("forest", Recipe(Forest()), Selection.INFORMATION)])
-    return probabilities_on_test(study, "forest_on_top_features", recipe)
+def train_forest_on_top_features(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    trees: int = Forest.trees,
+    max_rows: int | None = Forest.max_rows,
+    **source: Unpack[Source],
+) -> DataFrame:
+    """The forest of `train_random_forest` on the ten features with the most information on the label."""
+    study = season_study(spark, data_dir, path, **source)
+    experiment = Experiment("forest", Recipe(Forest(trees=trees, max_rows=max_rows)), Selection.INFORMATION)
+    return probabilities_on_test(study, "forest_on_top_features", study.settle(experiment).recipe)
 
 
-def train_neural_network(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_neural_network(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """A network with two hidden layers on the scaled features, saved together with the scaling."""
-    recipe = Recipe(Network(), inputs=Inputs.SCALED)
-    return probabilities_on_test(season_study(spark, data_dir, path), "network", recipe)
+    return probabilities_on_test(season_study(spark, data_dir, path, **source), "network", catalogue.NETWORK)
 
 
-def train_network_on_components(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def train_network_on_components(
+    spark: SparkSession, data_dir: str, path: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """A network on the principal components, saved together with the scaling and the components."""
     recipe = Recipe(Network(), inputs=Inputs.COMPONENTS)
-    return probabilities_on_test(season_study(spark, data_dir, path), "network_on_components", recipe)
+    return probabilities_on_test(season_study(spark, data_dir, path, **source), "network_on_components", recipe)
+
+
+def backtest_by_season(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    features_path: str | None = None,
+    train_years: Years = None,
+    test_years: Years = None,
+    trees: int = catalogue.SLOW_BOOSTING.trees,
+) -> DataFrame:
+    """Score every season, newly polled ones included, with models fitted on the regular seasons before it.
+
+    The job starts from the feature table at `features_path`, or else stores one with its run. `train_years` and
+    `test_years` narrow the seasons used. A season's two models are saved with that season as their version.
+    """
+    path, run = output_folder(spark, "backtest", path), new_run()
+    if features_path:
+        features = read_feature_table(spark, features_path)
+    else:
+        features = store_feature_table(spark, data_dir, f"{path}/runs/{run}/features")
+    matrix = encode(with_split(features.where("season is not null and game_type in ('R', 'P')")))
+    regular, training_sets = matrix.where("game_type = 'R'"), _training_sets(matrix, train_years, test_years)
+    recipes = {"logistic": catalogue.LOGISTIC_MODELS["distance_angle"], "boosted": with_trees(catalogue.BOOSTED, trees)}
+    fits = [partial(fit_recipes, recipes, only(regular, season=seasons)) for seasons, _ in training_sets.values()]
+    parts, shot_type = [local_table(spark, [], _BACKTEST_SCHEMA)], commonest_shot_type(features)
+    for (season, (seasons, rows)), models in zip(training_sets.items(), concurrently(spark, fits), strict=True):
+        ModelStore(spark, path).publish(models, rows, season, Origin(seasons, shot_type))
+        scored = derive(only(matrix, season=[season]), train_rows=f"{rows}L")
+        for name, model in models.items():
+            scored = model.predict(scored).withColumnRenamed("score", f"p_{name}")
+        parts.append(scored.select(*parts[0].columns))
+    predictions = write_table(reduce(DataFrame.union, parts), f"{path}/runs/{run}/predictions")
+    by_model = f"stack(2, {', '.join(f'{literal(name)}, p_{name}' for name in recipes)}) as (model_name, score)"
+    reported = predictions.selectExpr("season as model_version", "game_type as split", "label", by_model)
+    write_report(reported, ["model_name", "model_version", "split"], path, run)
+    return predictions
 
 
 def register_trained_models(
-    spark: SparkSession, data_dir: str, path: str | None = None, version: str = FIRST_VERSION
+    spark: SparkSession, data_dir: str, path: str | None = None, version: str = FIRST_VERSION, **source: Unpack[Source]
 ) -> DataFrame:
     """Publish the logistic models under a name and `version`, load them back and list their coefficients."""
-    study = season_study(spark, data_dir, path, version, _GEOMETRY)
+    study = season_study(spark, data_dir, path, version, _GEOMETRY, **source)
     recipes = {f"logistic-{name.replace('_', '-')}": recipe for name, recipe in catalogue.LOGISTIC_MODELS.items()}
     study.evaluate(recipes)
     names = list(recipes) if study.can_fill() else []
@@ -115,13 +214,14 @@ def promote_models(
     path: str | None = None,
     version: str = FIRST_VERSION,
     registry_path: str | None = None,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """Train a logistic and a boosted model, and add them to a registry table so that they can be served.
 
     Each is then read back and scores the test shots as the serving jobs would. `largest_gap` is how far
     that strays from the pipeline just trained; it is not near zero if the version was taken by another.
     """
-    study = season_study(spark, data_dir, path, version)
+    study = season_study(spark, data_dir, path, version, **source)
     recipes = catalogue.SERVABLE_MODELS if study.can_fill() else {}
     trained = study.evaluate(recipes).predictions.selectExpr("model_name", *PLAY_KEY, "score as trained_score")
     exported = concurrently(spark, [partial(as_registered, study.store, name, version) for name in recipes])
@@ -142,3 +242,19 @@ def probabilities_on_test(study: Study, name: str, recipe: Recipe | None) -> Dat
     """Evaluate one recipe, and give each test shot's goal `probability`."""
     predictions = study.evaluate({name: recipe} if recipe else {}).predictions
     return predictions.selectExpr(*PLAY_KEY, "split", "label", "score as probability")
+
+
+def _training_sets(matrix: DataFrame, train_years: Years, test_years: Years) -> dict[str, tuple[tuple[str, ...], int]]:
+    """For each season to test whose earlier regular games hold both labels: their seasons and their shots."""
+
+    def is_among(season: str, years: Years) -> bool:
+        return years is None or season in map(season_name, years)
+
+    counts = {"shots": "count_if(game_type = 'R')", "goals": "count_if(game_type = 'R' and label = 1)"}
+    sets, earlier, shots, goals = {}, (), 0, 0
+    for row in sorted(collect_parameters(aggregate(matrix, ["season"], **counts), MAX_SEASONS, "seasons")):
+        if is_among(row.season, test_years) and 0 < goals < shots:
+            sets[row.season] = earlier, shots
+        if is_among(row.season, train_years) and row.shots:
+            earlier, shots, goals = (*earlier, row.season), shots + row.shots, goals + row.goals
+    return sets
