@@ -26,3 +26,15 @@ def test_results_are_shown_unless_saved(run, tables, capsys):
     run("missing_game_ids", tables(game_feeds=[feed(1)]), "--regular-games", 2)
     shown = capsys.readouterr().out
     assert "2018020002" in shown and "2018020003" not in shown
+
+
+@pytest.mark.parametrize("job", ["live_xg_board", "refresh_shot_table", "model_swap_history"])
+def test_jobs_that_resume_need_a_path(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([job, "data"])
+    assert "required: --path" in capsys.readouterr().err
+
+
+def test_model_jobs_take_their_seasons_and_stored_tables():
+    options = cli.build_parser().parse_args(["train_base_models", "data", "--test-years", "2021", "2022"])
+    assert options.test_years == [2021, 2022] and "features_path" not in options

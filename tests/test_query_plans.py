@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkline.operators.features import with_features
 from rinkline.operators.shots import SHOT_COLUMNS, extract_shots
@@ -71,3 +72,8 @@ def test_dense_results_take_one_scan_and_no_join(spark, sample_dir, plan_of, job
 @pytest.mark.parametrize("job", [evaluation.roc_curves, evaluation.rank_bin_gains, games.game_summaries])
 def test_ranking_never_gathers_rows_in_one_partition(spark, sample_dir, plan_of, job):
     assert "SinglePartition" not in plan_of(job(spark, sample_dir))
+
+
+def test_further_cell_statistics_add_no_scan(spark, sample_dir, plan_of):
+    cells = analytics.grid_cell_statistics(spark, sample_dir, furthest=F.max("x"), mean_offset=F.avg("y"))
+    assert operators(plan_of(cells)).count("Scan") == 1

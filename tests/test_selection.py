@@ -3,7 +3,7 @@ import pytest
 
 from rinkline.models import selection
 from rinkline.models.sampling import with_folds
-from rinkline.operators.features import BASE_FEATURES
+from rinkline.operators.features import ALL_FEATURES, BASE_FEATURES
 from rinkline.plans.selection import l1_feature_selection
 from tests.comparing import defined_result, pairwise_auc
 
@@ -81,11 +81,11 @@ def test_each_forward_step_adds_the_best_feature(train):
             aucs.append(pairwise_auc(with_constant(held_out, features) @ weights, held_out.label))
         return np.mean(aucs)
 
-    steps = sorted(selection.select_forward(train, FEW, folds=3).collect())
+    steps = sorted(selection.select_forward(train, ALL_FEATURES, folds=3).collect())
     order = [step.feature for step in steps]
-    assert sorted(order) == sorted(FEW) and order[:2] == ["shot_distance", "rebound"]
+    assert sorted(order) == sorted(ALL_FEATURES) and order[:2] == ["shot_distance", "rebound"]
     for taken, step in enumerate(steps):
         best = max(held_out_auc([*order[:taken], candidate]) for candidate in order[taken:])
-        assert step.cv_auc == pytest.approx(best, abs=2e-4)
+        assert step.cv_auc == pytest.approx(best, abs=1e-12)
     peak = max(steps, key=lambda step: step.cv_auc).step
     assert [step.selected for step in steps] == [step.step <= peak for step in steps]

@@ -8,6 +8,7 @@ from rinkline.models.registry import Node, RegisteredModel, load_model, score
 from rinkline.models.shapley import explain
 from rinkline.models.swaps import stored_active_model
 from rinkline.plans import live, serving
+from rinkline.plans.shots import model_matrix, shot_features
 from rinkline.sources.tables import read_table
 from tests.builders import GAME, REGISTRY, at, entry, feed, play, poll, swap, tree_nodes
 from tests.comparing import defined_result, values
@@ -68,6 +69,18 @@ def test_scoring_one_game_with_a_named_model(spark, tables):
     assert values(scored) == [(GAME, 0, "Hôme Owls", pytest.approx(1 / (1 + np.exp(0.02 * 45 - 0.5))), 0, 1)]
 
 
+def test_a_game_with_an_unusual_commonest_type_scores_the_same_alone(spark, tables):
+    unusual = [play("SHOT", x=80.0, secondaryType="Backhand"), play("SHOT", x=80.0)]
+    usual = [play("SHOT", secondaryType="Wrist Shot")] * 2
+    data = tables(game_feeds=[feed(1, unusual), feed(2, usual, GAME + 10**6)], model_registry=REGISTRY)
+    alone = serving.score_shots(spark, data, game_id=GAME, keep=["shot_type", "shooter", "rebound"])
+    assert values(alone, "shot_type", "shooter", "rebound") == [(1.0, "Ash", 0.0), (7.0, "Ash", 1.0)]
+    together = serving.score_shots(spark, data).where(f"game_id = {GAME}")
+    assert values(alone, *together.columns) == values(together)
+    assert values(model_matrix(spark, data, years=[2018]), "shot_type") == [(1.0,), (7.0,)]
+    assert values(shot_features(spark, data, years=[2018]), "shot_type") == [("Backhand",), ("Wrist Shot",)]
+
+
 def test_the_active_model_survives_a_restart_and_a_failed_swap(spark, tables, tmp_path):
     path = str(tmp_path / "active")
     assert stored_active_model(spark, path) == ("boosted-extra", "1.0.0")

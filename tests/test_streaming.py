@@ -4,6 +4,7 @@ from pyspark.errors import StreamingQueryException
 from rinkline.models.registry import load_model
 from rinkline.plans import live
 from rinkline.sources.tables import read_table, stream_table
+from rinkline.streaming import new_shots
 from rinkline.streaming.new_shots import NewShots, fixed_model
 from rinkline.streaming.snapshots import CorrectedShots
 from rinkline.streaming.totals import GameTracker
@@ -57,6 +58,14 @@ def test_late_polls_take_back_shots_and_end_the_game_earlier(spark, tables, tmp_
     assert after(poll(2, [], state="Final")) == [(1, 1, default)]
 
 
+def test_only_polls_that_take_a_game_further_are_moved_and_read_in_full(spark, tables, tmp_path, monkeypatch):
+    polls = [poll(1, [SHOT]), poll(2, [SHOT]), poll(3, [SHOT, GOAL], state="Final"), poll(4, [SHOT] * 3)]
+    moved, distinct_polls = [], new_shots.distinct_polls
+    monkeypatch.setattr(new_shots, "distinct_polls", lambda rows: moved.extend(rows.collect()) or distinct_polls(rows))
+    NewShots(spark, str(tmp_path), fixed_model(None)).update(read_table(spark, tables(feed_polls=polls), "feed_polls"))
+    assert sorted(row.poll_id for row in moved) == [1, 3]
+
+
 @pytest.mark.parametrize(
     ("make_job", "stored_rows"),
     [

@@ -14,8 +14,8 @@ from rinkline.models.reports import read_metrics
 from rinkline.models.sampling import with_folds
 from rinkline.models.store import ModelStore
 from rinkline.models.study import Study
-from rinkline.models.training import Inputs, Recipe
-from rinkline.models.tuning import accuracy, cross_validate, roc_auc
+from rinkline.models.training import Inputs, Recipe, lay_out
+from rinkline.models.tuning import Folds
 from rinkline.operators.features import IS_TEST
 from rinkline.plans import training, tuning
 from rinkline.runtime import concurrently
@@ -139,19 +139,79 @@ def test_baselines_beat_the_random_guess_on_validation_rows(spark, sample_dir):
     assert aucs.keys() == catalogue.BASELINES.keys() and aucs["distance_angle"] > aucs["uniform"]
 
 
-@pytest.mark.parametrize("metric", [roc_auc, accuracy])
+@pytest.mark.parametrize("metric", ["auc", "accuracy"])
 def test_cross_validation_assesses_each_fold_unseen(train, metric):
     features, rows = ["shot_distance", "rebound"], with_folds(train, 3).toPandas()
     expected = []
     for fold, held_out in rows.groupby("fold"):
         chances = logistic_chances(held_out, features, logistic_optimum(rows[rows.fold != fold], features))
         hits = (chances > 0.5) == held_out.label
-        expected.append(pairwise_auc(chances, held_out.label) if metric is roc_auc else hits.mean())
-    search = cross_validate([RandomGuess(), Logistic(), Logistic()], train, features, 3, metric)
+        expected.append(pairwise_auc(chances, held_out.label) if metric == "auc" else hits.mean())
+    candidates = [Recipe(learner, tuple(features)) for learner in (RandomGuess(), Logistic(), Logistic())]
+    search = Folds(train, 3).search(candidates, metric)
     assert search.results[1] == search.results[2] == pytest.approx(expected)
     assert [row[-1] for row in search.rows([()] * 3)] == [False, True, False]
 
 
+def test_trials_fitted_in_tasks_score_like_those_fitted_by_spark(train):
+    learners = [replace(QUICK_BOOSTING, trees=6), LinearBoosting(0.5, 3), catalogue.EARLY_STOPPING]
+    few_values = Recipe(learners[0], ("rebound", "period", "shot_type"))
+    candidates = [few_values, *(Recipe(learner, ("shot_distance", "rebound", "speed")) for learner in learners)]
+    by_spark, in_tasks = (Folds(train, 2, trial_rows=rows).search(candidates, "auc") for rows in (None, 10_000))
+    assert in_tasks.results[0] == pytest.approx(by_spark.results[0], abs=1e-9)
+    assert np.array(in_tasks.folds) == pytest.approx(np.array(by_spark.folds), abs=0.025)
+    assert Folds(train, 2, trial_rows=300).search(candidates[2:3], "auc").means != in_tasks.means[2:3]
+
+
+def test_the_leaf_size_asked_for_is_the_one_used_on_many_rows(spark):
+    columns = ["int(id % 5000 = 0) as label", "double(id % 625 = 0) as a", "double(id % 8 = 0) as b"]
+    rows = lay_out(spark.range(250_000).selectExpr("id as game_id", "0 as event_idx", *columns), 250_000)
+    for learner, leaves in [(Boosting(0.1, 2, trees=1, min_leaf_rows=50), 3), (Boosting(0.1, 2, 1.0, 1, 51), 2)]:
+        assert replace(learner, calibrated=False).fit(rows, ["a", "b"])[-1].totalNumNodes == 2 * leaves - 1
+    assert Forest(min_leaf_rows=20, trees=1).fit(rows, ["a", "b"])[-1].totalNumNodes == 5
+
+
+def test_balanced_tuning_rebalances_each_part_and_judges_on_untouched_folds(spark, sample_dir, sample_matrix, tmp_path):
+    rows = tuning.tune_balanced_boosting(spark, sample_dir, str(tmp_path), folds=2).toPandas()
+    labels = sample_matrix.query("split == 'train'").label
+    assert len(rows) == 18 and (rows.shots.sum(), rows.goals.sum()) == (9 * len(labels), 9 * labels.sum())
+    assert (rows.fit_goals == ((labels == 0).sum() - (rows.shots - rows.goals)) // 5).all()
+    assert (rows.fit_non_goals == rows.fit_goals * 5 // 2).all() and rows.auc.min() > 0.6
+    means = rows.groupby(["learning_rate", "max_depth"])[["accuracy", "is_best"]].mean()
+    assert means.query("is_best > 0").values.tolist() == [[means.accuracy.max(), 1]]
+    assert ModelStore(spark, str(tmp_path)).load("tuned_balanced_boosting")
+
+
+def test_forward_selection_tunes_the_learner_that_chose_the_features(spark, sample_dir, tmp_path):
+    features = ["is_home", "coord_y", "shot_distance"]
+    trials = tuning.forward_select_and_tune(spark, sample_dir, str(tmp_path), features=features).toPandas()
+    chosen = trials.query("chosen").set_index("step").sort_index()
+    assert trials.groupby("step").size().tolist() == [3, 2, 1, 4]
+    assert chosen.score.tolist() == trials.groupby("step").score.max().tolist()
+    assert chosen.candidate[1] == "shot_distance" and list(chosen.features[3]) == chosen.candidate[:3].tolist()
+    assert sorted(trials.query("step == 4").learning_rate) == [0.16, 0.18, 0.2, 0.22]
+    model = ModelStore(spark, str(tmp_path)).load("forward_selected_boosting")
+    assert model.features == tuple(chosen.features[4]) == tuple(chosen.features[chosen.score[:3].idxmax()])
+    assert model.pipeline.stages[1].getStepSize() == chosen.learning_rate[4]
+
+
+def test_each_season_is_backtested_with_the_regular_seasons_before_it(spark, sample_dir, tmp_path):
+    scored = training.backtest_by_season(spark, sample_dir, str(tmp_path), trees=2).toPandas()
+    shots = defined_result("store_feature_table", sample_dir).df().query("season == season and game_type in ('R', 'P')")
+    shots = shots.assign(label=(shots.event_type == "GOAL").astype(int), shot_angle=shots.shot_angle.abs().fillna(0))
+    geometry, seasons = ["shot_distance", "shot_angle"], sorted(set(shots.season))
+    assert sorted(set(scored.season)) == seasons[1:] and seasons[-1] == "2021-2022"
+    for season, tested in scored.merge(shots).groupby("season"):
+        earlier = shots[(shots.season < season) & (shots.game_type == "R")]
+        assert len(tested) == (shots.season == season).sum() and set(tested.train_rows) == {len(earlier)}
+        expected = logistic_chances(tested, geometry, logistic_optimum(earlier, geometry))
+        assert tested.p_logistic.to_numpy() == pytest.approx(expected, rel=1e-7)
+        assert tested.p_boosted.mean() == pytest.approx(earlier.label.mean(), abs=0.03)
+    manifest = ModelStore(spark, str(tmp_path)).manifest()
+    assert manifest.where(f"model_version = '{seasons[2]}'").first().train_seasons == seasons[:2]
+    assert read_metrics(spark, str(tmp_path)).count() == 2 * len(scored.groupby(["season", "game_type"]))
+
+
 def test_searches_publish_their_best_candidate(spark, messy_dir, tmp_path, side_by_side):
     searches = {
         "tuned_boosting": (partial(tuning.boosting_grid_search, steps=1), 21),
@@ -176,7 +236,7 @@ def test_selected_features_stay_with_the_retrained_model(spark, sample_dir, tmp_
 
 def test_experiments_are_assessed_on_validation_rows(spark, sample_dir, sample_matrix):
     experiments = [
-        Experiment("boosting", Recipe(QUICK_BOOSTING), Selection.INFORMATION, tuned_rates=(0.1, 0.5)),
+        Experiment("boosting", Recipe(QUICK_BOOSTING), Selection.INFORMATION, catalogue.variants(QUICK_BOOSTING)),
         Experiment("logistic", Recipe(Logistic(), ("shot_distance", "is_home")), Selection.FORWARD),
     ]
     table = tuning.run_experiment_table(spark, sample_dir, experiments=experiments)
@@ -184,7 +244,22 @@ def test_experiments_are_assessed_on_validation_rows(spark, sample_dir, sample_m
     assert len(tuned.features) == 10 and tuned.tuned and "learning_rate=0.3" not in tuned.settings
     assert "shot_distance" in forward.features and forward.auc > 0.6
     assert tuned.shots == forward.shots == pytest.approx((sample_matrix.split == "train").sum() / 10, rel=0.2)
-    assert len(catalogue.EXPERIMENTS) == 22
+
+
+def test_all_standard_experiments_are_fitted_and_logged(spark, sample_dir, tmp_path):
+    def brief(learner):
+        return replace(learner, max_iterations=5) if isinstance(learner, Network) else replace(learner, trees=2)
+
+    def shortened(experiment):
+        recipe = replace(experiment.recipe, learner=brief(experiment.recipe.learner))
+        return replace(experiment, recipe=recipe, candidates=tuple(map(brief, experiment.candidates)))
+
+    experiments = list(map(shortened, catalogue.EXPERIMENTS))
+    table = tuning.run_experiment_table(spark, sample_dir, str(tmp_path), experiments).toPandas()
+    assert len(table) == ModelStore(spark, str(tmp_path)).manifest().count() == 22
+    assert table.auc.between(0, 1).all() and table.auc.median() > 0.6
+    assert sorted(table.experiment[table.tuned]) == [15, 16]
+    assert sorted(table.experiment[table.rebalanced]) == [7, 11, 14, 16, 18, 19, 21]
 
 
 def row_counts(spark, data_dir):
