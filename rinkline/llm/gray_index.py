@@ -45,7 +45,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, page_rows: int = PAG
     forest of its close pairs, so a dense group yields links in proportion to its members.
     """
     page_count = math.ceil(fingerprints.count() / page_rows)
-    pages = checkpoint(_pages(fingerprints, page_rows))
+    pages = checkpoint(build_pages(fingerprints, page_rows))
     pairs = close_pages(pages, page_count, max_distance)
     for side in ("left", "right"):
         members = pages.select("rotation", F.col("node").alias(side), F.col("members").alias(f"{side}_members"))
@@ -101,7 +101,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, max_distance: int) -
             pending.append((level - 1, a[batch], b[batch]))
 
 
-def _pages(fingerprints: DataFrame, page_rows: int) -> DataFrame:
+def build_pages(fingerprints: DataFrame, page_rows: int) -> DataFrame:
     """One row per `rotation` and page `node`: its pattern, and its at most `page_rows` `members` in Gray order."""
     copies = fingerprints.withColumn("rotation", F.explode(F.lit([LEAD_BITS * turn for turn in range(ROTATIONS)])))
     rotated = derive(copies, code="shiftleft(fingerprint, rotation) | shiftrightunsigned(fingerprint, 64 - rotation)")
