@@ -12,16 +12,24 @@ from rinkline.sources.schemas import TABLES
 
 def defined_result(name, data_dir):
     """The SQL definition's result, as a DuckDB relation."""
+    return sql_result(definition(name), data_dir)
+
+
+def sql_result(sql, data_dir):
     connection = duckdb.connect()
     for table in TABLES:
         path = f"{data_dir}/{table}.parquet"
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-    return connection.sql(definition(name))
+    return connection.sql(sql)
 
 
 def assert_matches_definition(frame, name, data_dir):
-    expected = defined_result(name, data_dir)
+    assert_matches_sql(frame, definition(name), data_dir)
+
+
+def assert_matches_sql(frame, sql, data_dir):
+    expected = sql_result(sql, data_dir)
     assert frame.columns == expected.columns
     assert_same_rows(frame.collect(), expected.fetchall())
 

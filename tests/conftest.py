@@ -14,8 +14,7 @@ from tests.messy import messy_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of short jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Xms4g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.broadcast.blockSize": "256k",
         "spark.sql.shuffle.partitions": "3",
         # Small inputs stay spread over several partitions, as large ones would be.

@@ -56,6 +56,30 @@ def logistic_chances(rows, features, weights):
     return 1 / (1 + np.exp(-rows[list(features)].to_numpy() @ weights[:-1] - weights[-1]))
 
 
+def shortened(experiment):
+    def brief(learner):
+        return replace(learner, max_iterations=5) if isinstance(learner, Network) else replace(learner, trees=2)
+
+    recipe = replace(experiment.recipe, learner=brief(experiment.recipe.learner))
+    return replace(experiment, recipe=recipe, candidates=tuple(map(brief, experiment.candidates)))
+
+
+@pytest.fixture(scope="module")
+def long_runs(spark, sample_dir, tmp_path_factory, side_by_side):
+    folder = tmp_path_factory.mktemp("long")
+    options = {
+        tuning.run_experiment_table: {"experiments": list(map(shortened, catalogue.EXPERIMENTS))},
+        tuning.tune_balanced_boosting: {"folds": 2},
+        tuning.forward_select_and_tune: {"features": ["is_home", "coord_y", "shot_distance"]},
+        training.backtest_by_season: {"trees": 2},
+    }
+
+    def run(job):
+        return job(spark, sample_dir, f"{folder}/{job.__name__}", **options[job]).toPandas(), f"{folder}/{job.__name__}"
+
+    return side_by_side(run, options)
+
+
 @pytest.fixture(scope="module")
 def sample_matrix(sample_dir):
     return defined_result("model_matrix", sample_dir).df().sort_values(KEY)
@@ -171,32 +195,31 @@ def test_the_leaf_size_asked_for_is_the_one_used_on_many_rows(spark):
     assert Forest(min_leaf_rows=20, trees=1).fit(rows, ["a", "b"])[-1].totalNumNodes == 5
 
 
-def test_balanced_tuning_rebalances_each_part_and_judges_on_untouched_folds(spark, sample_dir, sample_matrix, tmp_path):
-    rows = tuning.tune_balanced_boosting(spark, sample_dir, str(tmp_path), folds=2).toPandas()
+def test_balanced_tuning_rebalances_each_part_and_judges_on_untouched_folds(spark, long_runs, sample_matrix):
+    rows, path = long_runs[tuning.tune_balanced_boosting].result()
     labels = sample_matrix.query("split == 'train'").label
     assert len(rows) == 18 and (rows.shots.sum(), rows.goals.sum()) == (9 * len(labels), 9 * labels.sum())
     assert (rows.fit_goals == ((labels == 0).sum() - (rows.shots - rows.goals)) // 5).all()
     assert (rows.fit_non_goals == rows.fit_goals * 5 // 2).all() and rows.auc.min() > 0.6
     means = rows.groupby(["learning_rate", "max_depth"])[["accuracy", "is_best"]].mean()
     assert means.query("is_best > 0").values.tolist() == [[means.accuracy.max(), 1]]
-    assert ModelStore(spark, str(tmp_path)).load("tuned_balanced_boosting")
+    assert ModelStore(spark, path).load("tuned_balanced_boosting")
 
 
-def test_forward_selection_tunes_the_learner_that_chose_the_features(spark, sample_dir, tmp_path):
-    features = ["is_home", "coord_y", "shot_distance"]
-    trials = tuning.forward_select_and_tune(spark, sample_dir, str(tmp_path), features=features).toPandas()
+def test_forward_selection_tunes_the_learner_that_chose_the_features(spark, long_runs):
+    trials, path = long_runs[tuning.forward_select_and_tune].result()
     chosen = trials.query("chosen").set_index("step").sort_index()
     assert trials.groupby("step").size().tolist() == [3, 2, 1, 4]
     assert chosen.score.tolist() == trials.groupby("step").score.max().tolist()
     assert chosen.candidate[1] == "shot_distance" and list(chosen.features[3]) == chosen.candidate[:3].tolist()
     assert sorted(trials.query("step == 4").learning_rate) == [0.16, 0.18, 0.2, 0.22]
-    model = ModelStore(spark, str(tmp_path)).load("forward_selected_boosting")
+    model = ModelStore(spark, path).load("forward_selected_boosting")
     assert model.features == tuple(chosen.features[4]) == tuple(chosen.features[chosen.score[:3].idxmax()])
     assert model.pipeline.stages[1].getStepSize() == chosen.learning_rate[4]
 
 
-def test_each_season_is_backtested_with_the_regular_seasons_before_it(spark, sample_dir, tmp_path):
-    scored = training.backtest_by_season(spark, sample_dir, str(tmp_path), trees=2).toPandas()
+def test_each_season_is_backtested_with_the_regular_seasons_before_it(spark, long_runs, sample_dir):
+    scored, path = long_runs[training.backtest_by_season].result()
     shots = defined_result("store_feature_table", sample_dir).df().query("season == season and game_type in ('R', 'P')")
     shots = shots.assign(label=(shots.event_type == "GOAL").astype(int), shot_angle=shots.shot_angle.abs().fillna(0))
     geometry, seasons = ["shot_distance", "shot_angle"], sorted(set(shots.season))
@@ -207,9 +230,16 @@ def test_each_season_is_backtested_with_the_regular_seasons_before_it(spark, sam
         expected = logistic_chances(tested, geometry, logistic_optimum(earlier, geometry))
         assert tested.p_logistic.to_numpy() == pytest.approx(expected, rel=1e-7)
         assert tested.p_boosted.mean() == pytest.approx(earlier.label.mean(), abs=0.03)
-    manifest = ModelStore(spark, str(tmp_path)).manifest()
+    manifest = ModelStore(spark, path).manifest()
     assert manifest.where(f"model_version = '{seasons[2]}'").first().train_seasons == seasons[:2]
-    assert read_metrics(spark, str(tmp_path)).count() == 2 * len(scored.groupby(["season", "game_type"]))
+    assert read_metrics(spark, path).count() == 2 * len(scored.groupby(["season", "game_type"]))
+
+
+def test_validation_curves_surround_each_default(spark, sample_dir):
+    curves = tuning.boosting_validation_curves(spark, sample_dir, folds=2)
+    assert values(curves.where("is_default"), "trees") == [(15,), (40,), (100,)]
+    slow = dict(values(curves.where("model_name = 'slow'"), "trees", "mean_auc"))
+    assert list(slow) == [12, 25, 50, 100, 200] and 0.6 < slow[12] < slow[100]
 
 
 def test_searches_publish_their_best_candidate(spark, messy_dir, tmp_path, side_by_side):
@@ -246,17 +276,9 @@ def test_experiments_are_assessed_on_validation_rows(spark, sample_dir, sample_m
     assert tuned.shots == forward.shots == pytest.approx((sample_matrix.split == "train").sum() / 10, rel=0.2)
 
 
-def test_all_standard_experiments_are_fitted_and_logged(spark, sample_dir, tmp_path):
-    def brief(learner):
-        return replace(learner, max_iterations=5) if isinstance(learner, Network) else replace(learner, trees=2)
-
-    def shortened(experiment):
-        recipe = replace(experiment.recipe, learner=brief(experiment.recipe.learner))
-        return replace(experiment, recipe=recipe, candidates=tuple(map(brief, experiment.candidates)))
-
-    experiments = list(map(shortened, catalogue.EXPERIMENTS))
-    table = tuning.run_experiment_table(spark, sample_dir, str(tmp_path), experiments).toPandas()
-    assert len(table) == ModelStore(spark, str(tmp_path)).manifest().count() == 22
+def test_all_standard_experiments_are_fitted_and_logged(spark, long_runs):
+    table, path = long_runs[tuning.run_experiment_table].result()
+    assert len(table) == ModelStore(spark, path).manifest().count() == 22
     assert table.auc.between(0, 1).all() and table.auc.median() > 0.6
     assert sorted(table.experiment[table.tuned]) == [15, 16]
     assert sorted(table.experiment[table.rebalanced]) == [7, 11, 14, 16, 18, 19, 21]
