@@ -17,7 +17,7 @@ from rinkline.llm.page_lines import CONTAINERS, Element, Line, read_page
 
 WINDOW_LINES = 3
 SURGE_CHARS = 60
-# A line with less than this share of its text outside links counts as links alone.
+# Outside an article, a line with less than this share of unlinked text counts as links alone.
 MIN_UNLINKED_SHARE = 1 / 3
 # The stretch under the headline wins against others of up to this many times its length.
 HEADLINE_WEIGHT = 5
@@ -53,9 +53,10 @@ def main_text(html: str) -> str:
     if not (surging := stretches(lengths)):
         return ""
     part = rows[_heaviest(surging, rows).start].part
-    candidates = surging if part.parent is None else stretches(lengths, surge=1)
-    own = [each for each in candidates if _continues(part, rows[each.start].part)]
-    kept = [row for row in rows[own[0].start : own[-1].stop] if row.length]
+    runs = stretches(lengths, surge=1)
+    own = [run for run in (runs if part.parent else surging) if _continues(part, rows[run.start].part)]
+    within = (rows[at] for run in runs if own[0].start <= run.start < own[-1].stop for at in run)
+    kept = [row for row in within if row.length or part.tag == "article"]
     above = next((row for row in reversed(rows[: own[0].start]) if row.text), Row())
     untitled = above.is_headline and not any(row.is_headline for row in kept)
     return "\n".join(row.text for row in ([above, *kept] if untitled else kept))
@@ -110,11 +111,10 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
 
 
 def _length(line: Line, part: Element) -> int:
-    """What a line adds to the distribution. Links count only within an article, and a headline is a surge."""
-    length = len(line.text) if part.tag == "article" else line.length
-    if length < MIN_UNLINKED_SHARE * len(line.text):
+    """What a line adds to the distribution. A headline is a surge, unless it is a link outside an article: a logo."""
+    if part.tag != "article" and line.length < MIN_UNLINKED_SHARE * len(line.text):
         return 0
-    return max(length, SURGE_CHARS) if line.block.tag == "h1" else length
+    return max(line.length, SURGE_CHARS) if line.block.tag == "h1" else line.length
 
 
 def _heaviest(surging: Sequence[range], rows: Sequence[Row]) -> range:

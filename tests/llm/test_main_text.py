@@ -32,6 +32,8 @@ LAYOUTS = {
         {f'<div class="e"><b>Someone</b><p>{REMARK}</p></div>' * 4}</div><div class="f">{NOTICE}</div>""",
     "headline above the body": f"<div><h1>{TITLE}</h1><div>{BODY}</div></div><div>{LINKS}{NOTICE}</div>",
     "links inside the body": f"<div><h1>{TITLE}</h1><p>{FIRST}</p>{LINKS}<p>{SHORT}</p><p>{LAST}</p></div>{NOTICE}",
+    "links inside the article": f"""<article><h1><a href="/">{TITLE}</a></h1><p>{FIRST}</p>
+        <p><a href="/">{SHORT}</a></p><p>{LAST}</p>{LINKS}</article>""",
     "sections": f"""<div><h1>{TITLE}</h1><section><p>{FIRST}</p></section>
         <section><h2>{SHORT}</h2><p>{LAST}</p></section></div><div>{NOTICE}</div>""",
     "table layout": f"""<TABLE><TR><TD>{LINKS}<TD><B>{TITLE}</B><BR>{FIRST}<BR><BR>{SHORT}<BR>{LAST}
