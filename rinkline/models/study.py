@@ -1,5 +1,6 @@
 """A study: training rows, the rows to assess on, and the folder where models and results go."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
@@ -12,7 +13,7 @@ from rinkline.models.reports import new_run, write_report
 from rinkline.models.sampling import ClassCounts, count_classes, is_held_out
 from rinkline.models.selection import Trial, best_subset, forward_trials, mutual_information, selected_features
 from rinkline.models.store import FIRST_VERSION, ModelStore, Origin
-from rinkline.models.training import Recipe, fit_recipes, predict_with_each
+from rinkline.models.training import Recipe, TrainedModel, fit_recipes, predict_with_each
 from rinkline.models.tuning import TRIAL_ROWS, Folds, Search
 from rinkline.operators.evaluation import headline_metrics, score_ladder
 from rinkline.runtime import concurrently, local_table
@@ -81,12 +82,15 @@ class Study:
         self.store.publish(fit_recipes(recipes, self.train), sum(self.counts), self.version, self.origin)
 
     def evaluate(self, recipes: Mapping[str, Recipe]) -> Outcome:
-        """`publish`, and write the models' predictions, curves and metrics. No rows unless both labels occur."""
+        """Fit the recipes and `record` the models. No rows unless both labels occur."""
+        return self.record(fit_recipes(recipes, self.train) if self.can_fill() else {})
+
+    def record(self, models: Mapping[str, TrainedModel]) -> Outcome:
+        """Store the models, and write their predictions, curves and metrics."""
         spark = self.train.sparkSession
-        if not (recipes and self.can_fill()):
+        if not models:
             nothing = local_table(spark, [], _PREDICTIONS)
             return Outcome(nothing, headline_metrics(score_ladder(nothing, _REPORTED_BY), _REPORTED_BY))
-        models = fit_recipes(recipes, self.train)
 
         def report() -> Outcome:
             scored = derive(predict_with_each(models, self.test), model_version=literal(self.version))
@@ -96,6 +100,21 @@ class Study:
         save = partial(self.store.publish, models, sum(self.counts), self.version, self.origin)
         return concurrently(spark, [report, save])[0]
 
+    def conduct(
+        self, experiments: Mapping[str, Experiment], trial_rows: int | None = TRIAL_ROWS
+    ) -> tuple[dict[str, Recipe], Outcome]:
+        """`settle` and `evaluate` the experiments. Those with nothing to settle are fitted while the others search."""
+
+        def fitted(names: Sequence[str]) -> tuple[dict[str, Recipe], dict[str, TrainedModel]]:
+            recipes = {name: self.settle(experiments[name], trial_rows).recipe for name in names}
+            return recipes, fit_recipes(recipes, self.train)
+
+        fixed = [name for name, each in experiments.items() if each.selection is Selection.NONE and not each.candidates]
+        groups = [fixed, *([name] for name in experiments if name not in fixed)]
+        results = concurrently(self.train.sparkSession, [partial(fitted, names) for names in groups])
+        recipes, models = zip(*results, strict=True)
+        return dict(ChainMap(*recipes)), self.record(dict(ChainMap(*models)))
+
     def settle(self, experiment: Experiment, trial_rows: int | None = TRIAL_ROWS) -> Settled:
         """Select the experiment's features by AUC and tune it by accuracy, with its own learner and rebalancing."""
         recipe, trials, search = experiment.recipe, [], None
