@@ -27,6 +27,7 @@ TEMPLATES = {
     "word": (-3, -2, -1, 0, 1, 2),
     "sized_shape": (-2, -1, 0, 1, 2),
     "shape": (0,),
+    "sized_prefix": (0,),
     "shape_run": (-1, 0, 1),
     "sized_shape_run": (-1, 0, 1),
     "word_pair": (-1,),
@@ -35,6 +36,7 @@ REACH = 3
 LATIN_LOWER_CASE_BIT = 0x20
 MIN_OCCURRENCES = 3
 LONGEST_SIZE = 24
+PREFIX_CHARS = 4
 BATCH_BYTES = 3 * MEGABYTE
 
 
@@ -64,11 +66,13 @@ class Tokens:
         # Attributes are laid out with blanks around every line, so that no token sees into another line.
         self.slots = np.arange(len(self.starts)) + REACH * np.repeat(np.arange(len(line_lengths)) + 1, line_lengths)
         shape = word_shapes(points, classes, self.starts, self.ends) << 1 | (classes[self.starts - 1] == SPACE)
-        sized = self._laid_out(shape << 8 | np.minimum(self.ends - self.starts, LONGEST_SIZE).astype(np.uint64))
-        word = self._laid_out(span_hashes(points | LATIN_LOWER_CASE_BIT, self.starts, self.ends))
-        shape = self._laid_out(shape)
+        sizes = np.minimum(self.ends - self.starts, LONGEST_SIZE).astype(np.uint64)
+        sized, shape = self._laid_out(shape << 8 | sizes), self._laid_out(shape)
+        both_ends = np.stack([self.ends, np.minimum(self.ends, self.starts + PREFIX_CHARS)])
+        word, prefix = map(self._laid_out, span_hashes(points | LATIN_LOWER_CASE_BIT, self.starts, both_ends))
         self.attributes = {
             "word": word,
+            "sized_prefix": prefix + (sized & 0xFF),
             "sized_shape": sized,
             "shape": shape,
             "shape_run": mixed(np.roll(shape, 1), shape, np.roll(shape, -1)),
