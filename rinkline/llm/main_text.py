@@ -5,6 +5,7 @@ begins. The text lengths are summed over a sliding window of lines. Body text be
 ends where it dives to nothing; menus and link lists never surge, because link text counts for nothing.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,8 +20,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 60
 # Outside an article, a line with less than this share of unlinked text counts as links alone.
 MIN_UNLINKED_SHARE = 1 / 3
-# The stretch under the headline wins against others of up to this many times its length.
-HEADLINE_WEIGHT = 5
+# A stretch under a headline, or the first article element, wins against others of up to this many times its length.
+FAVOUR = 5
 
 
 class Row(NamedTuple):
@@ -118,17 +119,20 @@ def _length(line: Line, part: Element) -> int:
 
 
 def _heaviest(surging: Sequence[range], rows: Sequence[Row]) -> range:
-    """Article elements with a headline come first, then length decides, then the order on the page."""
-    headline = next((number for number, row in enumerate(rows) if row.is_headline), len(rows))
-    under_headline = next((each for each in surging if each[-1] > headline), None)
-
-    def weight(stretch: range) -> tuple[bool, int]:
-        held = rows[stretch.start : stretch.stop]
-        is_titled_article = held[0].part.tag == "article" and any(row.is_headline for row in held)
-        factor = HEADLINE_WEIGHT if stretch is under_headline else 1
-        return is_titled_article, factor * sum(row.length for row in held)
-
-    return max(surging, key=weight)
+    """Article elements with a headline come first, then the body's length decides, then the order on the page."""
+    lasts = [stretch[-1] for stretch in surging]
+    favoured = {bisect_right(lasts, number) for number, row in enumerate(rows) if row.is_headline}
+    articles = [rows[stretch.start].part.tag == "article" for stretch in surging]
+    if any(articles):
+        favoured.add(articles.index(True))
+
+    def weight(index: int) -> tuple[bool, int]:
+        held = [rows[at] for at in surging[index]]
+        body = sum(row.length for row in held if not row.is_headline)
+        is_titled_article = articles[index] and any(row.is_headline for row in held)
+        return is_titled_article, body * (FAVOUR if index in favoured else 1)
+
+    return surging[max(range(len(surging)), key=weight)]
 
 
 def _continues(part: Element, other: Element) -> bool:

@@ -30,6 +30,9 @@ LAYOUTS = {
     "meaningless class names": f"""<div class="a">{LINKS}</div><div class="b"><p>{NOTICE}</p></div>
         <div class="c"><h1>{TITLE}</h1>{BODY}</div><div class="d"><h3>Replies</h3>
         {f'<div class="e"><b>Someone</b><p>{REMARK}</p></div>' * 4}</div><div class="f">{NOTICE}</div>""",
+    "site name as a headline": f"""<div><h1>Site</h1><p>{NOTICE}</p></div><div><h1>{TITLE}</h1>{BODY}</div>
+        <div><p>{REMARK}</p><p>{REMARK}</p></div>""",
+    "article without a headline": f"<article><h2>{TITLE}</h2>{BODY}</article><article>{REMARK}</article>",
     "headline above the body": f"<div><h1>{TITLE}</h1><div>{BODY}</div></div><div>{LINKS}{NOTICE}</div>",
     "links inside the body": f"<div><h1>{TITLE}</h1><p>{FIRST}</p>{LINKS}<p>{SHORT}</p><p>{LAST}</p></div>{NOTICE}",
     "links inside the article": f"""<article><h1><a href="/">{TITLE}</a></h1><p>{FIRST}</p>
