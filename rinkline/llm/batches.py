@@ -31,6 +31,7 @@ def annotate(
     @F.arrow_udf(struct)
     def described(texts: pa.Array) -> pa.Array:
         batches = [pa.record_batch(dict(describe(batch)), fields) for batch in bounded_batches(texts, batch_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([batch.to_struct_array() for batch in batches], pa.struct(fields)).combine_chunks()
 
     readable = F.make_valid_utf8(F.coalesce(column(text), F.lit("")))

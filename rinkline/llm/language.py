@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.5
 EM_PASSES = 4
 PSEUDO_COUNT = 0.01
+BATCH_BYTES = 4 * MEGABYTE
 LATTICE_BYTES = 2**16
 LONGEST_RUN = 256
 
@@ -54,8 +55,8 @@ class Lattice:
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         data, offsets = utf8_bytes(words)
-        word_at = np.repeat(np.arange(len(words)), np.diff(offsets))
-        starts = ends = np.arange(len(data))
+        word_at = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        starts = ends = np.arange(len(data), dtype=np.int32)
         nodes, arcs = np.zeros(len(data), np.int64), []
         while len(starts):
             nodes, ends = trie.edges.get_indexer(nodes * 256 + data[ends]) + 1, ends + 1
@@ -145,11 +146,13 @@ def fit_language_model(
 
 def estimate_pieces(trie: PieceTrie, texts: pa.Array, passes: int = EM_PASSES) -> np.ndarray:
     """The log-probability of each piece in the language of `texts`."""
-    words = Words.of(texts).letters_only()
-    runs, run_counts = spaced_runs(words.distinct)
+    parts = (Words.of(batch).letters_only() for batch in bounded_batches(texts, MEGABYTE))
+    counted = pa.concat_tables(pa.table({"word": part.distinct, "uses": np.bincount(part.codes)}) for part in parts)
+    words = counted.group_by("word", use_threads=False).aggregate([("uses", "sum")])
+    runs, run_counts = spaced_runs(words["word"].combine_chunks())
     lattices = [Lattice(trie, batch) for batch in bounded_batches(runs, LATTICE_BYTES)]
     lattice_ends = np.cumsum([len(each.last_cuts) for each in lattices], dtype=int)
-    frequencies = np.split(np.repeat(np.bincount(words.codes), run_counts), lattice_ends)
+    frequencies = np.split(np.repeat(words["uses_sum"].to_numpy(), run_counts), lattice_ends)
     log_probs = np.full(trie.size, -np.log(trie.size))
     for _ in range(passes):
         uses = np.full(trie.size, PSEUDO_COUNT)
@@ -173,7 +176,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     letter and all texts under a model that learned nothing get 'und' and 0. Ties go to the first language by
     name. Every row, repeated or not, gives one row; input columns with these two names are replaced.
     """
-    return annotate(docs, text, "lang_pred string, score double", model.predict, 8 * MEGABYTE)
+    return annotate(docs, text, "lang_pred string, score double", model.predict, BATCH_BYTES)
 
 
 def keep_identified(
@@ -191,4 +194,4 @@ def keep_identified(
         predicted = model.predict(texts)
         return {accepted: (predicted["lang_pred"] != UNDETERMINED) & (predicted["score"] >= min_score)}
 
-    return annotate(docs, text, f"{accepted} boolean", judge, 8 * MEGABYTE).where(F.col(accepted)).drop(accepted)
+    return annotate(docs, text, f"{accepted} boolean", judge, BATCH_BYTES).where(F.col(accepted)).drop(accepted)

@@ -85,7 +85,7 @@ def pack_documents(
         (column(cluster) if cluster else F.xxhash64(column(text))).alias("cluster"),
     )
     measured = annotate(
-        described, "text", "length long", lambda texts: {"length": count_tokens(texts, encoding)}, 16 * MEGABYTE
+        described, "text", "length long", lambda texts: {"length": count_tokens(texts, encoding)}, 4 * MEGABYTE
     )
     return pack_lengths(measured, capacity, pool_pieces)
 

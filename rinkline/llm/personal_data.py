@@ -9,10 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import Columns, annotate, column, unused_name
+from rinkline.llm.batches import MEGABYTE, Columns, annotate, column, unused_name
 from rinkline.llm.personal_data_examples import starter_examples
 from rinkline.llm.span_tagger import Span, SpanTagger
 
+BATCH_BYTES = 8 * MEGABYTE
 MAX_TRAINING_CHARS = 2_000_000
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, learned: boolean>>"
 
@@ -74,7 +75,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text")
     as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or not, gives one row; an input
     column `spans` is replaced.
     """
-    return annotate(docs, text, f"spans {SPANS_TYPE}", lambda texts: {"spans": _all_spans(texts, tagger)})
+    return annotate(docs, text, f"spans {SPANS_TYPE}", lambda texts: {"spans": _all_spans(texts, tagger)}, BATCH_BYTES)
 
 
 def redact_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
@@ -88,7 +89,7 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text"
         found = zip(texts, _all_spans(texts, tagger), strict=True)
         return {redacted: [_masked(each.as_py(), spans) if spans else None for each, spans in found]}
 
-    changed = annotate(docs, text, f"{redacted} string", redact)
+    changed = annotate(docs, text, f"{redacted} string", redact, BATCH_BYTES)
     return changed.withColumn(text, F.coalesce(redacted, column(text))).drop(redacted)
 
 

@@ -37,7 +37,6 @@ LATIN_LOWER_CASE_BIT = 0x20
 MIN_OCCURRENCES = 3
 LONGEST_SIZE = 24
 PREFIX_CHARS = 4
-BATCH_BYTES = 3 * MEGABYTE
 
 
 class Span(NamedTuple):
@@ -128,7 +127,7 @@ class SpanTagger:
         origins = np.cumsum(sizes) - sizes
         origins -= origins[np.cumsum(line_counts) - line_counts][owners]
         spans, done = [[] for _ in range(len(texts))], 0
-        for batch in bounded_batches(lines, BATCH_BYTES):
+        for batch in bounded_batches(lines, MEGABYTE):
             for line, kind, start, end in self._decoded(batch).tolist():
                 origin = int(origins[done + line])
                 spans[owners[done + line]].append(Span(self.kinds[kind], origin + start, origin + end))
