@@ -1,32 +1,37 @@
 """Strict parsing of JSON objects."""
 
+import secrets
+
 from rinkline.functions.sql import literal
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'fault')"""
+# Drawn anew in every process and never stored, so no text can bring its own copy.
+_SEAL = secrets.token_hex(16)
 
 
 def parse_object(text: str, schema: str) -> str:
     """A generator of exactly one row: `well_formed`, and the `document` read with the struct type `schema`.
 
     `from_json` alone accepts trailing text, and reports a field of the wrong type as it does broken
-    syntax. So the text is parsed in a list between two seals, which only one whole value leaves intact:
-    a seal is the text's own hash, so no text can bring its own. The few texts that fail get a second look
-    without types. Being a generator keeps the optimizer from copying the parse into every filter on its result.
+    syntax. So the text is parsed in a list between two seals, which only one whole value leaves intact,
+    and the few texts that fail get a second look without types. Being a generator keeps the optimizer
+    from copying the parse into every filter on its result.
     """
     untyped = f"exists({_parsed_envelope(text, 'struct<>')}, untyped -> {_intact('untyped')})"
-    verdict = f"named_struct('well_formed', {_intact('typed')} or {untyped}, 'document', get(typed.content, 1))"
-    parsed = f"transform({_parsed_envelope(text, schema)}, typed -> {verdict})"
-    return f"inline(flatten(transform(array(md5({text})), seal -> {parsed})))"
+    return f"""inline(transform({_parsed_envelope(text, schema)}, typed -> named_struct(
+        'well_formed', {_intact("typed")} or {untyped},
+        'document', get(typed.content, 1))))"""
 
 
 def _parsed_envelope(text: str, schema: str) -> str:
-    envelope = f"""concat('{{"content":[{{"_seal":"', seal, '"}},', {text}, ',{{"_seal":"', seal, '"}}]}}')"""
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    envelope = f"""concat('{{"content":[{seal},', {text}, ',{seal}]}}')"""
     members = ", ".join(filter(None, [schema.strip().removeprefix("struct<").removesuffix(">"), "_seal: string"]))
     fields = literal(f"content array<struct<{members}>>, fault string")
     return f"array(from_json({envelope}, {fields}, {_STRICT}))"
 
 
 def _intact(envelope: str) -> str:
-    return f"""(({envelope}.fault is null and size({envelope}.content) = 3 and get({envelope}.content, 1) is not null
-        and get({envelope}.content, 0)._seal = seal and get({envelope}.content, 2)._seal = seal) is true)"""
+    return f"""(({envelope}.fault is null and get({envelope}.content, 1) is not null and size({envelope}.content) = 3
+        and get({envelope}.content, 0)._seal = '{_SEAL}' and get({envelope}.content, 2)._seal = '{_SEAL}') is true)"""
