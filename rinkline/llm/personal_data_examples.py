@@ -1,6 +1,6 @@
 """The labelled table that the default personal-data tagger learns from. Every value in it is made up.
 
-In a layout, # is a digit, ^ a capital or digit, ~ a hexadecimal digit, ? any letter or digit, {w} a word and
+In a layout, # is a digit, & a capital, ^ either, ~ a hexadecimal digit, ? any letter or digit, {w} a word and
 {W} a capitalised word. The part between < and > is the personal data; without them, all of it is.
 """
 
@@ -30,7 +30,7 @@ LAYOUTS = {
     "secret": (
         'token = "<' + "~" * 40 + '>"', 'api_key = "<' + "?" * 32 + '>"', "secret: <" + "?" * 24 + ">",
         "password=<" + "~" * 18 + ">", "password: <{W}##?#>", "password=<" + "?" * 9 + "#>", "AKIA" + "^" * 16,
-        "AKIA" + "^" * 16, "Bearer <" + "?" * 36 + ">",
+        "AKIA" + "&" * 16, "Bearer <" + "?" * 36 + ">",
     ),
     "name": (
         "Mr. <{W} {W}>", "Mrs. <{W} {W}>", "Ms. <{W}>", "Dr. <{W} {W}>", "Prof. <{W} {W}>", "my name is <{W} {W}>",
@@ -80,6 +80,7 @@ def _example(draw: random.Random) -> Example:
 def _filled(layout: str, draw: random.Random) -> str:
     alphabets = {
         "#": string.digits,
+        "&": string.ascii_uppercase,
         "^": string.ascii_uppercase + "234567",
         "~": string.digits + "abcdef",
         "?": string.ascii_letters + string.digits,
@@ -90,7 +91,7 @@ def _filled(layout: str, draw: random.Random) -> str:
             return draw.choice(alphabets[slot[0]])
         return _word(draw).capitalize() if slot[0] == "{W}" else _word(draw)
 
-    return re.sub(r"[#^~?]|\{[wW]\}", fill, layout)
+    return re.sub(r"[#&^~?]|\{[wW]\}", fill, layout)
 
 
 def _word(draw: random.Random) -> str:
