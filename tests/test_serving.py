@@ -81,6 +81,16 @@ def test_a_game_with_an_unusual_commonest_type_scores_the_same_alone(spark, tabl
     assert values(shot_features(spark, data, years=[2018]), "shot_type") == [("Backhand",), ("Wrist Shot",)]
 
 
+def test_polled_shots_take_the_shot_type_stored_with_the_model(spark, tables):
+    archived = [play(kind, secondaryType="Wrist Shot") for kind in ("SHOT", "GOAL", "SHOT")]
+    polls = [poll(1, []), poll(2, [play("SHOT", secondaryType="Backhand"), play("GOAL")]), poll(3, archived, GAME + 1)]
+    options = {"model_names": ["logistic"], "keep": ["shot_type"], "game_id": GAME}
+    data = tables(game_feeds=[feed(1, archived)], feed_polls=polls)
+    scored = serving.score_with_stored_models(spark, data, **options)
+    assert values(scored, "poll_id", "shot_type", "label") == [(2, 1.0, 0), (2, 7.0, 1)]
+    assert serving.score_with_stored_models(spark, tables(feed_polls=polls)).collect() == []
+
+
 def test_the_active_model_survives_a_restart_and_a_failed_swap(spark, tables, tmp_path):
     path = str(tmp_path / "active")
     assert stored_active_model(spark, path) == ("boosted-extra", "1.0.0")
