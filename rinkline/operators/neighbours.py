@@ -61,6 +61,9 @@ def nearest_neighbours(
 
     visits = derive(residents.groupBy("cell").applyInArrow(visits_to_root, residents.schema), gap="0D")
     for boxes in levels:
+        if boxes.count() > BROADCAST_CELLS:
+            # A salted lookup reads its rows twice, which would double the work with every level.
+            visits = checkpoint(visits)
         visits = _descend(visits, boxes, len(coordinates), probes)
     queue = _queue_by_task(residents, checkpoint(visits))
     pairs = queue.selectExpr("id", "id as neighbour", "radius as distance")
