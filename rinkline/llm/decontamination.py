@@ -17,10 +17,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.llm.batches import Columns, annotate, column, other_columns, unused_name
+from rinkline.functions.sql import identifier
+from rinkline.llm.batches import Columns, annotate, column, unused_name
 from rinkline.llm.words import DIGIT, LOWER, UPPER, character_classes, code_points, ranges
 from rinkline.operators.ordering import running_totals
 from rinkline.runtime import BROADCAST_ROWS, checkpoint
@@ -32,7 +33,7 @@ SECTION_PIECES = 3
 WORD_BITS = 64
 HITS_AT_ONCE = 2**13
 
-_MATCHES = "matches array<struct<item_id: long, edits: int>>"
+_MATCHES_TYPE = "array<struct<item_id: long, edits: int>>"
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -56,23 +57,21 @@ def flag_contaminated(
     and are ignored; an item id that occurs twice is listed once. Every row of `docs`, with or without an id,
     gives one row, and an input column named `output` is replaced.
 
-    The benchmark goes to the executors in blocks of `block_chars` characters, with one scan of `docs` for each.
+    The benchmark goes to the executors in blocks of `block_chars` characters. The first is searched where the rows
+    lie, without a shuffle. Each further one takes a scan of its own, whose hits are joined back to the rows.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1.")
-    key = unused_name(docs, f"{output}_key")
-    row_key = F.struct(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("hash")).alias(key)
-    keyed = docs.select(row_key, column(text).alias("text"))
-    scans = [
-        annotate(keyed, "text", _MATCHES, PieceIndex(block, error_rate, min_item_chars).search)
-        for block in _benchmark_blocks(benchmark, block_chars)
-    ]
-    hits = reduce(DataFrame.union, scans).select(key, F.inline("matches"))
-    closest = hits.groupBy(key, "item_id").agg(F.min("edits").alias("edits"))
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "edits")))
-    found = checkpoint(closest.groupBy(key).agg(listed.alias(output)))
-    joined = docs.select(*other_columns(docs, [output]), row_key).join(_hinted(found, output), key, "left")
-    return joined.drop(key).withColumn(output, F.coalesce(output, F.array()))
+    key, further = unused_name(docs, f"{output}_key"), unused_name(docs, f"{output}_further")
+    keyed = docs.withColumn(key, F.struct(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("hash")))
+    indexes = (PieceIndex(block, error_rate, min_item_chars) for block in _benchmark_blocks(benchmark, block_chars))
+    scans = (_searched(keyed, index, text, output) for index in indexes)
+    flagged = next(scans)
+    if hits := [checkpoint(scan.select(key, F.inline(column(output)))) for scan in scans]:
+        flagged = flagged.join(_listed(reduce(DataFrame.union, hits), key, further), key, "left")
+        flagged = flagged.withColumn(output, F.concat(column(output), F.coalesce(further, F.array())))
+    ordered = flagged.drop(key, further).withColumn(output, F.sort_array(column(output)))
+    return ordered.withColumn(output, _first_of_each_item(column(output)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -207,12 +206,23 @@ def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Tab
             yield members
 
 
-def _hinted(found: DataFrame, matches: str) -> DataFrame:
-    """Broadcast the lists of matches only if there are few matches in all."""
+def _searched(docs: DataFrame, index: PieceIndex, text: str, output: str) -> DataFrame:
+    schema = f"{identifier(output)} {_MATCHES_TYPE}"
+    return annotate(docs, text, schema, lambda texts: {output: index.search(texts)["matches"]})
+
+
+def _listed(hits: DataFrame, key: str, matches: str) -> DataFrame:
+    """The list of `matches` of each `key`, marked for broadcast only if there are few in all."""
+    closest = hits.groupBy(key, "item_id").agg(F.min("edits").alias("edits"))
+    found = checkpoint(closest.groupBy(key).agg(F.collect_list(F.struct("item_id", "edits")).alias(matches)))
     total = found.agg(F.sum(F.size(matches))).first()[0] or 0
     return F.broadcast(found) if total <= BROADCAST_ROWS else found
 
 
+def _first_of_each_item(matches: Column) -> Column:
+    return F.filter(matches, lambda match, at: (at == 0) | ~match.item_id.eqNullSafe(F.get(matches, at - 1).item_id))
+
+
 def _merged(windows: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join the overlapping ones among ascending windows of equal length."""
     merged = []
