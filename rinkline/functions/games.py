@@ -11,11 +11,26 @@ TYPE_CODES = {"R": 2, "P": 3}
 # What boards show for a feed's state; any other state is a game in progress.
 STATUS_LABELS = {"Final": "FINAL", "Preview": "Preview"}
 
+# Each of the first so many circuits adds one range to a scan's filter.
+RANGED_CIRCUITS = 64
+
 
 def id_year(game_id: str) -> str:
     return f"cast({game_id} div 1000000 % 10000 as int)"
 
 
+def in_id_ranges(game_id: str, first_year: int, last_year: int) -> str:
+    """A test that every id of these years passes, made of comparisons by which a Parquet scan skips row groups.
+
+    Ids beyond the `RANGED_CIRCUITS` all pass, so `id_year` still has the last word.
+    """
+    ranges = [
+        f"{game_id} between {base + first_year * 10**6} and {base + (last_year + 1) * 10**6 - 1}"
+        for base in range(0, RANGED_CIRCUITS * 10**10, 10**10)
+    ]
+    return " or ".join([*ranges, f"{game_id} >= {RANGED_CIRCUITS * 10**10}"])
+
+
 def id_type_code(game_id: str) -> str:
     return f"cast({game_id} div 10000 % 100 as int)"
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkline.functions.games import TYPE_CODES, id_type_code, id_year
+from rinkline.functions.games import TYPE_CODES, id_type_code, id_year, in_id_ranges
 from rinkline.sources.schemas import TABLES
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -31,9 +31,11 @@ def select_games(
 ) -> DataFrame:
     """Keep the feeds or polls of some seasons, game types ('R', 'P') or a single game; by default all.
 
-    Only the game id is consulted, so unwanted rows go before anything is parsed or shuffled.
+    Only the game id is consulted, so unwanted rows go before anything is parsed or shuffled, and a scan skips the
+    row groups that hold only earlier or later seasons.
     """
     if years is not None:
+        rows = rows.where(in_id_ranges("game_pk", min(years, default=0), max(years, default=0)))
         rows = rows.where(F.expr(id_year("game_pk")).isin(list(years)))
     if game_types is not None:
         rows = rows.where(F.expr(id_type_code("game_pk")).isin([TYPE_CODES[name] for name in game_types]))

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rinkline.functions.games import RANGED_CIRCUITS
 from rinkline.operators.features import with_features
 from rinkline.operators.shots import SHOT_COLUMNS, extract_shots
 from rinkline.plans import analytics, evaluation, games
 from rinkline.plans.inputs import archived_games
+from rinkline.sources.tables import select_games
 
 
 @pytest.fixture
@@ -53,6 +55,19 @@ def test_a_single_game_is_filtered_in_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(game_pk,7)" in plan_of(extract_shots(archived_games(spark, sample_dir, game_id=7)))
 
 
+def test_a_season_is_filtered_in_the_scan_and_found_in_every_circuit(spark, tmp_path, plan_of):
+    circuits = [0, 1, RANGED_CIRCUITS - 1, RANGED_CIRCUITS, 5000]
+    edges = [2017_999999, 2018_000000, 2018_999999, 2019_000000, 2020_020001, 2021_000000]
+    ids = [circuit * 10**10 + edge for circuit in circuits for edge in edges]
+    spark.range(1).select(F.explode(F.lit(ids)).alias("game_pk")).write.parquet(str(tmp_path / "ids"))
+    rows = spark.read.parquet(str(tmp_path / "ids"))
+    for years in ([2018], [2020, 2018], []):
+        found = [row.game_pk for row in select_games(rows, years).collect()]
+        assert sorted(found) == [each for each in ids if each // 10**6 % 10**4 in years]
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(select_games(rows, [2018])))
+    assert "And(GreaterThanOrEqual(game_pk,2018000000),LessThanOrEqual(game_pk,2018999999))" in pushed
+
+
 @pytest.mark.parametrize(
     "job",
     [
