@@ -1,5 +1,7 @@
 """Jobs that prepare model input: scaling, encoding, reduction, splitting and resampling."""
 
+from typing import Unpack
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +21,25 @@ from rinkline.models.sampling import (
 from rinkline.models.scaling import CATEGORIES, CODE_NOISE, Components, Scaling
 from rinkline.operators.features import ALL_FEATURES, IS_TRAIN
 from rinkline.operators.plays import PLAY_KEY
-from rinkline.plans.inputs import training_shots
-from rinkline.plans.shots import model_matrix
+from rinkline.plans.inputs import Source, season_matrix, training_shots
 from rinkline.runtime import local_table
 
 _SHOT = "game_id bigint, event_idx int, split string"
 _NEIGHBOUR_KEY = [f"neighbour.{name} as neighbour_{name}" for name in PLAY_KEY]
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
     """The model matrix with standardised numbers and target-encoded categories, fitted on the training rows."""
-    matrix = model_matrix(spark, data_dir)
+    matrix, _ = season_matrix(spark, data_dir, **source)
     scaling = Scaling.fit(matrix.where(IS_TRAIN))
     return scaling.apply(matrix) if scaling else matrix.where("false")
 
 
-def target_encoding(spark: SparkSession, data_dir: str, noise: float = CODE_NOISE) -> DataFrame:
+def target_encoding(
+    spark: SparkSession, data_dir: str, noise: float = CODE_NOISE, **source: Unpack[Source]
+) -> DataFrame:
     """Period, shot type and previous play as goal rates that leave a training row's own label out."""
-    matrix = model_matrix(spark, data_dir)
+    matrix, _ = season_matrix(spark, data_dir, **source)
     scaling = Scaling.fit(matrix.where(IS_TRAIN))
     if scaling is None:
         codes = ", ".join(f"{name}_code double" for name in CATEGORIES)
@@ -49,18 +52,18 @@ def target_encoding(spark: SparkSession, data_dir: str, noise: float = CODE_NOIS
     )
 
 
-def pca_components(spark: SparkSession, data_dir: str, share: float = 0.99) -> DataFrame:
+def pca_components(spark: SparkSession, data_dir: str, share: float = 0.99, **source: Unpack[Source]) -> DataFrame:
     """The fewest principal components that explain `share` of the scaled training features' variance."""
-    fitted = Components.fit(scaled_features(spark, data_dir).where(IS_TRAIN), list(ALL_FEATURES), share)
+    fitted = Components.fit(scaled_features(spark, data_dir, **source).where(IS_TRAIN), list(ALL_FEATURES), share)
     columns = (fitted.variances, fitted.shares, fitted.shares.cumsum(), fitted.loadings) if fitted else ()
     rows = [(number, *values) for number, values in enumerate(zip(*columns, strict=True), 1)]
     schema = "component int, variance double, share double, cumulative_share double, loadings array<double>"
     return local_table(spark, rows, schema)
 
 
-def pca_projection(spark: SparkSession, data_dir: str, share: float = 0.99) -> DataFrame:
+def pca_projection(spark: SparkSession, data_dir: str, share: float = 0.99, **source: Unpack[Source]) -> DataFrame:
     """Every shot, training or test, reduced to the principal components of the training rows."""
-    scaled = scaled_features(spark, data_dir)
+    scaled = scaled_features(spark, data_dir, **source)
     fitted = Components.fit(scaled.where(IS_TRAIN), list(ALL_FEATURES), share)
     if fitted is None:
         return local_table(spark, [], f"{_SHOT}, components array<double>, squared_length double")
@@ -70,40 +73,49 @@ def pca_projection(spark: SparkSession, data_dir: str, share: float = 0.99) -> D
 
 
 def train_validation_split(
-    spark: SparkSession, data_dir: str, share: float = VALIDATION_SHARE, seed: int = 0
+    spark: SparkSession, data_dir: str, share: float = VALIDATION_SHARE, seed: int = 0, **source: Unpack[Source]
 ) -> DataFrame:
     """The training shots with a random, repeatable `share` of them set aside for validation."""
     subset = f"if({is_held_out(share, seed=seed)}, 'validation', 'fit') as subset"
-    return _labels(spark, data_dir).selectExpr("*", subset)
+    return _labels(spark, data_dir, **source).selectExpr("*", subset)
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0, **source: Unpack[Source]
+) -> DataFrame:
     """The training shots dealt into shuffled folds of equal class balance."""
-    return with_folds(_labels(spark, data_dir), folds, seed)
+    return with_folds(_labels(spark, data_dir, **source), folds, seed)
 
 
-def seeded_shot_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
+def seeded_shot_sample(
+    spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0, **source: Unpack[Source]
+) -> DataFrame:
     """A repeatable random sample of the training shots."""
-    return sample(training_shots(spark, data_dir, ["shot_distance", "shot_angle"]).drop("split"), size, seed)
+    train = training_shots(spark, data_dir, ["shot_distance", "shot_angle"], **source)
+    return sample(train.drop("split"), size, seed)
 
 
-def nearest_goals(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each training goal's most similar goals, exactly: the basis of oversampling."""
-    pairs = similar_goals(training_shots(spark, data_dir), neighbours)
+def nearest_goals(
+    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, **source: Unpack[Source]
+) -> DataFrame:
+    """Each training goal's most similar goals in the index cells nearest to it: the basis of oversampling."""
+    pairs = similar_goals(training_shots(spark, data_dir, **source), neighbours)
     return pairs.selectExpr("id.*", "neighbour_no", *_NEIGHBOUR_KEY, "distance")
 
 
-def oversample_goals(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
+def oversample_goals(
+    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, seed: int = 0, **source: Unpack[Source]
+) -> DataFrame:
     """Synthetic goals between neighbouring real ones, enough to make goals a fifth of the non-goals."""
-    synthetic = synthetic_goals(training_shots(spark, data_dir), neighbours, seed=seed)
+    synthetic = synthetic_goals(training_shots(spark, data_dir, **source), neighbours, seed=seed)
     features = f"array({', '.join(map(in_minutes, ALL_FEATURES))}) as features"
     return synthetic.selectExpr("sample_no", "id.*", *_NEIGHBOUR_KEY, "step", features)
 
 
-def undersample_non_goals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def undersample_non_goals(spark: SparkSession, data_dir: str, seed: int = 0, **source: Unpack[Source]) -> DataFrame:
     """The training shots that remain when random non-goals are dropped until goals are 40% of them."""
-    return undersample(_labels(spark, data_dir), seed=seed)
+    return undersample(_labels(spark, data_dir, **source), seed=seed)
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_shots(spark, data_dir, features=()).drop("split")
+def _labels(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
+    return training_shots(spark, data_dir, features=(), **source).drop("split")

@@ -1,11 +1,14 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from rinkline.cli import all_jobs
 from rinkline.models import sampling
 from rinkline.models.scaling import CATEGORIES, Scaling
-from rinkline.operators.features import ALL_FEATURES
+from rinkline.operators.features import ALL_FEATURES, feature_table
 from rinkline.plans import preparation
+from rinkline.plans.inputs import archived_games
+from rinkline.sources.feature_tables import write_feature_table
 from tests.comparing import defined_result, values
 
 KEY = ["game_id", "event_idx"]
@@ -130,3 +133,14 @@ def test_rebalancing_ends_at_two_goals_for_five_non_goals(train):
 )
 def test_draws_do_not_depend_on_the_layout(train, draw):
     assert values(draw(train)) == values(draw(train.repartition(5, "speed")))
+
+
+def test_a_stored_feature_table_gives_what_the_feeds_give(spark, sample_dir, results, side_by_side, tmp_path):
+    def ordered(table):
+        return table.sort_values(list(table.select_dtypes("integer")), ignore_index=True)
+
+    jobs, path = all_jobs([preparation]), str(tmp_path / "features")
+    write_feature_table(feature_table(archived_games(spark, sample_dir)), path)
+    stored = side_by_side(lambda name: jobs[name](spark, str(tmp_path), features_path=path).toPandas(), jobs)
+    for name in jobs:
+        pd.testing.assert_frame_equal(ordered(stored[name].result()), ordered(results[name].result()), obj=name)
