@@ -10,6 +10,7 @@ LINE_BREAKS = CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary table th tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -18,7 +19,7 @@ INVISIBLE = frozenset(
 IMPLIED_ENDS = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 IMPLIED_ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Page furniture, by element, by ARIA role and by a word of the class or id.
+# Page furniture, by element, by ARIA role and by a word of the class, id or label.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -29,14 +30,21 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that only say where in the layout something stands, or what shape it has.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box container content left links list main page posts reader right section site "
+    "slot stories top user wrapper".split()
+)
 
+_MODIFIER_CLASS = re.compile(r"\s(has|no|with|without|category|tag|topic)[-_]\S+")
+_COMMENTS_HEADING = re.compile(r"(\d+ |reader |user |leave a )?(comments?|reply|replies)[\W\d]*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`lines`, `length` and `has_headline` sum up everything inside the element."""
+    """`lines`, `length` and `has_headline` sum up everything inside the element, which starts at `first_line`."""
 
     tag: str
     parent: "Element | None" = None
@@ -44,7 +52,9 @@ class Element:
     furniture: bool = False
     invisible: bool = False
     linked: bool = False
+    in_code: bool = False
     block: "Element | None" = None
+    first_line: int = 0
     lines: int = 0
     length: int = 0
     has_headline: bool = False
@@ -76,6 +86,7 @@ class _LineReader(HTMLParser):
             self._close(last.tag)
         if tag not in WITHOUT_CONTENT and tag not in ("html", "head", "body"):
             self.elements.append(_element(tag, {name: value or "" for name, value in attrs}, self._open[-1]))
+            self.elements[-1].first_line = len(self.lines)
             self._open.append(self.elements[-1])
             self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 
@@ -119,17 +130,46 @@ def read_page(html: str) -> tuple[list[Line], list[Element]]:
         element.parent.lines += element.lines
         element.parent.length += element.length
         element.parent.has_headline |= element.has_headline
+        element.furniture |= _opens_as_comments(element, reader.lines)
     return reader.lines, reader.elements
 
 
+def _opens_as_comments(element: Element, lines: list[Line]) -> bool:
+    """Whether this is a box that begins with a heading of its own such as '3 comments'."""
+    if element.tag not in ("div", "section") or element.has_headline or not element.lines:
+        return False
+    first = lines[element.first_line]
+    is_own_heading = first.block.tag in HEADINGS and first.block.parent is element
+    return is_own_heading and bool(_COMMENTS_HEADING.fullmatch(first.text))
+
+
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    classes = attributes.get("class", "")
-    words = map(str.lower, _NAME_WORD.findall(f"{classes} {attributes.get('id', '')}"))
     by_role = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
-    furniture = by_role or not FURNITURE_WORDS.isdisjoint(words)
+    # Within a listing, a class such as 'comment' only picks a colour.
+    in_code = tag in ("pre", "code") or (parent.in_code and tag not in LINE_BREAKS)
+    furniture = by_role or (bool(attributes) and not in_code and _named_as_furniture(tag, attributes))
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     invisible = parent.invisible or hidden or tag in INVISIBLE or (furniture and tag not in LINE_BREAKS)
     linked = parent.linked or (tag == "a" and "href" in attributes)
-    element = Element(tag, parent, classes, furniture, invisible, linked)
+    element = Element(tag, parent, attributes.get("class", ""), furniture, invisible, linked, in_code)
     element.block = element if tag in LINE_BREAKS else parent.block
     return element
+
+
+def _named_as_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """One telling word of a class or id is enough, except in a further class that only modifies: 'no-sidebar'.
+
+    Labels and the ids of sections and headings are often prose, as in 'side-effects', so all their words must fit.
+    """
+    telling = _words(_MODIFIER_CLASS.sub("", attributes.get("class", "").strip()))
+    phrases = [_words(attributes.get("aria-label", ""))]
+    if tag == "section" or tag in HEADINGS:
+        phrases.append(_words(attributes.get("id", "")))
+    else:
+        telling |= _words(attributes.get("id", ""))
+    telling = telling.union(*(words for words in phrases if words - LAYOUT_WORDS <= FURNITURE_WORDS))
+    return not FURNITURE_WORDS.isdisjoint(telling - {"header"} if tag in HEADINGS - {"h1"} else telling)
+
+
+def _words(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))

@@ -44,6 +44,17 @@ LAYOUTS = {
     "flat page": f"{LINKS}<h1>{TITLE}</h1>{BODY}{LINKS}<p>All rights reserved</p>",
     "page in a form": f"""<form><nav>{LINKS}</nav><div><h1>{TITLE}</h1>{BODY}<p hidden>{NOTICE}</p>
         <p style="display: none">x</p><select><option>x</select></div></form>""",
+    "classes that name topics": f"""<article class="post category-social tag-ads"><h2>{TITLE}</h2>{BODY}
+        <div class="no-comments">{NOTICE}</div></article><div>{NOTICE}</div>""",
+    "class that names what is absent": f'<div class="content no-sidebar"><h2>{TITLE}</h2>{BODY}</div>',
+    "anchors made of prose": f"""<article><h1>{TITLE}</h1><section id="side-effects"><p>{FIRST}</p></section>
+        <h2 id="related-work" class="section-header">{SHORT}</h2><p>{LAST}</p>
+        <section id="related-posts"><p>{REMARK}</p></section></article>""",
+    "highlighted code": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <pre><code><span class="comment">{SHORT}</span></code></pre><p>{LAST}</p></article>""",
+    "furniture known by label or heading": f"""<article><h1>{TITLE}</h1><div aria-label="Advertisement">{NOTICE}</div>
+        <div aria-label="The social cost of ads">{BODY}</div>
+        <div class="x"><h3>3 comments</h3><div><b>Someone</b><p>{REMARK}</p></div></div></article>""",
     "stray and missing tags": f"</div></p><b><article><h1>{TITLE}</h1></b><p><i>{FIRST}<br><p>{SHORT}</span><p>{LAST}",
 }
 
