@@ -46,9 +46,12 @@ HARMLESS_LAYOUTS = (
     "www.{w}.com", "https://{w}.org/{w}/###", "{w}.txt", "@{w}", "^^-^^ #.#", "{W} {W}", "{W} {W} {W},", "(c) {W}",
     "is {W} {w}", "by {W} {w}", "{w}. {W}", "{W}. {W}.", "{W}-{W}: {W}", "{w}{w}{w}{w}", "{W}{w}{w}{w}",
     "{W}. {W} {W}", "{w}. {W} {W}", "In. {W} {W}", "To. {W} {W}", "The. {W} {W}", "{W}: {W} {W}", "is {W} {W}",
-    "by {W} {W}",
+    "by {W} {W}", '"{w}"', '"{W}{W}"', '{w} "{W}{W}{W}"', '{w}="{W}"', '{w} = "+"', "{w}: ...", "{w}({w})",
+    "{w}({w}) [{w}]", "{w} [{w} [{w}]]", "[{w}][{w}]", "{w} = [[{w}]]", "{w} at {w}",
 )
 COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "at", "by", "a", "for", "my", "name", "de", "la", "der", "und")
+# Words that announce or join personal data, and mean nothing where a text merely repeats them.
+CUE_WORDS = ("at", "dot", "com", "org", "net", "name", "mr", "mrs", "ms", "dr")
 
 
 def starter_examples(rows: int = STARTER_ROWS, seed: int = 0) -> list[Example]:
@@ -69,6 +72,9 @@ def _example(draw: random.Random) -> Example:
             text += before + value + after
         elif chance < 0.33:
             text += _filled(draw.choice(HARMLESS_LAYOUTS), draw)
+        elif chance < 0.34:
+            word = draw.choice(CUE_WORDS)
+            text += " ".join([draw.choice([word, word.capitalize()])] * draw.randint(2, 20))
         else:
             word = draw.choice(COMMON_WORDS) if chance < 0.55 else _word(draw)
             text += word.capitalize() if not text or text.endswith(". ") else word
