@@ -16,7 +16,7 @@ from rinkline.llm.simhash import drop_near_duplicates
 from rinkline.llm.tables import read_table
 from rinkline.llm.vocabulary import ENGLISH_RANKS, MULTILINGUAL_RANKS, encoding_of, read_ranks
 from rinkline.runtime import output_folder
-from rinkline.sources.folders import write_table
+from rinkline.sources.folders import exists, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply the stages to the `documents` table. Each result is written as Parquet under `path` and read back."""
+    """Apply the stages to the `documents` table. Each result is written as Parquet under `path` and read back.
+
+    Given the `path` of a stopped run, it carries on after the stages that were written in full. Nothing is
+    overwritten, so a folder that the stage under way left behind is an error until you remove it.
+    """
     folder = output_folder(spark, "corpus_pipeline", path)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, resuming = read_table(spark, sf_dir, "documents"), True
     for number, (name, stage) in enumerate(STAGES, 1):
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{number}_{name}")
+        stored = f"{folder}/{number}_{name}"
+        resuming = resuming and exists(spark, f"{stored}/_SUCCESS")
+        docs = spark.read.parquet(stored) if resuming else write_table(stage(spark, docs, sf_dir), stored)
     return docs

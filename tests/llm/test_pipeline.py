@@ -37,6 +37,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, encoding, tm
     assert values(packed.groupBy("doc_id").sum("n_tokens")) == tokens
 
 
+def test_a_stopped_run_carries_on_after_its_finished_stages(spark, corpus, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def keeping(condition):
+        return lambda _, docs, __: docs.where(condition)
+
+    data = corpus(documents=CLEAN)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id < 5")), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keeping("doc_id > 1"))])
+    assert values(corpus_pipeline.run(spark, data, str(tmp_path))) == CLEAN[2:5]
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus, side_by_side):
     rows = [*CLEAN[:9], *CLEAN[:3], (None,) * 5, *(document(70 + n, text, None) for n, text in enumerate(ODD_TEXTS))]
     names = "score lang_pred label held_out fingerprint component_id matches spans redacted cluster length position"
