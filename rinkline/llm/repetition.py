@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 
 from rinkline.functions.sql import derive, literal
 from rinkline.llm.batches import Columns, annotate
-from rinkline.llm.words import HASH_BASE, Words, mixed, run_starts
+from rinkline.llm.words import HASH_BASE, Words, code_points, mixed, run_starts
 
-# The largest acceptable value of each measure, from Rae et al., "Scaling Language Models" (2021), table A1.
+# The largest acceptable value of each measure. The first two catch repeats shorter than two words, such as menu
+# separators and '$$$'. The others are from Rae et al., "Scaling Language Models" (2021), table A1.
 LIMITS = {
+    "char_run_coverage": 0.20,
+    "top_word_share": 0.30,
     "dup_line_share": 0.30,
     "dup_line_coverage": 0.20,
     "top_2gram_coverage": 0.20,
@@ -28,6 +31,7 @@ LIMITS = {
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 SYMBOLS = "[#*$%&|<>]"
+SHORTEST_RUN = 3
 LONGEST_TOP_NGRAM = 4
 LONGEST_NGRAM = 10
 REPEAT_WINDOW = 8
@@ -41,7 +45,8 @@ def judge_repetition(docs: DataFrame, limits: Mapping[str, float] = LIMITS, text
     Words lie between ASCII white space. `word_chars` counts their code points and `n_symbols` those among
     `SYMBOLS`; `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
     inside 8-word windows that occur twice or more. A coverage is the share of `word_chars` inside such lines,
-    inside any repeated n-gram, or inside the commonest repeated n-gram (of tied ones, the one covering most).
+    inside any repeated n-gram, inside the commonest repeated n-gram (of tied ones, the one covering most), or inside
+    runs of three or more equal characters. `top_word_share` is the commonest repeated word's share of the words.
 
     `base_failed` marks texts of under 20 words or with over 30% repeat words. `kept` marks the others that are
     within all `limits`. A null text counts as empty: all zeros, and failed. Every row, repeated or not, gives one
@@ -65,7 +70,7 @@ def measure_repetition(texts: pa.Array) -> Columns:
         "n_symbols": words.totals(pc.count_substring_regex(words.distinct, SYMBOLS).to_numpy()),
         "n_dup_lines": repeated_lines,
     }
-    covered = {"dup_line_coverage": repeated_line_chars}
+    covered = {"dup_line_coverage": repeated_line_chars, "char_run_coverage": words.totals(_run_chars(words.distinct))}
     for size, starts, hashes in _repeated_ngrams(words):
         if size <= LONGEST_TOP_NGRAM:
             covered[f"top_{size}gram_coverage"] = _commonest_ngram_chars(words, chars_before, size, starts, hashes)
@@ -78,9 +83,27 @@ def measure_repetition(texts: pa.Array) -> Columns:
         **{name: values.astype(np.int64) for name, values in counts.items()},
         **{name: chars / np.maximum(word_chars, 1) for name, chars in covered.items()},
         "dup_line_share": repeated_lines / np.maximum(lines, 1),
+        "top_word_share": _commonest_word_uses(words) / np.maximum(words.counts(), 1),
     }
 
 
+def _run_chars(words: pa.Array) -> np.ndarray:
+    """For each word, its characters inside runs of at least `SHORTEST_RUN` equal ones."""
+    points, offsets = code_points(words)
+    starts = run_starts(points)
+    lengths = np.diff(starts, append=len(points))
+    long = lengths >= SHORTEST_RUN
+    return np.bincount(np.searchsorted(offsets, starts[long], "right") - 1, lengths[long], len(words))
+
+
+def _commonest_word_uses(words: Words) -> np.ndarray:
+    """For each text, how often its commonest word occurs, or 0 if it repeats none."""
+    pairs, uses = np.unique(words.owners.astype(np.int64) << 32 | words.codes, return_counts=True)
+    most = np.zeros(words.text_count, np.int64)
+    np.maximum.at(most, pairs[uses > 1] >> 32, uses[uses > 1])
+    return most
+
+
 def _repeated_ngrams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each size from 2: the ascending starts of the n-grams that their text repeats, and their hashes.
 

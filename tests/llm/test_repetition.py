@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -19,11 +19,14 @@ PARTS = st.lists(st.sampled_from(["a", "é#", " ", " ", "\n", "\r\n", " ", "a b
 def plain_measures(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     chars, repeats = sum(map(len, words)), [line for number, line in enumerate(lines) if line in lines[:number]]
+    runs = [run[0] for word in words for run in re.finditer(r"(.)\1\1+", word)]
     measures = {
         "n_words": len(words),
         "word_chars": chars,
         "n_symbols": len(re.findall("[#*$%&|<>]", text)),
         "n_dup_lines": len(repeats),
+        "char_run_coverage": len("".join(runs)) / max(chars, 1),
+        "top_word_share": max((n for n in Counter(words).values() if n > 1), default=0) / max(len(words), 1),
         "dup_line_share": len(repeats) / max(len(lines), 1),
         "dup_line_coverage": len("".join(WORD.findall(" ".join(repeats)))) / max(chars, 1),
     }
@@ -59,6 +62,9 @@ def test_report_keeps_prose_and_rejects_each_kind_of_repetition(spark, corpus):
         "spam " * 5_000: (True, False),
         inserted(prose(4), *["unbelievable bargains"] * 12): (False, False),
         "\n".join([prose(5), "read more", prose(6), "read more", "read more"]): (False, False),
+        prose(7).replace(" ", " | "): (False, False),
+        prose(8).replace(" ", "$$$ "): (False, False),
+        inserted(prose(9), "wait...", "1000", "www.example.org", "-----"): (False, True),
         **dict.fromkeys(ODD_TEXTS, (True, False)),
     }
     report = by_id(repetition_report(spark, corpus(documents=[document(*row) for row in enumerate(verdicts)])))
