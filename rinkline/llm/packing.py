@@ -2,6 +2,10 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are placed longest first, each into
 the fullest bin that has room and holds nothing of its source or its duplicate cluster.
+
+That order strands the short pieces of a dominant source or cluster: they come last, and each opens a bin that
+nothing is left to fill. So a second packing starts from those pieces, which need a bin each anyway (Gendreau et
+al., 2004), and the one with fewer bins is kept.
 """
 
 from collections import Counter
@@ -29,20 +33,26 @@ class OpenBins:
     """Bins that still have room, ordered by that residual.
 
     Bit r of `residuals` says that some bin has exactly r tokens free. Those bins are filed under their source and
-    cluster bitmaps, so bins that conflict in the same way are passed over together.
+    cluster bitmaps, so bins that conflict in the same way are passed over together. The bits that every bin so far
+    has had end a hopeless search at once.
     """
 
     def __init__(self):
         self.residuals = 0
+        self.common_sources = self.common_clusters = -1
         self.filed: dict[int, dict[tuple[int, int], list[int]]] = {}
 
     def add(self, number: int, residual: int, sources: int, clusters: int) -> None:
         if residual:
             self.filed.setdefault(residual, {}).setdefault((sources, clusters), []).append(number)
             self.residuals |= 1 << residual
+            self.common_sources &= sources
+            self.common_clusters &= clusters
 
     def take_tightest(self, size: int, source: int, cluster: int) -> tuple[int, int, int, int] | None:
         """Remove and return the compatible bin with the least room that is at least `size`, if there is one."""
+        if source & self.common_sources or cluster & self.common_clusters:
+            return None
         residual = size
         while roomier := self.residuals >> residual:
             residual += (roomier & -roomier).bit_length() - 1
@@ -158,16 +168,35 @@ def best_fit(
     return places
 
 
+def fewest_bins(
+    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
+) -> np.ndarray:
+    """`best_fit` in the order given or, if that saves bins, with the commonest source and cluster in front."""
+    crowds = np.maximum(_crowd_sizes(sources), _crowd_sizes(clusters))
+    packings = []
+    for order in (np.arange(len(sizes)), np.argsort(-crowds, kind="stable")):
+        items = ([values[at] for at in order.tolist()] for values in (sizes, sources, clusters))
+        packings.append(np.array(best_fit(*items, capacity), np.int64).reshape(-1, 2)[np.argsort(order)])
+    return min(packings, key=lambda places: places[:, 0].max(initial=0))
+
+
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     pool = pool.sort_by([("n_tokens", "descending"), ("position", "ascending")])
     empty = pool["n_tokens"].to_numpy() == 0
     filled = pool.slice(0, np.count_nonzero(~empty))
-    places = best_fit(*(filled[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
-    bins, offsets = np.array(places + [(0, 0)] * np.count_nonzero(empty), np.int64).T
+    places = fewest_bins(*(filled[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
+    bins, offsets = np.pad(places, [(0, np.count_nonzero(empty)), (0, 0)]).T
     placed = pool.select(_PIECE_COLUMNS).append_column("bin_id", pa.array(bins + pool["pool"][0].as_py(), mask=empty))
     return placed.append_column("bin_offset", pa.array(offsets, mask=empty))
 
 
+def _crowd_sizes(values: Sequence[Hashable]) -> np.ndarray:
+    """For the commonest value other than None, how often it occurs; for all others 0."""
+    counts = Counter(value for value in values if value is not None)
+    commonest = max(counts, key=counts.get, default=None)
+    return np.array([counts[value] * (value == commonest) for value in values], np.int64)
+
+
 def _conflict_bits(values: Sequence[Hashable]) -> list[int]:
     """A bit of its own for each value that occurs more than once; the others can't conflict and get none."""
     shared = [value for value, count in Counter(values).items() if count > 1 and value is not None]

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from rinkline.llm.packing import best_fit, build_sequences, pack_documents, pack_lengths
+from rinkline.llm.packing import best_fit, build_sequences, fewest_bins, pack_documents, pack_lengths
 from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS, by_id, document, frame, prose
 
@@ -44,6 +46,27 @@ def test_every_item_takes_the_tightest_compatible_bin(items):
             bins.append((size, marks))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 12), LABEL, LABEL), min_size=1, max_size=40))
+def test_the_chosen_order_is_valid_and_never_costs_a_bin(items):
+    columns, bins = list(zip(*items, strict=True)), defaultdict(list)
+    for (size, source, cluster), (number, offset) in zip(items, fewest_bins(*columns, 12).tolist(), strict=True):
+        bins[number].append(Row(bin_offset=offset, n_tokens=size, source=source, cluster=cluster))
+    assert_valid(map(sorted, bins.values()), 12)
+    assert len(bins) <= len({number for number, _ in best_fit(*columns, 12)})
+
+
+@pytest.mark.parametrize("crowded", ["source", "cluster"])
+def test_bins_stay_full_when_one_group_holds_two_fifths_of_the_documents(spark, crowded):
+    draw = random.Random(3)
+    groups = [0 if n % 5 < 2 else n for n in range(2000)]
+    labels = [(str(group), None) if crowded == "source" else (None, group) for group in groups]
+    rows = [(n, *label, draw.randint(1, 200)) for n, label in enumerate(labels)]
+    bins = bins_of(pack_lengths(frame(spark, rows, LENGTHS), capacity=240))
+    assert_valid(bins, 240)
+    assert sum(row[-1] for row in rows) > 0.97 * 240 * len(bins)
+
+
 def test_pools_cost_few_bins_despite_a_hot_source_and_cluster_and_ignore_the_layout(spark):
     draw = random.Random(2)
     sources = [f"s{draw.choice([0, n % 20, n % 19])}" for n in range(3000)]
