@@ -1,5 +1,7 @@
 """Toxicity scores from a convolutional classifier, with decision thresholds calibrated for each language."""
 
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkline.functions.sql import derive, identifier, lookup
-from rinkline.llm.batches import Columns, annotate, column
-from rinkline.llm.fitting import SampleBound, class_sizes, fit_each, minimise, sample_labelled, sigmoid
-from rinkline.llm.text_cnn import BATCH_TEXTS, Network, Sequences, train_network
+from rinkline.functions.sql import aggregate, derive, identifier, lookup
+from rinkline.llm.batches import MEGABYTE, Columns, annotate, bounded_batches, column
+from rinkline.llm.fitting import MAX_CLASSES, SampleBound, class_sizes, fit_each, minimise, sample_labelled, sigmoid
+from rinkline.llm.text_cnn import Network, Sequences, train_network
+from rinkline.operators.ordering import running_totals
+from rinkline.operators.skew import narrowed_to
+from rinkline.runtime import checkpoint, collect_parameters
 
 CALIBRATION_FOLDS = 3
 MIN_CALIBRATION_ROWS = 10
@@ -43,28 +48,32 @@ def fit_toxicity_model(
     """Train on a sample, within `bound` for either label, of the documents that `labels` marks 0 or 1.
 
     Beside the network itself, one more is trained without each calibration fold, all in tasks of their own. Their
-    scores for the texts they never saw, weighted back to the true class shares, fit the probability scale and
-    each language's threshold. Null labels, ids and texts teach nothing. Unless both labels occur, every score is
+    scores for the sampled texts they never saw, weighted back to the true class shares, fit the probability scale.
+    The `language_thresholds` come from all labelled documents, each scored by the network that lacks its fold.
+
+    Null labels, ids and texts teach nothing, and repeated rows count once. Unless both labels occur, every score is
     the smoothed share of toxic labels.
     """
     marks = labels.select(column(doc_id).alias("doc_id"), column(label).cast("int").alias("label"))
-    sizes = class_sizes(marks.where("label in (0, 1)"))
+    marks = marks.where("label in (0, 1) and doc_id is not null").distinct()
+    sizes = class_sizes(marks)
     texts = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), column(language).alias("language"))
     sample = sample_labelled(texts, marks, sizes, bound)
     copies = sample.withColumn("left_out", F.explode(F.lit(list(range(CALIBRATION_FOLDS + 1)))))
     fits = fit_each(copies.repartitionById(CALIBRATION_FOLDS + 1, F.col("left_out")), "left_out", _fit_without_fold)
     if not any(fits.values()):
         return ToxicityModel(None, 0.0, float(np.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1))), {})
-    network = Network(*fits.pop(CALIBRATION_FOLDS))
-    log_odds, truth, languages = map(np.concatenate, zip(*(fits[fold] for fold in sorted(fits)), strict=True))
+    *fold_networks, network = (Network(*fits[fold][0]) for fold in sorted(fits))
+    log_odds, truth = map(np.concatenate, zip(*(fits[fold][1:] for fold in sorted(fits)), strict=True))
     weights = (np.array([sizes[0], sizes[1]]) / np.bincount(truth))[truth]
     slope, shift = _probability_scale(log_odds, truth, weights / weights.mean())
-    scores, thresholds = sigmoid(slope * log_odds + shift), {}
-    for name in sorted(set(languages) - {None}):
-        own = languages == name
-        if np.bincount(truth[own], minlength=2).min() >= MIN_CALIBRATION_ROWS:
-            thresholds[name] = best_threshold(scores[own], truth[own], weights[own])
-    return ToxicityModel(network, slope, shift, thresholds)
+
+    def unseen_scores(batch: pa.Array) -> Columns:
+        return {"score": sigmoid(slope * _out_of_fold_log_odds(batch, fold_networks) + shift)}
+
+    labelled = narrowed_to(texts.where("text is not null"), marks.select("doc_id"), sum(sizes.values()))
+    scored = annotate(labelled, "text", "score double", unseen_scores).drop("text").distinct()
+    return ToxicityModel(network, slope, shift, language_thresholds(scored.join(marks.hint("merge"), "doc_id")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", language: str = "lang") -> DataFrame:
@@ -79,26 +88,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", la
     return derive(scored, threshold=threshold, flagged=f"score >= {threshold}")
 
 
-def best_threshold(scores: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> float:
-    """The cut with the best weighted F1, half-way between two neighbouring scores; of equal ones the highest."""
-    levels, level_of = np.unique(-scores, return_inverse=True)
-    flagged, caught = (np.cumsum(np.bincount(level_of, amounts)) for amounts in (weights, weights * truth))
-    best = np.argmax(2 * caught / (flagged + caught[-1]))
-    return float(-np.append(levels, 0)[best : best + 2].mean())
-
+def language_thresholds(scored: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> dict[str, float]:
+    """From rows of `language`, `score` and a 0/1 `label`: each language's cut with the best F1, found exactly.
 
-def _fit_without_fold(left_out: int, rows: pa.Table) -> tuple[np.ndarray, ...] | None:
-    """The log-odds, labels and languages of the fold left out, or for the fold that has no rows, the network."""
-    labels, folds = rows["label"].to_numpy(), rows["draw"].to_numpy() % CALIBRATION_FOLDS
+    A cut lies half-way between two neighbouring scores, and of equally good ones the highest wins. Null languages
+    and those with fewer than `min_rows` rows of either label get none. No language has to fit one task.
+    """
+    known = scored.where("language is not null")
+    levels = checkpoint(aggregate(known, ["language", "score"], texts="count(*)", toxic="sum(label)"))
+    counted = running_totals(levels, ["language"], ["score desc"], ["texts", "toxic"])
+    cuts = derive(
+        counted.where(f"least(toxic_total, texts_total - toxic_total) >= {min_rows}"),
+        f1_above="try_divide(2 * toxic_before, texts_before + toxic_total)",
+        f1_from="2 * (toxic_before + toxic) / (texts_before + texts + toxic_total)",
+    )
+    best = aggregate(cuts, ["language"], flagged="max(struct(f1_from, score))", spared="max(struct(f1_above, score))")
+    half_way = "(flagged.score + if(spared.f1_above = flagged.f1_from, spared.score, 0)) / 2"
+    return dict(sorted(collect_parameters(best.selectExpr("language", half_way), MAX_CLASSES, "languages")))
+
+
+def _folds(texts: pa.Array) -> np.ndarray:
+    """The calibration fold of each text, which its copies share."""
+    return np.fromiter(map(zlib.crc32, texts.cast(pa.binary()).to_pylist()), np.int64) % CALIBRATION_FOLDS
+
+
+def _fit_without_fold(left_out: int, rows: pa.Table) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray] | None:
+    """The network, and the log-odds and labels of the fold left out. Fold `CALIBRATION_FOLDS` has no rows."""
+    labels, texts = rows["label"].to_numpy(), rows["text"].combine_chunks()
     if len(set(labels)) < 2:
         return None
-    texts = Sequences.of(rows["text"].combine_chunks())
-    network = train_network(texts, labels, np.flatnonzero(folds != left_out))
-    if left_out == CALIBRATION_FOLDS:
-        return tuple(network)
-    unseen = np.flatnonzero(folds == left_out)
-    batches = (texts.take(unseen[start : start + BATCH_TEXTS]) for start in range(0, len(unseen), BATCH_TEXTS))
-    return np.concatenate([[], *map(network.log_odds, batches)]), labels[unseen], rows["language"].to_numpy()[unseen]
+    unseen = _folds(texts) == left_out
+    network = train_network(Sequences.of(texts), labels, np.flatnonzero(~unseen))
+    batches = map(Sequences.of, bounded_batches(texts.filter(unseen), MEGABYTE))
+    return tuple(network), np.concatenate([[], *map(network.log_odds, batches)]), labels[unseen]
+
+
+def _out_of_fold_log_odds(texts: pa.Array, fold_networks: Sequence[Network]) -> np.ndarray:
+    folds, log_odds = _folds(texts), np.zeros(len(texts))
+    for fold in np.unique(folds):
+        log_odds[folds == fold] = fold_networks[fold].log_odds(Sequences.of(texts.filter(folds == fold)))
+    return log_odds
 
 
 def _probability_scale(log_odds: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

@@ -3,14 +3,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rinkline.llm.fitting import SampleBound
 from rinkline.llm.jobs import toxicity_scores
 from rinkline.llm.tables import TABLES
 from rinkline.llm.text_cnn import BUCKETS, DIMENSIONS, FILTER_WIDTHS, Network, Sequences, filter_mask
-from rinkline.llm.toxicity import best_threshold, fit_toxicity_model, score_toxicity
+from rinkline.llm.toxicity import fit_toxicity_model, language_thresholds, score_toxicity
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import INSULTS, ODD_TEXTS, by_id, document, documents, frame, inserted, is_held_out, prose
 
 TEXTS = ["one two three four five", "", "two", "six seven one"]
+SCORED = "language string, score double, label int"
 LABELS = [(number, 1, int(number % 7 == 0)) for number in range(600)]
 
 
@@ -61,10 +63,34 @@ def test_gradients_predict_how_the_loss_changes(network):
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-def test_best_threshold_lies_between_the_classes_and_heeds_weights():
-    scores, truth = np.array([0.1, 0.2, 0.2, 0.4, 0.6, 0.8]), np.array([0, 0, 0, 1, 0, 1])
-    assert best_threshold(scores, truth, np.ones(6)) == pytest.approx(0.3)
-    assert best_threshold(scores, truth, np.where(truth, 1, 10.0)) == pytest.approx(0.7)
+def test_a_threshold_lies_between_the_classes_and_heeds_their_sizes(spark):
+    rows = [(0.1, 0), (0.2, 0), (0.2, 0), (0.4, 1), (0.6, 0), (0.8, 1)]
+    languages = {
+        "north": rows,
+        "south": [row for row in rows for _ in range(1 if row[1] else 10)],
+        "east": [(0.2, 1), (0.4, 0)],
+        "civil": rows[:3],
+        None: rows,
+    }
+    scored = frame(spark, [(name, *row) for name, own in languages.items() for row in own], SCORED)
+    assert language_thresholds(scored, min_rows=1) == pytest.approx({"north": 0.3, "south": 0.7, "east": 0.1})
+
+
+def test_thresholds_equal_trying_every_cut(spark):
+    draw, rows, expected = np.random.default_rng(2), [], {}
+    for name, count in [("north", 3000), ("south", 80)]:
+        scores = draw.integers(1, 500, count) / 500
+        truth, levels = (draw.random(count) < scores**2).astype(int), np.unique([0, *scores])[::-1]
+        cuts = (levels[1:] + levels[:-1]) / 2
+        f1 = [2 * truth[scores >= cut].sum() / ((scores >= cut).sum() + truth.sum()) for cut in cuts]
+        expected[name] = cuts[np.argmax(f1)]
+        rows += [(name, *row) for row in zip(scores.tolist(), truth.tolist(), strict=True)]
+    assert language_thresholds(frame(spark, rows, SCORED)) == pytest.approx(expected)
+
+
+def test_thresholds_rest_on_the_labels_beyond_the_training_sample(spark):
+    model = fit_toxicity_model(frame(spark, ROWS), frame(spark, LABELS, TABLES["labels"]), SampleBound(rows=9))
+    assert set(model.thresholds) == {"north", "south"}
 
 
 def test_held_out_documents_are_classified_from_their_text_alone(spark, corpus):
