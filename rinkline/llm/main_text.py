@@ -31,6 +31,7 @@ class Row(NamedTuple):
     length: int = 0
     part: Element | None = None
     is_headline: bool = False
+    opens_chapter: bool = False
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -47,15 +48,17 @@ def main_text(html: str) -> str:
     """The blocks between the article's surge and dive, one per line, decoded and with single spaces.
 
     The article resumes after a dive, such as an embedded box or a list of links, if its part of the layout goes
-    on. Straight in the page's body that takes a new surge. A headline just above the article belongs to it.
+    on. Straight in the page's body that takes a new surge. A headline just above the article belongs to it, and
+    so do the boxes of prose that share a container with its headline, such as a lead, chapters or a summary.
     """
     rows = _stripped(*read_page(html))
     lengths = [row.length for row in rows]
     if not (surging := stretches(lengths)):
         return ""
     part = rows[_heaviest(surging, rows).start].part
-    runs = stretches(lengths, surge=1)
-    own = [run for run in (runs if part.parent else surging) if _continues(part, rows[run.start].part)]
+    runs, story = stretches(lengths, surge=1), _story(part, rows)
+    candidates = runs if part.parent else surging
+    own = [run for run in candidates if _continues(part, rows[run.start].part) or _tells(story, rows[run.start])]
     within = (rows[at] for run in runs if own[0].start <= run.start < own[-1].stop for at in run)
     kept = [row for row in within if row.length or part.tag == "article"]
     above = next((row for row in reversed(rows[: own[0].start]) if row.text), Row())
@@ -93,10 +96,10 @@ def _stripped(lines: Sequence[Line], elements: Sequence[Element]) -> list[Row]:
     rows = []
     for line in lines:
         part, is_headline = parts[line.block], line.block.tag == "h1"
-        if line.block not in dropped or (is_headline and part.tag == "article" and part not in dropped):
+        if line.block not in dropped or (is_headline and part.tag in ("article", "main") and part not in dropped):
             if rows and rows[-1].part is not part:
                 rows += [Row()] * WINDOW_LINES
-            rows.append(Row(line.text, _length(line, part), part, is_headline))
+            rows.append(Row(line.text, _length(line, part), part, is_headline, line.block.tag == "h2"))
     return rows
 
 
@@ -135,6 +138,21 @@ def _heaviest(surging: Sequence[range], rows: Sequence[Row]) -> range:
     return surging[max(range(len(surging)), key=weight)]
 
 
+def _story(part: Element, rows: Sequence[Row]) -> Element | None:
+    """The container of the headline, if it is `part` or lies straight around it, and isn't just the whole page."""
+    if part.tag == "article":
+        return None
+    titled = {row.part for row in rows if row.is_headline and (row.part.surround or row.part.tag == "main")}
+    return next((box for box in (part, part.surround) if box in titled), None)
+
+
+def _tells(story: Element | None, opening: Row) -> bool:
+    """Whether a run lies straight in `story` and opens as prose. Readers' remarks lie deeper or open with a name."""
+    if story is None or opening.part.tag == "article":
+        return False
+    return story in (opening.part, opening.part.surround) and (opening.length >= SURGE_CHARS or opening.opens_chapter)
+
+
 def _continues(part: Element, other: Element) -> bool:
     """Whether `other` is `part` itself, one of its sections, or a sibling of the same named kind."""
     if other.tag == "section" and not other.classes and other.parent is part:

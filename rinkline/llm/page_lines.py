@@ -44,7 +44,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`lines`, `length` and `has_headline` sum up everything inside the element, which starts at `first_line`."""
+    """`lines`, `length` and `has_headline` sum up everything inside the element, which starts at `first_line`.
+
+    `surround` is the nearest container with further lines; an element that holds the whole page has none.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -54,6 +57,7 @@ class Element:
     linked: bool = False
     in_code: bool = False
     block: "Element | None" = None
+    surround: "Element | None" = None
     first_line: int = 0
     lines: int = 0
     length: int = 0
@@ -131,6 +135,9 @@ def read_page(html: str) -> tuple[list[Line], list[Element]]:
         element.parent.length += element.length
         element.parent.has_headline |= element.has_headline
         element.furniture |= _opens_as_comments(element, reader.lines)
+    for element in reader.elements[1:]:
+        parent = element.parent
+        element.surround = parent if parent.tag in CONTAINERS and parent.lines > element.lines else parent.surround
     return reader.lines, reader.elements
 
 

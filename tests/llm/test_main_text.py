@@ -39,6 +39,14 @@ LAYOUTS = {
         <p><a href="/">{SHORT}</a></p><p>{LAST}</p>{LINKS}</article>""",
     "sections": f"""<div><h1>{TITLE}</h1><section><p>{FIRST}</p></section>
         <section><h2>{SHORT}</h2><p>{LAST}</p></section></div><div>{NOTICE}</div>""",
+    "lead before the body": f"""{LINKS}<div><h1>{TITLE}</h1><p>{FIRST}</p>
+        <div class="a"><div class="b"><h2>{SHORT}</h2><p>{LAST}</p></div></div></div><div>{NOTICE}</div>""",
+    "ending after the body": f"""{LINKS}<div><h1>{TITLE}</h1><div><p>{FIRST}</p><p>{SHORT}</p></div><p>{LAST}</p>
+        {f'<div class="e"><b>Someone</b><p>{NOTICE}</p></div>' * 3}</div>""",
+    "header inside main": f"""<header><h1>Site</h1></header><main><header><h1>{TITLE}</h1></header>
+        <div><p>{FIRST}</p><p>{SHORT}</p></div><p>{LAST}</p></main>""",
+    "columns in a page wrapper": f"""<div><h1>{TITLE}</h1><div class="a">{BODY}</div>
+        <div class="b"><p>{NOTICE}</p><p>{NOTICE}</p></div></div>""",
     "table layout": f"""<TABLE><TR><TD>{LINKS}<TD><B>{TITLE}</B><BR>{FIRST}<BR><BR>{SHORT}<BR>{LAST}
         <TR><TD>{NOTICE}</TABLE>""",
     "flat page": f"{LINKS}<h1>{TITLE}</h1>{BODY}{LINKS}<p>All rights reserved</p>",
