@@ -59,14 +59,16 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, sizes: dict[Any, int], b
 def fit_each(sample: DataFrame, by: str, fit: Callable[[Any, pa.Table], Any]) -> dict[Any, Any]:
     """`fit(key, rows)` for each group of a bounded sample, side by side on the executors.
 
-    Rows arrive in an order that depends on their content alone. Results must be plain Python or numpy values.
+    Rows arrive in an order that depends on their content alone, with invalid UTF-8 replaced as it is for scoring.
+    Results must be plain Python or numpy values.
     """
 
     def fit_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by([(name, "ascending") for name in ("draw", *rows.column_names)])
         return pa.table({"fitted": [pickle.dumps((key[0].as_py(), fit(key[0].as_py(), ordered)))]})
 
-    fitted = sample.withColumn("draw", F.xxhash64("text")).groupBy(by).applyInArrow(fit_group, "fitted binary")
+    readable = sample.withColumns({"text": F.make_valid_utf8("text"), "draw": F.xxhash64("text")})
+    fitted = readable.groupBy(by).applyInArrow(fit_group, "fitted binary")
     return dict(pickle.loads(row.fitted) for row in fitted.collect())
 
 

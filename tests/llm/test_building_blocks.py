@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rinkline.llm.batches import annotate, bounded_batches
-from rinkline.llm.fitting import SampleBound, class_sizes, minimise, sample_labelled, sample_texts
+from rinkline.llm.fitting import SampleBound, class_sizes, fit_each, minimise, sample_labelled, sample_texts
 from rinkline.llm.vocabulary import count_tokens, tokenize
 from rinkline.llm.words import Words, span_hashes
 from tests.comparing import values
@@ -71,6 +71,12 @@ def test_samples_are_bounded_per_class_and_ignore_the_layout(spark):
     assert values(by_bytes.groupBy("label").count()) == [("common", 10), ("rare", 3)]
 
 
+def test_fitting_reads_invalid_bytes_as_replacement_characters(spark):
+    # The text is deliberately corrupted.
+    sample = frame(spark, [(1, b"caf\xe9")], "label int, text binary").selectExpr("label", "string(text) as text")
+    assert fit_each(sample, "label", lambda _, rows: rows["text"].to_pylist()) == {1: ["caf\ufffd"]}
+
+
 def test_minimise_finds_the_bottom_of_a_narrow_valley():
     scales, bottom = np.array([1.0, 100.0, 1e4]), np.array([3.0, -2.0, 0.5])
     found = minimise(lambda x: (scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(3))
