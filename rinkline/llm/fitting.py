@@ -28,9 +28,9 @@ class SampleBound:
     text_bytes: int = 12 * MEGABYTE
 
 
-def is_held_out(doc_id: str = "doc_id") -> Column:
-    """True for the fifth of the documents that is kept from training, to measure accuracy on."""
-    return F.crc32(column(doc_id).cast("string").cast("binary")) % 5 == 0
+def is_held_out(doc_id: str = "doc_id", fifth: int = 0) -> Column:
+    """True for the `fifth` of the documents, from 0 to 4, that is kept from training to measure accuracy on."""
+    return F.crc32(column(doc_id).cast("string").cast("binary")) % 5 == fifth
 
 
 def class_sizes(rows: DataFrame) -> dict[Any, int]:

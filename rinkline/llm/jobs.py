@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkline.llm.conversation_repair import plan_repairs
 from rinkline.llm.decontamination import ERROR_RATE, flag_contaminated
 from rinkline.llm.fitting import is_held_out
 from rinkline.llm.language import fit_language_model, identify_language
+from rinkline.llm.lexical_search import TOP, index_documents, search
+from rinkline.llm.likelihood import STATES, fit_text_model, score_texts
 from rinkline.llm.main_text import extract_main_text
 from rinkline.llm.packing import CAPACITY, pack_documents
 from rinkline.llm.personal_data import PATTERNS, default_tagger, find_personal_data, fit_tagger
@@ -16,6 +19,7 @@ from rinkline.llm.simhash import MAX_DISTANCE, near_duplicate_groups
 from rinkline.llm.tables import read_table
 from rinkline.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, score_toxicity
 from rinkline.llm.vocabulary import ENGLISH_RANKS, MULTILINGUAL_RANKS, encoding_of, read_ranks
+from rinkline.sources.folders import exists, write_table
 
 JUNK, WELL_FORMED, WELL_FORMED_AND_CIVIL = 0, 1, 2
 
@@ -122,5 +126,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = TOP, index_path: str | None = None) -> DataFrame:
+    """Rank all documents by BM25 for each benchmark item, which finds its likeliest sources even if reworded.
+
+    With `index_path`, the index is stored there on the first run and searched from there on later ones.
+    """
+    index = index_documents(read_table(spark, data_dir, "documents"))
+    if index_path:
+        is_stored = exists(spark, f"{index_path}/_SUCCESS")
+        index = spark.read.parquet(index_path) if is_stored else write_table(index, index_path)
+    return search(index, read_table(spark, data_dir, "benchmark"), top)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str, states: int = STATES) -> DataFrame:
+    """Give every document its log10 probability under a hidden Markov model of those that aren't held out.
+
+    Per token, a low `score` marks unnatural text. `base_score` is what word frequencies alone would give.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", is_held_out(fifth=1).alias("held_out"), "text")
+    model = fit_text_model(docs.where("not held_out"), states=states)
+    return score_texts(docs, model).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{model.tokens}L as train_tokens", "base_score", "score"
+    )
+
+
+def conversation_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every turn with its fault and the edit, if any, that makes its conversation alternate at the least cost."""
+    return plan_repairs(read_table(spark, data_dir, "conversations"))
+
+
 def _listed(spans: str) -> Column:
     return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")

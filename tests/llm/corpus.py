@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,8 +34,8 @@ def inserted(text, *passages):
     return " ".join(words)
 
 
-def is_held_out(doc_id):
-    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+def is_held_out(doc_id, fifth=0):
+    return zlib.crc32(str(doc_id).encode()) % 5 == fifth
 
 
 def document(doc_id, text, lang="north", source=None):
@@ -62,3 +63,11 @@ def write_corpus(folder, **tables):
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def sql_over(folder):
+    """A DuckDB connection with a view for each corpus table."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return connection
