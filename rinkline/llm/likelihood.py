@@ -33,7 +33,7 @@ ENDINGS = 2**12
 ENDING_BYTES = 3
 MIN_SYMBOL_COUNT = 5
 LONGEST_WORD = 64
-BATCH_BYTES = 4 * MEGABYTE
+BATCH_BYTES = 2 * MEGABYTE
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score")
 _PARTIAL_SCORES = """n_tokens bigint, n_known bigint, log_counts double, log_rest double,
@@ -179,6 +179,7 @@ def _words(texts: pa.Array) -> Words:
 def _words_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         yield from map(_words, bounded_batches(batch["text"], BATCH_BYTES))
+        pa.default_memory_pool().release_unused()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
