@@ -22,7 +22,6 @@ from rinkline.operators.plays import PLAY_KEY, current_games
 from rinkline.operators.shots import commonest_shot_type, extract_shots
 from rinkline.runtime import checkpoint, output_folder
 from rinkline.sources.feature_tables import read_feature_table
-from rinkline.sources.folders import exists
 from rinkline.sources.kept_tables import feed_archive, merge_feeds, stored_games
 from rinkline.sources.tables import read_table, select_games
 from rinkline.sources.versioned_table import VersionedTable
@@ -56,7 +55,7 @@ def archived_games(
 
 def existing_archive(spark: SparkSession, path: str) -> VersionedTable:
     archive = feed_archive(spark, path)
-    if not exists(spark, archive.folder()):
+    if not archive.was_written():
         raise FileNotFoundError(f"There is no feed archive at {path}.")
     return archive
 
@@ -74,20 +73,26 @@ def usual_shot_type(spark: SparkSession, data_dir: str, archive_path: str | None
     return commonest_shot_type(extract_shots(archived_games(spark, data_dir, archive_path=archive_path)))
 
 
-def season_matrix(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES, **source: Unpack[Source]
-) -> tuple[DataFrame, Origin]:
-    """The model matrix, and what a model must remember of how it was made. Fewer `features` read less."""
+def labelled_shots(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ALL_FEATURES, **source: Unpack[Source]
+) -> DataFrame:
+    """Every shot's key, `split` and `label`, with these `columns` of the feature table, not yet encoded."""
     train_years, test_years = source.get("train_years", TRAIN_YEARS), source.get("test_years", TEST_YEARS)
 
     def labelled(shots: DataFrame) -> DataFrame:
-        return with_split(shots, train_years, test_years).select(*PLAY_KEY, "split", "label", *features)
+        return with_split(shots, train_years, test_years).select(*PLAY_KEY, "split", "label", *columns)
 
     if "features_path" in source:
-        rows = labelled(read_feature_table(spark, source["features_path"]))
-    else:
-        games = archived_games(spark, data_dir, archive_path=source.get("archive_path"))
-        rows = checkpoint(labelled(with_features(extract_shots(games))))
+        return labelled(read_feature_table(spark, source["features_path"]))
+    games = archived_games(spark, data_dir, archive_path=source.get("archive_path"))
+    return checkpoint(labelled(with_features(extract_shots(games))))
+
+
+def season_matrix(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ALL_FEATURES, **source: Unpack[Source]
+) -> tuple[DataFrame, Origin]:
+    """The model matrix, and what a model must remember of how it was made. Fewer `features` read less."""
+    rows, train_years = labelled_shots(spark, data_dir, features, **source), source.get("train_years", TRAIN_YEARS)
     shot_type = commonest_shot_type(rows) if "shot_type" in features else None
     return encode(rows, features, shot_type), Origin(tuple(map(season_name, train_years)), shot_type)
 

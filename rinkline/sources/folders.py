@@ -1,6 +1,6 @@
 """Partitioned data sets on any Hadoop file system, added to one whole folder at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +23,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, path))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made and named, if it is there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create the empty file `path`."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path)
     marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
 
 
-def partition_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[Partition, str]:
-    """The folders of the data set at `path`, by their partition values as text."""
-    folders = {}
-    for folder in matching_paths(spark, "/".join([path, *(f"{column}=*" for column in columns)])):
+def partition_folders(
+    spark: SparkSession, path: str, columns: Sequence[str], known: Mapping[str, int] | None = None
+) -> dict[Partition, str]:
+    """The folders of the data set at `path`, or those with some `known` values, by their partition values as text."""
+    folders, known = {}, known or {}
+    for folder in matching_paths(spark, "/".join([path, *(f"{name}={known.get(name, '*')}" for name in columns)])):
         values = [level.partition("=")[2] for level in folder.split("/")[-len(columns) :]]
         folders[tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)] = folder
     return folders
@@ -50,14 +64,17 @@ def outside_partitions(rows: DataFrame, columns: Sequence[str], partitions: Sequ
     return rows.where(f"not ({' or '.join(tests)})") if tests else rows
 
 
-def add_missing_folders(rows: DataFrame, path: str, columns: Sequence[str], **options: object) -> None:
+def add_missing_folders(
+    rows: DataFrame, path: str, columns: Sequence[str], known: Mapping[str, int] | None = None, **options: object
+) -> None:
     """Write the partitions of `rows` that `path` doesn't hold yet, and leave the others alone.
 
     Spark's dynamic partition mode stages each folder and renames it into place, so a stopped job
     leaves a folder whole or absent. It has nothing to replace, as stored partitions are filtered out.
+    Values `known` to hold for all rows spare listing the other folders.
     """
-    stored = partition_folders(rows.sparkSession, path, columns)
-    writer = outside_partitions(rows, columns, list(stored)).write.partitionBy(*columns)
+    stored = partition_folders(rows.sparkSession, path, columns, known)
+    writer = outside_partitions(rows, columns, list(stored)).write.format("parquet").partitionBy(*columns)
     writer.save(path, mode="overwrite", partitionOverwriteMode="dynamic", **options)
 
 

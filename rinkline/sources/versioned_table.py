@@ -1,16 +1,27 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, bucketed by key.
 
+    <path>/game_year=<year>/game_type_code=<code>/generation=<number>/writer=<run>/<one file per write and bucket>
+
+Each season is read from, and added to, its latest sealed generation, or else generation 0.
+"""
+
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.functions.games import TYPE_CODES, id_type_code, id_year
-from rinkline.functions.sql import aggregate, derive, only
+from rinkline.functions.sql import aggregate, derive, literal, lookup, only
 from rinkline.operators.ordering import latest
 from rinkline.operators.skew import narrowed_to
-from rinkline.runtime import BROADCAST_ROWS, checkpoint
-from rinkline.sources.folders import create_marker, exists, matching_paths, read_or_empty
+from rinkline.runtime import checkpoint, local_table
+from rinkline.sources.buckets import BucketedFolder
+from rinkline.sources.folders import create_marker, exists, full_path, matching_paths, remove_own_folder
+
+# Drawn anew in every process, so a folder of this name holds only what this run wrote.
+WRITER = f"run-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -21,7 +32,8 @@ class VersionedTable:
     holds all there is to say about its key, so a game is never half replaced. Tables keyed by game id
     have a folder per year and game type, so an update looks only at the seasons that it touches.
 
-    The rows lie in `<path>/generation-0` until `compact` writes and seals a later generation.
+    All versions of a key lie in one bucket, so merging, reading and compacting never shuffle what is stored. A table
+    keeps as many buckets as its first writer had shuffle partitions.
     """
 
     spark: SparkSession
@@ -31,19 +43,16 @@ class VersionedTable:
     key: str = "game_id"
     keyed_by_game: bool = True
 
-    def folder(self) -> str:
-        """The generation that is read and written."""
-        return f"{self.path}/generation-{max(self._generations('/_sealed_*'), default=0)}"
+    def was_written(self) -> bool:
+        return exists(self.spark, f"{self.path}/_buckets_*")
 
     def has_rows(self) -> bool:
-        return exists(self.spark, f"{self.folder()}/[^_.]*")
+        return bool(self._live())
 
     def history(self, years: Sequence[int] | None = None, game_types: Sequence[str] | None = None) -> DataFrame:
         """All stored versions. Those of other `years` and `game_types` ('R', 'P') are not read."""
         codes = None if game_types is None else [TYPE_CODES[name] for name in game_types]
-        schema = self.schema + "".join(f", {name} int" for name in self._subfolders)
-        stored = read_or_empty(self.spark, self.folder(), schema)
-        return only(stored, game_year=years, game_type_code=codes).drop(*self._subfolders)
+        return only(self._read(self._live()), game_year=years, game_type_code=codes).drop(*self._subfolders)
 
     def history_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored versions of the keys of `rows`; just those unless they are too many to broadcast."""
@@ -54,13 +63,8 @@ class VersionedTable:
         return narrowed_to(self.history(years), rows.select(self.key), size)
 
     def current(self) -> DataFrame:
-        """Each key's highest version. While few keys have several, only their rows are shuffled."""
-        history = self.history()
-        revised = checkpoint(history.groupBy(self.key).count().where("count > 1").select(self.key))
-        if revised.count() > BROADCAST_ROWS:
-            return latest(history, [self.key], self.version)
-        settled, contested = (history.join(revised.hint("broadcast"), self.key, how) for how in ("anti", "semi"))
-        return settled.unionByName(latest(contested, [self.key], self.version)).select(*history.columns)
+        """Each key's highest version."""
+        return latest(self.history(), [self.key], self.version)
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """Those of `rows`, one per key, whose key is unknown or stored in a lower version."""
@@ -68,7 +72,7 @@ class VersionedTable:
             return rows
         version = f"struct({', '.join(self.version)})"
         stored = aggregate(self.history_of(rows), [self.key], stored_version=f"max({version})")
-        compared = rows.join(stored, self.key, "left")
+        compared = self._files().spread(rows).join(stored.hint("merge"), self.key, "left")
         return compared.where(f"stored_version is null or {version} > stored_version").select(*rows.columns)
 
     def skip_unchanged(self, source: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -80,36 +84,70 @@ class VersionedTable:
         return narrowed_to(source, changed, changed.count())
 
     def append(self, rows: DataFrame) -> None:
-        derive(rows, **self._subfolders).write.partitionBy(*self._subfolders).parquet(self.folder(), mode="append")
+        self._write(rows, self._live())
 
     def upsert(self, rows: DataFrame) -> None:
         self.append(self.newer(rows))
 
     def compact(self) -> None:
-        """Rewrite the table without superseded versions and in few files, unless nothing was added since last time.
+        """Rewrite the seasons that several writes went into, without superseded versions and in a file per bucket.
 
-        The new generation counts only once it is sealed, so a stopped compaction changes nothing. It must not
-        run beside a writer. Earlier generations stay for readers still at work; see `retired_folders`.
+        A new generation counts only once it is sealed, so a stopped compaction changes nothing. It must not run
+        beside a writer. Of the generations that it retires, what this run wrote is removed, so DataFrames made from
+        the table before must be made again. What other runs wrote stays; see `retired_folders`.
         """
-        if not self.has_rows() or exists(self.spark, self._seal(self.folder())):
+        mixed = {season: number for season, number in self._live().items() if self._writes_in(season, number) > 1}
+        if not mixed:
             return
-        target = f"{self.path}/generation-{max(self._generations()) + 1}"
-        merged = derive(self.current(), **self._subfolders).hint("rebalance", *self._subfolders)
-        merged.write.partitionBy(*self._subfolders).parquet(target)
-        create_marker(self.spark, self._seal(target))
+        fresh = {season: number + 1 for season, number in self._generations() if season in mixed}
+        self._write(latest(self._read(mixed), [self.key], self.version), fresh)
+        for season, number in fresh.items():
+            create_marker(self.spark, f"{self._folder(season, number)}/_sealed")
+        for folder in self.retired_folders():
+            remove_own_folder(self.spark, f"{folder}/writer={WRITER}")
 
     def retired_folders(self) -> list[str]:
-        """The generations that are no longer part of the table, and may be deleted."""
-        folders = (f"{self.path}/generation-{number}" for number in sorted(self._generations()))
-        return [folder for folder in folders if folder != self.folder()]
+        """The generations that still hold files but are no longer part of the table, and may be deleted."""
+        live = self._live().items()
+        return [self._folder(*generation) for generation in self._generations("/writer=*") if generation not in live]
 
     @property
-    def _subfolders(self) -> dict[str, str]:
+    def _seasons(self) -> dict[str, str]:
         return {"game_year": id_year(self.key), "game_type_code": id_type_code(self.key)} if self.keyed_by_game else {}
 
-    def _generations(self, holding: str = "") -> list[int]:
-        found = matching_paths(self.spark, f"{self.path}/generation-*{holding}")
-        return [int(path.rpartition("/generation-")[2].partition("/")[0]) for path in found]
-
-    def _seal(self, folder: str) -> str:
-        return f"{folder}/_sealed_with_{len(read_or_empty(self.spark, folder, self.schema).inputFiles())}_files"
+    @property
+    def _subfolders(self) -> dict[str, str]:
+        return dict.fromkeys([*self._seasons, "generation"], "int") | {"writer": "string"}
+
+    def _files(self) -> BucketedFolder:
+        markers = matching_paths(self.spark, f"{self.path}/_buckets_*")
+        buckets = markers[0].rpartition("_")[2] if markers else self.spark.conf.get("spark.sql.shuffle.partitions")
+        schema = self.schema + "".join(f", {name} {kind}" for name, kind in self._subfolders.items())
+        return BucketedFolder(full_path(self.spark, self.path), schema, tuple(self._subfolders), self.key, int(buckets))
+
+    def _read(self, generations: dict[str, int]) -> DataFrame:
+        files, folders = self._files(), [f"{season}generation={number}" for season, number in generations.items()]
+        return files.read(self.spark, folders) if folders else local_table(self.spark, [], files.schema)
+
+    def _write(self, rows: DataFrame, generations: dict[str, int]) -> None:
+        files = self._files()
+        create_marker(self.spark, f"{self.path}/_buckets_{files.buckets}")
+        season = " || ".join(["''", *(f"'{name}=' || {value} || '/'" for name, value in self._seasons.items())])
+        files.append(derive(rows, **self._seasons, generation=lookup(season, generations, 0), writer=literal(WRITER)))
+
+    def _folder(self, season: str, generation: int | str) -> str:
+        return f"{self.path}/{season}generation={generation}"
+
+    def _generations(self, holding: str = "") -> list[tuple[str, int]]:
+        """In ascending order, each season's part of the path with the number of each of its generations."""
+        found = matching_paths(self.spark, self._folder("".join(f"{name}=*/" for name in self._seasons), "*") + holding)
+        parts = (re.match(rf".*/((?:[^/]+/){{{len(self._seasons)}}})generation=(\d+)", path) for path in found)
+        return sorted({(part[1], int(part[2])) for part in parts})
+
+    def _live(self) -> dict[str, int]:
+        return {season: 0 for season, _ in self._generations()} | dict(self._generations("/_sealed"))
+
+    def _writes_in(self, season: str, generation: int) -> int:
+        """Spark names a file part-<task>-<id of the write>_<bucket>."""
+        files = matching_paths(self.spark, f"{self._folder(season, generation)}/writer=*/part-*")
+        return len({re.match(r".*/part-\d+-([^_]+)", file)[1] for file in files})

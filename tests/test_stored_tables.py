@@ -10,6 +10,7 @@ from rinkline.models.store import ModelStore
 from rinkline.plans import analytics, ingest, reports, shots, training
 from rinkline.sources import versioned_table
 from rinkline.sources.kept_tables import feed_archive, stored_shots
+from rinkline.sources.versioned_table import VersionedTable
 from tests.builders import GAME, add_rows, at, body, feed, play, poll
 from tests.comparing import assert_matches_definition, values
 
@@ -93,21 +94,71 @@ def test_a_report_rebuilds_only_the_years_that_polls_changed(spark, tables, empt
     assert {row.year for row in reports.publish_season_report(spark, data, path=path).collect()} == {2019}
 
 
+def test_merging_and_reading_never_shuffle_what_is_stored(spark, tmp_path, capsys):
+    def versions(first, version):
+        return spark.range(first, first + 60).selectExpr(f"{GAME} + id as game_id", f"{version} as version")
+
+    table = VersionedTable(spark, str(tmp_path), "game_id bigint, version int", ("version",))
+    for first, version in [(0, 2), (30, 3), (50, 1)]:
+        table.upsert(versions(first, version))
+    assert values(table.current().groupBy("version").count()) == [(1, 20), (2, 30), (3, 60)]
+    for frame, shuffles in [(table.current(), 0), (table.newer(versions(0, 4)), 1)]:
+        frame.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+
+
+def test_a_table_keeps_its_buckets_when_a_later_session_has_other_settings(spark, tmp_path):
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "7")
+    for version, session in enumerate([spark, later]):
+        table = VersionedTable(session, str(tmp_path), "name string, version int", ("version",), "name", False)
+        table.upsert(session.range(40).selectExpr("string(id) as name", f"{version} as version"))
+    table.compact()
+    assert values(table.history().groupBy("version").count()) == [(1, 40)] and len(table.history().inputFiles()) == 3
+
+
+def test_compaction_removes_only_what_this_run_wrote(spark, tables, tmp_path, monkeypatch):
+    data, archive = tables(game_feeds=[feed(1, [SHOT])]), feed_archive(spark, str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned_table, "WRITER", "earlier")
+        ingest.refresh_feed_archive(spark, data, archive.path)
+    add_rows(data, "feed_polls", [poll(5, [GOAL])])
+    ingest.refresh_feed_archive(spark, data, archive.path)
+    archive.compact()
+    (retired,) = archive.retired_folders()
+    assert [folder.name for folder in Path(retired).iterdir()] == ["writer=earlier"]
+    assert values(archive.history(), "feed_id") == [(5,)]
+
+
 def test_compaction_changes_nothing_for_readers_or_later_refreshes(spark, tables, tmp_path, monkeypatch):
-    data = tables(game_feeds=[feed(1, [SHOT, SHOT]), feed(2, [SHOT], GAME + 1)], feed_polls=[poll(5, [GOAL])])
+    def files(year="*"):
+        return {path: path.stat().st_size for path in tmp_path.glob(f"*/game_year={year}/**/*.parquet")}
+
+    def stop_before_sealing(spark, path):
+        if path.endswith("_sealed"):
+            raise OSError("stopped")
+
+    feeds = [feed(1, [SHOT, SHOT]), feed(2, [SHOT], GAME + 1), feed(3, [], NEXT_SEASON)]
+    data = tables(game_feeds=feeds, feed_polls=[poll(5, [GOAL])])
     archive, table = feed_archive(spark, f"{tmp_path}/archive"), stored_shots(spark, f"{tmp_path}/shots")
-    ingest.refresh_feed_archive(spark, data, archive.path)
+    actions = values(ingest.refresh_feed_archive(spark, data, archive.path))
     before = values(ingest.refresh_shot_table(spark, data, table.path))
+    size, untouched = sum(files().values()), files(2019)
 
-    with monkeypatch.context() as patched:
-        patched.setattr(versioned_table, "create_marker", lambda *_: None)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(versioned_table, "create_marker", stop_before_sealing)
         archive.compact()
-    assert values(archive.history(), "feed_id") == [(1,), (2,), (5,)]
+    assert values(archive.history(), "feed_id") == [(1,), (2,), (3,), (5,)]
 
+    expected, listings = [("2018-2019", "R", 2, 1, 2, 2, 1, 2, 2), ("2019-2020", "R", 1, 0, 0, 0, 0, 1, 0)], []
     for _ in range(2):
-        assert values(ingest.compact_stored_tables(spark, str(tmp_path))) == [("2018-2019", "R", 2, 1, 2, 2, 1, 2, 2)]
-        assert [Path(folder).name for folder in archive.retired_folders()] == ["generation-0", "generation-1"]
-    assert len(archive.history().inputFiles()) == len(table.history().inputFiles()) == 1
+        assert values(ingest.compact_stored_tables(spark, str(tmp_path))) == expected
+        listings.append(files())
+    assert listings[0] == listings[1] and files(2019) == untouched and sum(files().values()) < size
+    assert archive.retired_folders() == [] and spark.read.parquet(archive.path).count() == 3
+    assert values(ingest.refresh_feed_archive(spark, data, archive.path)) == actions and actions[0][1] == "updated"
 
     add_rows(data, "feed_polls", [poll(3, [SHOT] * 3)])
     assert values(ingest.refresh_shot_table(spark, data, table.path)) == before
