@@ -5,7 +5,6 @@ from enum import StrEnum
 from itertools import product
 
 from rinkline.models.learners import (
-    DEEP_TREE_ROWS,
     DEEPEST_TREE,
     Boosting,
     Forest,
@@ -44,13 +43,19 @@ FAMILIES = {"boosting": Recipe(STEADY_BOOSTING), "forest": FOREST, "network": NE
 SERVABLE_MODELS = {"logistic-extra": Recipe(Logistic()), "boosted-early": Recipe(EARLY_STOPPING)}
 
 GRID_RATES = (1.0, 0.1, 0.05)
-GRID_STEPS = 100
+GRID_STEPS = 30
 
 
 def with_trees(recipe: Recipe, trees: int) -> Recipe:
     return replace(recipe, learner=replace(recipe.learner, trees=trees))
 
 
+def with_max_rows(recipe: Recipe, max_rows: int | None) -> Recipe:
+    """The `recipe`, fitted on a sample of about `max_rows` rows if it is a forest's."""
+    is_forest = isinstance(recipe.learner, Forest)
+    return replace(recipe, learner=replace(recipe.learner, max_rows=max_rows)) if is_forest else recipe
+
+
 def boosting_grid(steps: int = GRID_STEPS) -> dict[tuple[str, float, int, float], Learner]:
     """Candidates by booster, learning rate, depth and subsample, all boosted for the same number of `steps`."""
     trees = {
@@ -69,11 +74,12 @@ FOREST_GRID = {
 RATE_GRID = {(rate,): replace(EARLY_STOPPING, learning_rate=rate) for rate in (0.16, 0.18, 0.2, 0.22, 0.4, 0.6)}
 
 RATE_DEPTH_GRID = {
-    (rate, depth): Boosting(rate, min(depth, DEEPEST_TREE), min_improvement=0.005, max_rows=DEEP_TREE_ROWS)
+    (rate, depth): Boosting(rate, min(depth, DEEPEST_TREE), min_improvement=0.005)
     for rate, depth in product((0.2, 0.4, 0.6), (30, 50, 75))
 }
 
 FINE_RATES = (0.16, 0.18, 0.2, 0.22)
+DECAY_STRENGTHS = tuple(10 ** (step / 2 - 1) for step in range(5))
 
 
 def variants(learner: Learner) -> tuple[Learner, ...]:

@@ -5,9 +5,9 @@ The stages add either a goal probability `score` or the vector `chances` of both
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 from math import inf, log
-from typing import Protocol, TypeVar, runtime_checkable
+from typing import Protocol, TypeVar
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -20,17 +20,15 @@ from pyspark.sql import functions as F
 
 from rinkline.functions.randomness import uniform
 from rinkline.functions.sql import derive
-from rinkline.models.linear import LinearFit, LogOddsModel, converge, log_loss, logistic_step
-from rinkline.models.sampling import VALIDATION_SHARE, held_out_of, thinned
+from rinkline.models.linear import NO_FOLD, LinearFit, LogOddsModel, boost_linear, converge, log_loss
+from rinkline.models.sampling import held_out_of, thinned
 from rinkline.models.scaling import sql_stage
-from rinkline.models.trial_fits import Tree, TrialModel, boosted_trees, leaf_values, log_odds, newton_weights
 from rinkline.operators.plays import PLAY_KEY
 
 SEED = 7
 DEEPEST_TREE = 30
-# A tree of unlimited depth grows with its rows, so such models are fitted on a sample of about this many.
+# A tree of unlimited depth grows with its rows, so the jobs that train a forest offer a sample of about this many.
 DEEP_TREE_ROWS = 1_000_000
-CALIBRATION_STEPS = 12
 
 Classifier = TypeVar("Classifier", GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier)
 
@@ -39,13 +37,6 @@ class Learner(Protocol):
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]: ...
 
 
-@runtime_checkable
-class TrialLearner(Learner, Protocol):
-    """A learner that searches can also fit inside a task."""
-
-    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel: ...
-
-
 @dataclass(frozen=True)
 class RandomGuess:
     """A uniform draw per shot: what a model must beat to be worth anything."""
@@ -81,21 +72,13 @@ class LinearBoosting:
     steps: int
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
-        odds = rows.selectExpr("(count_if(label = 1) + 0.5D) / (count_if(label = 0) + 0.5D)").first()[0]
-        weights = np.append(np.zeros(len(columns)), np.log(odds))
-        for _ in range(self.steps):
-            before, weights = weights, weights + self.learning_rate * logistic_step(rows, columns, weights)
-            if np.allclose(before, weights, rtol=1e-9, atol=1e-12):
-                break
+        (weights,) = boost_linear(rows, columns, [(self.learning_rate, self.steps, NO_FOLD)])
         return [LogOddsModel.of(columns, weights)]
 
-    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel:
-        return newton_weights(inputs, labels, self.learning_rate, self.steps), []
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on the log-loss, fitted on all rows or on a sample of about `max_rows`.
+    """Gradient-boosted trees on the log-loss.
 
     With `min_improvement`, a tenth of the rows is held out and trees are added only while each lowers
     its deviance by that much. Spark starts from a regression tree rather than from the log-odds, which
@@ -109,11 +92,8 @@ class Boosting:
     min_leaf_rows: int = 50
     min_improvement: float | None = None
     calibrated: bool = True
-    max_rows: int | None = None
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
-        rows = thinned(rows, self.max_rows)
-        row_count, goal_share = rows.selectExpr("count(*)", "avg(label)").first()
         booster = GBTClassifier(
             stepSize=self.learning_rate,
             maxDepth=min(self.max_depth, DEEPEST_TREE),
@@ -125,34 +105,13 @@ class Boosting:
         if self.min_improvement is not None:
             rows = derive(rows, watched=held_out_of(rows, "early stopping"))
             # Spark's tolerance is a share of the current deviance, which starts near the goal share's.
-            tolerance = self.min_improvement / _deviance(goal_share)
+            tolerance = self.min_improvement / _deviance(rows.selectExpr("avg(label)").first()[0])
             booster.setParams(validationIndicatorCol="watched", validationTol=tolerance)
         if not self.calibrated:
             return _fit_stages(rows, columns, _with_outputs(booster, chances="chances"))
-        calibration = _logistic_regression(row_count).setFeaturesCol("margins")
+        calibration = _logistic_regression(rows.count()).setFeaturesCol("margins")
         return _fit_stages(rows, columns, _with_outputs(booster, margins="margins"), calibration)
 
-    def fit_trial(self, inputs: np.ndarray, labels: np.ndarray) -> TrialModel:
-        weights, trees, slope = np.zeros(inputs.shape[1] + 1), self._trial_trees(inputs, labels), 1.0
-        if self.calibrated:
-            margins = log_odds((weights, trees), inputs)[:, None]
-            slope, weights[-1] = newton_weights(margins, labels, 1.0, CALIBRATION_STEPS)
-        return weights, [(*tree[:-1], slope * tree[-1]) for tree in trees]
-
-    def _trial_trees(self, inputs: np.ndarray, labels: np.ndarray) -> list[Tree]:
-        settings = self.learning_rate, min(self.max_depth, DEEPEST_TREE), self.min_leaf_rows, self.subsample
-        if self.min_improvement is None:
-            return list(islice(boosted_trees(inputs, labels, *settings), self.trees))
-        watched = np.random.default_rng(SEED).permutation(len(labels)) < VALIDATION_SHARE * len(labels)
-        trees, margins, lowest = [], 0.0, inf
-        for tree in islice(boosted_trees(inputs[~watched], labels[~watched], *settings), self.trees):
-            margins = margins + (2 * labels[watched] - 1) * leaf_values(tree, inputs[watched])
-            deviance = 2 * log_loss(margins)[0].mean()
-            if lowest - deviance < self.min_improvement:
-                break
-            trees, lowest = [*trees, tree], deviance
-        return trees
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -160,13 +119,13 @@ class Forest:
 
     On 0/1 labels regression trees choose the same splits as Gini trees. Spark's classifier would then
     merge leaves that agree on the likelier label, which for rare goals is nearly all of them.
-    It is fitted on a sample of about `max_rows` rows, which bounds its size; None fits all rows.
+    With `max_rows` it is fitted on a sample of about that many rows, which bounds its size.
     """
 
     max_depth: int = DEEPEST_TREE
     min_leaf_rows: int = 50
     trees: int = 100
-    max_rows: int | None = DEEP_TREE_ROWS
+    max_rows: int | None = None
 
     def fit(self, rows: DataFrame, columns: list[str]) -> list[Transformer]:
         forest = RandomForestRegressor(

@@ -97,6 +97,11 @@ def solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix / np.outer(scale, scale), target / scale, rcond=1e-12)[0] / scale
 
 
+def linear_log_odds(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Terms are added one at a time, so that equal rows get exactly equal scores."""
+    return sum(map(np.multiply, weights[:-1], inputs.T), np.full(len(inputs), weights[-1]))
+
+
 class LogOddsModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that adds the `score` of linear log-odds."""
 
@@ -117,11 +122,25 @@ class LogOddsModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return derive(rows, score=f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def logistic_step(rows: DataFrame, columns: Sequence[str], weights: np.ndarray) -> np.ndarray:
-    """The Newton step on the summed log-loss plus half the squared weights, the intercept unpenalised."""
-    (measured,) = measure(rows, columns, log_loss, [(weights, NO_FOLD)])
-    penalty = np.diag([1.0] * len(columns) + [0.0])
-    return -solve(measured.hessian + penalty, measured.gradient + penalty @ weights)
+def boost_linear(rows: DataFrame, columns: Sequence[str], trials: Sequence[tuple[float, int, int]]) -> list[np.ndarray]:
+    """The weights of each trial, given as its learning rate, its steps and its held-out fold, from shared passes.
+
+    From the goal share, each takes shrunken Newton steps on the summed log-loss plus half the squared weights.
+    """
+    rates, steps, folds = zip(*trials, strict=True)
+    weights, penalty = np.zeros((len(trials), len(columns) + 1)), np.diag([1.0] * len(columns) + [0.0])
+    for start, measured in zip(weights, measure(rows, columns, log_loss, list(zip(weights, folds))), strict=True):
+        # At zero weights the intercept's curvature is a quarter of the rows, and its slope half of them less the goals.
+        half, slope = 2 * measured.hessian[-1, -1], measured.gradient[-1]
+        start[-1] = np.log((half - slope + 0.5) / (half + slope + 0.5))
+    moving, done = range(len(trials)), 0
+    while moving := [number for number in moving if done < steps[number]]:
+        before, done = weights.copy(), done + 1
+        measurements = measure(rows, columns, log_loss, [(before[number], folds[number]) for number in moving])
+        for number, (*_, gradient, hessian) in zip(moving, measurements, strict=True):
+            weights[number] -= rates[number] * solve(hessian + penalty, gradient + penalty @ before[number])
+        moving = [number for number in moving if not np.allclose(before[number], weights[number], 1e-9, 1e-12)]
+    return list(weights)
 
 
 @dataclass

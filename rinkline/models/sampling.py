@@ -84,14 +84,18 @@ def undersample(rows: DataFrame, odds: float = UNDERSAMPLED_ODDS, seed: int = 0)
     return rows
 
 
-def similar_goals(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each goal's nearest other goals over all features; see `nearest_neighbours` for the columns."""
-    coordinates, probes = [in_minutes(name) for name in ALL_FEATURES], max(PROBES, 2 * neighbours)
+def similar_goals(rows: DataFrame, neighbours: int = NEIGHBOURS, probes: int | None = PROBES) -> DataFrame:
+    """Each goal's nearest other goals over all features; see `nearest_neighbours` for the columns and `probes`."""
+    coordinates, probes = [in_minutes(name) for name in ALL_FEATURES], probes and max(probes, 2 * neighbours)
     return nearest_neighbours(rows.where("label = 1"), PLAY_KEY, coordinates, neighbours, probes=probes)
 
 
 def synthetic_goals(
-    rows: DataFrame, neighbours: int = NEIGHBOURS, odds: int = OVERSAMPLED_ODDS, seed: int = 0
+    rows: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    odds: int = OVERSAMPLED_ODDS,
+    seed: int = 0,
+    probes: int | None = PROBES,
 ) -> DataFrame:
     """The made-up goals needed for one goal per `odds` non-goals, by SMOTE (Chawla et al. 2002).
 
@@ -109,16 +113,16 @@ def synthetic_goals(
         "label", f"struct({', '.join(PLAY_KEY)}) as id", f"struct({', '.join(ALL_FEATURES)}) as source"
     )
     sources = draws.join(numbered(goals, ["label"], ["id"]), "position")
-    drawn = checkpoint(sources.join(similar_goals(rows, neighbours), ["id", "neighbour_no"]))
+    drawn = checkpoint(sources.join(similar_goals(rows, neighbours, probes), ["id", "neighbour_no"]))
     # All further copies of a goal have the same few neighbours, so those can be hot keys.
     pairs = look_up(drawn, goals.selectExpr("id as neighbour", "source as target"), "neighbour", ["sample_no"])
     between = (f"source.{name} + step * (target.{name} - source.{name}) as {name}" for name in ALL_FEATURES)
     return pairs.selectExpr("sample_no", "id", "neighbour", "step", *between)
 
 
-def rebalance(rows: DataFrame, neighbours: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
+def rebalance(rows: DataFrame, neighbours: int = NEIGHBOURS, probes: int | None = PROBES, seed: int = 0) -> DataFrame:
     """Oversample the goals, then undersample the non-goals. Synthetic goals get negative game ids."""
-    synthetic = synthetic_goals(rows, neighbours, seed=seed).selectExpr(
+    synthetic = synthetic_goals(rows, neighbours, seed=seed, probes=probes).selectExpr(
         "-sample_no as game_id", "0 as event_idx", "1 as label", *ALL_FEATURES
     )
     return undersample(rows.select(*synthetic.columns).unionByName(checkpoint(synthetic)), seed=seed)

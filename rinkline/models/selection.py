@@ -1,6 +1,7 @@
 """Six ways to tell which features carry the signal. All read every training row."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from rinkline.functions.bins import quantile_bin
 from rinkline.functions.sql import aggregate, derive
 from rinkline.models.learners import Forest
-from rinkline.models.linear import NO_FOLD, LinearFit, converge, solve, sum_over_rows
+from rinkline.models.linear import NO_FOLD, LinearFit, converge, linear_log_odds, solve, sum_over_rows
 from rinkline.models.sampling import with_folds
 from rinkline.models.training import lay_out
 from rinkline.models.tuning import Folds
@@ -138,7 +139,7 @@ def select_forward(train: DataFrame, features: Sequence[str], folds: int) -> Dat
 
     def mean_aucs(subsets: list[tuple[str, ...]]) -> list[float]:
         models = {
-            (number, fold): (_discriminant(moments[fold], [features.index(name) for name in subset]), [])
+            (number, fold): partial(linear_log_odds, _discriminant(moments[fold], list(map(features.index, subset))))
             for number, subset in enumerate(subsets)
             for fold in range(folds)
         }

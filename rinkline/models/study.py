@@ -8,13 +8,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from rinkline.functions.sql import derive, literal
-from rinkline.models.catalogue import Experiment, Selection
+from rinkline.models.catalogue import Experiment, Selection, with_trees
+from rinkline.models.learners import Boosting
 from rinkline.models.reports import new_run, write_report
 from rinkline.models.sampling import ClassCounts, count_classes, is_held_out
 from rinkline.models.selection import Trial, best_subset, forward_trials, mutual_information, selected_features
 from rinkline.models.store import FIRST_VERSION, ModelStore, Origin
 from rinkline.models.training import Recipe, TrainedModel, fit_recipes, predict_with_each
-from rinkline.models.tuning import TRIAL_ROWS, Folds, Search
+from rinkline.models.tuning import TRIAL_ROWS, TRIAL_TREES, Folds, Search
 from rinkline.operators.evaluation import headline_metrics, score_ladder
 from rinkline.runtime import concurrently, local_table
 from rinkline.sources.folders import write_table
@@ -79,7 +80,11 @@ class Study:
 
     def publish(self, recipes: Mapping[str, Recipe]) -> None:
         """Fit the recipes on all training rows, and store the models."""
-        self.store.publish(fit_recipes(recipes, self.train), sum(self.counts), self.version, self.origin)
+        self.keep(fit_recipes(recipes, self.train))
+
+    def keep(self, models: Mapping[str, TrainedModel]) -> None:
+        """Store models that were fitted on all training rows."""
+        self.store.publish(models, sum(self.counts), self.version, self.origin)
 
     def evaluate(self, recipes: Mapping[str, Recipe]) -> Outcome:
         """Fit the recipes and `record` the models. No rows unless both labels occur."""
@@ -97,16 +102,18 @@ class Study:
             predictions = self.write("predictions", scored)
             return Outcome(predictions, write_report(predictions, _REPORTED_BY, self.path, self.run))
 
-        save = partial(self.store.publish, models, sum(self.counts), self.version, self.origin)
-        return concurrently(spark, [report, save])[0]
+        return concurrently(spark, [report, partial(self.keep, models)])[0]
 
     def conduct(
-        self, experiments: Mapping[str, Experiment], trial_rows: int | None = TRIAL_ROWS
+        self,
+        experiments: Mapping[str, Experiment],
+        trial_rows: int | None = TRIAL_ROWS,
+        trial_trees: int | None = TRIAL_TREES,
     ) -> tuple[dict[str, Recipe], Outcome]:
         """`settle` and `evaluate` the experiments. Those with nothing to settle are fitted while the others search."""
 
         def fitted(names: Sequence[str]) -> tuple[dict[str, Recipe], dict[str, TrainedModel]]:
-            recipes = {name: self.settle(experiments[name], trial_rows).recipe for name in names}
+            recipes = {name: self.settle(experiments[name], trial_rows, trial_trees).recipe for name in names}
             return recipes, fit_recipes(recipes, self.train)
 
         fixed = [name for name, each in experiments.items() if each.selection is Selection.NONE and not each.candidates]
@@ -115,20 +122,33 @@ class Study:
         recipes, models = zip(*results, strict=True)
         return dict(ChainMap(*recipes)), self.record(dict(ChainMap(*models)))
 
-    def settle(self, experiment: Experiment, trial_rows: int | None = TRIAL_ROWS) -> Settled:
-        """Select the experiment's features by AUC and tune it by accuracy, with its own learner and rebalancing."""
+    def settle(
+        self, experiment: Experiment, trial_rows: int | None = TRIAL_ROWS, trial_trees: int | None = TRIAL_TREES
+    ) -> Settled:
+        """Select the experiment's features by AUC and tune it by accuracy, with its own learner and rebalancing.
+
+        With forward selection, boosted trials stop after `trial_trees` trees, unless that is None or 0. The recipe
+        that is settled on has all its trees.
+        """
+        is_forward = experiment.selection is Selection.FORWARD
+
+        def as_tried(candidate: Recipe) -> Recipe:
+            is_cut = trial_trees and is_forward and isinstance(candidate.learner, Boosting)
+            return with_trees(candidate, min(candidate.learner.trees, trial_trees)) if is_cut else candidate
+
         recipe, trials, search = experiment.recipe, [], None
         if experiment.selection is Selection.INFORMATION:
             scores = mutual_information(self.train, recipe.features, TOP_FEATURES)
             recipe = replace(recipe, features=selected_features(scores, recipe.features))
-        elif experiment.selection is Selection.FORWARD:
-            folds = Folds(self.train, FORWARD_FOLDS, recipe.rebalance_neighbours, trial_rows)
-            trials = forward_trials(recipe.features, partial(_mean_aucs, folds, recipe))
+        elif is_forward:
+            folds = Folds(self.train, FORWARD_FOLDS, recipe.rebalance_neighbours, trial_rows, recipe.probes)
+            trials = forward_trials(recipe.features, partial(_mean_aucs, folds, as_tried(recipe)))
             recipe = replace(recipe, features=best_subset(trials))
         if experiment.candidates:
-            folds = Folds(self.train, TUNING_FOLDS, recipe.rebalance_neighbours, trial_rows)
-            search = folds.search([replace(recipe, learner=learner) for learner in experiment.candidates], "accuracy")
-            recipe = search.best
+            folds = Folds(self.train, TUNING_FOLDS, recipe.rebalance_neighbours, trial_rows, recipe.probes)
+            candidates = [replace(recipe, learner=learner) for learner in experiment.candidates]
+            search = folds.search(list(map(as_tried, candidates)), "accuracy")
+            recipe = candidates[search.best_index]
         return Settled(recipe, trials, search)
 
 

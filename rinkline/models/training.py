@@ -16,6 +16,7 @@ from rinkline.models.learners import Learner, Logistic
 from rinkline.models.sampling import in_minutes, rebalance
 from rinkline.models.scaling import CODE_NOISE, Components, Scaling, sql_stage
 from rinkline.operators.features import ALL_FEATURES, encodings
+from rinkline.operators.neighbours import PROBES
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.runtime import checkpoint, concurrently
 
@@ -34,12 +35,20 @@ class Inputs(StrEnum):
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to fit. With `rebalance_neighbours` the rows are first resampled, using that many neighbours."""
+    """What to fit. With `rebalance_neighbours` the rows are first resampled, using that many neighbours.
+
+    Those are sought in `probes` index cells, or exactly if that is None or 0.
+    """
 
     learner: Learner
     features: tuple[str, ...] = ALL_FEATURES
     inputs: Inputs = Inputs.PLAIN
     rebalance_neighbours: int | None = None
+    probes: int | None = PROBES
+
+    @property
+    def balance(self) -> tuple[int | None, int | None]:
+        return self.rebalance_neighbours, self.probes
 
 
 @dataclass(frozen=True)
@@ -76,17 +85,17 @@ def fit_recipes(recipes: Mapping[str, Recipe], train: DataFrame) -> dict[str, Tr
     Equal recipes share a fit, plain logistic ones share their passes, and equal rebalancing is done once.
     """
 
-    def training_rows(neighbours: int | None) -> DataFrame:
-        rows = rebalance(train, neighbours) if neighbours else train
+    def training_rows(neighbours: int | None, probes: int | None) -> DataFrame:
+        rows = rebalance(train, neighbours, probes) if neighbours else train
         return lay_out(rows, rows.count())
 
     spark = train.sparkSession
     distinct = list(dict.fromkeys(recipes.values()))
     logistic = [recipe for recipe in distinct if recipe == Recipe(Logistic(), recipe.features)]
     others = [recipe for recipe in distinct if recipe not in logistic]
-    balances = list({recipe.rebalance_neighbours for recipe in others if recipe.features})
-    rows = dict(zip(balances, concurrently(spark, [partial(training_rows, each) for each in balances]), strict=True))
-    fits = [partial(fit_recipe, recipe, rows.get(recipe.rebalance_neighbours, train)) for recipe in others]
+    balances = list({recipe.balance for recipe in others if recipe.features})
+    rows = dict(zip(balances, concurrently(spark, [partial(training_rows, *each) for each in balances]), strict=True))
+    fits = [partial(fit_recipe, recipe, rows.get(recipe.balance, train)) for recipe in others]
     shared = partial(Logistic().fit_each, train, [recipe.features for recipe in logistic])
     stages, *fitted = concurrently(spark, [shared, *fits])
     for recipe, stage in zip(logistic, stages, strict=True):

@@ -1,10 +1,9 @@
 """Cross-validation that keeps every fold's result."""
 
-import math
-import pickle
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import Literal, NamedTuple
@@ -13,26 +12,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rinkline.functions.sql import derive
-from rinkline.models.learners import TrialLearner
+from rinkline.models.learners import Boosting, LinearBoosting
+from rinkline.models.linear import boost_linear, linear_log_odds
 from rinkline.models.sampling import rebalance, thinned, with_folds
-from rinkline.models.training import Inputs, Recipe, fit_recipe, lay_out
-from rinkline.models.trial_fits import TrialModel, log_odds
+from rinkline.models.staged import first_trees
+from rinkline.models.training import Inputs, Recipe, TrainedModel, fit_recipe, lay_out
 from rinkline.operators.evaluation import GOAL_THRESHOLD, headline_metrics, score_ladder
-from rinkline.operators.plays import PLAY_KEY
-from rinkline.runtime import checkpoint, collect_parameters, concurrently
+from rinkline.operators.neighbours import PROBES
+from rinkline.runtime import CONCURRENT_JOBS, collect_parameters, concurrently, expect_small_jobs
 
-# About how many labelled rows a trial is fitted on in the searches that have too many trials for Spark ML.
+# About how many labelled rows a trial is fitted on, by default, in the searches with the most trials.
 TRIAL_ROWS = 500_000
+# Forward selection takes a thousand fits and Spark a job for each level of each tree, so its trials have few trees.
+TRIAL_TREES = 2
+# A booster mostly waits for its next small job, so more of them fit side by side than other models.
+CONCURRENT_BOOSTERS = 16
 
 Metric = Literal["auc", "accuracy"]
+# From a matrix of inputs to each row's log-odds.
+LogOdds = Callable[[np.ndarray], np.ndarray]
 
 
 class FoldResult(NamedTuple):
+    """A search by AUC need not measure the `accuracy`."""
+
     auc: float
-    accuracy: float
+    accuracy: float | None
 
 
 @dataclass(frozen=True)
@@ -74,32 +80,60 @@ class Folds:
     `parts[k]` is what is fitted when fold k is held out. With `rebalance_neighbours` each part is rebalanced on
     its own, so no synthetic goal derives from a held-out shot. Held-out folds are always assessed whole.
 
-    Without `trial_rows`, Spark ML fits every trial on its whole part. With it, boosting trials are fitted side by
-    side inside tasks, on a random sample of about that many rows of the part.
+    Every trial is a distributed fit by the learner that is published afterwards. With `trial_rows`, larger parts are
+    thinned to a random sample of about that many rows.
     """
 
     def __init__(
-        self, train: DataFrame, count: int, rebalance_neighbours: int | None = None, trial_rows: int | None = None
+        self,
+        train: DataFrame,
+        count: int,
+        rebalance_neighbours: int | None = None,
+        trial_rows: int | None = None,
+        probes: int | None = PROBES,
     ):
-        self.spark, self.count, self.trial_rows = train.sparkSession, count, trial_rows
-        self.rows = lay_out(with_folds(train, count), train.count())
-        self.parts = concurrently(self.spark, [partial(self._part, k, rebalance_neighbours) for k in range(count)])
+        self.spark, self.count, row_count = train.sparkSession, count, train.count()
+        self.rows = lay_out(with_folds(train, count), row_count)
+        self.is_resampled = bool(rebalance_neighbours or (trial_rows and trial_rows < row_count))
+
+        def part(held_out: int) -> DataFrame:
+            rows = self.rows.where(f"fold != {held_out}").drop("fold")
+            if not self.is_resampled:
+                return rows
+            rows = thinned(rebalance(rows, rebalance_neighbours, probes) if rebalance_neighbours else rows, trial_rows)
+            return lay_out(rows, rows.count())
+
+        self.parts = concurrently(self.spark, [partial(part, fold) for fold in range(count)])
+
+    def held_out(self, fold: int) -> DataFrame:
+        return self.rows.where(f"fold = {fold}")
 
     def search(self, candidates: Sequence[Recipe], metric: Metric) -> Search:
-        """Assess all candidates on all folds. Equal candidates share their fits."""
-        distinct = list(dict.fromkeys(candidates))
-        in_tasks = all(isinstance(each.learner, TrialLearner) and each.inputs is Inputs.PLAIN for each in distinct)
-        if self.trial_rows and in_tasks:
-            results = self.assess([recipe.features for recipe in distinct], self._fit_in_tasks(distinct))
-        else:
-            trials = list(product(range(len(distinct)), range(self.count)))
-            fits = [partial(self._fit_and_assess, distinct[number], fold) for number, fold in trials]
-            results = dict(zip(trials, concurrently(self.spark, fits), strict=True))
-        by_fold = [[results[distinct.index(recipe), fold] for fold in range(self.count)] for recipe in candidates]
-        return Search(candidates, by_fold, metric)
+        """Assess all candidates on all folds, with as few fits as give the same results.
+
+        Equal candidates share their fits. So do boosters that differ only in their number of trees, if ranked by
+        AUC, which calibration doesn't change. Linear boosters share their passes.
+        """
+        alone, staged, linear = [], defaultdict(list), defaultdict(list)
+        for recipe in dict.fromkeys(candidates):
+            if isinstance(recipe.learner, Boosting) and metric == "auc":
+                staged[uncalibrated(recipe, trees=0)].append(recipe)
+            elif isinstance(recipe.learner, LinearBoosting) and recipe.inputs is Inputs.PLAIN and not self.is_resampled:
+                linear[recipe.features].append(recipe)
+            else:
+                alone.append(recipe)
+        folds = range(self.count)
+        fits = [
+            *(partial(self._try_linear, recipes) for recipes in linear.values()),
+            *(partial(self._try_stages, recipes, fold) for recipes, fold in product(staged.values(), folds)),
+            *(partial(self._try_alone, recipe, fold, metric) for recipe, fold in product(alone, folds)),
+        ]
+        expect_small_jobs(self.spark)
+        results = ChainMap(*concurrently(self.spark, fits, CONCURRENT_JOBS if alone else CONCURRENT_BOOSTERS))
+        return Search(candidates, [[results[recipe, fold] for fold in folds] for recipe in candidates], metric)
 
     def assess(
-        self, features: Sequence[Sequence[str]], models: Mapping[tuple[int, int], TrialModel]
+        self, features: Sequence[Sequence[str]], models: Mapping[tuple[int, int], LogOdds]
     ) -> dict[tuple[int, int], FoldResult]:
         """Exact results, in one pass, of models given by (number, held-out fold); model n reads `features[n]`."""
 
@@ -107,7 +141,7 @@ class Folds:
             for batch in batches:
                 for (number, fold), model in models.items():
                     rows = batch.filter(batch["fold"].to_numpy() == fold)
-                    chances = np.exp(-np.logaddexp(0, -log_odds(model, _inputs(rows, features[number]))))
+                    chances = np.exp(-np.logaddexp(0, -model(_inputs(rows, features[number]))))
                     columns = [np.full(len(rows), number), rows["fold"], rows["label"].cast("int32"), chances]
                     yield pa.record_batch(columns, names=["number", "fold", "label", "score"])
 
@@ -116,42 +150,34 @@ class Folds:
         rows = collect_parameters(metrics, len(models), "trials")
         return {(row.number, row.fold): FoldResult(row.auc, row.accuracy) for row in rows}
 
-    def _part(self, held_out: int, neighbours: int | None) -> DataFrame:
-        rows = self.rows.where(f"fold != {held_out}").drop("fold")
-        if not neighbours:
-            return rows
-        balanced = rebalance(rows, neighbours)
-        return lay_out(balanced, balanced.count())
+    def _try_alone(self, recipe: Recipe, fold: int, metric: Metric) -> dict[tuple[Recipe, int], FoldResult]:
+        return {(recipe, fold): self._result(fit_recipe(recipe, self.parts[fold]), fold, metric)}
 
-    def _fit_and_assess(self, recipe: Recipe, fold: int) -> FoldResult:
-        scored = fit_recipe(recipe, self.parts[fold]).predict(self.rows.where(f"fold = {fold}"))
+    def _try_stages(self, recipes: Sequence[Recipe], fold: int) -> dict[tuple[Recipe, int], FoldResult]:
+        longest = uncalibrated(recipes[0], trees=max(recipe.learner.trees for recipe in recipes))
+        model = fit_recipe(longest, self.parts[fold])
+        return {(each, fold): self._result(first_trees(model, each.learner.trees), fold, "auc") for each in recipes}
+
+    def _try_linear(self, recipes: Sequence[Recipe]) -> dict[tuple[Recipe, int], FoldResult]:
+        trials = list(product(range(len(recipes)), range(self.count)))
+        settings = [(recipes[n].learner.learning_rate, recipes[n].learner.steps, fold) for n, fold in trials]
+        fitted = boost_linear(self.rows, recipes[0].features, settings)
+        models = {trial: partial(linear_log_odds, weights) for trial, weights in zip(trials, fitted, strict=True)}
+        results = self.assess([recipe.features for recipe in recipes], models)
+        return {(recipes[number], fold): result for (number, fold), result in results.items()}
+
+    def _result(self, model: TrainedModel, fold: int, metric: Metric) -> FoldResult:
+        scored, accuracy = model.predict(self.held_out(fold)), f"avg(int(int(score > {GOAL_THRESHOLD}D) = label))"
         return FoldResult(
             BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored),
-            scored.selectExpr(f"avg(int(int(score > {GOAL_THRESHOLD}D) = label))").first()[0],
+            scored.selectExpr(accuracy).first()[0] if metric == "accuracy" else None,
         )
 
-    @cached_property
-    def _samples(self) -> DataFrame:
-        samples = (derive(thinned(part, self.trial_rows), held_out=str(k)) for k, part in enumerate(self.parts))
-        return checkpoint(reduce(DataFrame.unionByName, samples))
-
-    def _fit_in_tasks(self, recipes: Sequence[Recipe]) -> dict[tuple[int, int], TrialModel]:
-        """Each sample is copied to as many tasks as it takes to use the cluster, and they share out the recipes."""
-        copies = min(len(recipes), math.ceil(3 * self.spark.sparkContext.defaultParallelism / self.count))
-
-        def fit_share(sample: pa.Table) -> pa.Table:
-            fold, copy = divmod(sample["task"][0].as_py(), copies)
-            rows = sample.sort_by([(name, "ascending") for name in PLAY_KEY])
-            fits = [
-                ((number, fold), recipe.learner.fit_trial(_inputs(rows, recipe.features), rows["label"].to_numpy()))
-                for number, recipe in list(enumerate(recipes))[copy::copies]
-            ]
-            return pa.table({"fit": list(map(pickle.dumps, fits))})
 
-        work = derive(self._samples, task=f"explode(sequence(held_out * {copies}, held_out * {copies} + {copies - 1}))")
-        tasks = work.repartitionById(self.count * copies, F.col("task")).groupBy("task")
-        return dict(pickle.loads(row.fit) for row in tasks.applyInArrow(fit_share, "fit binary").collect())
+def uncalibrated(recipe: Recipe, trees: int) -> Recipe:
+    """A boosting `recipe` with that many `trees` and nothing after them."""
+    return replace(recipe, learner=replace(recipe.learner, trees=trees, calibrated=False))
 
 
-def _inputs(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+def _inputs(rows: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in features])

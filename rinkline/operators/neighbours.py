@@ -39,14 +39,15 @@ def nearest_neighbours(
     coordinates: Sequence[str],
     count: int,
     cell_points: int = CELL_POINTS,
-    probes: int = PROBES,
+    probes: int | None = PROBES,
 ) -> DataFrame:
     """Each row's `count` nearest others by Euclidean `distance`, as `neighbour_no` 1, 2, ...
 
     `id` and `neighbour` are structs of the `key` columns. Ties go to the lower key. Distances are true ones.
     A neighbour can be missed only if more than `probes` cells are in reach, and it lies in one of the farthest.
+    With `probes` None or 0 all cells in reach are visited, and the search is exact.
     """
-    if min(cell_points, probes) <= count:
+    if min(cell_points, probes or cell_points) <= count:
         raise ValueError("There must be more points in a cell, and more cells probed, than neighbours sought.")
     points = rows.selectExpr(f"struct({', '.join(key)}) as id", f"array({', '.join(coordinates)}) as point")
     # No search needs more than count + 1 copies of a point, and further ones could never be split apart.
@@ -115,7 +116,7 @@ def _describe_cells(points: DataFrame, cell_points: int) -> DataFrame:
     ).drop("mean", "variance")
 
 
-def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int, probes: int) -> DataFrame:
+def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int, probes: int | None) -> DataFrame:
     """Replace each visit to a split cell by visits to its parts, and keep the nearest that are within the radius."""
     parts = boxes.selectExpr("left(cell, length(cell) - 1) as cell", "cell as part", "low", "high")
     gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0D), 2)" for i in range(dimensions))
@@ -123,7 +124,7 @@ def _descend(visits: DataFrame, boxes: DataFrame, dimensions: int, probes: int)
         "id", "point", "coalesce(part, cell) as cell", "radius", f"if(part is null, gap, sqrt({gap})) as gap"
     )
     in_reach = deeper.where(f"gap <= radius * {1 + SLACK}D")
-    return first_rows(in_reach, ["id"], ["gap", "cell"], probes, "probe_no").drop("probe_no")
+    return first_rows(in_reach, ["id"], ["gap", "cell"], probes, "probe_no").drop("probe_no") if probes else in_reach
 
 
 def _queue_by_task(residents: DataFrame, visits: DataFrame) -> DataFrame:

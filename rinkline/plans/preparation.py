@@ -20,6 +20,7 @@ from rinkline.models.sampling import (
 )
 from rinkline.models.scaling import CATEGORIES, CODE_NOISE, Components, Scaling
 from rinkline.operators.features import ALL_FEATURES, IS_TRAIN
+from rinkline.operators.neighbours import PROBES
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.plans.inputs import Source, season_matrix, training_shots
 from rinkline.runtime import local_table
@@ -96,18 +97,27 @@ def seeded_shot_sample(
 
 
 def nearest_goals(
-    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, **source: Unpack[Source]
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = NEIGHBOURS,
+    probes: int | None = PROBES,
+    **source: Unpack[Source],
 ) -> DataFrame:
-    """Each training goal's most similar goals in the index cells nearest to it: the basis of oversampling."""
-    pairs = similar_goals(training_shots(spark, data_dir, **source), neighbours)
+    """Each training goal's most similar goals, the basis of oversampling, from `probes` index cells or, if 0, all."""
+    pairs = similar_goals(training_shots(spark, data_dir, **source), neighbours, probes)
     return pairs.selectExpr("id.*", "neighbour_no", *_NEIGHBOUR_KEY, "distance")
 
 
 def oversample_goals(
-    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, seed: int = 0, **source: Unpack[Source]
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = NEIGHBOURS,
+    seed: int = 0,
+    probes: int | None = PROBES,
+    **source: Unpack[Source],
 ) -> DataFrame:
-    """Synthetic goals between neighbouring real ones, enough to make goals a fifth of the non-goals."""
-    synthetic = synthetic_goals(training_shots(spark, data_dir, **source), neighbours, seed=seed)
+    """Synthetic goals between the real ones of `nearest_goals`, enough to make goals a fifth of the non-goals."""
+    synthetic = synthetic_goals(training_shots(spark, data_dir, **source), neighbours, seed=seed, probes=probes)
     features = f"array({', '.join(map(in_minutes, ALL_FEATURES))}) as features"
     return synthetic.selectExpr("sample_no", "id.*", *_NEIGHBOUR_KEY, "step", features)
 

@@ -5,6 +5,7 @@ AUC, accuracy and F1. Training rows that lack either label give no rows. `source
 a stored archive or feature table to start from.
 """
 
+from dataclasses import replace
 from functools import partial, reduce
 from typing import Unpack
 
@@ -15,13 +16,14 @@ from rinkline.functions.sql import aggregate, derive, literal, only
 from rinkline.models import catalogue
 from rinkline.models.catalogue import Experiment, Selection, with_trees
 from rinkline.models.export import as_registered, register
-from rinkline.models.learners import Forest, Network
+from rinkline.models.learners import DEEP_TREE_ROWS, Forest, Network
 from rinkline.models.registry import load_model, score_with_each
 from rinkline.models.reports import new_run, write_report
 from rinkline.models.store import FIRST_VERSION, ModelStore, Origin
 from rinkline.models.study import Study
 from rinkline.models.training import Inputs, Recipe, fit_recipes
 from rinkline.operators.features import encode, with_split
+from rinkline.operators.neighbours import PROBES
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.operators.shots import commonest_shot_type
 from rinkline.plans.inputs import Source, Years, season_study
@@ -80,11 +82,15 @@ def train_balanced_boosting(
     data_dir: str,
     path: str | None = None,
     trees: int = catalogue.STEADY_BOOSTING.trees,
+    probes: int | None = PROBES,
     **source: Unpack[Source],
 ) -> DataFrame:
-    """Boosted trees on oversampled goals and undersampled non-goals. The test shots stay as they are."""
-    study = season_study(spark, data_dir, path, **source)
-    return probabilities_on_test(study, "balanced_boosted", with_trees(catalogue.BALANCED_BOOSTED, trees))
+    """Boosted trees on oversampled goals and undersampled non-goals. The test shots stay as they are.
+
+    With `probes` 0 the oversampling rests on exact neighbours.
+    """
+    study, recipe = season_study(spark, data_dir, path, **source), replace(catalogue.BALANCED_BOOSTED, probes=probes)
+    return probabilities_on_test(study, "balanced_boosted", with_trees(recipe, trees))
 
 
 def train_early_stopped_boosting(
@@ -116,7 +122,7 @@ def train_random_forest(
     data_dir: str,
     path: str | None = None,
     trees: int = Forest.trees,
-    max_rows: int | None = Forest.max_rows,
+    max_rows: int | None = DEEP_TREE_ROWS,
     **source: Unpack[Source],
 ) -> DataFrame:
     """A random forest on all features, fitted on a sample of about `max_rows` training shots, or on all if 0."""
@@ -129,7 +135,7 @@ def train_forest_on_top_features(
     data_dir: str,
     path: str | None = None,
     trees: int = Forest.trees,
-    max_rows: int | None = Forest.max_rows,
+    max_rows: int | None = DEEP_TREE_ROWS,
     **source: Unpack[Source],
 ) -> DataFrame:
     """The forest of `train_random_forest` on the ten features with the most information on the label."""

@@ -77,8 +77,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def expect_small_jobs(spark: SparkSession) -> None:
+    """Shrink the broadcast block size unless it was chosen. Every job allocates several blocks, however small it is."""
+    spark.sparkContext._conf.setIfMissing("spark.broadcast.blockSize", "256k")
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

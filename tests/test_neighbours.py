@@ -22,14 +22,14 @@ CLOUDS = {
 def searches(spark, side_by_side):
     def search(cloud):
         rows = spark.createDataFrame(pd.DataFrame(CLOUDS[cloud], columns=["x", "y", "z"]).reset_index(names="row"))
-        pairs = nearest_neighbours(rows, ["row"], ["x", "y", "z"], count=4, cell_points=40, probes=1000)
+        pairs = nearest_neighbours(rows, ["row"], ["x", "y", "z"], count=4, cell_points=40, probes=0)
         return sorted(pairs.select("id.row", "neighbour_no", "neighbour.row", "distance").collect())
 
     return side_by_side(search, CLOUDS)
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_with_enough_probes_neighbours_equal_a_search_of_all_pairs(searches, cloud):
+def test_without_a_limit_on_probes_neighbours_equal_a_search_of_all_pairs(searches, cloud):
     points, found = CLOUDS[cloud], searches[cloud].result()
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)

@@ -6,21 +6,24 @@ import pytest
 
 from rinkline.cli import all_jobs
 from rinkline.models import catalogue
+from rinkline.models import tuning as searching
 from rinkline.models.catalogue import Experiment, Selection
 from rinkline.models.export import as_registered, register
 from rinkline.models.learners import Boosting, Forest, LinearBoosting, Logistic, Network, RandomGuess
 from rinkline.models.registry import usable_models
 from rinkline.models.reports import read_metrics
 from rinkline.models.sampling import with_folds
+from rinkline.models.search_results import slice_results
 from rinkline.models.store import ModelStore
 from rinkline.models.study import Study
-from rinkline.models.training import Inputs, Recipe, lay_out
-from rinkline.models.tuning import Folds
+from rinkline.models.training import Inputs, Recipe, fit_recipe, lay_out
+from rinkline.models.tuning import Folds, uncalibrated
 from rinkline.operators.features import IS_TEST
 from rinkline.plans import training, tuning
-from rinkline.runtime import concurrently
+from rinkline.plans.inputs import training_shots
+from rinkline.runtime import concurrently, local_table
 from tests.builders import feed, play
-from tests.comparing import defined_result, pairwise_auc, values
+from tests.comparing import assert_same_rows, defined_result, pairwise_auc, values
 
 KEY = ["game_id", "event_idx"]
 QUICK_BOOSTING = Boosting(learning_rate=0.3, max_depth=3, trees=3)
@@ -177,14 +180,64 @@ def test_cross_validation_assesses_each_fold_unseen(train, metric):
     assert [row[-1] for row in search.rows([()] * 3)] == [False, True, False]
 
 
-def test_trials_fitted_in_tasks_score_like_those_fitted_by_spark(train):
-    learners = [replace(QUICK_BOOSTING, trees=6), LinearBoosting(0.5, 3), catalogue.EARLY_STOPPING]
-    few_values = Recipe(learners[0], ("rebound", "period", "shot_type"))
-    candidates = [few_values, *(Recipe(learner, ("shot_distance", "rebound", "speed")) for learner in learners)]
-    by_spark, in_tasks = (Folds(train, 2, trial_rows=rows).search(candidates, "auc") for rows in (None, 10_000))
-    assert in_tasks.results[0] == pytest.approx(by_spark.results[0], abs=1e-9)
-    assert np.array(in_tasks.folds) == pytest.approx(np.array(by_spark.folds), abs=0.025)
-    assert Folds(train, 2, trial_rows=300).search(candidates[2:3], "auc").means != in_tasks.means[2:3]
+def test_trials_that_share_a_fit_or_its_passes_score_as_if_fitted_alone(train, monkeypatch):
+    boosters = [replace(QUICK_BOOSTING, subsample=0.5, trees=trees) for trees in (1, 2, 5)]
+    learners = [*boosters, LinearBoosting(0.5, 3), LinearBoosting(1.0, 20)]
+    candidates = [Recipe(learner, ("shot_distance", "rebound", "speed")) for learner in learners]
+    folds, fitted = Folds(train, 2), []
+    monkeypatch.setattr(searching, "fit_recipe", lambda *given: fitted.append(given[0]) or fit_recipe(*given))
+    search = folds.search(candidates, "auc")
+    assert [recipe.learner.trees for recipe in fitted] == [5, 5]
+    for recipe, aucs in zip(candidates, search.results, strict=True):
+        scored = fit_recipe(recipe, folds.parts[1]).predict(folds.held_out(1)).toPandas()
+        assert aucs[1] == pytest.approx(pairwise_auc(scored.score, scored.label), abs=1e-9)
+
+
+def test_a_loss_curve_equals_separate_fits_of_each_length(spark, sample_dir):
+    curve = tuning.boosting_loss_curves(spark, sample_dir, ["geometry"], trees=4, folds=2).orderBy("trees").toPandas()
+    folds = Folds(training_shots(spark, sample_dir), 2)
+    for trees in (1, 3):
+        losses = []
+        for fold, part in enumerate(folds.parts):
+            scored = fit_recipe(uncalibrated(catalogue.GEOMETRY_BOOSTED, trees), part).predict(folds.rows).toPandas()
+            losses.append(-np.log(abs(1 - scored.label - scored.score)).groupby(scored.fold == fold).mean())
+        assert curve.loc[trees - 1, ["fit_loss", "held_out_loss"]].tolist() == pytest.approx(np.mean(losses, axis=0))
+    assert curve.trees.tolist() == [1, 2, 3, 4]
+    assert curve.index[curve.is_best].tolist() == [curve.held_out_loss.idxmin()]
+
+
+def test_trials_may_be_thinned_but_the_winner_is_fitted_on_all_rows(spark, sample_dir, sample_matrix, tmp_path):
+    def rows_fitted(name):
+        saved = spark.read.parquet(f"{ModelStore(spark, str(tmp_path)).location(name)}/stages/1_*/data")
+        return saved.where("nodeData.id = 0").selectExpr("avg(nodeData.rawCount)").first()[0]
+
+    labels = sample_matrix.query("split == 'train'").label
+    tuning.tune_random_forest(spark, sample_dir, str(tmp_path), folds=2, trial_rows=300)
+    assert rows_fitted("tuned_forest") == pytest.approx(len(labels), rel=0.02)
+    trials = tuning.tune_balanced_boosting(spark, sample_dir, str(tmp_path), 2, trial_rows=300, probes=0).toPandas()
+    assert (trials.fit_goals + trials.fit_non_goals).between(250, 350).all()
+    assert rows_fitted("tuned_balanced_boosting") == pytest.approx(0.9 * 3.5 * ((labels == 0).sum() // 5), rel=0.03)
+
+
+def test_a_slice_of_the_grid_is_the_same_from_stored_results_as_from_its_own_trials(spark, messy_dir, tmp_path):
+    quick = {"folds": 2, "steps": 1}
+    grid = tuning.boosting_grid_search(spark, messy_dir, str(tmp_path), **quick).toPandas()
+    (stored,) = map(str, tmp_path.glob("runs/*/search"))
+    cells = tuning.boosting_grid_slice(spark, messy_dir, stored)
+    assert_same_rows(cells.collect(), tuning.boosting_grid_slice(spark, messy_dir, **quick).collect())
+    shown = grid.query("booster == 'linear' or (max_depth == 10 and subsample == 0.5)")
+    expected = list(shown[["booster", "learning_rate", "mean_auc"]].itertuples(index=False))
+    assert_same_rows(cells.select("booster", "learning_rate", "mean_score").collect(), expected)
+    assert tuning.boosting_grid_slice(spark, messy_dir, stored, ["max_depth", "subsample"]).count() == 6
+    with pytest.raises(ValueError, match="Name two"):
+        tuning.boosting_grid_slice(spark, messy_dir, stored, ["booster"])
+
+
+def test_candidates_that_differ_in_other_settings_share_a_cell(spark):
+    rows = [(1, "x", 0, [0.5, 0.75]), (1, "x", 1, [0.75, 0.5]), (2, "x", 0, [1.0, 1.0]), (2, "x", 9, [0.0, 0.0])]
+    results = local_table(spark, rows, "a int, b string, c int, fold_aucs array<double>")
+    expected = [(1, "x", 2, 0.625, 0.125, 0.5, 0.75, 0.375), (2, "x", 1, 1.0, 0.0, 1.0, 1.0, 0.0)]
+    assert values(slice_results(results, ["a", "b"], "c < 5")) == expected
 
 
 def test_the_leaf_size_asked_for_is_the_one_used_on_many_rows(spark):
