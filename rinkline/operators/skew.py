@@ -48,11 +48,14 @@ def distinct_rows(rows: DataFrame, row_id: str) -> DataFrame:
     In a batch Spark merges copies before the shuffle, and comparing whole rows keeps that a hash aggregation.
     In a stream it doesn't, so that is done here, and the stream's state remembers only the ids.
     """
+    return merge_nearby_copies(rows).dropDuplicates([row_id]) if rows.isStreaming else rows.distinct()
+
+
+def merge_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, so that a much repeated row is seldom shuffled."""
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    if not rows.isStreaming:
-        return rows.distinct()
-    return rows.mapInArrow(merge_copies, rows.schema.toNullable()).dropDuplicates([row_id])
+    return rows.mapInArrow(merge_copies, rows.schema.toNullable())

@@ -28,6 +28,7 @@ from rinkline.operators.shot_maps import (
     shot_maps,
 )
 from rinkline.operators.shots import extract_shots
+from rinkline.operators.sketches import season_estimates, season_sketches
 from rinkline.operators.tidy import tidy_shots
 from rinkline.plans.inputs import Years, archived_games
 from rinkline.runtime import output_folder
@@ -101,10 +102,7 @@ def grid_cell_statistics(
 def team_game_counts(
     spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
 ) -> DataFrame:
-    """How many games each team and the league played per year: the divisors of the shot maps.
-
-    A game's shots already share a partition, so counting exactly is cheaper than merging sketches.
-    """
+    """Exactly how many games each team and the league played per year: the divisors of the shot maps."""
     shots = _season_shots(spark, data_dir, years, archive_path)
     sides = aggregate(shots, ["game_id", "year", "team"], shots="count(*)")
     marked = derive(sides, opens_game="row_number() over (partition by game_id order by team) = 1")
@@ -112,6 +110,14 @@ def team_game_counts(
     return derive(teams, league_games="sum(games) over (partition by year)").where("team is not null").drop("games")
 
 
+def team_game_counts_approx(
+    spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
+) -> DataFrame:
+    """Estimate the games of each team and of the league per year from mergeable sketches, to about 1%."""
+    estimates = season_estimates(season_sketches(_season_shots(spark, data_dir, years, archive_path)))
+    return estimates.select("year", "team", "shots", "team_games", "league_games")
+
+
 def shot_type_success(
     spark: SparkSession, data_dir: str, years: Years = None, archive_path: str | None = None
 ) -> DataFrame:

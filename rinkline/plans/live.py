@@ -9,10 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.models.registry import RegisteredModel, load_model
+from rinkline.operators.watches import SILENCE_MINUTES
 from rinkline.runtime import output_folder
+from rinkline.sources.saved_feeds import stream_saved_documents
 from rinkline.sources.tables import read_table, stream_table
+from rinkline.streaming.closeout import GameCloseout
+from rinkline.streaming.daily_books import GRACE_DAYS, DailyBooks
 from rinkline.streaming.job import LiveJob
 from rinkline.streaming.new_shots import NewShots, fixed_model, model_in_service
+from rinkline.streaming.saved_snapshots import SnapshotFollower
+from rinkline.streaming.season_counts import SeasonCounts
 from rinkline.streaming.snapshots import CorrectedShots, Scoreboard
 from rinkline.streaming.totals import GameTracker, ModelMonitor
 
@@ -65,6 +71,49 @@ def live_model_monitor(spark: SparkSession, data_dir: str, path: str | None = No
     return job.run(stream_table(spark, data_dir, "prediction_log"), follow)
 
 
+def live_daily_xg(
+    spark: SparkSession, data_dir: str, path: str | None = None, follow: bool = False, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """Close the books on the predictions day by day: expected against actual goals per model and UTC day.
+
+    A day is forgotten `grace_days` after its end. Rows that come later still count, once, and as `late_shots`.
+    """
+    job = DailyBooks(spark, output_folder(spark, "daily-xg", path), grace_days)
+    return job.run(stream_table(spark, data_dir, "prediction_log"), follow)
+
+
+def live_game_closeout(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    follow: bool = False,
+    silence_minutes: int = SILENCE_MINUTES,
+) -> DataFrame:
+    """Let go of games that are final or have fallen silent, and report each watch once with its last score."""
+    job = GameCloseout(spark, output_folder(spark, "game-closeout", path), silence_minutes)
+    return job.run(stream_table(spark, data_dir, "feed_polls"), follow)
+
+
+def follow_saved_snapshots(
+    spark: SparkSession, data_dir: str, path: str | None = None, follow: bool = False, snapshots_path: str | None = None
+) -> DataFrame:
+    """Score each new shot once from the JSON snapshots dropped into a folder, and account for every snapshot.
+
+    The folder is `snapshots_path`, by default `snapshots` in `data_dir`. A snapshot is 'followed' up to its game's
+    first final one and 'after_final' beyond it; a corrupt one is 'rejected' and quarantined. Without a usable model
+    the accounts are kept in a subfolder, so that a later run can still score the shots.
+    """
+    model, path = _default_model(spark, data_dir), output_folder(spark, "followed-snapshots", path)
+    job = SnapshotFollower(spark, path if model else f"{path}/unscored", fixed_model(model))
+    return job.run(stream_saved_documents(spark, snapshots_path or f"{data_dir}/snapshots"), follow)
+
+
+def live_season_counts(spark: SparkSession, data_dir: str, path: str | None = None, follow: bool = False) -> DataFrame:
+    """Keep estimates of each team's and the league's games and shooters per year, reading only newly stored feeds."""
+    job = SeasonCounts(spark, output_folder(spark, "season-counts", path))
+    return job.run(stream_table(spark, data_dir, "game_feeds"), follow)
+
+
 def _default_model(spark: SparkSession, data_dir: str) -> RegisteredModel | None:
     return load_model(read_table(spark, data_dir, "model_registry"))
 

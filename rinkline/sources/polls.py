@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.functions.json_text import parse_object
-from rinkline.functions.sql import aggregate, derive
+from rinkline.functions.sql import aggregate, derive, literal
 from rinkline.operators.ordering import latest
 from rinkline.operators.skew import look_up
 from rinkline.sources.schemas import FEED_BODY
 
 POLL_ORDER = ("polled_at", "poll_id")
 
+SINGLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "[0-9]*.json"}
+_STAMPED_NAME = "^[0-9]+_([0-9]+)_([0-9]+T[0-9]+Z)"
+_STAMP_FORMAT = "yyyyMMdd'T'HHmmssX"
+
 # Parts of a body that a schema leaves out are checked for syntax but never built.
 STATE_BODY = "struct<gameData: struct<status: struct<abstractGameState: string>>, liveData: struct<>>"
 STATUS_BODY = """struct<
@@ -22,6 +26,10 @@ STATUS_BODY = """struct<
                      teams: struct<home: struct<name: string>, away: struct<name: string>>>,
     liveData: struct<plays: struct<allPlays: array<struct<
         about: struct<ordinalNum: string, periodTimeRemaining: string>>>>>>"""
+SCORE_BODY = """struct<
+    gameData: struct<status: struct<abstractGameState: string>>,
+    liveData: struct<plays: struct<allPlays: array<struct<about: struct<ordinalNum: string>>>>,
+                     linescore: struct<teams: struct<home: struct<goals: int>, away: struct<goals: int>>>>>"""
 SHOT_COUNT_BODY = """struct<
     gameData: struct<status: struct<abstractGameState: string>>,
     liveData: struct<plays: struct<allPlays: array<struct<
@@ -30,14 +38,26 @@ SHOT_COUNT_BODY = """struct<
 
 
 def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Feeds saved below `path` as `<game id>*.json`, in the shape of polls made when each file was written."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json")
+    """Feeds saved below `path` as `<game id>*.json`, in the shape of polls; see `files_as_polls`."""
+    return files_as_polls(spark.read.text(path, **SINGLE_FILES)).drop("file_name")
+
+
+def files_as_polls(files: DataFrame) -> DataFrame:
+    """Whole text files as polls, with their `file_name`.
+
+    A name like `2021020001_17_20211012T233000Z.json` gives the game, the poll's id and its time in UTC, so that a
+    second delivery is the same poll. Any other file is a poll made when it was written.
+    """
+    stamp = f"regexp_extract(_metadata.file_name, {literal(_STAMPED_NAME)}, {{}})"
+    made_up_id = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 1)"
+    named_time = f"try_to_timestamp({stamp.format(2)}, {literal(_STAMP_FORMAT)})"
     return files.selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 1) as poll_id",
+        f"coalesce(try_cast({stamp.format(1)} as bigint), {made_up_id}) as poll_id",
         "bigint(regexp_extract(_metadata.file_name, '^[0-9]+', 0)) as game_pk",
-        "_metadata.file_modification_time as polled_at",
+        f"coalesce({named_time}, _metadata.file_modification_time) as polled_at",
         "200 as http_status",
         "value as body",
+        "_metadata.file_name",
     )
 
 

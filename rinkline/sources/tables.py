@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rinkline.functions.games import TYPE_CODES, id_type_code, id_year, in_id_ranges
 from rinkline.sources.schemas import TABLES
@@ -15,12 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that arrive in it. A backlog is taken in batches sized to the cluster."""
+def arriving_files(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog in batches sized to the cluster, and skips no file for being old."""
     limit = bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", limit)
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of the files that arrive in it."""
     # A stream takes a plain path for a folder; as a pattern it also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return arriving_files(spark, bytes_per_batch).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def select_games(

@@ -11,29 +11,29 @@ from rinkline.sources.versioned_table import VersionedTable
 POLL_INTERVAL = "60 seconds"
 
 
-class LiveJob(ABC):
-    """A stream into a versioned table. The stream's offsets and state are kept in the table's folder."""
+class StreamJob(ABC):
+    """A stream into tables below `path`, where its offsets and state are kept too."""
 
-    def __init__(self, table: VersionedTable) -> None:
-        self.table = table
+    def __init__(self, path: str) -> None:
+        self.path = path
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job; its changed rows are passed to `update`."""
+        """The streaming part of the job; its changed rows are passed to `process`."""
         return stream
 
     @abstractmethod
-    def update(self, batch: DataFrame) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         """Store what a micro-batch changes. Repeating a batch must store nothing more."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
-        return self.table.current()
 
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Process what has arrived and stop; with `follow`, keep looking for more every minute."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.update(batch))
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
         trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.table.path}/_stream").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{self.path}/_stream").trigger(**trigger).start()
 
     def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
         """`start`, wait until the stream ends, and `read`."""
@@ -41,6 +41,24 @@ class LiveJob(ABC):
         return self.read()
 
 
+class LiveJob(StreamJob):
+    """A stream into one versioned table."""
+
+    def __init__(self, table: VersionedTable) -> None:
+        super().__init__(table.path)
+        self.table = table
+
+    @abstractmethod
+    def update(self, batch: DataFrame) -> None:
+        """Store the versions in a micro-batch that the table lacks."""
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.update(batch)
+
+    def read(self) -> DataFrame:
+        return self.table.current()
+
+
 class RunningTotals(LiveJob):
     """A job whose `prepare` is a streaming aggregation with one row per key of the table."""
 

@@ -79,7 +79,12 @@ class NewShots(LiveJob):
         """Shots are counted where the bodies lie. Only polls that take a game further are moved and read in full."""
         counted = with_shot_count(polls_as_feeds(batch, SHOT_COUNT_BODY, keep=["state"]))
         progress = derive(counted, game_id="game_pk", is_final="state <=> 'Final'").select(*_PROGRESS)
-        with cached(progress) as polls, cached(self._advances(polls)) as advances:
+        with cached(progress) as polls:
+            self.advance(batch, polls)
+
+    def advance(self, batch: DataFrame, polls: DataFrame) -> None:
+        """The rest of `update`, given the shot count and state of the good `polls` in `batch`."""
+        with cached(self._advances(polls)) as advances:
             wanted = advances.selectExpr("game_id as game_pk", "feed_id as poll_id", "scored_before")
             bodies = distinct_polls(batch.join(broadcast_if_small(wanted), ["game_pk", "poll_id"]))
             games = game_rows(polls_as_feeds(bodies, keep=["scored_before"]), keep=["scored_before"])

@@ -20,6 +20,7 @@ SOURCES = {
     live.live_shot_corrections: "feed_polls",
     live.live_xg_board: "feed_polls",
     live.live_game_tracker: "feed_polls",
+    live.live_game_closeout: "feed_polls",
     live.live_model_monitor: "prediction_log",
 }
 
