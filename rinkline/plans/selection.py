@@ -5,6 +5,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkline.models import selection
+from rinkline.models.neighbour_information import NEIGHBOURS, neighbour_information
 from rinkline.models.sampling import count_classes
 from rinkline.models.study import FORWARD_FOLDS, TOP_FEATURES
 from rinkline.operators.features import ALL_FEATURES, BASE_FEATURES
@@ -24,6 +25,13 @@ def mutual_information_scores(
     return selection.mutual_information(training_shots(spark, data_dir, **source), ALL_FEATURES, keep)
 
 
+def neighbour_information_scores(
+    spark: SparkSession, data_dir: str, keep: int = TOP_FEATURES, neighbours: int = NEIGHBOURS, **source: Unpack[Source]
+) -> DataFrame:
+    """All features by their mutual information with the goal label, estimated from nearest neighbours, not bins."""
+    return neighbour_information(training_shots(spark, data_dir, **source), ALL_FEATURES, keep, neighbours)
+
+
 def l1_feature_selection(spark: SparkSession, data_dir: str, cost: float = 0.01, **source: Unpack[Source]) -> DataFrame:
     """The base features that keep a weight in an L1-penalised linear classifier."""
     train = training_shots(spark, data_dir, BASE_FEATURES, **source)
