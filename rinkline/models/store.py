@@ -70,6 +70,10 @@ class ModelStore:
         pipeline = PipelineModel.load(f"{self.path}/{entry.folder}")
         return TrainedModel(pipeline, tuple(entry.features), entry.encodings or encodings())
 
+    def origin(self, name: str, version: str = FIRST_VERSION) -> Origin:
+        entry = self._entry(name, version)
+        return Origin(tuple(entry.train_seasons), entry.shot_type)
+
     def location(self, name: str, version: str = FIRST_VERSION) -> str:
         """The folder of the saved pipeline."""
         return f"{self.path}/{self._entry(name, version).folder}"

@@ -65,6 +65,8 @@ _PLAY_FIELDS = {
     "player_id": f"transform({ALL_PLAYS}.players, players -> get(players, 0).player.id)",
     "shooter": f"transform({ALL_PLAYS}.players, players -> get(players, 0).player.fullName)",
     "goalie": f"transform({ALL_PLAYS}.players, players -> get(players, 1).player.fullName)",
+    "players": f"""transform({ALL_PLAYS}.players,
+        players -> transform(players, one -> struct(one.player.id as id, one.playerType as type)))""",
 }
 
 
