@@ -130,11 +130,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Estimate each language's piece probabilities by EM, from a sample of its texts within `bound`.
 
-    Rows with a null text or language teach nothing, and copies count once. The vocabulary is never changed.
+    Rows with a null text or language teach nothing, and copies count once, also in a language's prior chance. An
+    empty table gives a model that knows no language. The vocabulary is never changed.
     """
     trie = PieceTrie.of(vocabulary)
     labelled = docs.select(column(language).alias("label"), column(text).alias("text"))
-    sizes = class_sizes(labelled)
+    sizes = class_sizes(labelled.where("text is not null").selectExpr("label", "xxhash64(text)").distinct())
     sample = sample_texts(labelled, sizes, bound)
     fitted = fit_each(sample, "label", lambda _, rows: estimate_pieces(trie, rows["text"].combine_chunks()))
     languages = tuple(sorted(fitted))

@@ -81,3 +81,11 @@ def test_only_clearly_identified_rows_are_kept(spark, model):
     untrained = fit_language_model(docs.where("false"), PIECES)
     assert values(keep_identified(docs, untrained), "doc_id") == [(0,), (3,), (4,)]
     assert set(values(identify_language(docs, untrained), "lang_pred", "score")) == {("und", 0.0)}
+
+
+def test_a_language_is_learned_and_kept_although_copies_outnumber_its_other_texts(spark):
+    copies = spark.range(1000, 301_000).selectExpr("id as doc_id", "'sch ung keit' as text", "'east' as lang")
+    docs, ranks = frame(spark, ROWS), read_ranks(MULTILINGUAL_RANKS)
+    model = fit_language_model(docs.unionByName(copies, allowMissingColumns=True), ranks)
+    assert identify_language(docs, model).where("lang_pred = lang").count() == len(ROWS)
+    assert keep_identified(docs, model).count() == len(ROWS)
