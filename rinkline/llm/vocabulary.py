@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from rinkline.llm.words import sliced, utf8_bytes, with_further_cuts
@@ -44,8 +45,8 @@ def count_tokens(texts: pa.Array, encoding: tiktoken.Encoding) -> np.ndarray:
 def tokenize(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
     """The token ids of each text; the strings of special tokens are ordinary text.
 
-    They equal those of encoding the text whole, unless it has over `LONGEST_PART` bytes without a word's end.
-    Such a run would stall or crash the tokenizer, and is encoded in parts of that size.
+    They equal those of encoding the text whole, unless one run of letters, digits, symbols or white space has over
+    `LONGEST_PART` bytes. That would stall or crash the tokenizer, and is encoded in parts of that size.
     """
     parts, bounds = _parts(texts)
     distinct = pa.array(map(encoding.encode_ordinary, parts.dictionary.to_numpy(False)), pa.list_(pa.int32()))
@@ -56,7 +57,8 @@ def tokenize(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
 def _parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts in parts that can be encoded alone, so each distinct one once; and where each text's parts begin.
 
-    No token reaches from a word's end into a following space.
+    No token reaches from a word's end into a following space. Where that leaves a long stretch, it is cut wherever
+    the tokenizer itself would split it.
     """
     data, offsets = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -65,6 +67,10 @@ def _parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     last_bytes = sum(data.take(after_wide - back, mode="clip").astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3))
     is_cut[after_wide] = ~(np.isin(last_bytes, _WIDE_SPACES) | np.isin(last_bytes & 0xFFFF, _WIDE_SPACES))
     is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    for stretch in np.flatnonzero(np.diff(cuts) > LONGEST_PART):
+        runs = regex.findall(SPLIT_PATTERN, data[cuts[stretch] : cuts[stretch + 1]].tobytes().decode())
+        is_cut[cuts[stretch] + utf8_bytes(pa.array(runs))[1]] = True
     cuts = with_further_cuts(np.flatnonzero(is_cut), LONGEST_PART)
     while len(inside_character := np.flatnonzero(data[cuts[:-1]] >> 6 == 0b10)):
         cuts[inside_character] -= 1

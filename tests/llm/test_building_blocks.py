@@ -30,6 +30,13 @@ def test_tokens_equal_encoding_each_text_whole(encoding, texts):
     assert count_tokens(batch, encoding).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_long_texts_without_a_space_have_the_tokens_of_the_whole(encoding, seed):
+    parts = ["word", "Another", "'s", "'", "12", "漢字", "。", ",", "\n", "\n", "\t", "\r\n", "\x1c", "\x85", "\u3000"]
+    text = "".join(np.random.default_rng(seed).choice(parts, 30_000))
+    assert tokenize(pa.array([text]), encoding).to_pylist() == [encoding.encode_ordinary(text)]
+
+
 def test_endless_words_and_gaps_are_tokenized_without_loss(encoding):
     texts = ["a" * 1_500_000, " " * 1_500_000 + "x", "x" + "漢😀" * 20_000]
     tokens = tokenize(pa.array(texts), encoding).to_pylist()
