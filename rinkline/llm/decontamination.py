@@ -27,7 +27,7 @@ from rinkline.operators.ordering import running_totals
 from rinkline.runtime import BROADCAST_ROWS, checkpoint
 
 ERROR_RATE = 0.1
-MIN_ITEM_CHARS = 30
+EXACT_BELOW = 30
 BLOCK_CHARS = 2_000_000
 SECTION_PIECES = 3
 WORD_BITS = 64
@@ -42,7 +42,7 @@ def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_item_chars: int = MIN_ITEM_CHARS,
+    exact_below: int = EXACT_BELOW,
     block_chars: int = BLOCK_CHARS,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -53,9 +53,10 @@ def flag_contaminated(
     Both sides are compared in lower case, with every run of characters other than letters and digits read as one
     space. An item of n characters is contained if some stretch of the text is within floor(n * `error_rate`)
     insertions, deletions and substitutions of it; `edits` is the fewest. The list is ordered by item, and empty
-    for clean, empty and null texts. Items that are null or shorter than `min_item_chars` would match by chance
-    and are ignored; an item id that occurs twice is listed once. Every row of `docs`, with or without an id,
-    gives one row, and an input column named `output` is replaced.
+    for clean, empty and null texts. An item shorter than `exact_below` would match by chance that way, so it must
+    occur without edits, and not as part of a longer word. Items without a letter or digit match nothing, and an item
+    id that occurs twice is listed once. Every row of `docs`, however long, with or without an id, gives one row, so
+    an empty table gives none. An input column named `output` is replaced.
 
     The benchmark goes to the executors in blocks of `block_chars` characters. The first is searched where the rows
     lie, without a shuffle. Each further one takes a scan of its own, whose hits are joined back to the rows.
@@ -64,7 +65,7 @@ def flag_contaminated(
         raise ValueError("error_rate must be at least 0 and below 1.")
     key, further = unused_name(docs, f"{output}_key"), unused_name(docs, f"{output}_further")
     keyed = docs.withColumn(key, F.struct(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("hash")))
-    indexes = (PieceIndex(block, error_rate, min_item_chars) for block in _benchmark_blocks(benchmark, block_chars))
+    indexes = (PieceIndex(block, error_rate, exact_below) for block in _benchmark_blocks(benchmark, block_chars))
     scans = (_searched(keyed, index, text, output) for index in indexes)
     flagged = next(scans)
     if hits := [checkpoint(scan.select(key, F.inline(column(output)))) for scan in scans]:
@@ -87,12 +88,13 @@ class PieceIndex:
     its section starts and ends, and the edits that the section may have. Positions count in `points`.
     """
 
-    def __init__(self, items: pa.Table, error_rate: float, min_item_chars: int):
+    def __init__(self, items: pa.Table, error_rate: float, exact_below: int):
         self.item_ids = items["item_id"].to_pylist()
         self.points, self.starts, self.ends = normalised(items["text"].combine_chunks())
-        self.budgets = ((self.ends - self.starts) * error_rate + 1e-9).astype(np.int64)
+        self.is_short = self.ends - self.starts < exact_below
+        self.budgets = ((self.ends - self.starts) * error_rate + 1e-9).astype(np.int64) * ~self.is_short
         spelled, uses = _spelled(self.points), defaultdict(list)
-        for item in np.flatnonzero(self.ends - self.starts >= max(min_item_chars, 1)).tolist():
+        for item in np.flatnonzero(self.ends > self.starts).tolist():
             start, length, pieces = self.starts[item], self.ends[item] - self.starts[item], self.budgets[item] + 1
             cuts = (start + np.arange(pieces + 1) * length // pieces).tolist()
             for section in np.array_split(np.arange(pieces), math.ceil(pieces / SECTION_PIECES)):
@@ -134,6 +136,8 @@ class PieceIndex:
             hits = np.repeat(part[:, 0], counts)
             shifts = hits + 1 - piece_ends
             holds = self._section_edits(points, begins, ends, shifts) <= budgets
+            if (short := self.is_short[items]).any():
+                holds[short] &= ~_splits_word(points, np.stack([begins, ends])[:, short] + shifts[short]).any(axis=0)
             yield items[holds], hits[holds], (self.starts[items] + shifts)[holds]
 
     def _section_edits(
@@ -181,6 +185,12 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(in_word, points, np.uint32(ord(" ")))[kept], bounds[:-1], np.maximum(bounds[1:] - 1, bounds[:-1])
 
 
+def _splits_word(points: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Whether digits or letters with a case stand on both sides. Other scripts may write words without spaces."""
+    sides = points[np.stack([cuts - 1, cuts])].view("U1")
+    return (np.strings.islower(sides) | np.strings.isdigit(sides)).all(axis=0)
+
+
 def _next_column(equal: Bits, rises: Bits, falls: Bits) -> tuple[Bits, Bits, Bits, Bits]:
     """Advance the edit table by one text character, which is `equal` to some rows' characters.
 

@@ -27,7 +27,7 @@ JUNK, WELL_FORMED, WELL_FORMED_AND_CIVIL = 0, 1, 2
 def benchmark_contamination(spark: SparkSession, data_dir: str, error_rate: float = ERROR_RATE) -> DataFrame:
     """Say for every document whether it contains benchmark items, verbatim or lightly edited.
 
-    Training on such documents would inflate test scores. `closest_item` is the item with the `fewest_edits`.
+    Training on such documents would inflate test scores. `closest_item` is the lowest id with the `fewest_edits`.
     """
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     closest = "array_min(transform(matches, found -> struct(found.edits as edits, found.item_id as item_id)))"
