@@ -27,8 +27,12 @@ def _is_ip(match: re.Match) -> bool:
 
 
 def _is_card(match: re.Match) -> bool:
+    return _is_card_number(match[0])
+
+
+def _is_card_number(text: str) -> bool:
     """12 to 19 digits that pass the Luhn check."""
-    digits = [int(character) for character in reversed(match[0]) if character.isdigit()]
+    digits = [int(character) for character in reversed(text) if character.isdecimal()]
     checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 12 <= len(digits) <= 19 and checksum % 10 == 0
 
@@ -71,9 +75,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text")
     """Add `spans`: (`kind`, `start`, `end`, `learned`) in code points of the whole text, the end exclusive.
 
     The leftmost non-overlapping matches of each of the `PATTERNS` that pass its check are always listed. The
-    tagger adds, as `learned`, its spans that don't lie within one of those. The order is by start, then by kind
-    as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or not, gives one row; an input
-    column `spans` is replaced.
+    tagger adds, as `learned`, its spans that don't lie within one of those, cards only with a valid checksum. The
+    order is by start, then by kind as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or
+    not, gives one row, so an empty table gives none. An input column `spans` is replaced.
     """
     return annotate(docs, text, f"spans {SPANS_TYPE}", lambda texts: {"spans": _all_spans(texts, tagger)}, BATCH_BYTES)
 
@@ -104,7 +108,13 @@ def pattern_spans(text: str) -> list[Span]:
 def _all_spans(texts: pa.Array, tagger: SpanTagger) -> list[list[tuple[str, int, int, bool]]]:
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
     matched = (pattern_spans(text.as_py()) if worth else [] for text, worth in zip(texts, may_match, strict=True))
-    return list(map(_combined, matched, tagger.tag(texts)))
+    return list(map(_combined, matched, map(_checked, texts, tagger.tag(texts))))
+
+
+def _checked(text: pa.Scalar, tagged: list[Span]) -> list[Span]:
+    """Shapes can't tell a card from an order or serial number, so the checksum decides."""
+    spelled = text.as_py() if tagged else ""
+    return [span for span in tagged if span.kind != "card" or _is_card_number(spelled[span.start : span.end])]
 
 
 def _combined(matched: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
