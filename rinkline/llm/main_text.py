@@ -22,6 +22,7 @@ SURGE_CHARS = 60
 MIN_UNLINKED_SHARE = 1 / 3
 # A stretch under a headline, or the first article element, wins against others of up to this many times its length.
 FAVOUR = 5
+SENTENCE_ENDS = tuple(".!?。")
 
 
 class Row(NamedTuple):
@@ -32,13 +33,15 @@ class Row(NamedTuple):
     part: Element | None = None
     is_headline: bool = False
     opens_chapter: bool = False
+    is_prose: bool = False
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add `text`, the page's article as `main_text` finds it, and `n_chars`, its length in code points.
 
     The whole page is read, however broken its markup. A null page, or one with nothing but furniture, has an
-    empty text. Every row, repeated or not, gives one row; input columns with these two names are replaced.
+    empty text. Every row, repeated or not, gives one row, so an empty table gives none. Input columns with these two
+    names are replaced.
     """
     extracted = annotate(pages, html, "text string", lambda batch: {"text": list(map(main_text, batch.to_pylist()))})
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -51,7 +54,9 @@ def main_text(html: str) -> str:
     on. Straight in the page's body that takes a new surge. A headline just above the article belongs to it, and
     so do the boxes of prose that share a container with its headline, such as a lead, chapters or a summary.
     """
-    rows = _stripped(*read_page(html))
+    lines, elements = read_page(html)
+    wrappers = _wrappers(elements)
+    rows = _stripped(lines, elements, wrappers | _cleared(lines, elements, wrappers))
     lengths = [row.length for row in rows]
     if not (surging := stretches(lengths)):
         return ""
@@ -60,7 +65,7 @@ def main_text(html: str) -> str:
     candidates = runs if part.parent else surging
     own = [run for run in candidates if _continues(part, rows[run.start].part) or _tells(story, rows[run.start])]
     within = (rows[at] for run in runs if own[0].start <= run.start < own[-1].stop for at in run)
-    kept = [row for row in within if row.length or part.tag == "article"]
+    kept = [row for row in within if row.length or row.is_prose or part.tag == "article"]
     above = next((row for row in reversed(rows[: own[0].start]) if row.text), Row())
     untitled = above.is_headline and not any(row.is_headline for row in kept)
     return "\n".join(row.text for row in ([above, *kept] if untitled else kept))
@@ -79,13 +84,12 @@ def stretches(lengths: Sequence[int], window: int = WINDOW_LINES, surge: int = S
     return [range(rise, dive - window + 1) for rise, dive in zip(rises[surged], dives[surged], strict=True)]
 
 
-def _stripped(lines: Sequence[Line], elements: Sequence[Element]) -> list[Row]:
+def _stripped(lines: Sequence[Line], elements: Sequence[Element], wrappers: set[Element]) -> list[Row]:
     """The lines outside furniture, with a window of blank rows between different parts of the layout.
 
     A part is an article with all that is in it, or else the nearest container of more than one line.
     """
-    root, wrappers = elements[0], _wrappers(elements)
-    parts, dropped = {root: root}, set()
+    parts, dropped = {elements[0]: elements[0]}, set()
     for element in elements[1:]:
         outer = parts[element.parent]
         is_reply = element.tag == "article" == outer.tag
@@ -99,7 +103,8 @@ def _stripped(lines: Sequence[Line], elements: Sequence[Element]) -> list[Row]:
         if line.block not in dropped or (is_headline and part.tag in ("article", "main") and part not in dropped):
             if rows and rows[-1].part is not part:
                 rows += [Row()] * WINDOW_LINES
-            rows.append(Row(line.text, _length(line, part), part, is_headline, line.block.tag == "h2"))
+            is_prose = line.block.tag == "p" and line.text.endswith(SENTENCE_ENDS)
+            rows.append(Row(line.text, _length(line, part), part, is_headline, line.block.tag == "h2", is_prose))
     return rows
 
 
@@ -114,6 +119,25 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
     return wrappers
 
 
+def _cleared(lines: Sequence[Line], elements: Sequence[Element], wrappers: set[Element]) -> set[Element]:
+    """The boxes around the heaviest surge when doubted furniture is left in, with its lengths divided by the doubt."""
+    doubted = {box for box in elements if box.doubt > 1 and box.lines > 1 and not box.parent.in_article} - wrappers
+    if not doubted:
+        return set()
+    doubts = {elements[0]: 1}
+    for element in elements[1:]:
+        doubts[element] = max(doubts[element.parent], element.doubt if element in doubted else 1)
+    rows = _stripped(lines, elements, wrappers | doubted)
+    if not (surging := stretches([row.length for row in rows])):
+        return set()
+    weighted = [row._replace(length=row.length / doubts.get(row.part, 1)) for row in rows]
+    around, box = set(), rows[_heaviest(surging, weighted).start].part
+    while box:
+        around.add(box)
+        box = box.parent
+    return around
+
+
 def _length(line: Line, part: Element) -> int:
     """What a line adds to the distribution. A headline is a surge, unless it is a link outside an article: a logo."""
     if part.tag != "article" and line.length < MIN_UNLINKED_SHARE * len(line.text):

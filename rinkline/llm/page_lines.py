@@ -1,6 +1,7 @@
 """Stripping a web page's markup down to lines of text that remember where in the page they stood."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,12 +31,19 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 # Words that only say where in the layout something stands, or what shape it has.
 LAYOUT_WORDS = frozenset(
     "area articles bar block bottom box container content left links list main page posts reader right section site "
     "slot stories top user wrapper".split()
 )
 
+# Words for a box that holds the content, which is often also named for what stands beside that.
+HOLDER_WORDS = frozenset("content has layout main with".split())
+# How many times longer than other text that of a box must be to count as the article: if the box is a form or has one
+# of those words, and if it is named as furniture only.
+SLIGHT_DOUBT, STRONG_DOUBT = 2, 50
+
 _MODIFIER_CLASS = re.compile(r"\s(has|no|with|without|category|tag|topic)[-_]\S+")
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader |user |leave a )?(comments?|reply|replies)[\W\d]*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -47,6 +55,7 @@ class Element:
     """`lines`, `length` and `has_headline` sum up everything inside the element, which starts at `first_line`.
 
     `surround` is the nearest container with further lines; an element that holds the whole page has none.
+    Furniture that might yet hold the article has a `doubt` above 1.
     """
 
     tag: str
@@ -56,6 +65,8 @@ class Element:
     invisible: bool = False
     linked: bool = False
     in_code: bool = False
+    in_article: bool = False
+    doubt: int = 1
     block: "Element | None" = None
     surround: "Element | None" = None
     first_line: int = 0
@@ -138,7 +149,19 @@ def read_page(html: str) -> tuple[list[Line], list[Element]]:
     for element in reader.elements[1:]:
         parent = element.parent
         element.surround = parent if parent.tag in CONTAINERS and parent.lines > element.lines else parent.surround
-    return reader.lines, reader.elements
+    return list(_without_bare_comments(reader.lines)), reader.elements
+
+
+def _without_bare_comments(lines: list[Line]) -> Iterator[Line]:
+    """Leave out a heading such as 'Comments' with the rest of its box, or up to the next heading of its rank."""
+    end, rank = 0, ""
+    for number, line in enumerate(lines):
+        tag, box = line.block.tag, line.block.parent
+        if tag in HEADINGS and (number >= end or tag <= rank):
+            is_comments = tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text)
+            end, rank = box.first_line + box.lines if is_comments else 0, tag
+        if number >= end:
+            yield line
 
 
 def _opens_as_comments(element: Element, lines: list[Line]) -> bool:
@@ -151,31 +174,36 @@ def _opens_as_comments(element: Element, lines: list[Line]) -> bool:
 
 
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    by_role = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+    # An article's own header holds its title and lead.
+    spared = {"header"} if parent.in_article or tag in HEADINGS - {"h1"} else set()
+    by_role = tag in FURNITURE_TAGS - spared or attributes.get("role") in FURNITURE_ROLES
     # Within a listing, a class such as 'comment' only picks a colour.
     in_code = tag in ("pre", "code") or (parent.in_code and tag not in LINE_BREAKS)
-    furniture = by_role or (bool(attributes) and not in_code and _named_as_furniture(tag, attributes))
+    names = _telling_words(tag, attributes) - spared if attributes and not in_code else set()
+    furniture = by_role or not FURNITURE_WORDS.isdisjoint(names)
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     invisible = parent.invisible or hidden or tag in INVISIBLE or (furniture and tag not in LINE_BREAKS)
     linked = parent.linked or (tag == "a" and "href" in attributes)
-    element = Element(tag, parent, attributes.get("class", ""), furniture, invisible, linked, in_code)
+    in_article = parent.in_article or tag == "article"
+    element = Element(tag, parent, attributes.get("class", ""), furniture, invisible, linked, in_code, in_article)
     element.block = element if tag in LINE_BREAKS else parent.block
+    if furniture and tag in CONTAINERS and (tag == "form" or not by_role) and COMMENT_WORDS.isdisjoint(names):
+        element.doubt = SLIGHT_DOUBT if tag == "form" or HOLDER_WORDS & names else STRONG_DOUBT
     return element
 
 
-def _named_as_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    """One telling word of a class or id is enough, except in a further class that only modifies: 'no-sidebar'.
+def _telling_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """Any word of a block's class or id tells, except in a further class that only modifies: 'no-sidebar'.
 
-    Labels and the ids of sections and headings are often prose, as in 'side-effects', so all their words must fit.
+    Labels and the ids of sections and headings are often prose, as in 'side-effects', and inline elements are named
+    for what they hold, as in 'share-price', so there all words must fit.
     """
-    telling = _words(_MODIFIER_CLASS.sub("", attributes.get("class", "").strip()))
-    phrases = [_words(attributes.get("aria-label", ""))]
-    if tag == "section" or tag in HEADINGS:
-        phrases.append(_words(attributes.get("id", "")))
-    else:
-        telling |= _words(attributes.get("id", ""))
-    telling = telling.union(*(words for words in phrases if words - LAYOUT_WORDS <= FURNITURE_WORDS))
-    return not FURNITURE_WORDS.isdisjoint(telling - {"header"} if tag in HEADINGS - {"h1"} else telling)
+    classes = _words(_MODIFIER_CLASS.sub("", attributes.get("class", "").strip()))
+    own_id, label = _words(attributes.get("id", "")), _words(attributes.get("aria-label", ""))
+    fitting = [words for words in (classes, own_id, label) if words - LAYOUT_WORDS <= FURNITURE_WORDS]
+    if tag in LINE_BREAKS:
+        fitting += [classes] if tag == "section" or tag in HEADINGS else [classes, own_id]
+    return set().union(*fitting)
 
 
 def _words(name: str) -> set[str]:

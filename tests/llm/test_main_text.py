@@ -63,6 +63,19 @@ LAYOUTS = {
     "furniture known by label or heading": f"""<article><h1>{TITLE}</h1><div aria-label="Advertisement">{NOTICE}</div>
         <div aria-label="The social cost of ads">{BODY}</div>
         <div class="x"><h3>3 comments</h3><div><b>Someone</b><p>{REMARK}</p></div></div></article>""",
+    **{
+        f"lesser title in {opening}": f"""<{opening}><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{BODY}</div>
+            <div class="sidebar"><p>{NOTICE}</p><p>{REMARK}</p></div></{opening.split()[0]}><div>{NOTICE}</div>"""
+        for opening in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form")
+    },
+    "only surge in a box named as furniture": f'{LINKS}<div class="widget"><h2>{TITLE}</h2>{BODY}</div>',
+    "headers within the article": f"""<article><header class="entry-header"><h2>{TITLE}</h2><p>{FIRST}</p></header>
+        <section><header><h3>{SHORT}</h3></header><p>{LAST}</p></section></article>""",
+    "inline class that names a value": f"""<div><h1>{TITLE}</h1><p>{FIRST}</p>
+        <p><span class="share-price">{SHORT}</span></p><p>{LAST}</p></div>""",
+    "linked sentence": f'<div><h1>{TITLE}</h1><p>{FIRST}</p><p><a href="/">{SHORT[:-1]}</a>.</p><p>{LAST}</p></div>',
+    "comments under a bare heading": f"""<article><h1>{TITLE}</h1>{BODY}<h3>Comments</h3>
+        <h4>Someone</h4><p>{REMARK}</p></article>""",
     "stray and missing tags": f"</div></p><b><article><h1>{TITLE}</h1></b><p><i>{FIRST}<br><p>{SHORT}</span><p>{LAST}",
 }
 
@@ -78,6 +91,17 @@ def test_stretches_run_from_the_foot_of_a_surge_to_the_dive():
     assert stretches([0, 4, 0, 0, 0, 2]) == [range(1, 2)] and stretches([0, 0]) == stretches([]) == []
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.just(0) | st.integers(1, 70), max_size=30))
+def test_flat_pages_are_cut_where_a_plain_sliding_window_surges_and_dives(lengths):
+    page = "".join(f"<p>{'x' * length}</p>" if length else '<p><a href="/">link</a></p>' for length in lengths)
+    sums = [sum(lengths[max(end - 3, 0) : end]) for end in range(len(lengths) + 4)]
+    surges = [end for end, total in enumerate(sums) if total >= min(60, max(sums))]
+    foot = max(end for end in range(surges[0] + 1) if sums[end] == 0)
+    dive = sums.index(0, surges[-1])
+    assert main_text(page) == "\n".join("x" * length for length in lengths[foot:dive] if length)
+
+
 def test_a_tiny_article_beats_long_surroundings():
     assert main_text(f"<div>{REMARK}</div><article><h1>Hi.</h1><p>Hi.</article><div>{REMARK}</div>") == "Hi.\nHi."
 
