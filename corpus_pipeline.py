@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given, extra ones included, and an empty table passes through them all.
+the columns that they were given, extra ones included, and an empty table passes through them all. Texts of any length
+are read whole, and only the second stage treats a repeated row differently from its first occurrence.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from rinkline.llm.simhash import drop_near_duplicates
 from rinkline.llm.tables import read_table
 from rinkline.llm.vocabulary import ENGLISH_RANKS, MULTILINGUAL_RANKS, encoding_of, read_ranks
 from rinkline.runtime import output_folder
-from rinkline.sources.folders import exists, write_table
+from rinkline.sources.folders import exists, matching_paths, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +61,14 @@ def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written as Parquet under `path` and read back.
 
     Given the `path` of a stopped run, it carries on after the stages that were written in full. Nothing is
-    overwritten, so a folder that the stage under way left behind is an error until you remove it.
+    overwritten: a stage that was stopped while writing is written again to a folder with the next number.
     """
     folder = output_folder(spark, "corpus_pipeline", path)
     docs, resuming = read_table(spark, sf_dir, "documents"), True
     for number, (name, stage) in enumerate(STAGES, 1):
-        stored = f"{folder}/{number}_{name}"
-        resuming = resuming and exists(spark, f"{stored}/_SUCCESS")
-        docs = spark.read.parquet(stored) if resuming else write_table(stage(spark, docs, sf_dir), stored)
+        stem = f"{folder}/{number}_{name}"
+        attempts = len(matching_paths(spark, f"{stem}*"))
+        last, following = (f"{stem}-{attempt}" if attempt > 1 else stem for attempt in (attempts, attempts + 1))
+        resuming = resuming and exists(spark, f"{last}/_SUCCESS")
+        docs = spark.read.parquet(last) if resuming else write_table(stage(spark, docs, sf_dir), following)
     return docs
