@@ -49,6 +49,9 @@ def test_a_stopped_run_carries_on_after_its_finished_stages(spark, corpus, tmp_p
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, data, str(tmp_path))
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keeping("doc_id > 1"))])
+    (tmp_path / "2_second" / "_temporary").mkdir(parents=True)
+    assert values(corpus_pipeline.run(spark, data, str(tmp_path))) == CLEAN[2:5]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", stop)])
     assert values(corpus_pipeline.run(spark, data, str(tmp_path))) == CLEAN[2:5]
 
 
@@ -68,7 +71,7 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus, side_by_
 def test_empty_tables_give_empty_results(spark, corpus, side_by_side):
     data, runs = corpus(), {**JOBS, "pipeline": corpus_pipeline.run}
     results = side_by_side(lambda name: runs[name](spark, data).collect(), runs)
-    assert len(runs) == 11 and {name: result.result() for name, result in results.items()} == dict.fromkeys(runs, [])
+    assert len(runs) == 14 and {name: result.result() for name, result in results.items()} == dict.fromkeys(runs, [])
 
 
 @pytest.mark.parametrize(
