@@ -15,9 +15,8 @@ def first_trees(model: TrainedModel, count: int) -> TrainedModel:
     if count >= booster.getNumTrees:
         return model
     # Spark's constructor from trees and weights is public, but has no Python form.
-    jvm, whole = SparkSession.active()._jvm, booster._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(booster.uid, trees, weights)
+    construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    shorter = construct(booster.uid, booster._java_obj.trees()[:count], booster._java_obj.treeWeights()[:count])
     stage = GBTClassificationModel(shorter).setProbabilityCol("chances").setRawPredictionCol("").setPredictionCol("")
     return replace(model, pipeline=PipelineModel([*preparation, stage]))
 

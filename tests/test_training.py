@@ -63,7 +63,9 @@ def shortened(experiment):
     def brief(learner):
         return replace(learner, max_iterations=5) if isinstance(learner, Network) else replace(learner, trees=2)
 
+    features = experiment.recipe.features[3:6] if experiment.selection is Selection.FORWARD else None
     recipe = replace(experiment.recipe, learner=brief(experiment.recipe.learner))
+    recipe = replace(recipe, features=features or recipe.features)
     return replace(experiment, recipe=recipe, candidates=tuple(map(brief, experiment.candidates)))
 
 
@@ -207,16 +209,16 @@ def test_a_loss_curve_equals_separate_fits_of_each_length(spark, sample_dir):
 
 
 def test_trials_may_be_thinned_but_the_winner_is_fitted_on_all_rows(spark, sample_dir, sample_matrix, tmp_path):
-    def rows_fitted(name):
-        saved = spark.read.parquet(f"{ModelStore(spark, str(tmp_path)).location(name)}/stages/1_*/data")
+    def rows_fitted(name, stage):
+        saved = spark.read.parquet(f"{ModelStore(spark, str(tmp_path)).location(name)}/stages/{stage}_*/data")
         return saved.where("nodeData.id = 0").selectExpr("avg(nodeData.rawCount)").first()[0]
 
     labels = sample_matrix.query("split == 'train'").label
     tuning.tune_random_forest(spark, sample_dir, str(tmp_path), folds=2, trial_rows=300)
-    assert rows_fitted("tuned_forest") == pytest.approx(len(labels), rel=0.02)
+    assert rows_fitted("tuned_forest", 1) == pytest.approx(len(labels), rel=0.02)
     trials = tuning.tune_balanced_boosting(spark, sample_dir, str(tmp_path), 2, trial_rows=300, probes=0).toPandas()
     assert (trials.fit_goals + trials.fit_non_goals).between(250, 350).all()
-    assert rows_fitted("tuned_balanced_boosting") == pytest.approx(0.9 * 3.5 * ((labels == 0).sum() // 5), rel=0.03)
+    assert rows_fitted("tuned_balanced_boosting", 2) == pytest.approx(0.9 * 3.5 * ((labels == 0).sum() // 5), rel=0.03)
 
 
 def test_a_slice_of_the_grid_is_the_same_from_stored_results_as_from_its_own_trials(spark, messy_dir, tmp_path):
