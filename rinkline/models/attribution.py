@@ -20,7 +20,7 @@ from rinkline.operators.ordering import running_totals
 from rinkline.operators.plays import PLAY_KEY
 from rinkline.runtime import BROADCAST_ROWS, checkpoint
 
-WALKS = 48
+WALKS = 24
 # Shots are dealt to so many panels of walks, so that their errors don't all point the same way.
 PANELS = 64
 # A shot's walks are summed in so many sets, whose spread gives the error.

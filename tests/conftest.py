@@ -3,10 +3,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rinkline.operators.features import IS_TRAIN
+from rinkline.operators.features import IS_TRAIN, feature_table
+from rinkline.plans.inputs import archived_games
 from rinkline.runtime import checkpoint
 from rinkline.session import build_session
+from rinkline.sources.feature_tables import write_feature_table
 from tests.builders import random_matrix, write_tables
+from tests.comparing import defined_result
 from tests.messy import messy_tables
 
 
@@ -56,6 +59,18 @@ def large_dir(samples):
     return os.path.join(samples, "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def large_matrix(large_dir):
+    return defined_result("model_matrix", large_dir).df()
+
+
+@pytest.fixture(scope="session")
+def features_path(spark, large_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("stored") / "features")
+    write_feature_table(feature_table(archived_games(spark, large_dir)), path)
+    return path
+
+
 @pytest.fixture(scope="session")
 def tables(spark, tmp_path_factory):
     """Writes the given rows as input tables, all others empty, and returns their folder."""

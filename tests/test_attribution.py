@@ -58,7 +58,7 @@ def shots(matrix):
 def test_contributions_match_full_enumeration_and_add_up(models, shots, train, name):
     background, is_linear, own = train.where("game_id <= 4"), "logistic" in name, shots.orderBy(*KEY).toPandas()
     expected, worth = enumerated(models[name], own, background, is_linear)
-    found = attribute(models[name], shots, background).toPandas().pivot(index=KEY, columns="feature")
+    found = attribute(models[name], shots, background, walks=48).toPandas().pivot(index=KEY, columns="feature")
     parts, errors = (found[column][list(FEW)].to_numpy() for column in ("contribution", "error"))
     assert (found.value[list(FEW)].to_numpy() == own[list(FEW)].to_numpy()).all()
     assert found.base_value.speed.tolist() == pytest.approx(worth[:, 0])

@@ -2,9 +2,12 @@
 
 import inspect
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from rinkline.functions.sql import derive
+from rinkline.models.attribution import attribute
 from rinkline.models.reports import CURVES, read_metrics
 from rinkline.models.store import ModelStore
 from rinkline.operators.features import ALL_FEATURES, BASE_FEATURES, feature_table
@@ -34,18 +37,12 @@ STANDARDS = {
 
 
 @pytest.fixture(scope="module")
-def large_matrix(large_dir):
-    return defined_result("model_matrix", large_dir).df()
-
-
-@pytest.fixture(scope="module")
-def runs(spark, large_dir, tmp_path_factory, side_by_side):
+def runs(spark, large_dir, features_path, tmp_path_factory, side_by_side):
     folder = tmp_path_factory.mktemp("standard")
-    write_feature_table(feature_table(archived_games(spark, large_dir)), f"{folder}/features")
 
     def run(job):
         path = folder / job.__name__
-        return job(spark, large_dir, str(path), features_path=f"{folder}/features").toPandas(), path
+        return job(spark, large_dir, str(path), features_path=features_path).toPandas(), path
 
     return side_by_side(run, [training.compare_models_on_test, *STANDARDS])
 
@@ -98,6 +95,28 @@ def test_a_stored_model_scores_a_polled_game_as_it_did_when_trained(spark, runs,
     assert_same_rows(again.select(*KEY, "preds_prob").collect(), list(expected))
 
 
+@pytest.mark.parametrize("job", [training.train_random_forest, training.train_neural_network])
+def test_contributions_are_close_to_those_of_many_plain_walks(spark, runs, large_matrix, tmp_path, job):
+    def as_frame(name, rows):
+        rows.to_parquet(tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name)).repartition(8)
+
+    model, features = ModelStore(spark, str(runs[job].result()[1])).load(STANDARDS[job][0]), list(ALL_FEATURES)
+    trained, draw = large_matrix.query("split == 'train'"), np.random.default_rng(0)
+    shots = large_matrix.query("split == 'test_regular'").sort_values(KEY)[::300]
+    starts = trained.sort_values(KEY)[features].to_numpy()[draw.integers(len(trained), size=(len(shots), 500))]
+    turns = draw.random(starts.shape).argsort()
+    is_changed = turns[:, :, None] < np.arange(len(features) + 1)[:, None]
+    steps = np.where(is_changed, shots[features].to_numpy()[:, None, None], starts[:, :, None])
+    rows = as_frame("steps", pd.DataFrame(steps.reshape(-1, len(features)), columns=features).reset_index())
+    scores = model.predict(rows).select("index", "score").toArrow().sort_by("index")["score"].to_numpy()
+    expected = np.take_along_axis(np.diff(scores.reshape(steps.shape[:3])), turns, axis=2).mean(axis=1)
+
+    found = attribute(model, as_frame("shots", shots), as_frame("trained", trained)).toPandas()
+    parts = found.pivot(index=KEY, columns="feature").contribution[features].to_numpy()
+    assert np.linalg.norm(parts - expected) < 0.27 * np.linalg.norm(expected)
+
+
 def test_flipping_the_test_labels_changes_no_probability(spark, messy_dir, tmp_path, side_by_side):
     features = write_feature_table(feature_table(archived_games(spark, messy_dir)), f"{tmp_path}/true")
     flipped = "if((season <=> '2020-2021') = (event_type = 'GOAL'), 'SHOT', 'GOAL')"
