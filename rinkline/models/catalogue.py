@@ -104,12 +104,16 @@ class Selection(StrEnum):
 
 @dataclass(frozen=True)
 class Experiment:
-    """A recipe, after selecting its features and cross-validating the `candidates` for its learner, if any."""
+    """A recipe, after selecting its features and cross-validating the `candidates` for its learner, if any.
+
+    With a `shortlist`, forward selection chooses only among that many of the most informative features.
+    """
 
     family: str
     recipe: Recipe
     selection: Selection = Selection.NONE
     candidates: tuple[Learner, ...] = ()
+    shortlist: int | None = None
 
 
 _CAUTIOUS_BOOSTING = replace(STEADY_BOOSTING, learning_rate=0.16)
@@ -129,7 +133,7 @@ EXPERIMENTS = (
     Experiment("steady_boosting", Recipe(_CAUTIOUS_BOOSTING, BASE_FEATURES)),
     Experiment("steady_boosting", Recipe(_CAUTIOUS_BOOSTING)),
     Experiment("steady_boosting", Recipe(STEADY_BOOSTING, rebalance_neighbours=3)),
-    Experiment("steady_boosting", Recipe(STEADY_BOOSTING), Selection.FORWARD, variants(STEADY_BOOSTING)),
+    Experiment("steady_boosting", Recipe(STEADY_BOOSTING), Selection.FORWARD, variants(STEADY_BOOSTING), shortlist=10),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, rebalance_neighbours=4), candidates=(*RATE_DEPTH_GRID.values(),)),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, BASE_FEATURES)),
     Experiment("deep_boosting", Recipe(DEEP_BOOSTING, BASE_FEATURES, rebalance_neighbours=4)),

@@ -137,10 +137,10 @@ class Study:
             return with_trees(candidate, min(candidate.learner.trees, trial_trees)) if is_cut else candidate
 
         recipe, trials, search = experiment.recipe, [], None
-        if experiment.selection is Selection.INFORMATION:
-            scores = mutual_information(self.train, recipe.features, TOP_FEATURES)
+        if experiment.selection is Selection.INFORMATION or experiment.shortlist:
+            scores = mutual_information(self.train, recipe.features, experiment.shortlist or TOP_FEATURES)
             recipe = replace(recipe, features=selected_features(scores, recipe.features))
-        elif is_forward:
+        if is_forward:
             folds = Folds(self.train, FORWARD_FOLDS, recipe.rebalance_neighbours, trial_rows, recipe.probes)
             trials = forward_trials(recipe.features, partial(_mean_aucs, folds, as_tried(recipe)))
             recipe = replace(recipe, features=best_subset(trials))

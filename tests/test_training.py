@@ -63,9 +63,7 @@ def shortened(experiment):
     def brief(learner):
         return replace(learner, max_iterations=5) if isinstance(learner, Network) else replace(learner, trees=2)
 
-    features = experiment.recipe.features[3:6] if experiment.selection is Selection.FORWARD else None
     recipe = replace(experiment.recipe, learner=brief(experiment.recipe.learner))
-    recipe = replace(recipe, features=features or recipe.features)
     return replace(experiment, recipe=recipe, candidates=tuple(map(brief, experiment.candidates)))
 
 
