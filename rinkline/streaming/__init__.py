@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date while games are played.
 
 Each job gives the same final table whatever the repeats, arrival order and batch boundaries of its
-input, and resumes after a stop without losing or doubling rows.
+input, and resumes after a stop without losing or doubling rows. Only which rows count as late depends on arrival.
 """
