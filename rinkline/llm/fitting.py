@@ -40,7 +40,7 @@ def class_sizes(rows: DataFrame) -> dict[Any, int]:
 
 
 def sample_texts(rows: DataFrame, sizes: dict[Any, int], bound: SampleBound) -> DataFrame:
-    """A repeatable sample of distinct (`label`, `text`) rows, within `bound`; `sizes` must count them without copies."""
+    """A repeatable sample of distinct (`label`, `text`) rows, within `bound`; `sizes` must not count copies."""
     return _within_bytes(_draw(rows.where("text is not null"), "text", sizes, bound.rows), bound.text_bytes)
 
 
