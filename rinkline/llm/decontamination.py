@@ -8,9 +8,9 @@ has pieces. A section fits a machine word, so checking it first discards chance
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import chain, pairwise, starmap
 from typing import TypeVar
 
 import ahocorasick
@@ -21,21 +21,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkline.functions.sql import identifier
-from rinkline.llm.batches import Columns, annotate, column, unused_name
-from rinkline.llm.words import DIGIT, LOWER, UPPER, character_classes, code_points, ranges
+from rinkline.llm.batches import MEGABYTE, Columns, annotate, bounded_batches, column, unused_name
+from rinkline.llm.words import DIGIT, LOWER, UPPER, character_classes, code_points, ranges, run_starts
 from rinkline.operators.ordering import running_totals
 from rinkline.runtime import BROADCAST_ROWS, checkpoint
 
 ERROR_RATE = 0.1
 EXACT_BELOW = 30
 BLOCK_CHARS = 2_000_000
+BROADCAST_BYTES = 128 * MEGABYTE
+BATCH_BYTES = 2 * MEGABYTE
+BATCHES_PER_INDEX = 12
 SECTION_PIECES = 3
 WORD_BITS = 64
 HITS_AT_ONCE = 2**13
 
+# An item's id and the offset of its text.
+_ITEM_OVERHEAD_BYTES = 12
 _MATCHES_TYPE = "array<struct<item_id: long, edits: int>>"
 
 Bits = TypeVar("Bits", int, np.ndarray)
+Normalised = tuple[np.ndarray, np.ndarray, np.ndarray]
+Matches = list[list[tuple[int | None, int]]]
 
 
 def flag_contaminated(
@@ -47,6 +54,7 @@ def flag_contaminated(
     doc_id: str = "doc_id",
     text: str = "text",
     output: str = "matches",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `output`: every item of `benchmark` (`item_id`, `text`) that the text contains, as (item_id, edits).
 
@@ -58,15 +66,17 @@ def flag_contaminated(
     id that occurs twice is listed once. Every row of `docs`, however long, with or without an id, gives one row, so
     an empty table gives none. An input column named `output` is replaced.
 
-    The benchmark goes to the executors in blocks of `block_chars` characters. The first is searched where the rows
-    lie, without a shuffle. Each further one takes a scan of its own, whose hits are joined back to the rows.
+    A benchmark of up to `broadcast_bytes` takes one scan and no shuffle: texts are normalised once, and meet its
+    blocks of `block_chars` characters in turn, so a task holds one block's index at a time. A larger benchmark takes
+    a further scan for each such share, whose hits are joined back to the rows.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1.")
     key, further = unused_name(docs, f"{output}_key"), unused_name(docs, f"{output}_further")
     keyed = docs.withColumn(key, F.struct(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("hash")))
-    indexes = (PieceIndex(block, error_rate, exact_below) for block in _benchmark_blocks(benchmark, block_chars))
-    scans = (_searched(keyed, index, text, output) for index in indexes)
+    index = partial(PieceIndex, error_rate=error_rate, exact_below=exact_below)
+    shares = _benchmark_shares(benchmark, broadcast_bytes)
+    scans = (_searched(keyed, items, block_chars, index, text, output) for items in shares)
     flagged = next(scans)
     if hits := [checkpoint(scan.select(key, F.inline(column(output)))) for scan in scans]:
         flagged = flagged.join(_listed(reduce(DataFrame.union, hits), key, further), key, "left")
@@ -109,20 +119,23 @@ class PieceIndex:
         self.automaton.make_automaton()
 
     def search(self, texts: pa.Array) -> Columns:
-        points, starts, ends = normalised(texts)
+        return {"matches": self.matches(*normalised(texts))}
+
+    def matches(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Matches:
+        """The (item id, edits) found in each of some `normalised` texts."""
         alignments = defaultdict(set)
         for items, hits, origins in self._promising_hits(points):
             owners = np.searchsorted(starts, hits, "right") - 1
             for owner, item, origin in zip(owners.tolist(), items.tolist(), origins.tolist(), strict=True):
                 alignments[owner, item].add(origin)
-        matches = [[] for _ in range(len(texts))]
+        matches = [[] for _ in range(len(starts))]
         for (owner, item), origins in alignments.items():
             pattern, budget = _spelled(self.points[self.starts[item] : self.ends[item]]), self.budgets[item]
             windows = _merged((origin - budget, origin + len(pattern) + budget) for origin in sorted(origins))
             stretches = (_spelled(points[max(begin, starts[owner]) : min(end, ends[owner])]) for begin, end in windows)
             if (edits := min(map(partial(fewest_edits, pattern), stretches))) <= budget:
                 matches[owner].append((self.item_ids[item], edits))
-        return {"matches": matches}
+        return matches
 
     def _promising_hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The piece hits whose section holds: the item, the hit's position, and where the item would start."""
@@ -176,7 +189,7 @@ def fewest_edits(pattern: str, text: str) -> int:
     return fewest
 
 
-def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def normalised(texts: pa.Array) -> Normalised:
     """The texts as lower-case words with single spaces: their code points, and where each text starts and ends."""
     points, offsets = code_points(pc.utf8_lower(texts))
     in_word = character_classes(points) & (LOWER | UPPER | DIGIT) != 0
@@ -202,23 +215,41 @@ def _next_column(equal: Bits, rises: Bits, falls: Bits) -> tuple[Bits, Bits, Bit
     return lost << 1 | ~(diagonal | gained << 1), gained << 1 & (equal | falls), gained, lost
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one block; a block exceeds `block_chars` by at most its last item."""
+def _benchmark_shares(benchmark: DataFrame, share_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items, in at least one share; a share exceeds `share_bytes` by at most its last item."""
     items = benchmark.where("text is not null").selectExpr("cast(item_id as long)", "make_valid_utf8(text) as text")
-    items = items.distinct().withColumn("chars", F.length("text") + 1)
-    total = items.agg(F.sum("chars")).first()[0] or 0
-    if total <= block_chars:
-        yield items.toArrow()
+    items = items.distinct().withColumn("size", F.octet_length("text") + _ITEM_OVERHEAD_BYTES)
+    total = items.agg(F.sum("size")).first()[0] or 0
+    if total <= share_bytes:
+        yield items.drop("size").toArrow()
         return
-    placed = checkpoint(running_totals(items, [], ["item_id", "text"], ["chars"]))
-    for block in range(math.ceil(total / block_chars)):
-        if (members := placed.where(f"chars_before div {block_chars} = {block}").toArrow()).num_rows:
+    placed = checkpoint(running_totals(items, [], ["item_id", "text"], ["size"]))
+    for share in range(math.ceil(total / share_bytes)):
+        members = placed.where(f"size_before div {share_bytes} = {share}").select("item_id", "text").toArrow()
+        if members.num_rows:
             yield members
 
 
-def _searched(docs: DataFrame, index: PieceIndex, text: str, output: str) -> DataFrame:
-    schema = f"{identifier(output)} {_MATCHES_TYPE}"
-    return annotate(docs, text, schema, lambda texts: {output: index.search(texts)["matches"]})
+def _searched(
+    docs: DataFrame, items: pa.Table, block_chars: int, index: Callable[[pa.Table], PieceIndex], text: str, output: str
+) -> DataFrame:
+    """A single block travels as its index. An index is many times the size of its items, so several travel as text."""
+    schema, sizes = f"{identifier(output)} {_MATCHES_TYPE}", pc.utf8_length(items["text"]).to_numpy() + 1
+    cuts = [*run_starts((np.cumsum(sizes) - sizes) // block_chars).tolist(), len(items)]
+    if len(cuts) <= 2:
+        whole = index(items)
+        return annotate(docs, text, schema, lambda texts: {output: whole.search(texts)["matches"]}, BATCH_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def search_blocks(texts: pa.Array) -> Columns:
+        batches, matches = list(map(normalised, bounded_batches(texts, BATCH_BYTES))), [[] for _ in range(len(texts))]
+        for begin, end in pairwise(cuts):
+            found = chain.from_iterable(starmap(index(shared.value[begin:end]).matches, batches))
+            for listed, further in zip(matches, found, strict=True):
+                listed += further
+        return {output: matches}
+
+    return annotate(docs, text, schema, search_blocks, BATCHES_PER_INDEX * BATCH_BYTES)
 
 
 def _listed(hits: DataFrame, key: str, matches: str) -> DataFrame:
