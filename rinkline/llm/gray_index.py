@@ -6,7 +6,8 @@ Children inherit that pattern and add to it, so the differences between two node
 down, and a pair with too many is dropped with everything below it.
 
 The levels above pages of `page_rows` fingerprints are DataFrames, descended by joins. The levels within a page
-are arrays, descended in the task that receives a surviving pair of pages.
+are arrays, descended in tasks. A task hosts a block of neighbouring pages, which have most partners in common, and
+those partners stream past it, each once for the whole block.
 
 The index is built once for each third of the bits, rotated to the front. Two close fingerprints have at most a
 third of their differences in one of these leads, so each copy may also drop pairs that exceed that share there.
@@ -16,6 +17,7 @@ This keeps the partners of a page logarithmic in the number of pages.
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,21 @@ UPPER_FAN_OUT = 16
 ROTATIONS = 3
 LEAD_BITS = 64 // ROTATIONS
 PAIRS_AT_ONCE = 2**15
+BLOCK_PAGES = 32
+GUEST_PAGES = 512
+BLOCKS_PER_SENDER = 256
 
+_TASK = ("rotation", "block", "share")
 _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
 Level = tuple[np.ndarray, np.ndarray]
 
 
+class _Page(NamedTuple):
+    codes: np.ndarray
+    ids: np.ndarray
+
+
 def close_links(fingerprints: DataFrame, max_distance: int, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Links (`node`, `other`) that connect the same ids as all pairs within `max_distance` bits would.
 
@@ -46,12 +57,31 @@ def close_links(fingerprints: DataFrame, max_distance: int, page_rows: int = PAG
     """
     page_count = math.ceil(fingerprints.count() / page_rows)
     pages = checkpoint(build_pages(fingerprints, page_rows))
-    pairs = close_pages(pages, page_count, max_distance)
-    for side in ("left", "right"):
-        members = pages.select("rotation", F.col("node").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = pairs.join(members.hint("merge"), ["rotation", side])
-    work = pairs.select("left_members", F.when(F.col("left") != F.col("right"), F.col("right_members")))
-    return work.mapInArrow(partial(_link_pages, max_distance=max_distance), "node long, other long")
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    block_pages = min(max(page_count // cores, 1), BLOCK_PAGES)
+    wanted = deliveries(close_pages(pages, page_count, max_distance), block_pages)
+    # A page that very many blocks want is first copied to several senders.
+    wanted = checkpoint(derive(wanted, sender=f"block div {BLOCKS_PER_SENDER}"))
+    senders = wanted.select("rotation", "node", "sender").distinct()
+    copies = senders.join(pages.select("rotation", "node", "members").hint("merge"), ["rotation", "node"])
+    sent = wanted.join(copies.hint("merge"), senders.columns).select(*_TASK, "node", "is_host", "hosts", "members")
+    work = sent.repartition(*_TASK).sortWithinPartitions(*_TASK, "node")
+    return work.mapInArrow(partial(_link_blocks, max_distance=max_distance), "node long, other long")
+
+
+def deliveries(pairs: DataFrame, block_pages: int = BLOCK_PAGES, guest_pages: int = GUEST_PAGES) -> DataFrame:
+    """Each page `node` that a task (`rotation`, `block`, `share`) needs: whether it `is_host`, and the `hosts` it meets.
+
+    Every one of the `pairs` is met once, in the block of its left page. A block with over `guest_pages` partners
+    deals them to several shares, so a page that is close to all others doesn't make one task read them all.
+    """
+    blocks = derive(pairs, block=f"left div {block_pages}")
+    visits = aggregate(blocks, ["rotation", "block", "right"], hosts="collect_list(left)")
+    shares = aggregate(visits, ["rotation", "block"], shares=f"ceil(count(*) / {guest_pages})")
+    dealt = derive(visits.join(shares, ["rotation", "block"]), share="pmod(xxhash64(right), shares)")
+    needed = derive(dealt, node="explode(array_append(hosts, right))")
+    hosts = "max(if(node = right, hosts, array()))"
+    return aggregate(needed, [*_TASK, "node"], hosts=hosts, is_host="any(array_contains(hosts, node))")
 
 
 def gray_rank(code: Column) -> Column:
@@ -123,16 +153,25 @@ def _levels(codes: np.ndarray, height: int) -> list[Level]:
     return levels
 
 
-def _link_pages(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_blocks(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """A task's pages come in order, so its hosts are first. Only they are kept."""
+    task, hosted = None, {}
     for batch in batches:
-        for pair in zip(*batch.columns, strict=True):
-            pages = [page.values for page in pair if page.is_valid]
-            left, *others = (page.field("code").to_numpy().view(np.uint64) for page in pages)
-            ids = np.concatenate([page.field("id").to_numpy() for page in pages])
-            ids, places = np.unique(ids, return_inverse=True)
-            right_places = places[len(left) :] if others else places
-            roots = np.arange(len(ids))
-            for a, b in close_pairs(left, others[0] if others else None, max_distance):
-                roots = merge_components(roots, places[a], right_places[b])
-            linked = np.flatnonzero(roots != np.arange(len(ids)))
-            yield pa.record_batch([ids[linked], ids[roots[linked]]], schema=_LINKS)
+        for row, members in zip(batch.drop_columns("members").to_pylist(), batch["members"], strict=True):
+            if (key := [row[name] for name in _TASK]) != task:
+                task, hosted = key, {}
+            codes, ids = (members.values.field(name).to_numpy().copy() for name in ("code", "id"))
+            page = _Page(codes.view(np.uint64), ids)
+            if row["is_host"]:
+                hosted[row["node"]] = page
+            for host in row["hosts"]:
+                yield _spanning_links(hosted[host], page, max_distance)
+
+
+def _spanning_links(left: _Page, right: _Page, max_distance: int) -> pa.RecordBatch:
+    ids, places = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
+    roots = np.arange(len(ids))
+    for a, b in close_pairs(left.codes, None if right is left else right.codes, max_distance):
+        roots = merge_components(roots, places[a], places[len(left.ids) + b])
+    linked = np.flatnonzero(roots != np.arange(len(ids)))
+    return pa.record_batch([ids[linked], ids[roots[linked]]], schema=_LINKS)

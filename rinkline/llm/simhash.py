@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and no link is missed. Empty and null texts
     link like any others. Repeated rows each give a row. A row without an id links nothing: it shares the
-    component of documents with its very fingerprint, or has null. Other input columns are ignored.
+    component of documents with its very fingerprint, or has null. A very long text is read whole, an empty table
+    gives no rows, and other input columns are ignored.
 
     Copies are merged before the search and get their component through a salted join, however many they are.
     """

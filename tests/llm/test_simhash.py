@@ -6,9 +6,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rinkline.llm.components import connected_components
-from rinkline.llm.gray_index import build_pages, close_links, close_pages, gray_rank
+from rinkline.llm.gray_index import build_pages, close_links, close_pages, deliveries, gray_rank
 from rinkline.llm.jobs import near_duplicates
 from rinkline.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from rinkline.runtime import checkpoint
 from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS, document, frame, inserted, prose
 
@@ -70,6 +71,23 @@ def test_most_pairs_of_pages_are_never_compared(spark):
     assert close_pages(pages, page_count=500, max_distance=4).count() < 0.1 * 3 * 500 * 499 / 2
 
 
+def test_a_page_travels_once_for_a_block_of_partners(spark):
+    codes = spark.range(4096 * 16).selectExpr("id", "xxhash64(id) as fingerprint")
+    pairs = checkpoint(close_pages(checkpoint(build_pages(codes, page_rows=16)), page_count=4096, max_distance=4))
+    by_pair, by_block = (2 * pairs.count() - 3 * 4096) / 4096, deliveries(pairs).count() / 4096
+    assert by_block < by_pair / 4
+
+
+def test_a_page_close_to_all_others_is_hosted_by_several_tasks(spark):
+    pairs = [(0, 0, right) for right in range(400)] + [(0, 3, 3), (0, 3, 9), (0, 5, 9), (21, 0, 1)]
+    sent = checkpoint(deliveries(frame(spark, pairs, "rotation int, left long, right long"), 4, guest_pages=20))
+    assert values(sent.selectExpr("rotation", "explode(hosts)", "node")) == pairs
+    tasks = sent.groupBy("rotation", "block", "share").agg(
+        F.count("*"), F.expr("collect_set(if(is_host, node, null))"), F.flatten(F.collect_list("hosts"))
+    )
+    assert all(size <= 40 and set(hosted) == set(met) for *_, size, hosted, met in tasks.collect())
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     order = np.random.default_rng(1).permutation(900).tolist()
     links = [*zip(order[:99], order[1:100], strict=True), *((order[100], node) for node in order[101:800])]
