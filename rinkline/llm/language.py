@@ -6,7 +6,7 @@ so that sum is a product over words, and each distinct word of a batch is scored
 as words of `LONGEST_RUN` bytes, which keeps the recursion short and wide.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,24 +175,36 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     Text in a language that wasn't learned gets the nearest one and a score near 0. Null texts, texts without a
     letter and all texts under a model that learned nothing get 'und' and 0. Ties go to the first language by
-    name. Every row, repeated or not, gives one row; input columns with these two names are replaced.
+    name. Every row, repeated or not, gives one row, and an empty table none; input columns with these two names are
+    replaced.
     """
     return annotate(docs, text, "lang_pred string, score double", model.predict, BATCH_BYTES)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    text: str = "text",
+    languages: Collection[str] | None = None,
+    fill: str | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least `min_score`.
+    """The rows whose text is in a learned language, or in one of `languages`, with at least `min_score`.
 
-    A model that learned nothing rejects only null texts and those without a letter.
+    They are unchanged, except that nulls in the column `fill` become the predicted language. Asking for a language
+    that wasn't learned is an error. A model that learned nothing rejects only null texts and those without a letter.
     """
+    if unknown := set(languages or ()).difference(model.languages):
+        raise ValueError(f"The model has not learned {', '.join(sorted(unknown))}.")
     if not model.languages:
         return docs.where(column(text).rlike(r"\p{L}"))
-    accepted = unused_name(docs, "accepted")
+    found = unused_name(docs, "identified")
 
     def judge(texts: pa.Array) -> Columns:
         predicted = model.predict(texts)
-        return {accepted: (predicted["lang_pred"] != UNDETERMINED) & (predicted["score"] >= min_score)}
+        is_clear = (predicted["lang_pred"] != UNDETERMINED) & (predicted["score"] >= min_score)
+        return {found: np.where(is_clear, predicted["lang_pred"], None)}
 
-    return annotate(docs, text, f"{accepted} boolean", judge, BATCH_BYTES).where(F.col(accepted)).drop(accepted)
+    wanted = F.col(found).isin(list(model.languages if languages is None else languages))
+    kept = annotate(docs, text, f"{found} string", judge, BATCH_BYTES).where(wanted)
+    return (kept.withColumn(fill, F.coalesce(column(fill), found)) if fill else kept).drop(found)
