@@ -23,9 +23,11 @@ from rinkline.sources.folders import exists, matching_paths, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts that aren't clearly in one.
 
-    Null texts and texts without a letter go. A null `lang` teaches nothing, and its text is judged like any other.
+    Null texts and texts without a letter go. A null `lang` teaches nothing; its text is judged like any other, and
+    gets the predicted language if it stays.
     """
-    return keep_identified(docs, fit_language_model(docs.where(~is_held_out()), read_ranks(MULTILINGUAL_RANKS)))
+    model = fit_language_model(docs.where(~is_held_out()), read_ranks(MULTILINGUAL_RANKS))
+    return keep_identified(docs, model, fill="lang")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
