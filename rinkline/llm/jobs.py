@@ -1,4 +1,8 @@
-"""Ready-made corpus jobs. Each applies one operator, with its default settings, to a whole table of `data_dir`."""
+"""Ready-made corpus jobs. Each applies one operator, with its default settings, to a whole table of `data_dir`.
+
+A job that learns takes a `model_path`. The first run stores its model there, and later runs apply that model to their
+own `data_dir` without learning anything.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,18 +10,20 @@ from pyspark.sql import functions as F
 from rinkline.llm.conversation_repair import plan_repairs
 from rinkline.llm.decontamination import ERROR_RATE, flag_contaminated
 from rinkline.llm.fitting import is_held_out
-from rinkline.llm.language import fit_language_model, identify_language
+from rinkline.llm.language import LanguageModel, fit_language_model, identify_language
 from rinkline.llm.lexical_search import TOP, index_documents, search
-from rinkline.llm.likelihood import STATES, fit_text_model, score_texts
+from rinkline.llm.likelihood import STATES, TextModel, fit_text_model, score_texts
 from rinkline.llm.main_text import extract_main_text
-from rinkline.llm.packing import CAPACITY, pack_documents
+from rinkline.llm.packing import CAPACITY, build_sequences, pack_documents
 from rinkline.llm.personal_data import PATTERNS, default_tagger, find_personal_data, fit_tagger
-from rinkline.llm.quality import fit_grade_model, grade_documents
+from rinkline.llm.quality import GradeModel, fit_grade_model, grade_documents
 from rinkline.llm.repetition import COUNTS, LIMITS, judge_repetition
 from rinkline.llm.sharding import SHARDS, assign_shards
 from rinkline.llm.simhash import MAX_DISTANCE, near_duplicate_groups
+from rinkline.llm.span_tagger import SpanTagger
+from rinkline.llm.stored_models import stored_or_fitted
 from rinkline.llm.tables import read_table
-from rinkline.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model, score_toxicity
+from rinkline.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, fit_toxicity_model, score_toxicity
 from rinkline.llm.vocabulary import ENGLISH_RANKS, MULTILINGUAL_RANKS, encoding_of, read_ranks
 from rinkline.sources.folders import exists, write_table
 
@@ -40,12 +46,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, error_rate: floa
     )
 
 
-def personal_data_report(spark: SparkSession, data_dir: str, examples_path: str | None = None) -> DataFrame:
+def personal_data_report(
+    spark: SparkSession, data_dir: str, examples_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """List every document's personal data as kind:start:end, with counts and a digest of the pattern matches.
 
     The tagger learns from the Parquet table of labelled spans at `examples_path`, or else from the starter examples.
     """
-    tagger = fit_tagger(spark.read.parquet(examples_path)) if examples_path else default_tagger()
+
+    def fit() -> SpanTagger:
+        return fit_tagger(spark.read.parquet(examples_path)) if examples_path else default_tagger()
+
+    tagger = stored_or_fitted(spark, model_path, SpanTagger, fit)
     found = find_personal_data(read_table(spark, data_dir, "documents"), tagger)
     return found.withColumn("base", F.expr("filter(spans, span -> not span.learned)")).select(
         "doc_id",
@@ -57,11 +69,31 @@ def personal_data_report(spark: SparkSession, data_dir: str, examples_path: str
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, capacity: int = CAPACITY, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = CAPACITY,
+    tokenizer_dir: str | None = None,
+    max_distance: int | None = None,
+) -> DataFrame:
+    """Lay all documents out in training sequences with little padding, keeping sources and copies apart.
+
+    With `max_distance`, so are near copies: documents that SimHash links at so many differing bits.
+    """
+    docs, encoding = read_table(spark, data_dir, "documents"), encoding_of(read_ranks(ENGLISH_RANKS, tokenizer_dir))
+    groups = None if max_distance is None else near_duplicate_groups(docs, max_distance=max_distance)
+    return pack_documents(docs, encoding, capacity, groups=groups)
+
+
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = CAPACITY,
+    tokenizer_dir: str | None = None,
+    max_distance: int | None = MAX_DISTANCE,
 ) -> DataFrame:
-    """Lay all documents out in training sequences with little padding, keeping sources and copies apart."""
-    encoding = encoding_of(read_ranks(ENGLISH_RANKS, tokenizer_dir))
-    return pack_documents(read_table(spark, data_dir, "documents"), encoding, capacity)
+    """Turn all documents into packed sequences of tokens. None holds two of one source or group of near copies."""
+    docs, encoding = read_table(spark, data_dir, "documents"), encoding_of(read_ranks(ENGLISH_RANKS, tokenizer_dir))
+    return build_sequences(docs, packed_sequences(spark, data_dir, capacity, tokenizer_dir, max_distance), encoding)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -70,10 +102,16 @@ def near_duplicates(spark: SparkSession, data_dir: str, max_distance: int = MAX_
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Predict every document's language from its text, learning only from those that aren't held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
-    model = fit_language_model(docs.where("not held_out"), read_ranks(MULTILINGUAL_RANKS, tokenizer_dir))
+
+    def fit() -> LanguageModel:
+        return fit_language_model(docs.where("not held_out"), read_ranks(MULTILINGUAL_RANKS, tokenizer_dir))
+
+    model = stored_or_fitted(spark, model_path, LanguageModel, fit)
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
@@ -95,20 +133,26 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every document for toxicity, learning only from the labels of those that aren't held out.
 
     `predicted` cuts the score at 0.5, and `flagged` at the threshold calibrated for the document's language.
     """
     docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+    def fit() -> ToxicityModel:
+        return fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+    model = stored_or_fitted(spark, model_path, ToxicityModel, fit)
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
     )
 
 
-def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = WELL_FORMED) -> DataFrame:
+def quality_grades(
+    spark: SparkSession, data_dir: str, min_grade: int = WELL_FORMED, model_path: str | None = None
+) -> DataFrame:
     """Grade every document and keep those likely to reach `min_grade`, learning from those that aren't held out.
 
     The labels rate a document 0 if it is junk, 1 if it is well formed but toxic, and 2 if it is also civil.
@@ -116,8 +160,12 @@ def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = WELL_FOR
     grade = f"""case when quality = 0 then {JUNK} when quality = 1 and toxic = 1 then {WELL_FORMED}
         when quality = 1 and toxic = 0 then {WELL_FORMED_AND_CIVIL} end"""
     docs = read_table(spark, data_dir, "documents")
-    ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).selectExpr("doc_id", f"{grade} as grade")
-    graded = grade_documents(docs, fit_grade_model(docs, ratings), min_grade)
+
+    def fit() -> GradeModel:
+        labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+        return fit_grade_model(docs, labels.selectExpr("doc_id", f"{grade} as grade"))
+
+    graded = grade_documents(docs, stored_or_fitted(spark, model_path, GradeModel, fit), min_grade)
     return graded.select("doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "kept")
 
 
@@ -138,13 +186,16 @@ def benchmark_search(spark: SparkSession, data_dir: str, top: int = TOP, index_p
     return search(index, read_table(spark, data_dir, "benchmark"), top)
 
 
-def document_likelihoods(spark: SparkSession, data_dir: str, states: int = STATES) -> DataFrame:
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, states: int = STATES, model_path: str | None = None
+) -> DataFrame:
     """Give every document its log10 probability under a hidden Markov model of those that aren't held out.
 
     Per token, a low `score` marks unnatural text. `base_score` is what word frequencies alone would give.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", is_held_out(fifth=1).alias("held_out"), "text")
-    model = fit_text_model(docs.where("not held_out"), states=states)
+    taught = docs.where("not held_out")
+    model = stored_or_fitted(spark, model_path, TextModel, lambda: fit_text_model(taught, states=states))
     return score_texts(docs, model).selectExpr(
         "doc_id", "held_out", "n_tokens", "n_known", f"{model.tokens}L as train_tokens", "base_score", "score"
     )

@@ -21,6 +21,7 @@ from rinkline.functions.sql import aggregate, derive
 from rinkline.llm.batches import MEGABYTE, annotate, column
 from rinkline.llm.vocabulary import count_tokens, tokenize
 from rinkline.operators.ordering import earliest, numbered
+from rinkline.operators.skew import look_up
 from rinkline.runtime import checkpoint
 
 CAPACITY = 2048
@@ -81,12 +82,14 @@ def pack_documents(
     cluster: str | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """`pack_lengths` for the whole texts of `docs`, measured in tokens of `encoding`.
 
-    `cluster` names a column of duplicate clusters, such as the `component_id` of `near_duplicate_groups`; without
-    one, equal texts form a cluster. `source=None` lets a bin hold several documents of a source. A null text
-    counts as empty, and all other columns are ignored.
+    Duplicate clusters come from the `groups` that `near_duplicate_groups` found, which are joined to the lengths and
+    not to the texts, or else from the column `cluster`; without either, equal texts form a cluster. `source=None`
+    lets a bin hold several documents of a source. A null text counts as empty, an empty table gives no rows, and all
+    other columns are ignored.
     """
     described = docs.select(
         column(doc_id).alias("doc_id"),
@@ -97,6 +100,10 @@ def pack_documents(
     measured = annotate(
         described, "text", "length long", lambda texts: {"length": count_tokens(texts, encoding)}, 4 * MEGABYTE
     )
+    if groups is not None:
+        components = aggregate(groups, ["doc_id"], component="min(component_id)")
+        known = look_up(checkpoint(measured.drop("text")), components, "doc_id", ["source", "cluster", "length"])
+        measured = derive(known, cluster="coalesce(component, cluster)")
     return pack_lengths(measured, capacity, pool_pieces)
 
 

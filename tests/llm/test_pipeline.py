@@ -1,3 +1,5 @@
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, encoding, tm
     assert values(packed.groupBy("doc_id").sum("n_tokens")) == tokens
 
 
+def test_the_language_stage_fills_only_missing_languages(spark, corpus):
+    rows = [*CLEAN, document(200, prose(200, 40, "south"), None), document(201, prose(201, 40, "south"), "north")]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows), corpus())
+    assert values(kept.where("doc_id >= 200"), "doc_id", "lang") == [(200, "south"), (201, "north")]
+
+
+def test_training_sequences_hold_every_token_and_keep_near_copies_apart(spark, corpus, encoding):
+    texts = [*(f"{ORIGINAL} {number}" for number in range(6)), *(prose(number, 50) for number in range(9)), None, ""]
+    data = corpus(documents=[document(*row) for row in enumerate(texts)])
+    sequences, restored = jobs.training_sequences(spark, data, capacity=50_000).collect(), {}
+    for row in sequences:
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise(accumulate(row.lengths, initial=0)), strict=True):
+            restored[doc_id] = encoding.decode(row.tokens[start:end])
+    assert restored == dict(enumerate(texts[:-2]))
+    assert [sum(doc_id < 6 for doc_id in row.doc_ids) for row in sequences] == [1] * 6
+
+
 def test_a_stopped_run_carries_on_after_its_finished_stages(spark, corpus, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -71,7 +90,7 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus, side_by_
 def test_empty_tables_give_empty_results(spark, corpus, side_by_side):
     data, runs = corpus(), {**JOBS, "pipeline": corpus_pipeline.run}
     results = side_by_side(lambda name: runs[name](spark, data).collect(), runs)
-    assert len(runs) == 14 and {name: result.result() for name, result in results.items()} == dict.fromkeys(runs, [])
+    assert len(runs) == 15 and {name: result.result() for name, result in results.items()} == dict.fromkeys(runs, [])
 
 
 @pytest.mark.parametrize(
