@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from rinkline.plans import (
     analytics,
     evaluation,
+    explanations,
     games,
     ingest,
     live,
@@ -26,7 +27,7 @@ from rinkline.session import build_session
 
 _JOB_MODULES = (
     *(ingest, games, shots, analytics, reports, evaluation),
-    *(preparation, selection, training, tuning, serving, live),
+    *(preparation, selection, training, tuning, serving, explanations, live),
 )
 # These and the live jobs carry on from what they stored last time, so they must be told where that is.
 _RESUMING = (

@@ -1,19 +1,20 @@
-"""Exact Shapley values of a tree ensemble's log-odds.
+"""Exact Shapley values of a registered model's log-odds.
 
-A feature that is left out averages its splits by cover (Lundberg et al. 2018). A leaf's worth is then
-a product with one factor per feature on its path, and the Shapley value of a product is the integral
-of a polynomial, which Gauss-Legendre quadrature gives exactly.
+A weight contributes in proportion to its feature's distance from the mean. In a tree, a feature that is left out
+averages its splits by cover (Lundberg et al. 2018). A leaf's worth is then a product with one factor per feature on
+its path, and the Shapley value of a product is the integral of a polynomial, which Gauss-Legendre quadrature gives
+exactly.
 """
 
 from collections.abc import Iterator, Sequence
-from math import inf, prod
+from math import fsum, inf, prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rinkline.functions.sql import derive, literal
+from rinkline.functions.sql import aggregate, derive, literal
 from rinkline.models.registry import RegisteredModel, Tree
 
 
@@ -28,21 +29,45 @@ class Condition(NamedTuple):
 Leaf = tuple[float, dict[str, Condition]]
 
 
-def explain(rows: DataFrame, model: RegisteredModel, key: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One `contribution` per row and `feature`; with the `base_value` they add up to the row's log-odds."""
-    if model.weights:
-        raise ValueError(f"{model.name} {model.version} is not made of trees.")
+def explain(
+    rows: DataFrame,
+    model: RegisteredModel,
+    key: Sequence[str],
+    features: Sequence[str],
+    background: DataFrame | None = None,
+) -> DataFrame:
+    """Each row's `value` and `contribution` per `feature`; with the `base_value` those add up to its log-odds.
+
+    Trees remember what they were trained on in their covers. Weights don't, so they are explained against the
+    `background` rows, and without any such row nothing is explained.
+    """
+    if model.weights and background is None:
+        raise ValueError(f"{model.name} {model.version} is not made of trees, so it needs background rows.")
+    inputs = rows.select(*key, *features)
+    wide = _of_weights(inputs, model, features, background) if model.weights else _of_trees(inputs, model, features)
+    entries = ", ".join(f"{literal(name)}, {name}, part_{name}" for name in features)
+    return wide.selectExpr(*key, f"stack({len(features)}, {entries}) as (feature, value, contribution)", "base_value")
+
+
+def _of_weights(inputs: DataFrame, model: RegisteredModel, features: Sequence[str], background: DataFrame) -> DataFrame:
+    weights = {name: fsum(weight for feature, weight in model.weights if feature == name) for name in features}
+    means = aggregate(background, [], size="count(*)", **{name: f"nvl(avg({name}), 0D)" for name in features}).first()
+    base_value = model.intercept + fsum(weights[name] * means[name] for name in features)
+    parts = {f"part_{name}": f"{literal(weights[name])} * ({name} - {literal(means[name])})" for name in features}
+    return derive(inputs if means.size else inputs.where("false"), **parts, base_value=literal(base_value))
+
+
+def _of_trees(inputs: DataFrame, model: RegisteredModel, features: Sequence[str]) -> DataFrame:
     leaves = [leaf for tree in model.trees for leaf in _leaves(tree, 1, {})]
     base_value = model.intercept + sum(value * prod(step.share for step in path.values()) for value, path in leaves)
+    schema = derive(inputs, **{f"part_{name}": "double(null)" for name in features}).schema
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = _contributions(leaves, {name: batch[name].to_numpy() for name in features})
-            yield pa.record_batch([*(batch[name] for name in key), *totals.values()], schema=batch.schema)
+            yield pa.record_batch([*batch.columns, *totals.values()], names=schema.names)
 
-    inputs = rows.select(*key, *features)
-    wide = inputs.mapInArrow(attribute, inputs.schema)
-    return derive(wide.unpivot(list(key), list(features), "feature", "contribution"), base_value=literal(base_value))
+    return derive(inputs.mapInArrow(attribute, schema.toNullable()), base_value=literal(base_value))
 
 
 def _leaves(tree: Tree, number: int, path: dict[str, Condition]) -> Iterator[Leaf]:
