@@ -5,6 +5,7 @@ Label 0 means 'outside', and every sequence is read as lying between two such la
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -13,6 +14,8 @@ from rinkline.llm.words import ranges
 
 PENALTY = 0.02
 TRAINING_STEPS = 60
+# No token is taken to lose more than this by leaving 'outside', which keeps running totals finite.
+HOPELESS = 100
 
 
 class Chains:
@@ -65,18 +68,21 @@ class Crf:
         return unpacked((minimise(objective, start, TRAINING_STEPS) if len(labels) else start).astype(np.float32))
 
     def decode(self, features: Iterable[np.ndarray], chains: Chains) -> np.ndarray:
-        """The likeliest labels of every sequence, by the Viterbi algorithm. Ties go to the lower label."""
-        best = np.ascontiguousarray(self._emissions(features, chains).T)
-        steps = list(chains.steps())
-        for before, now in steps:
-            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        for before, now in reversed(steps):
-            best[:, before] += self.transitions[:, best[:, now].argmax(axis=0)]
-        return chains.in_reading_order(best.argmax(axis=0))
+        """The likeliest labels of every sequence, by the Viterbi algorithm. Ties go to the lower label.
+
+        Most tokens favour 'outside' by more than any neighbours could make up for. The best path passes through that
+        label there, so only the runs between them are searched, side by side even if they are in one long sequence.
+        """
+        scores = self._scores(features, len(chains.order))
+        doubtful = self._doubtful(scores)
+        starts = np.flatnonzero((np.diff(doubtful, prepend=-2) > 1) | np.isin(doubtful, chains.firsts))
+        labels = np.zeros(len(scores), np.int64)
+        labels[doubtful] = self._viterbi(scores[doubtful], Chains(np.diff(starts, append=len(doubtful))))
+        return labels
 
     def loss(self, features: Sequence[np.ndarray], labels: np.ndarray, chains: Chains) -> tuple[float, np.ndarray]:
         """The negative log-likelihood and its gradient, weights before transitions, by scaled forward-backward."""
-        emissions, truth = self._emissions(features, chains), labels[chains.order]
+        emissions, truth = self._emissions(self._scores(features, len(labels)), chains), labels[chains.order]
         emissions -= emissions.max(axis=1, keepdims=True)
         emitted, moves = np.exp(emissions), np.exp(self.transitions)
         forward, scales = emitted.copy(), emitted.sum(axis=1, keepdims=True)
@@ -104,11 +110,32 @@ class Crf:
         ]
         return loss, np.vstack([np.column_stack(by_label), by_move]).ravel()
 
-    def _emissions(self, features: Iterable[np.ndarray], chains: Chains) -> np.ndarray:
-        """Each label's score for the tokens of `chains.order`, with the moves into and out of their sequences."""
-        scores = np.zeros((len(chains.order), len(self.transitions)), self.weights.dtype)
+    def _doubtful(self, scores: np.ndarray) -> np.ndarray:
+        """The tokens in some stretch that could beat 'outside' if each took its best other label by its best move."""
+        moves = self.transitions - self.transitions[0, 0]
+        arrivals = (scores[:, label] + moves[:, label].max() for label in range(1, len(moves)))
+        gains = reduce(np.maximum, arrivals, scores[:, 0] - HOPELESS) - scores[:, 0]
+        totals = np.append(0, np.cumsum(gains, dtype=np.float64))
+        best_stretch = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        return np.flatnonzero(best_stretch + moves[:, 0].max() >= 0)
+
+    def _viterbi(self, scores: np.ndarray, chains: Chains) -> np.ndarray:
+        best = np.ascontiguousarray(self._emissions(scores, chains).T)
+        steps = list(chains.steps())
+        for before, now in steps:
+            best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
+        for before, now in reversed(steps):
+            best[:, before] += self.transitions[:, best[:, now].argmax(axis=0)]
+        return chains.in_reading_order(best.argmax(axis=0))
+
+    def _scores(self, features: Iterable[np.ndarray], token_count: int) -> np.ndarray:
+        scores = np.zeros((token_count, len(self.transitions)), self.weights.dtype)
         for numbers in features:
             scores += self.weights.take(numbers, axis=0)
+        return scores
+
+    def _emissions(self, scores: np.ndarray, chains: Chains) -> np.ndarray:
+        """The `scores` of the tokens of `chains.order`, after adding the moves into and out of their sequences."""
         scores[chains.firsts] += self.transitions[0]
         scores[chains.lasts] += self.transitions[:, 0]
         return scores.take(chains.order, axis=0)
