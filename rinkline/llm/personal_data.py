@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rinkline.llm.batches import MEGABYTE, Columns, annotate, column, unused_name
 from rinkline.llm.personal_data_examples import starter_examples
 from rinkline.llm.span_tagger import Span, SpanTagger
+from rinkline.llm.token_classes import CARD_DIGITS, DIGIT_GROUPS, luhn_remainder
 
 BATCH_BYTES = 8 * MEGABYTE
 MAX_TRAINING_CHARS = 2_000_000
@@ -28,9 +29,7 @@ def _is_ip(match: re.Match) -> bool:
 
 def _is_card(match: re.Match) -> bool:
     """12 to 19 digits that pass the Luhn check."""
-    digits = [int(character) for character in reversed(match[0]) if character.isdigit()]
-    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 12 <= len(digits) <= 19 and checksum % 10 == 0
+    return sum(map(str.isdigit, match[0])) in CARD_DIGITS and luhn_remainder(match[0]) == 0
 
 
 def _is_phone(match: re.Match) -> bool:
@@ -42,7 +41,7 @@ def _is_phone(match: re.Match) -> bool:
 PATTERNS: dict[str, tuple[re.Pattern, Callable[[re.Match], bool]]] = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), _is_email),
     "ip": (re.compile(r"[0-9]+((?:\.[0-9]+){3})?"), _is_ip),
-    "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
+    "card": (DIGIT_GROUPS, _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
@@ -72,8 +71,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, text: str = "text")
 
     The leftmost non-overlapping matches of each of the `PATTERNS` that pass its check are always listed. The
     tagger adds, as `learned`, its spans that don't lie within one of those. The order is by start, then by kind
-    as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or not, gives one row; an input
-    column `spans` is replaced.
+    as in `PATTERNS`. Null and empty texts have an empty list. Every row, repeated or not, gives one row, and an
+    empty table none; an input column `spans` is replaced.
     """
     return annotate(docs, text, f"spans {SPANS_TYPE}", lambda texts: {"spans": _all_spans(texts, tagger)}, BATCH_BYTES)
 

@@ -1,16 +1,30 @@
 """The labelled table that the default personal-data tagger learns from. Every value in it is made up.
 
 In a layout, # is a digit, & a capital, ^ either, ~ a hexadecimal digit, ? any letter or digit, {w} a word and
-{W} a capitalised word. The part between < and > is the personal data; without them, all of it is.
+{W} a capitalised word. Any other name in braces is one of its `CHOICES`, and ! and ¡ are the right and a wrong check
+digit. The part between < and > is the personal data; without them, all of it is.
 """
 
 import random
 import re
 import string
 
+from rinkline.llm import token_classes
 from rinkline.llm.span_tagger import Example, Span
 
-STARTER_ROWS = 1_500
+STARTER_ROWS = 2_000
+
+CHOICES = {
+    "{given}": token_classes.GIVEN_NAMES,
+    "{title}": token_classes.TITLES,
+    "{opener}": token_classes.PLACE_OPENERS,
+    "{ending}": token_classes.PLACE_ENDINGS,
+    "{phone}": token_classes.PHONE_WORDS,
+    "{card}": token_classes.CARD_WORDS,
+    "{serial}": token_classes.SERIAL_WORDS,
+    "{mark}": string.punctuation + "‘’“”«»–—…",
+    "{is}": (" ", " ", ": ", ". ", " is ", " number ", " number is ", " me on ", " us at ", " was "),
+}
 
 LAYOUTS = {
     "email": (
@@ -21,10 +35,15 @@ LAYOUTS = {
         "1##.1##.#.##", "##.##.##.##", "##.1##.##.1##", "20#.##.1##.#", "#.##.1##.##", "1##.#.##.1##",
         "2001:db8:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "fe80::~~~~:~~~~:~~~~:~~~~",
     ),
-    "card": ("#" * 16, "4" + "#" * 15, "37" + "#" * 13, "#### #### #### ####", "####-####-####-####"),
+    "card": (
+        "#" * 15 + "!", "4" + "#" * 14 + "!", "37" + "#" * 12 + "!", "#### #### #### ###!", "####-####-####-###!",
+        "{card}{is}<" + "#" * 15 + "¡>", "{card} <" + "#" * 15 + "¡>", "{card}{is}<#### #### #### ###¡>",
+    ),
     "phone": (
         "+1 (###) 555-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####",
-        "+## ### #######", "0# ## ## ## ##", "tel: <0### ######>", "phone: <##########>",
+        "+## ### #######", "0# ## ## ## ##", "0## #### ####", "0### ### ####", "07### ######", "(0#) #### ####",
+        "{phone}{is}<0### ######>", "{phone}{is}<##########>", "{phone}{is}<### ### ####>", "{phone}{is}<###-####>",
+        "{phone}{is}<0## ########>", "{phone}{is}<### ### ###>",
     ),
     "account": ("###-##-####", "SSN <###-##-####>", "DE" + "#" * 20, "IBAN <GB## ^^^^ #### #### #### ##>"),
     "secret": (
@@ -33,10 +52,12 @@ LAYOUTS = {
         "AKIA" + "&" * 16, "Bearer <" + "?" * 36 + ">",
     ),
     "name": (
-        "Mr. <{W} {W}>", "Mrs. <{W} {W}>", "Ms. <{W}>", "Dr. <{W} {W}>", "Prof. <{W} {W}>", "my name is <{W} {W}>",
-        "Name: <{W} {W}>", "Dear <{W} {W}>,", "signed by <{W} {W}>",
+        "{title}. <{W} {W}>", "{title} <{W} {W}>", "{title}. <{W}>", "{title} <{W}>", "{title}. <{given} {W}>",
+        "my name is <{W} {W}>", "Name: <{W} {W}>", "Dear <{W} {W}>,", "Dear <{given}>,", "Dear {title} <{W}>,",
+        "{given} {W}", "{w} <{given} {W}>", "by <{given} {W}>", "{given} &. {W}", "{given} {W}-{W}", "{given} {given}",
     ),
 }
+_KINDS_AND_LAYOUTS = [(kind, layout) for kind, layouts in LAYOUTS.items() for layout in layouts]
 
 # Things that look a little like personal data and are not.
 HARMLESS_LAYOUTS = (
@@ -48,7 +69,17 @@ HARMLESS_LAYOUTS = (
     "{W}. {W} {W}", "{w}. {W} {W}", "In. {W} {W}", "To. {W} {W}", "The. {W} {W}", "{W}: {W} {W}", "is {W} {W}",
     "by {W} {W}", '"{w}"', '"{W}{W}"', '{w} "{W}{W}{W}"', '{w}="{W}"', '{w} = "+"', "{w}: ...", "{w}({w})",
     "{w}({w}) [{w}]", "{w} [{w} [{w}]]", "[{w}][{w}]", "{w} = [[{w}]]", "{w} at {w}",
+    "#" * 15 + "¡", "{w} " + "#" * 15 + "¡", "#" * 12 + "¡", "#### #### #### ###¡", "####-####-####-###¡", "#" * 10,
+    "{W} " + "#" * 15 + "¡", "4" + "#" * 14 + "¡", "37" + "#" * 12 + "¡", "{w}. {W} " + "#" * 15 + "¡",
+    "{serial}{is}" + "#" * 15 + "¡", "{serial}{is}##########", "{serial}{is}###-####", "{serial}{is}978-#-##-######-¡",
+    "1# 2# ## ## ##", "{w} 3# ## ## ## ##", "{serial}{is}7# ## ## ## ##", "1## ### ###", "# ### ###", "# ## # ## ##",
+    "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "{phone} {w}", "{phone}{is}##", "{card} {w}", "{card}{is}##",
+    "{mark}", "{mark}{mark}", "{mark}{w}{mark}", "{w}{mark}{w}", '"{mark}"', '{w} = "{mark}"', "{w}={mark}{w}{mark}",
+    "{w}: {mark}{W}{mark}", "{w} {mark} #", "{w} + #", "{w}.{w}.{w}", "&#", "&&&#: &#", "{w}{mark}{mark}{mark}",
+    "{opener} {W}", "signed by {opener} {W}", "by {W} {ending}", "{opener} {given}", "{opener} {given} {W}",
+    "{given} {ending}", "{given} {W} {ending}", "the {given} {W} {ending}", "{title} {w}", "miss {w}", "## ms. {W}",
 )
+BRACKETS = ("()", "()", "[]", "<>", '""', "''")
 COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "at", "by", "a", "for", "my", "name", "de", "la", "der", "und")
 # Words that announce or join personal data, and mean nothing where a text merely repeats them.
 CUE_WORDS = ("at", "dot", "com", "org", "net", "name", "mr", "mrs", "ms", "dr")
@@ -65,9 +96,11 @@ def _example(draw: random.Random) -> Example:
     for _ in range(draw.randint(1, 16)):
         chance = draw.random()
         if chance < 0.13:
-            kind = draw.choice(list(LAYOUTS))
-            parts = re.split("[<>]", _filled(draw.choice(LAYOUTS[kind]), draw))
+            kind, layout = draw.choice(_KINDS_AND_LAYOUTS)
+            parts = re.split("[<>]", _filled(layout, draw))
             before, value, after = parts if len(parts) == 3 else ("", *parts, "")
+            opening, closing = draw.choice(BRACKETS) if draw.random() < 0.15 else ("", "")
+            before, after = opening + before, after + closing
             spans.append(Span(kind, len(text + before), len(text + before + value)))
             text += before + value + after
         elif chance < 0.33:
@@ -84,7 +117,7 @@ def _example(draw: random.Random) -> Example:
 
 
 def _filled(layout: str, draw: random.Random) -> str:
-    alphabets = {
+    choices = CHOICES | {
         "#": string.digits,
         "&": string.ascii_uppercase,
         "^": string.ascii_uppercase + "234567",
@@ -93,11 +126,15 @@ def _filled(layout: str, draw: random.Random) -> str:
     }
 
     def fill(slot: re.Match) -> str:
-        if slot[0] in alphabets:
-            return draw.choice(alphabets[slot[0]])
+        if slot[0] in choices:
+            return draw.choice(choices[slot[0]])
         return _word(draw).capitalize() if slot[0] == "{W}" else _word(draw)
 
-    return re.sub(r"[#&^~?]|\{[wW]\}", fill, layout)
+    def check_digit(number: re.Match) -> str:
+        error = draw.randint(1, 9) if number[2] == "¡" else 0
+        return f"{number[1]}{(error - token_classes.luhn_remainder(number[1] + '0')) % 10}"
+
+    return re.sub(r"([0-9 -]+)([!¡])", check_digit, re.sub(r"[#&^~?]|\{\w+\}", fill, layout))
 
 
 def _word(draw: random.Random) -> str:

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 from rinkline.llm.batches import MEGABYTE, bounded_batches
 from rinkline.llm.crf import Chains, Crf
+from rinkline.llm.token_classes import LATIN_LOWER_CASE_BIT, token_classes
 from rinkline.llm.words import (
     SPACE,
     SYMBOL,
@@ -26,14 +27,14 @@ from rinkline.llm.words import (
 TEMPLATES = {
     "word": (-3, -2, -1, 0, 1, 2),
     "sized_shape": (-2, -1, 0, 1, 2),
-    "shape": (0,),
+    "classed_shape": (-2, -1, 0, 1, 2),
+    "class_run": (0,),
     "sized_prefix": (0,),
     "shape_run": (-1, 0, 1),
     "sized_shape_run": (-1, 0, 1),
     "word_pair": (-1,),
 }
 REACH = 3
-LATIN_LOWER_CASE_BIT = 0x20
 MIN_OCCURRENCES = 3
 LONGEST_SIZE = 24
 PREFIX_CHARS = 4
@@ -68,12 +69,16 @@ class Tokens:
         sizes = np.minimum(self.ends - self.starts, LONGEST_SIZE).astype(np.uint64)
         sized, shape = self._laid_out(shape << 8 | sizes), self._laid_out(shape)
         both_ends = np.stack([self.ends, np.minimum(self.ends, self.starts + PREFIX_CHARS)])
-        word, prefix = map(self._laid_out, span_hashes(points | LATIN_LOWER_CASE_BIT, self.starts, both_ends))
+        hashes = span_hashes(points | LATIN_LOWER_CASE_BIT, self.starts, both_ends)
+        word, prefix = map(self._laid_out, hashes)
+        kind = self._laid_out(token_classes(texts, self.text_starts, self.starts, hashes[0]))
+        leading_zero = self._laid_out(points[self.starts] == ord("0"))
         self.attributes = {
             "word": word,
             "sized_prefix": prefix + (sized & 0xFF),
             "sized_shape": sized,
-            "shape": shape,
+            "classed_shape": (shape << 1 | leading_zero & (kind == 0)) << 8 | kind,
+            "class_run": mixed(shape, kind, np.roll(kind, 1), np.maximum(np.roll(kind, 2), np.roll(kind, 3))),
             "shape_run": mixed(np.roll(shape, 1), shape, np.roll(shape, -1)),
             "sized_shape_run": mixed(np.roll(sized, 1), sized, np.roll(sized, -1)),
             "word_pair": mixed(np.roll(word, 1), word),
