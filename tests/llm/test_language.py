@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkline.llm.jobs import document_languages
 from rinkline.llm.language import (
+    LanguageModel,
     Lattice,
     PieceTrie,
     fit_language_model,
@@ -89,3 +90,27 @@ def test_a_language_is_learned_and_kept_although_copies_outnumber_its_other_text
     model = fit_language_model(docs.unionByName(copies, allowMissingColumns=True), ranks)
     assert identify_language(docs, model).where("lang_pred = lang").count() == len(ROWS)
     assert keep_identified(docs, model).count() == len(ROWS)
+
+
+def test_score_is_the_posterior_over_all_segmentations_of_all_words():
+    log_probs, priors = np.log(np.random.default_rng(1).dirichlet(np.ones(300), 3).T), np.array([0.5, 0.3, 0.2])
+    texts = ["abab b", "b b aéb", "ababbbaba"]
+    predicted = LanguageModel(PieceTrie.of(PIECES), ("x", "y"), log_probs, np.log(priors)).predict(pa.array(texts))
+    for text, language, score in zip(texts, predicted["lang_pred"], predicted["score"], strict=True):
+        cuts = [segmentations(f" {word}".encode()) for word in text.split()]
+        chances = np.prod([sum(np.exp(log_probs[cut].sum(axis=0)) for cut in each) for each in cuts], axis=0)
+        weights = priors * chances ** (len(cuts) ** -0.5)
+        assert (language, score) == ("xy"[weights[:2].argmax()], pytest.approx(weights[:2].max() / weights.sum()))
+
+
+def test_ties_go_to_the_first_language_in_every_repeated_row(spark):
+    twins = LanguageModel(PieceTrie.of(PIECES), ("x", "y"), LOG_PROBS[:, [0, 0, 1]], np.log([0.4, 0.4, 0.2]))
+    assert values(identify_language(frame(spark, [document(1, "abab")] * 2), twins), "lang_pred") == [("x",)] * 2
+
+
+def test_only_the_chosen_languages_are_kept(spark, model):
+    docs = frame(spark, [document(n, prose(n, 40, name), None) for n, name in enumerate(SYLLABLES)])
+    kept = keep_identified(docs, model, languages=["north", "east"], fill="lang")
+    assert kept.columns == docs.columns and values(kept, "doc_id", "lang") == [(0, "north"), (2, "east")]
+    with pytest.raises(ValueError, match="not learned west"):
+        keep_identified(docs, model, languages=["west"])

@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rinkline.llm.fitting import sigmoid
 from rinkline.llm.jobs import quality_grades
-from rinkline.llm.quality import fit_grade_model, grade_documents, ordinal_loss
+from rinkline.llm.quality import BUCKETS, Features, GradeModel, fit_grade_model, grade_documents, ordinal_loss
 from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, frame, is_held_out, prose
 
@@ -58,3 +59,17 @@ def test_job_keeps_clean_documents_whatever_the_held_out_labels_say(spark, corpu
     labels = [(number, int(good != is_held_out(number)), int(number % 9 == 0)) for number, good in enumerate(clean)]
     data = corpus(documents=[*rows, document(200, prose("long", 200_000))], labels=labels)
     assert values(quality_grades(spark, data), "doc_id", "kept") == list(enumerate([*clean, True]))
+
+
+def test_grades_equal_the_sum_over_each_grades_probability_in_every_repeated_row(spark):
+    grades, cuts = np.array([1, 2, 4, 5]), np.array([-1.0, 0.2, 0.9])
+    model = GradeModel(grades, cuts, np.random.default_rng(0).normal(size=BUCKETS))
+    texts = [prose(1, 30), "la la la la Lo 12!", "x", prose(2, 3)]
+    graded = grade_documents(frame(spark, [document(*row) for row in enumerate(texts)] * 2), model, 4).collect()
+    assert sorted(row.text for row in graded) == sorted(texts * 2)
+    for row in graded:
+        alone = Features.of(pa.array([row.text]))
+        assert np.square(alone.values).sum() == pytest.approx(1)
+        merit = sum(model.weights[bucket] * value for bucket, value in zip(alone.buckets, alone.values, strict=True))
+        chances = np.diff([0, *(1 / (1 + np.exp(merit - cuts))), 1])
+        assert (row.expected_grade, row.tail_probability) == pytest.approx((chances @ grades, chances[2:].sum()))

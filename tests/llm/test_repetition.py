@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rinkline.llm.jobs import repetition_report
 from rinkline.llm.repetition import judge_repetition, measure_repetition
 from tests.comparing import values
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, inserted, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, frame, inserted, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PARTS = st.lists(st.sampled_from(["a", "é#", " ", " ", "\n", "\r\n", " ", "a b c d e ", "x x x x "]), max_size=40)
@@ -79,3 +79,9 @@ def test_exactly_thirty_percent_repeat_words_pass_the_base_rule(spark):
     texts = [" ".join([refrain, *(f"w{number}" for number in range(others)), refrain]) for others in (70, 69)]
     judged = judge_repetition(documents(spark, texts).withColumn("kept", F.lit("old")), limits={})
     assert values(judged, "n_words", "base_failed", "kept") == [(99, True, False), (100, False, True)]
+
+
+def test_repeated_rows_are_judged_each_on_its_own(spark):
+    rows = [document(1, prose(1)), document(2, "la " * 50)]
+    once = values(judge_repetition(frame(spark, rows)))
+    assert values(judge_repetition(frame(spark, rows * 3).coalesce(1))) == [row for row in once for _ in range(3)]

@@ -7,7 +7,7 @@ from rinkline.llm.fitting import SampleBound
 from rinkline.llm.jobs import toxicity_scores
 from rinkline.llm.tables import TABLES
 from rinkline.llm.text_cnn import BUCKETS, DIMENSIONS, FILTER_WIDTHS, Network, Sequences, filter_mask
-from rinkline.llm.toxicity import fit_toxicity_model, language_thresholds, score_toxicity
+from rinkline.llm.toxicity import ToxicityModel, fit_toxicity_model, language_thresholds, score_toxicity
 from tests.comparing import assert_same_rows, values
 from tests.llm.corpus import INSULTS, ODD_TEXTS, by_id, document, documents, frame, inserted, is_held_out, prose
 
@@ -127,3 +127,13 @@ def test_two_wordless_texts_are_enough_to_train(spark):
     docs = documents(spark, ["", "?"])
     model = fit_toxicity_model(docs, frame(spark, [(0, 1, 0), (1, 1, 1)], TABLES["labels"]))
     assert all(0 < score < 1 for (score,) in values(score_toxicity(docs, model), "score"))
+
+
+def test_every_repeated_row_gets_the_scaled_log_odds_of_its_text_alone(spark, network):
+    rows = [document(number, text, ("north", None)[number % 2]) for number, text in enumerate(TEXTS)] * 2
+    scored = score_toxicity(frame(spark, rows), ToxicityModel(network, 0.3, -0.2, {"north": 0.1}))
+    expected = []
+    for doc_id, text, language, *_ in rows:
+        score = float(1 / (1 + np.exp(0.2 - 0.3 * network.log_odds(Sequences.of(pa.array([text])))[0])))
+        expected.append((doc_id, score, score >= (0.1 if language else 0.5)))
+    assert_same_rows(values(scored, "doc_id", "score", "flagged"), expected)
