@@ -70,7 +70,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, page_rows: int = PAG
 
 
 def deliveries(pairs: DataFrame, block_pages: int = BLOCK_PAGES, guest_pages: int = GUEST_PAGES) -> DataFrame:
-    """Each page `node` that a task (`rotation`, `block`, `share`) needs: whether it `is_host`, and the `hosts` it meets.
+    """Each page `node` of a task (`rotation`, `block`, `share`): whether it `is_host`, and the `hosts` it meets.
 
     Every one of the `pairs` is met once, in the block of its left page. A block with over `guest_pages` partners
     deals them to several shares, so a page that is close to all others doesn't make one task read them all.
