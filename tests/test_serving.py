@@ -48,7 +48,9 @@ def test_contributions_are_mean_gains_over_all_orders(spark, tables, size):
     rows = spark.createDataFrame(cases.reset_index(names="row")).coalesce(1)
     explained = explain(rows, load_model(registry, "m"), ["row"], list("abcd")).collect()
     assert len(explained) == 4 * size
-    for row, feature, contribution, base_value in explained:
+    inputs = {entry.row: entry for entry in rows.collect()}
+    for row, feature, shown, contribution, base_value in explained:
+        assert shown == inputs[row][feature]
         case, earlier = cases.loc[row].to_dict(), [order[: order.index(feature)] for order in permutations("abcd")]
         gains = [worth(TREES[0], case, {*known, feature}) - worth(TREES[0], case, known) for known in earlier]
         assert contribution == pytest.approx(np.mean(gains), abs=1e-12)
