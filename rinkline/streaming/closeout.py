@@ -35,7 +35,7 @@ class GameCloseout(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, silence_minutes: int = SILENCE_MINUTES) -> None:
-        super().__init__(path)
+        super().__init__(path, silence_minutes=silence_minutes)
         self.silence_minutes, self.clock = silence_minutes, StreamClock(spark, f"{path}/clock")
         self.polls = BatchLog(spark, f"{path}/polls", f"{ddl(POLL_FACTS)}, year int", "year")
         self.watches = BatchLog(spark, f"{path}/watches", f"{ddl(WATCH_COLUMNS)}, year int", "year")

@@ -34,7 +34,7 @@ class DailyBooks(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_days: int = GRACE_DAYS) -> None:
-        super().__init__(path)
+        super().__init__(path, grace_days=grace_days)
         self.open_days, self.clock = grace_days + 1, StreamClock(spark, f"{path}/clock")
         self.ledger = BatchLog(spark, f"{path}/ledger", _PREDICTION, "month")
         self.late = BatchLog(spark, f"{path}/late", _PREDICTION, "month")

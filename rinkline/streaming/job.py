@@ -2,20 +2,24 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkline.runtime import cached
+from rinkline.sources.folders import create_marker, matching_paths
 from rinkline.sources.versioned_table import VersionedTable
 
 POLL_INTERVAL = "60 seconds"
 
 
 class StreamJob(ABC):
-    """A stream into tables below `path`, where its offsets and state are kept too."""
+    """A stream into tables below `path`, where its offsets and state are kept too.
 
-    def __init__(self, path: str) -> None:
-        self.path = path
+    The `settings` say what that state may forget. What is forgotten stays so, and so they can't change later.
+    """
+
+    def __init__(self, path: str, **settings: int) -> None:
+        self.path, self.settings = path, settings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job; its changed rows are passed to `process`."""
@@ -31,6 +35,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Process what has arrived and stop; with `follow`, keep looking for more every minute."""
+        self._fix_settings(stream.sparkSession)
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
         trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.path}/_stream").trigger(**trigger).start()
@@ -40,6 +45,13 @@ class StreamJob(ABC):
         self.start(stream, follow).awaitTermination()
         return self.read()
 
+    def _fix_settings(self, spark: SparkSession) -> None:
+        for name, value in self.settings.items():
+            for marker in matching_paths(spark, f"{self.path}/_{name}_*"):
+                if (first := marker.rpartition("_")[2]) != str(value):
+                    raise ValueError(f"The job at {self.path} has {name} {first}. Keep that, or take a new path.")
+            create_marker(spark, f"{self.path}/_{name}_{value}")
+
 
 class LiveJob(StreamJob):
     """A stream into one versioned table."""
