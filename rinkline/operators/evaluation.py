@@ -42,6 +42,13 @@ def threshold_metrics(goals: str, no_goals: str) -> dict[str, str]:
         "shots": shots,
         "goals": f"sum({goals})",
         "xg": f"sum(score * ({goals} + {no_goals}))",
+        **threshold_scores(shots, hits, misses),
+    }
+
+
+def threshold_scores(shots: str, hits: str, misses: str) -> dict[str, str]:
+    """Accuracy and F1, from the numbers of all shots, of goals that were predicted and of wrong predictions."""
+    return {
         "accuracy": f"({shots} - {misses}) / {shots}",
         "f1": f"coalesce(try_divide(2 * {hits}, 2 * {hits} + {misses}), 0D)",
     }

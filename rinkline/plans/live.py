@@ -13,8 +13,10 @@ from rinkline.operators.watches import SILENCE_MINUTES
 from rinkline.runtime import output_folder
 from rinkline.sources.saved_feeds import stream_saved_documents
 from rinkline.sources.tables import read_table, stream_table
+from rinkline.streaming.bounded_totals import BoundedGameTracker, BoundedModelMonitor
 from rinkline.streaming.closeout import GameCloseout
 from rinkline.streaming.daily_books import GRACE_DAYS, DailyBooks
+from rinkline.streaming.first_deliveries import LATENESS_MINUTES
 from rinkline.streaming.job import LiveJob
 from rinkline.streaming.new_shots import NewShots, fixed_model, model_in_service
 from rinkline.streaming.saved_snapshots import SnapshotFollower
@@ -71,6 +73,36 @@ def live_model_monitor(spark: SparkSession, data_dir: str, path: str | None = No
     return job.run(stream_table(spark, data_dir, "prediction_log"), follow)
 
 
+def bounded_game_tracker(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    follow: bool = False,
+    lateness_minutes: int = LATENESS_MINUTES,
+) -> DataFrame:
+    """Track games as `live_game_tracker` does, with state for the recent polls only, so that it can run for ever.
+
+    A poll that first comes over `lateness_minutes` behind the newest still counts, once, and among the `late_polls`.
+    """
+    job = BoundedGameTracker(spark, output_folder(spark, "bounded-game-tracker", path), lateness_minutes)
+    return job.run(stream_table(spark, data_dir, "feed_polls"), follow)
+
+
+def bounded_model_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    follow: bool = False,
+    lateness_minutes: int = LATENESS_MINUTES,
+) -> DataFrame:
+    """Monitor models as `live_model_monitor` does, with state for the recent rows only, so that it can run for ever.
+
+    A row that first comes over `lateness_minutes` behind the newest still counts, once, and among the `late_shots`.
+    """
+    job = BoundedModelMonitor(spark, output_folder(spark, "bounded-model-monitor", path), lateness_minutes)
+    return job.run(stream_table(spark, data_dir, "prediction_log"), follow)
+
+
 def live_daily_xg(
     spark: SparkSession, data_dir: str, path: str | None = None, follow: bool = False, grace_days: int = GRACE_DAYS
 ) -> DataFrame:

@@ -75,6 +75,11 @@ class VersionedTable:
         compared = self._files().spread(rows).join(stored.hint("merge"), self.key, "left")
         return compared.where(f"stored_version is null or {version} > stored_version").select(*rows.columns)
 
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add to `rows`, one per key, the struct `stored`: their key's highest version, or null if it has none."""
+        known = latest(self.history_of(rows), [self.key], self.version).selectExpr(self.key, "struct(*) as stored")
+        return self._files().spread(rows).join(known.hint("merge"), self.key, "left")
+
     def skip_unchanged(self, source: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
         """Spare an update the `source` rows of keys that have nothing newer, going by their `version` alone."""
         if not self.has_rows():

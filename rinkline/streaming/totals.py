@@ -1,7 +1,7 @@
 """Running totals over the polls and over the prediction log.
 
 A repeat counts once however late it comes, so there is no watermark and the state keeps every id seen.
-Use the RocksDB state store, as `build_session` does.
+Use the RocksDB state store, as `build_session` does, or for an endless stream the jobs of `bounded_totals`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,17 @@ from rinkline.sources.versioned_table import VersionedTable
 from rinkline.streaming.job import RunningTotals
 
 
+def poll_statuses(polls: DataFrame) -> DataFrame:
+    """The `status` and number of `plays` that each poll shows; a bad one has no status and no plays."""
+    return derive(parse_polls(polls, STATUS_BODY), good="reason is null").selectExpr(
+        "game_pk as game_id",
+        "poll_id",
+        "polled_at",
+        f"if(good, {status_label('state')}, null) as status",
+        f"if(good, {PLAY_COUNT}, 0) as plays",
+    )
+
+
 class GameTracker(RunningTotals):
     """Each polled game's status, and whether it is still `active`: in need of polling until first seen final."""
 
@@ -26,16 +37,9 @@ class GameTracker(RunningTotals):
         super().__init__(VersionedTable(spark, path, schema, version=("polls",)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        polls = derive(parse_polls(stream, STATUS_BODY), good="reason is null").selectExpr(
-            "game_pk as game_id",
-            "poll_id",
-            "polled_at",
-            f"if(good, {status_label('state')}, null) as status",
-            f"if(good, {PLAY_COUNT}, 0) as plays",
-        )
         first_final = "min(if(status = 'FINAL', struct(polled_at, poll_id), null))"
         return aggregate(
-            distinct_rows(polls, "poll_id"),
+            distinct_rows(poll_statuses(stream), "poll_id"),
             ["game_id"],
             polls="count(*)",
             good_polls="count(status)",

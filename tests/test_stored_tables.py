@@ -102,7 +102,8 @@ def test_merging_and_reading_never_shuffle_what_is_stored(spark, tmp_path, capsy
     for first, version in [(0, 2), (30, 3), (50, 1)]:
         table.upsert(versions(first, version))
     assert values(table.current().groupBy("version").count()) == [(1, 20), (2, 30), (3, 60)]
-    for frame, shuffles in [(table.current(), 0), (table.newer(versions(0, 4)), 1)]:
+    offered = versions(0, 4)
+    for frame, shuffles in [(table.current(), 0), (table.newer(offered), 1), (table.with_stored(offered), 1)]:
         frame.explain("formatted")
         plan = capsys.readouterr().out
         assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
