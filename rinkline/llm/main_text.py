@@ -3,6 +3,8 @@
 Stripped of its markup, a page is a list of lines, with blank ones where one part of the layout ends and the next
 begins. The text lengths are summed over a sliding window of lines. Body text begins where that sum surges and
 ends where it dives to nothing; menus and link lists never surge, because link text counts for nothing.
+
+The heaviest such stretch is the article. What the page calls a box only scales the weight of the stretches in it.
 """
 
 from bisect import bisect_right
@@ -20,8 +22,11 @@ WINDOW_LINES = 3
 SURGE_CHARS = 60
 # Outside an article, a line with less than this share of unlinked text counts as links alone.
 MIN_UNLINKED_SHARE = 1 / 3
-# A stretch under a headline, or the first article element, wins against others of up to this many times its length.
-FAVOUR = 5
+# A stretch wins against others of up to so many times its length: if it lies under a headline or is the first article
+# element, and if it is an article element with a headline.
+FAVOUR, TITLED_FAVOUR = 5, 50
+# A doubted box must weigh so many characters to be the article even of a page that has no other.
+LEAST_WEIGHT = 6
 SENTENCE_ENDS = tuple(".!?。")
 
 
@@ -121,7 +126,8 @@ def _wrappers(elements: Sequence[Element]) -> set[Element]:
 
 def _cleared(lines: Sequence[Line], elements: Sequence[Element], wrappers: set[Element]) -> set[Element]:
     """The boxes around the heaviest surge when doubted furniture is left in, with its lengths divided by the doubt."""
-    doubted = {box for box in elements if box.doubt > 1 and box.lines > 1 and not box.parent.in_article} - wrappers
+    boxes = (box for box in elements if box.doubt > 1 and box.lines > 1 and not box.parent.in_article)
+    doubted = {box for box in boxes if box.length >= LEAST_WEIGHT * box.doubt} - wrappers
     if not doubted:
         return set()
     doubts = {elements[0]: 1}
@@ -146,18 +152,19 @@ def _length(line: Line, part: Element) -> int:
 
 
 def _heaviest(surging: Sequence[range], rows: Sequence[Row]) -> range:
-    """Article elements with a headline come first, then the body's length decides, then the order on the page."""
+    """The first stretch with the greatest length times its favour. Only an article's headline adds to its length."""
     lasts = [stretch[-1] for stretch in surging]
     favoured = {bisect_right(lasts, number) for number, row in enumerate(rows) if row.is_headline}
     articles = [rows[stretch.start].part.tag == "article" for stretch in surging]
     if any(articles):
         favoured.add(articles.index(True))
 
-    def weight(index: int) -> tuple[bool, int]:
+    def weight(index: int) -> float:
         held = [rows[at] for at in surging[index]]
         body = sum(row.length for row in held if not row.is_headline)
-        is_titled_article = articles[index] and any(row.is_headline for row in held)
-        return is_titled_article, body * (FAVOUR if index in favoured else 1)
+        if articles[index] and any(row.is_headline for row in held):
+            return (SURGE_CHARS + body) * TITLED_FAVOUR
+        return body * (FAVOUR if index in favoured else 1)
 
     return surging[max(range(len(surging)), key=weight)]
 

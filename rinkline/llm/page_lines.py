@@ -39,10 +39,11 @@ LAYOUT_WORDS = frozenset(
 )
 
 # Words for a box that holds the content, which is often also named for what stands beside that.
-HOLDER_WORDS = frozenset("content has layout main with".split())
+BESIDE_WORDS = frozenset("has with".split())
+HOLDER_WORDS = BESIDE_WORDS | frozenset("content layout main".split())
 # How many times longer than other text that of a box must be to count as the article: if the box is a form or has one
-# of those words, and if it is named as furniture only.
-SLIGHT_DOUBT, STRONG_DOUBT = 2, 50
+# of those words, if it is named as furniture only, and if it is declared as such or named as readers' comments.
+SLIGHT_DOUBT, STRONG_DOUBT, GRAVE_DOUBT = 2, 50, 500
 
 _MODIFIER_CLASS = re.compile(r"\s(has|no|with|without|category|tag|topic)[-_]\S+")
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader |user |leave a )?(comments?|reply|replies)[\W\d]*", re.IGNORECASE)
@@ -187,11 +188,18 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     in_article = parent.in_article or tag == "article"
     element = Element(tag, parent, attributes.get("class", ""), furniture, invisible, linked, in_code, in_article)
     element.block = element if tag in LINE_BREAKS else parent.block
-    if furniture and tag in CONTAINERS and (tag == "form" or not by_role) and COMMENT_WORDS.isdisjoint(names):
-        element.doubt = SLIGHT_DOUBT if tag == "form" or HOLDER_WORDS & names else STRONG_DOUBT
+    if furniture and tag in CONTAINERS:
+        element.doubt = _doubt(tag, by_role, names)
     return element
 
 
+def _doubt(tag: str, by_role: bool, names: set[str]) -> int:
+    """A 'comment-content' is a comment, while a 'post-with-comments' only stands beside some."""
+    if (by_role and tag != "form") or (COMMENT_WORDS & names and not BESIDE_WORDS & names):
+        return GRAVE_DOUBT
+    return SLIGHT_DOUBT if tag == "form" or HOLDER_WORDS & names else STRONG_DOUBT
+
+
 def _telling_words(tag: str, attributes: dict[str, str]) -> set[str]:
     """Any word of a block's class or id tells, except in a further class that only modifies: 'no-sidebar'.
 

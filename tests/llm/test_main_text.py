@@ -66,7 +66,7 @@ LAYOUTS = {
     **{
         f"lesser title in {opening}": f"""<{opening}><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{BODY}</div>
             <div class="sidebar"><p>{NOTICE}</p><p>{REMARK}</p></div></{opening.split()[0]}><div>{NOTICE}</div>"""
-        for opening in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form")
+        for opening in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="with-comments"', "form")
     },
     "only surge in a box named as furniture": f'{LINKS}<div class="widget"><h2>{TITLE}</h2>{BODY}</div>',
     "headers within the article": f"""<article><header class="entry-header"><h2>{TITLE}</h2><p>{FIRST}</p></header>
@@ -106,6 +106,24 @@ def test_a_tiny_article_beats_long_surroundings():
     assert main_text(f"<div>{REMARK}</div><article><h1>Hi.</h1><p>Hi.</article><div>{REMARK}</div>") == "Hi.\nHi."
 
 
+@pytest.mark.parametrize(("paragraphs", "story_wins"), [(3, False), (30, True)])
+def test_a_story_that_is_long_enough_beats_a_teaser_marked_as_the_article(paragraphs, story_wins):
+    story = [prose(number, 50) for number in range(paragraphs)]
+    page = f"<article><h1>{TITLE}</h1><p>{SHORT}</p></article><div><p>{'<p>'.join(story)}</div>"
+    assert main_text(page) == "\n".join(story if story_wins else [TITLE, SHORT])
+
+
+@pytest.mark.parametrize("opening", ["nav", "aside", "footer", 'div role="banner"', 'div class="comments-open"'])
+def test_a_name_weighs_a_surge_down_but_never_removes_it(opening):
+    def page(lines, rest=""):
+        return f"{LINKS}<{opening}><p>{'<p>'.join(lines)}</{opening.split()[0]}>{rest}"
+
+    story = [prose(number, 50) for number in range(30)]
+    assert main_text(page(story)) == "\n".join(story)
+    assert main_text(page(story[:3])) == ""
+    assert main_text(page(story, f"<div><h2>{TITLE}</h2>{BODY}</div>")) == ARTICLE
+
+
 def test_references_are_decoded_once_and_white_space_is_evened():
     page = '<article><p> a &amp;amp; b\n\t&lt;p&gt; &#x1F600;&nbsp; c<b>a</b>t <a href="/">link</a> </p></article>'
     assert main_text(page) == "a &amp; b <p> 😀 cat link"
