@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,29 @@ def noisy(seed, share):
     return " ".join(f"{word.upper()}$$" if draw.random() < share else word for word in prose(f"{seed}", 150).split())
 
 
+def shape(word):
+    kinds = ["A" if char.isupper() else "a" if char.isalpha() else "0" if char.isdigit() else "$" for char in word]
+    return frozenset(kinds), kinds[0], word[-1] if kinds[-1] == "$" else "", min(len(word), 12) // 2
+
+
+def unhashed_features(text):
+    pairs, counts = list(pairwise([None, *text.split()])), Counter()
+    for previous, word in pairs:
+        repeats = min(pairs.count((previous, word)), 4), previous == word
+        counts.update([word, (previous and shape(previous), shape(word)), repeats])
+    return {feature: math.sqrt(count / counts.total()) for feature, count in counts.items()}
+
+
+def test_texts_are_as_alike_by_their_hashed_features_as_by_plainly_counted_ones():
+    texts = ["", "la la la la la la Lo 12!", "Lo la, Lo\tla.\n", "x", "x", " ", "İß 漢字 😀 a1 1a", prose(1, 25)]
+    texts += [prose(1, 12).title(), "w" * 12 + " " + "v" * 40, "v" * 11 + " " + "w" * 12]
+    found, hashed = Features.of(pa.array(texts)), np.zeros((len(texts), BUCKETS))
+    hashed[found.texts, found.buckets] = found.values
+    plain = list(map(unhashed_features, texts))
+    products = [[sum(one[key] * other[key] for key in one.keys() & other.keys()) for other in plain] for one in plain]
+    assert hashed @ hashed.T == pytest.approx(np.array(products), abs=1e-6)
+
+
 def test_loss_is_the_log_of_a_difference_of_sigmoids_and_has_the_stated_gradients():
     merits, thresholds = np.array([-2.0, 0.3, 1.0, 4.0]), np.array([-1.0, 0.5])
     ranks, weights = np.array([0, 1, 2, 1]), np.array([1.0, 2.0, 0.5, 1.0])
