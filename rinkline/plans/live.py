@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkline.models.registry import RegisteredModel, load_model
 from rinkline.operators.watches import SILENCE_MINUTES
 from rinkline.runtime import output_folder
-from rinkline.sources.saved_feeds import stream_saved_documents
+from rinkline.sources.saved_feeds import TEXT_BYTES_PER_CORE, stream_saved_documents
 from rinkline.sources.tables import read_table, stream_table
 from rinkline.streaming.bounded_totals import BoundedGameTracker, BoundedModelMonitor
 from rinkline.streaming.closeout import GameCloseout
@@ -137,7 +137,8 @@ def follow_saved_snapshots(
     """
     model, path = _default_model(spark, data_dir), output_folder(spark, "followed-snapshots", path)
     job = SnapshotFollower(spark, path if model else f"{path}/unscored", fixed_model(model))
-    return job.run(stream_saved_documents(spark, snapshots_path or f"{data_dir}/snapshots"), follow)
+    backlog = TEXT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return job.run(stream_saved_documents(spark, snapshots_path or f"{data_dir}/snapshots", backlog), follow)
 
 
 def live_season_counts(spark: SparkSession, data_dir: str, path: str | None = None, follow: bool = False) -> DataFrame:
