@@ -17,3 +17,11 @@ def test_many_rows_are_fitted_in_few_passes_of_many_steps(matrix, train, monkeyp
     assert 1 < len(passes) <= 12 and model.pipeline.stages[-1].getLayers()[1:] == [100, 100, 2]
     assert pairwise_auc(scored.score, scored.label) > 0.8
     assert scored.score.mean() == pytest.approx(train.selectExpr("avg(label)").first()[0], abs=0.04)
+
+
+def test_fewer_rows_are_spread_over_more_tasks_for_the_full_batch_fit(train, monkeypatch):
+    spread, checkpoint = [], learners.checkpoint
+    monkeypatch.setattr(learners, "NETWORK_TASK_ROWS", train.count() // 4)
+    monkeypatch.setattr(learners, "checkpoint", lambda rows: spread.append(checkpoint(rows)) or spread[-1])
+    scored = fit_recipe(Recipe(Network(8, 20), inputs=Inputs.SCALED), train).predict(train).toPandas()
+    assert [rows.rdd.getNumPartitions() for rows in spread] == [4] and pairwise_auc(scored.score, scored.label) > 0.85

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
 from rinkline.models import learners
+from rinkline.models.attribution import attribute
 from rinkline.models.learners import Forest
 from rinkline.models.packed_forest import PackedForest, packed_trees
 from rinkline.models.store import ModelStore
@@ -34,3 +35,11 @@ def test_a_large_forest_grows_in_groups_and_loads_back_whole(spark, train, tmp_p
     before, after = (each.predict(train).toPandas().sort_values(KEY) for each in (model, store.load("forest")))
     assert after.score.tolist() == before.score.tolist() and pairwise_auc(after.score, after.label) > 0.8
     assert after.score.mean() == pytest.approx(after.label.mean(), abs=0.02)
+
+
+def test_a_packed_forest_can_be_explained(train, monkeypatch):
+    monkeypatch.setattr(learners, "GROUP_LEAVES", 1)
+    model = fit_recipe(Recipe(Forest(trees=2), FEATURES), train)
+    shots = attribute(model, train.orderBy(*KEY).limit(5), train).toPandas().groupby(KEY)
+    explained = shots.contribution.sum() + shots.base_value.first()
+    assert len(explained) == 5 and explained.tolist() == pytest.approx(shots.output.first().tolist())
