@@ -43,3 +43,13 @@ def test_a_packed_forest_can_be_explained(train, monkeypatch):
     shots = attribute(model, train.orderBy(*KEY).limit(5), train).toPandas().groupby(KEY)
     explained = shots.contribution.sum() + shots.base_value.first()
     assert len(explained) == 5 and explained.tolist() == pytest.approx(shots.output.first().tolist())
+
+
+@pytest.mark.parametrize(("task_share", "tasks"), [(1, 3), (0.21, 5)])
+def test_groups_grow_on_all_rows_in_few_tasks_of_bounded_size(train, monkeypatch, task_share, tasks):
+    seen, fit, row_count = [], RandomForestRegressor._fit, train.count()
+    monkeypatch.setattr(learners, "GROUP_LEAVES", 1)
+    monkeypatch.setattr(learners, "GROUP_TASK_ROWS", task_share * row_count)
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda x, rows: seen.append(rows) or fit(x, rows))
+    fit_recipe(Recipe(Forest(trees=2), FEATURES), train.repartition(12))
+    assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in seen] == [(tasks, row_count)] * 2
