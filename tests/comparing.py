@@ -2,6 +2,7 @@
 
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -17,7 +18,7 @@ def defined_result(name, data_dir):
 
 def sql_result(sql, data_dir):
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in {*TABLES, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
         path = f"{data_dir}/{table}.parquet"
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
