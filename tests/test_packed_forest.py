@@ -1,14 +1,17 @@
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from rinkline.models import learners
+from rinkline.models import learners, packed_forest
 from rinkline.models.attribution import attribute
 from rinkline.models.learners import Forest
 from rinkline.models.packed_forest import PackedForest, packed_trees
 from rinkline.models.store import ModelStore
 from rinkline.models.training import Recipe, fit_recipe
+from rinkline.plans.training import train_forest_on_top_features
 from tests.comparing import pairwise_auc
 
 KEY = ["game_id", "event_idx"]
@@ -53,3 +56,31 @@ def test_groups_grow_on_all_rows_in_few_tasks_of_bounded_size(train, monkeypatch
     monkeypatch.setattr(RandomForestRegressor, "_fit", lambda x, rows: seen.append(rows) or fit(x, rows))
     fit_recipe(Recipe(Forest(trees=2), FEATURES), train.repartition(12))
     assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in seen] == [(tasks, row_count)] * 2
+
+
+def test_a_stored_forest_scores_as_a_packed_one_and_is_never_collected_whole(spark, train, tmp_path, monkeypatch):
+    recipe, store, rows = Recipe(Forest(trees=5), FEATURES), ModelStore(spark, str(tmp_path)), train.union(train)
+    monkeypatch.setattr(learners, "GROUP_LEAVES", 2 * (train.count() // 50))
+    packed = fit_recipe(recipe, train)
+    expected = packed.predict(rows).toPandas().sort_values(KEY)
+
+    sizes, collected = [], packed_forest._collected
+    monkeypatch.setattr(learners, "HELD_LEAVES", 1)
+    monkeypatch.setattr(packed_forest, "PASS_NODES", 2 * max(len(x.value) for x in packed.pipeline.stages[-1].trees))
+    monkeypatch.setattr(packed_forest, "_collected", lambda table: sizes.append(table.count()) or collected(table))
+    store.publish({"forest": fit_recipe(recipe, train)}, train.count())
+    scored = store.load("forest").predict(rows).toPandas().sort_values(KEY)
+    assert sizes == [2, 2, 1] and list(scored.columns) == list(expected.columns)
+    assert scored.score.tolist() == pytest.approx(expected.score.tolist(), rel=0, abs=1e-12)
+
+
+def test_trees_that_outgrow_a_group_grow_fewer_at_once(train, monkeypatch):
+    widths, concurrently = [], learners.concurrently
+    monkeypatch.setattr(learners, "GROUP_LEAVES", train.count() // 50 // 2 + 1)
+    monkeypatch.setattr(learners, "concurrently", lambda *given: widths.append(given[-1]) or concurrently(*given))
+    fit_recipe(Recipe(Forest(trees=2), FEATURES), train)
+    assert widths == [2]
+
+
+def test_the_forest_on_top_features_takes_no_sample_by_default():
+    assert inspect.signature(train_forest_on_top_features).parameters["max_rows"].default is None
