@@ -1,7 +1,11 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rinkline.models import averaged_network, learners
+from rinkline.models.decayed_network import DecayedNetwork, Descent, Perceptron
 from rinkline.models.learners import Network
+from rinkline.models.linear import NO_FOLD
 from rinkline.models.training import Inputs, Recipe, fit_recipe
 from rinkline.operators.features import IS_TEST
 from tests.comparing import pairwise_auc
@@ -25,3 +29,21 @@ def test_fewer_rows_are_spread_over_more_tasks_for_the_full_batch_fit(train, mon
     monkeypatch.setattr(learners, "checkpoint", lambda rows: spread.append(checkpoint(rows)) or spread[-1])
     scored = fit_recipe(Recipe(Network(8, 20), inputs=Inputs.SCALED), train).predict(train).toPandas()
     assert [rows.rdd.getNumPartitions() for rows in spread] == [4] and pairwise_auc(scored.score, scored.label) > 0.85
+
+
+def test_a_pass_takes_plain_adam_steps_without_building_a_network_for_each(monkeypatch):
+    rows = np.random.default_rng(0).normal(size=(6_001, 5)).astype(np.float32)
+    rows[:, -1] = rows[:, 0] + rows[:, -1] > 1
+    fitted, watched, start = rows[:5_200], rows[5_200:], Perceptron.random((4, 9, 7, 1), -1.0)
+    plain = Descent(DecayedNetwork(0.0, learning_rate=averaged_network.LEARNING_RATE), NO_FOLD, start)
+    for step in np.array_split(fitted, 11):
+        plain.step(len(step), *plain.network.loss_and_gradient(step[:, :-1], step[:, -1]))
+    watched_loss, _ = start.loss_and_gradient(watched[:, :-1], watched[:, -1])
+
+    built, build = [], Perceptron.__init__
+    monkeypatch.setattr(Perceptron, "__init__", lambda *given: built.append(1) or build(*given))
+    blocks = pa.record_batch({"fitted": [fitted.tobytes(), b""], "watched": [b"", watched.tobytes()]})
+    sums = averaged_network._added(*averaged_network._pass_through(start, iter([blocks])))
+    assert len(built) <= 2
+    assert sums[:3] == pytest.approx([len(watched), watched_loss, len(fitted)])
+    assert sums[3:] / len(fitted) == pytest.approx(plain.network.weights, rel=0, abs=1e-5)
