@@ -59,3 +59,24 @@ def test_a_fixed_number_of_visits_finds_nearly_all_neighbours_of_real_shots(spar
     assert len(found) == 4 * len(fourth)
     assert np.mean([pair.distance <= fourth[pair.id.row] + 1e-9 for pair in found]) > 0.97
     assert sum(visits) <= PROBES * len(points) and max(visits) < 1200
+
+
+@pytest.mark.parametrize("cloud", ["heavy tails", "many ties"])
+def test_points_pass_small_levels_without_a_join_and_make_the_same_visits(spark, monkeypatch, cloud):
+    rows = spark.createDataFrame(pd.DataFrame(CLOUDS[cloud], columns=["x", "y", "z"]).reset_index(names="row"))
+    descend, queue_by_task = neighbours._descend, neighbours._queue_by_task
+    # Cuts through tied points depend on the order of summation, so all searches get the first one's cells.
+    split, cells = neighbours._split_into_cells, []
+    monkeypatch.setattr(neighbours, "_split_into_cells", lambda *given: cells or cells.extend(split(*given)) or cells)
+
+    def planned(broadcast_cells):
+        joins, visits = [], []
+        monkeypatch.setattr(neighbours, "BROADCAST_CELLS", broadcast_cells)
+        monkeypatch.setattr(neighbours, "_descend", lambda *given: joins.append(1) or descend(*given))
+        monkeypatch.setattr(neighbours, "_queue_by_task", lambda *x: visits.extend(x[1].collect()) or queue_by_task(*x))
+        nearest_neighbours(rows, ["row"], ["x", "y", "z"], count=2, cell_points=rows.count() // 9, probes=3)
+        return len(joins), sorted(visits)
+
+    (no_joins, direct), (some_joins, mixed), (all_joins, joined) = map(planned, (1000, 8, 0))
+    assert 0 == no_joins < some_joins < all_joins
+    assert direct == mixed == joined
