@@ -84,3 +84,14 @@ def test_trees_that_outgrow_a_group_grow_fewer_at_once(train, monkeypatch):
 
 def test_the_forest_on_top_features_takes_no_sample_by_default():
     assert inspect.signature(train_forest_on_top_features).parameters["max_rows"].default is None
+
+
+def test_groups_grow_on_all_rows_with_similar_ones_together(spark, monkeypatch):
+    columns = ["id as game_id", "0 as event_idx", "double(id % 2) as a", "int(id % 2) as label"]
+    rows, seen, fit = spark.range(0, 1000, 1, 2).selectExpr(*columns), [], RandomForestRegressor._fit
+    monkeypatch.setattr(learners, "GROUP_LEAVES", 1)
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda x, given: seen.append(given) or fit(x, given))
+    Forest(trees=2).fit(rows, ["a"])
+    ordered = seen[0].select("game_id", "a").toPandas()
+    assert sorted(ordered.game_id) == list(range(1000))
+    assert ordered.a.tolist() == ([0] * 250 + [1] * 250) * 2
